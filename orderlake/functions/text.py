@@ -49,6 +49,11 @@ def trim_white_space(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{_SPACE}++|{_SPACE}(?<!{_SPACE}{{2}}){_SPACE}*+\z", "")
 
 
+def collapse_white_space(text: Column) -> Column:
+    """The trimmed text with one plain space for each run of white space."""
+    return F.trim(F.regexp_replace(text, f"{_SPACE}+", " "))
+
+
 def names_where(conditions: dict[str, Column]) -> Column:
     """The names whose condition holds, joined by commas in the given order; empty if none does."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

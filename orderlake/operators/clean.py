@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import dates, numbers, text
 from orderlake.functions.periods import moment
 from orderlake.operators.frames import filter_computed
+from orderlake.operators.free_dates import read_any_style
 from orderlake.schema import ID_COLUMNS, PRICE_TYPE, QUANTITY_TYPE
 
 _NUMBER_TYPES = {"quantity": QUANTITY_TYPE, "price": PRICE_TYPE}
@@ -39,22 +40,26 @@ def clean_numbers(rows: DataFrame) -> DataFrame:
     return _fill(rows.withColumns(tidy).withColumns(parsed), zeros)
 
 
-def clean_dates(rows: DataFrame, run_time: datetime) -> DataFrame:
+def clean_dates(rows: DataFrame, run_time: datetime, free_form_dates: bool = False) -> DataFrame:
     """Read the order date. What cannot be read becomes ``run_time`` and is flagged."""
-    for step in (text.trim_white_space, dates.iso_text, dates.parse_iso):
-        rows = rows.withColumn("order_date", step(F.col("order_date")))
+    if free_form_dates:
+        read = read_any_style(rows, "order_date").withColumn("order_date", F.col("reading"))
+        rows = read.select(*rows.columns)
+    else:
+        for step in (text.trim_white_space, dates.iso_text, dates.parse_iso):
+            rows = rows.withColumn("order_date", step(F.col("order_date")))
     return _fill(rows, {"order_date": moment(run_time)})
 
 
-def clean_values(rows: DataFrame, run_time: datetime) -> DataFrame:
+def clean_values(rows: DataFrame, run_time: datetime, free_form_dates: bool = False) -> DataFrame:
     """Clean all six columns and add all flags, keeping every row."""
-    return clean_dates(clean_numbers(clean_ids(rows)), run_time)
+    return clean_dates(clean_numbers(clean_ids(rows)), run_time, free_form_dates)
 
 
-def clean_orders(rows: DataFrame, run_time: datetime) -> DataFrame:
+def clean_orders(rows: DataFrame, run_time: datetime, free_form_dates: bool = False) -> DataFrame:
     """The rows that have all three ids, cleaned, with the flags of ``FILL_FLAGS``."""
     complete = filter_computed(clean_ids(rows), F.col("complete")).drop("missing_ids", "complete")
-    return clean_dates(clean_numbers(complete), run_time)
+    return clean_dates(clean_numbers(complete), run_time, free_form_dates)
 
 
 def rejected_orders(rows: DataFrame) -> DataFrame:
@@ -63,9 +68,9 @@ def rejected_orders(rows: DataFrame) -> DataFrame:
     return filter_computed(checked, ~F.col("complete")).select("given.*", "missing_ids")
 
 
-def clean_lines(parsed_lines: DataFrame, run_time: datetime) -> DataFrame:
-    """``clean_values`` for parsed lines, of which the malformed are neither complete nor not."""
-    cleaned = clean_values(parsed_lines, run_time)
+def clean_lines(lines: DataFrame, run_time: datetime, free_form_dates: bool = False) -> DataFrame:
+    """``clean_values`` for ``CsvFiles.parsed_lines``; ``complete`` is null for malformed ones."""
+    cleaned = clean_values(lines, run_time, free_form_dates)
     return cleaned.withColumn("complete", F.when(F.col("reason").isNull(), F.col("complete")))
 
 

@@ -5,11 +5,11 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.clean import clean_orders
 from orderlake.operators.extract import CsvFiles
 from orderlake.operators.frames import last_per_key
 from orderlake.operators.lookup import Lookup
 from orderlake.plans.notices import report_file_problems
+from orderlake.plans.options import DEFAULTS, LoadOptions
 from orderlake.sources.ledger import Stage
 from orderlake.sources.uploads import UPLOAD_ORDER, name_by_day
 from orderlake.sources.warehouse import Warehouse
@@ -19,7 +19,7 @@ def load_upload_history(
     uploads: DataFrame,
     lines: DataFrame,
     warehouse: Warehouse,
-    run_time: datetime,
+    options: LoadOptions = DEFAULTS,
     daily_at: time = time(12),
 ) -> Lookup:
     """Load what a run at ``daily_at`` on every day would have loaded; return those uploads.
@@ -41,6 +41,8 @@ def load_upload_history(
     csv = CsvFiles(
         seen.select(upload.alias("file_name")),
         lines.select(upload.alias("file_name"), "line_no", "line"),
+        options.repair_padding,
+        options.multiline,
     )
     report_file_problems(csv, warehouse)
     readable = seen.withColumn("upload", upload).join(
@@ -52,6 +54,6 @@ def load_upload_history(
     rows = loaded.attach_to(
         csv.rows().withColumnRenamed("file_name", "upload"), ["upload"], ["row_no"]
     )
-    warehouse.orders.upsert(clean_orders(rows, run_time))
+    warehouse.orders.upsert(options.clean_orders(rows))
     warehouse.record(loaded.rows, *Stage)
     return loaded

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderlake.functions.periods import moment, utc_now
-from orderlake.operators.clean import clean_lines, line_counts
-from orderlake.operators.extract import CsvFiles
+from orderlake.operators.clean import line_counts
 from orderlake.plans.notices import report_file_problems
+from orderlake.plans.options import DEFAULTS, LoadOptions
 from orderlake.sources.landing import Landing
 from orderlake.sources.ledger import Stage
 from orderlake.sources.warehouse import Warehouse
@@ -38,19 +38,15 @@ class LoadReport:
 
 
 def load_new_files(
-    landing: Landing,
-    warehouse: Warehouse,
-    run_time: datetime | None = None,
-    **csv_options: bool,
+    landing: Landing, warehouse: Warehouse, options: LoadOptions = DEFAULTS
 ) -> LoadReport:
     """Extract, clean and upsert every order file that the ledger does not record as loaded.
 
     An order takes the values of its last valid row: in the latest run, then the greatest file name,
-    then the latest line. Unreadable dates become ``run_time``, by default the present. Empty and
-    unreadable files are reported and stay pending. The table and ledger are created if absent.
+    then the latest line. Empty and unreadable files are reported and stay pending. The table and
+    the ledger are created if they are absent.
     """
-    now = utc_now()
-    report = store_files(landing, landing.files, warehouse, run_time or now, now, **csv_options)
+    report = store_files(landing, landing.files, warehouse, options)
     record_files(report, warehouse)
     return report
 
@@ -59,22 +55,20 @@ def store_files(
     landing: Landing,
     files: DataFrame,
     warehouse: Warehouse,
-    run_time: datetime,
-    arrived_at: datetime,
-    **csv_options: bool,
+    options: LoadOptions = DEFAULTS,
+    arrived_at: datetime | None = None,
 ) -> LoadReport:
     """The first half of a load: store the orders of those ``files`` that are pending, all or none.
 
     If the job stops here, the files are still pending, and the next run writes the same orders.
     """
-    pending = warehouse.pending(files)
-    csv = CsvFiles(pending, landing.lines_of(pending), **csv_options)
+    csv = options.open(landing, warehouse.pending(files))
     report_file_problems(csv, warehouse)
     counts = {}
     if csv.readable_count:
         observation = Observation()
-        lines = clean_lines(csv.parsed_lines(), run_time).observe(observation, *line_counts())
-        arrival = {"arrived_at": moment(arrived_at), "row_no": F.col("line_no")}
+        lines = options.clean_lines(csv.parsed_lines()).observe(observation, *line_counts())
+        arrival = {"arrived_at": moment(arrived_at or utc_now()), "row_no": F.col("line_no")}
         warehouse.orders.upsert(lines.where("complete").withColumns(arrival))
         counts = observation.get
         log.info("Stored the orders of %d files: %s", csv.readable_count, counts)

@@ -5,29 +5,27 @@ in the ledger. Together they leave the same orders as ``load_new_files``, and al
 rows, the cleaned rows, and a quarantine of everything that was left out.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.periods import moment, utc_now
-from orderlake.operators.clean import clean_orders, counts_per_file, rejected_orders
+from orderlake.operators.clean import counts_per_file, rejected_orders
 from orderlake.operators.extract import CsvFiles
 from orderlake.operators.frames import union_all
 from orderlake.operators.lookup import Lookup
 from orderlake.plans.notices import report_cleaning, report_file_problems
+from orderlake.plans.options import DEFAULTS, LoadOptions
 from orderlake.sources.landing import Landing
 from orderlake.sources.ledger import Stage
 from orderlake.sources.warehouse import StagedFiles, StageOutput, Warehouse
 
 
 def extract_stage(
-    landing: Landing, warehouse: Warehouse, quarantine: bool = True, **csv_options: bool
+    landing: Landing, warehouse: Warehouse, options: LoadOptions = DEFAULTS, quarantine: bool = True
 ) -> CsvFiles:
     """Stage new files' rows as comma CSV with the six order columns; return the files it met."""
     output = warehouse.extracted
-    new_files = output.without_staged(warehouse.pending(landing.files))
-    csv = CsvFiles(new_files, landing.lines_of(new_files), **csv_options)
+    csv = options.open(landing, output.without_staged(warehouse.pending(landing.files)))
     report_file_problems(csv, warehouse)
     if csv.readable_count:
         batch = output.rows.add(csv.numbered_rows())
@@ -39,13 +37,13 @@ def extract_stage(
 
 
 def clean_stage(
-    extracted: StagedFiles, warehouse: Warehouse, run_time: datetime | None = None
+    extracted: StagedFiles, warehouse: Warehouse, options: LoadOptions = DEFAULTS
 ) -> None:
     """Stage new files' valid rows as typed orders, quarantine the rest, and count both per file."""
     output = warehouse.cleaned
     new = _only(extracted, output.without_staged(warehouse.pending(extracted.files)))
     if new is not None:
-        batch = output.rows.add(clean_orders(new.rows, run_time or utc_now()))
+        batch = output.rows.add(options.clean_orders(new.rows))
         output.quarantine.add(rejected_orders(new.rows), batch)
         kept = output.rows.read([batch]).withColumn("complete", F.lit(True))
         dropped = output.quarantine.read([batch]).select("file_name", F.lit(False).alias("complete"))
@@ -64,23 +62,20 @@ def load_stage(cleaned: StagedFiles, warehouse: Warehouse) -> None:
 
 
 def clean_and_load(
-    extracted: StagedFiles, warehouse: Warehouse, run_time: datetime | None = None
+    extracted: StagedFiles, warehouse: Warehouse, options: LoadOptions = DEFAULTS
 ) -> None:
     """Carry on from a finished extract stage, doing the other two in one pass."""
     new = _only(extracted, warehouse.pending(extracted.files))
     if new is not None:
-        now = utc_now()
-        orders = clean_orders(new.rows, run_time or now)
-        warehouse.orders.upsert(orders.withColumn("arrived_at", moment(now)))
+        orders = options.clean_orders(new.rows)
+        warehouse.orders.upsert(orders.withColumn("arrived_at", moment(utc_now())))
         warehouse.record(new.files, Stage.CLEAN, Stage.LOAD)
 
 
-def run_stages(
-    landing: Landing, warehouse: Warehouse, run_time: datetime | None = None, **csv_options: bool
-) -> CsvFiles:
+def run_stages(landing: Landing, warehouse: Warehouse, options: LoadOptions = DEFAULTS) -> CsvFiles:
     """Take every pending file through the stages that it still lacks."""
-    csv = extract_stage(landing, warehouse, **csv_options)
-    clean_stage(warehouse.awaiting_load(warehouse.extracted), warehouse, run_time)
+    csv = extract_stage(landing, warehouse, options)
+    clean_stage(warehouse.awaiting_load(warehouse.extracted), warehouse, options)
     load_stage(warehouse.awaiting_load(warehouse.cleaned), warehouse)
     warehouse.create()
     return csv

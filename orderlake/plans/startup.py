@@ -1,11 +1,11 @@
 """The application's entry point: bring the order table up to date and report on it."""
 
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from orderlake.plans.load import LoadReport, load_new_files
+from orderlake.plans.options import DEFAULTS, LoadOptions
 from orderlake.reports.bundle import report_bundle
 from orderlake.sources.landing import Landing
 from orderlake.sources.warehouse import Warehouse
@@ -18,13 +18,11 @@ class Startup(NamedTuple):
     reports: DataFrame
 
 
-def start_up(
-    landing: Landing, warehouse: Warehouse, run_time: datetime | None = None, **csv_options: bool
-) -> Startup:
+def start_up(landing: Landing, warehouse: Warehouse, options: LoadOptions = DEFAULTS) -> Startup:
     """Create the table and ledger if absent, load the pending files, and report from the table.
 
     Files that fail do not hold up the reports, so check ``load.succeeded``.
     """
     warehouse.create()
-    load = load_new_files(landing, warehouse, run_time, **csv_options)
+    load = load_new_files(landing, warehouse, options)
     return Startup(load, report_bundle(warehouse.orders.read()))

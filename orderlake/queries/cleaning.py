@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schema
-from orderlake.operators import clean
+from orderlake.operators import clean, free_dates
 from orderlake.operators.frames import decimals_as_doubles
 from orderlake.plans.stages import clean_stage
 from orderlake.quality import rows as row_audits
 from orderlake.queries import inputs
-from orderlake.queries.inputs import RUN_TIME
+from orderlake.queries.inputs import OPTIONS, RUN_TIME
 from orderlake.schema import ID_COLUMNS, ORDER_COLUMNS, SOURCE_COLUMNS
 from orderlake.sources.batches import Batches
 from orderlake.sources.scratch import scratch_path
@@ -18,7 +18,7 @@ from orderlake.sources.warehouse import StagedFiles
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the clean stage over the extracted rows, and read back the orders that it staged."""
     warehouse = inputs.scratch_warehouse(spark)
-    clean_stage(StagedFiles.from_rows(inputs.extracted(spark, data_dir)), warehouse, RUN_TIME)
+    clean_stage(StagedFiles.from_rows(inputs.extracted(spark, data_dir)), warehouse, OPTIONS)
     staged = warehouse.cleaned.read_rows()
     return decimals_as_doubles(staged.select(*SOURCE_COLUMNS, *ORDER_COLUMNS))
 
@@ -41,6 +41,11 @@ def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(*SOURCE_COLUMNS, "order_date", "date_imputed")
 
 
+def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row's order date read in any style, with day and month in its file's own order."""
+    return free_dates.parse_free_form_dates(inputs.extracted(spark, data_dir), RUN_TIME)
+
+
 def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that lack an id, and return the quarantine."""
     quarantine = Batches(spark, scratch_path(spark, "rejected"), schema.REJECTED)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.frames import decimals_as_doubles
+from orderlake.plans.options import LoadOptions
 from orderlake.schema import ORDER_COLUMNS
 from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.landing import LandingTables
@@ -15,6 +16,7 @@ from orderlake.sources.warehouse import Warehouse
 
 # The queries run as of a fixed moment, so that their results can be reproduced.
 RUN_TIME = datetime(2025, 1, 15)
+OPTIONS = LoadOptions(RUN_TIME)
 
 
 def landing(spark: SparkSession, data_dir: str) -> LandingTables:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.functions.periods import utc_now
 from orderlake.operators.frames import decimals_as_doubles
 from orderlake.plans import load
 from orderlake.plans.backfill import load_upload_history
@@ -10,7 +9,7 @@ from orderlake.plans.stages import clean_and_load
 from orderlake.plans.startup import start_up
 from orderlake.quality.ledger import file_outcomes
 from orderlake.queries import inputs
-from orderlake.queries.inputs import RUN_TIME
+from orderlake.queries.inputs import OPTIONS
 from orderlake.schema import ORDER_COLUMNS
 from orderlake.sources.scratch import scratch_path
 from orderlake.sources.tables import read_table
@@ -21,14 +20,14 @@ from orderlake.sources.warehouse import StagedFiles, Warehouse
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the order table from every file in the landing folder, and return it."""
     warehouse = inputs.scratch_warehouse(spark)
-    load.load_new_files(inputs.landing(spark, data_dir), warehouse, RUN_TIME)
+    load.load_new_files(inputs.landing(spark, data_dir), warehouse, OPTIONS)
     return inputs.stored_orders(warehouse.orders)
 
 
 def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the pending files into the stored orders, and return the whole table."""
     warehouse = inputs.running_warehouse(spark, data_dir)
-    load.load_new_files(inputs.landing(spark, data_dir), warehouse, RUN_TIME)
+    load.load_new_files(inputs.landing(spark, data_dir), warehouse, OPTIONS)
     return inputs.stored_orders(warehouse.orders)
 
 
@@ -37,11 +36,11 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = inputs.landing(spark, data_dir)
     stopped = inputs.running_warehouse(spark, data_dir)
     stopped.ledger.compact()
-    load.store_files(landing, landing.files, stopped, RUN_TIME, utc_now())
+    load.store_files(landing, landing.files, stopped, OPTIONS)
     stopped.orders.compact()
 
     restarted = Warehouse(spark, stopped.path)
-    load.load_new_files(landing, restarted, RUN_TIME)
+    load.load_new_files(landing, restarted, OPTIONS)
     outcomes = file_outcomes(
         landing.files, inputs.ledger(spark, data_dir), restarted.ledger.read(), restarted.orders.read()
     )
@@ -51,14 +50,14 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def startup_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the application: load the pending files, then return the five reports."""
     warehouse = inputs.running_warehouse(spark, data_dir)
-    started = start_up(inputs.landing(spark, data_dir), warehouse, RUN_TIME)
+    started = start_up(inputs.landing(spark, data_dir), warehouse, OPTIONS)
     return decimals_as_doubles(started.reports)
 
 
 def load_extracted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the extracted rows into the stored orders, and return the whole table."""
     warehouse = inputs.scratch_warehouse(spark, inputs.orders(spark, data_dir))
-    clean_and_load(StagedFiles.from_rows(inputs.extracted(spark, data_dir)), warehouse, RUN_TIME)
+    clean_and_load(StagedFiles.from_rows(inputs.extracted(spark, data_dir)), warehouse, OPTIONS)
     return inputs.stored_orders(warehouse.orders, with_source=True)
 
 
@@ -73,6 +72,6 @@ def scheduled_upload_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that a load at noon each day makes of the uploads, each with its upload."""
     warehouse = inputs.scratch_warehouse(spark)
     uploads, lines = (read_table(spark, data_dir, name) for name in ("uploads", "upload_lines"))
-    loaded = load_upload_history(uploads, lines, warehouse, RUN_TIME)
+    loaded = load_upload_history(uploads, lines, warehouse, OPTIONS)
     traced = loaded.attach_to(warehouse.orders.read(), ["file_name"], ["order_id"])
     return decimals_as_doubles(traced.select(*ORDER_COLUMNS, "upload_id"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.operators.frames import decimals_as_doubles
 from orderlake.plans.export import export_reports, read_exported_reports
 from orderlake.queries import inputs
-from orderlake.reports import bundle, rankings, revenue
+from orderlake.reports import bundle, commentary, rankings, revenue
 from orderlake.sources.scratch import scratch_path
 
 
@@ -56,6 +56,12 @@ def top_product_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(rankings.top_product_share(inputs.orders(spark, data_dir)))
 
 
+def sales_insights_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Written takeaways on the five reports."""
+    reports = bundle.report_bundle(inputs.orders(spark, data_dir))
+    return commentary.sales_commentary(reports, inputs.RUN_TIME.date())
+
+
 def monthly_top_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four rankings for each month."""
     return decimals_as_doubles(rankings.monthly_top_rankings(inputs.orders(spark, data_dir)))

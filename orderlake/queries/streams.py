@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.frames import decimals_as_doubles, union_all
 from orderlake.queries import inputs
-from orderlake.queries.inputs import RUN_TIME
+from orderlake.queries.inputs import OPTIONS
 from orderlake.schema import ORDER_COLUMNS, SOURCE_COLUMNS
 from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.scratch import scratch_path
@@ -27,7 +27,7 @@ def stream_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing files as they arrive, and return the order table afterwards."""
     landing, warehouse = inputs.landing(spark, data_dir), inputs.running_warehouse(spark, data_dir)
     arrivals = replay(landing.listing, _BATCHES)
-    load_arriving_files(arrivals, landing, warehouse, _new_run(spark), RUN_TIME).awaitTermination()
+    load_arriving_files(arrivals, landing, warehouse, _new_run(spark), OPTIONS).awaitTermination()
     return inputs.stored_orders(warehouse.orders, with_source=True)
 
 
@@ -35,7 +35,7 @@ def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the extracted rows as they arrive, and return both outputs with each row's status."""
     stream = CleaningStream(spark, scratch_path(spark, "cleaning"))
     rows = replay(inputs.extracted(spark, data_dir), _BATCHES)
-    stream.start(rows, _new_run(spark), RUN_TIME).awaitTermination()
+    stream.start(rows, _new_run(spark), OPTIONS).awaitTermination()
     kept = stream.cleaned.read().withColumn("status", F.lit("kept"))
     rejected = stream.quarantine.read().drop(*ORDER_COLUMNS).withColumn("status", F.lit("rejected"))
     both = decimals_as_doubles(union_all([kept, rejected]))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.periods import utc_now
 from orderlake.plans.load import record_files, store_files
+from orderlake.plans.options import DEFAULTS, LoadOptions
 from orderlake.sources.landing import Landing, order_files
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.runner import StreamRun
@@ -20,8 +20,7 @@ def load_arriving_files(
     landing: Landing,
     warehouse: Warehouse,
     run: StreamRun,
-    run_time: datetime | None = None,
-    **csv_options: bool,
+    options: LoadOptions = DEFAULTS,
 ) -> StreamingQuery:
     """Load each file that the stream ``arrivals`` names, such as ``LandingFolder.watch()``.
 
@@ -35,9 +34,7 @@ def load_arriving_files(
     arrived_at = datetime.fromisoformat(latest_load) if latest_load else _BEFORE_ANY_LOAD
 
     def load(files: DataFrame, batch_id: int) -> None:
-        report = store_files(
-            landing, order_files(files), warehouse, run_time or utc_now(), arrived_at, **csv_options
-        )
+        report = store_files(landing, order_files(files), warehouse, options, arrived_at)
         record_files(report, warehouse)
 
     return run.start(arrivals, load)
