@@ -1,56 +1,75 @@
 """Reading order dates written in a fixed list of forms.
 
-``yyyy-M-d`` with an optional time and offset; ``yyyyMMdd``; ``yyyy/M/d``; ``M/d/yyyy``;
-``d/M/yyyy``; ``MMM d, yyyy``; ``d MMM yyyy``.
-
-Each form is rewritten to the first one and cast once. Trying one date pattern after another would
-raise and catch an exception for every miss, and would depend on the session's time zone.
+One pattern rewrites whichever form matches to year-month-day, which is then cast. Trying one date
+format after another would raise and catch an exception for every miss, and would depend on the
+session's time zone.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONTH_ABBREVIATIONS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
+from orderlake.functions.text import WHITE_SPACE
+
+# The forms, in order of preference. A month above 12 does not match, so 13/04/2024 is day first.
+DATE_FORMS = (
+    "{yyyy}-{M}-{d}{time}",
+    "{yyyy}{MM}{dd}",
+    "{yyyy}/{M}/{d}",
+    "{M}/{d}/{yyyy}",
+    "{d}/{M}/{yyyy}",
+    "{MMM} {d}, {yyyy}",
+    "{d} {MMM} {yyyy}",
+)
+
+MONTH_ABBREVIATIONS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
 # Years outside this range are placeholders such as 0001 or 9999, not order dates.
 FIRST_YEAR = 1678
 LAST_YEAR = 2261
 
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_TIME = rf"[ T]{_HOUR_MINUTE}(?::[0-5]\d(?:\.\d{{1,6}})?)?(?:Z|[+-]{_HOUR_MINUTE})?"
-_ISO = rf"\A\d{{4}}-\d\d?-\d\d?(?:{_TIME})?\z"
-_COMPACT = r"\A(\d{4})(\d\d)(\d\d)\z"
-_YEAR_FIRST = r"\A(\d{4})/(\d\d?)/(\d\d?)\z"
-_MONTH_FIRST = r"\A(0?\d|1[0-2])/(\d\d?)/(\d{4})\z"
-_DAY_FIRST = r"\A(\d\d?)/(\d\d?)/(\d{4})\z"
-_NAMED_MONTH = r"\A(?:[A-Za-z]{3} \d\d?,|\d\d? [A-Za-z]{3}) \d{4}\z"
-
-# The numeric forms in order of preference, each with its rewrite to year-month-day.
-_NUMERIC_FORMS = (
-    (_COMPACT, "$1-$2-$3"),
-    (_YEAR_FIRST, "$1-$2-$3"),
-    (_MONTH_FIRST, "$3-$1-$2"),
-    (_DAY_FIRST, "$3-$2-$1"),
-)
+_TIME = rf"(?:[ T]{_HOUR_MINUTE}(?::[0-5]\d(?:\.\d{{1,6}})?)?(?:Z|[+-]{_HOUR_MINUTE})?)?"
+
+# For each placeholder of a form, the part of a date that it stands for and its pattern.
+_PLACEHOLDERS = {
+    "yyyy": ("year", r"\d{4}"),
+    "M": ("month", r"1[0-2]|0?\d"),
+    "MM": ("month", r"\d\d"),
+    "MMM": ("month", r"[A-Za-z]{3}"),
+    "d": ("day", r"\d\d?"),
+    "dd": ("day", r"\d\d"),
+    "time": ("time", _TIME),
+}
+
+
+def year_first(raw: Column) -> Column:
+    """Text in a known form as year-month-day, with its time if it has one; any other as ``--``."""
+    groups = {name: f"({pattern})" for name, (_, pattern) in _PLACEHOLDERS.items()}
+    forms = "|".join(form.format(**groups) for form in DATE_FORMS)
+    parts = [_PLACEHOLDERS[name][0] for name in re.findall(r"{(\w+)}", "".join(DATE_FORMS))]
+
+    # The groups of the forms that do not match are empty, so a part is all its groups in a row.
+    def part(wanted: str) -> str:
+        return "".join(f"${group}" for group, name in enumerate(parts, start=1) if name == wanted)
+
+    pattern = rf"(?s)\A(?:{WHITE_SPACE}*+(?:{forms}){WHITE_SPACE}*+\z|.*)"
+    return F.regexp_replace(raw, pattern, f"{part('year')}-{part('month')}-{part('day')}{part('time')}")
 
 
-def iso_text(text: Column) -> Column:
-    """Trimmed text in any known form as ``yyyy-M-d`` with its time, if any; otherwise null."""
-    rewritten = F.when(text.rlike(_ISO), text)
-    for form, rewrite in _NUMERIC_FORMS:
-        rewritten = rewritten.when(text.rlike(form), F.regexp_replace(text, form, rewrite))
-    name = F.lower(F.regexp_extract(text, "[A-Za-z]+", 0))
-    month = F.find_in_set(name, F.lit(",".join(MONTH_ABBREVIATIONS)))
-    day = F.regexp_extract(text, r"\d+", 0)
-    named = F.concat_ws("-", F.substring(text, -4, 4), month.cast("string"), day)
-    return rewritten.when(text.rlike(_NAMED_MONTH), named)
+def number_the_month(text: Column) -> Column:
+    """``year_first`` text with a month's name replaced by its number, or by 0 if it is no name."""
+    name = F.substring(text, 6, 3)
+    number = F.find_in_set(F.lower(name), F.lit(MONTH_ABBREVIATIONS))
+    return F.when(name >= "A", F.replace(text, name, number.cast("string"))).otherwise(text)
 
 
 def parse_iso(iso: Column) -> Column:
-    """Read ``iso_text`` as a UTC timestamp without zone; null unless it is a real date."""
+    """Read numbered ``year_first`` text as UTC without a zone; null unless it is a real date."""
     tail = F.substring(iso, -6, 6)
-    has_offset = tail.like("+__:__") | tail.like("-__:__")
+    has_offset = (F.octet_length(iso) > len("yyyy-MM-dd")) & F.substring(tail, 1, 1).isin("+", "-")
     local = F.substring(iso, 1, F.length(iso) - 6).try_cast("timestamp_ntz")
     shifted = local - tail.try_cast("interval hour to minute")
     moment = F.when(has_offset, shifted).otherwise(iso.try_cast("timestamp_ntz"))
-    return F.when(F.substring(iso, 1, 4).between(str(FIRST_YEAR), str(LAST_YEAR)), moment)
+    return F.when((iso >= str(FIRST_YEAR)) & (iso < str(LAST_YEAR + 1)), moment)

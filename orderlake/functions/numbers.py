@@ -3,29 +3,26 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_PLAIN = rf"\A{_MANTISSA}\z"
-_SCIENTIFIC = rf"\A{_MANTISSA}[eE]([+-]?[0-9]++)\z"
-_ZERO_MANTISSA = r"\A[+-]?[0.]++[eE]"
-_MAX_DECIMAL_DIGITS = 38
+from orderlake.functions.text import WHITE_SPACE
+
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+
+# Numbers that are settled before the cast, which would try to write them out digit by digit: zero
+# times any power of ten, and anything with an exponent of six digits or more.
+_VANISHING = r"[+-]?[0.]++[eE].*|.*[eE]-0*+\d{6,}"
+_BOUNDLESS = r".*[eE]\+?0*+\d{6,}"
 
 
 def number_text(raw: Column) -> Column:
-    """Trimmed text with decimal commas turned into points and grouping spaces removed."""
-    return F.translate(raw, ", ", ".")
+    """A number with a decimal point and without spaces; empty if the text is no number."""
+    tidy = F.replace(F.replace(raw, F.lit(","), F.lit(".")), F.lit(" "))
+    return F.regexp_extract(tidy, rf"\A{WHITE_SPACE}*+({_NUMBER}){WHITE_SPACE}*+\z", 1)
 
 
 def parse_number(text: Column, decimal_type: str) -> Column:
-    """Read ``number_text`` as a decimal, halves away from zero; null if unreadable or too great.
-
-    Exponents far outside the decimal range are settled before the cast, which would otherwise try
-    to expand a value such as ``1e-999999999`` digit by digit.
-    """
-    exponent = F.regexp_extract(text, _SCIENTIFIC, 1).try_cast("double")
-    reach = F.length(text) + _MAX_DECIMAL_DIGITS
-    vanishes = text.rlike(_ZERO_MANTISSA) | (exponent < -reach)
-    scientific = F.when(vanishes, "0").when(exponent <= reach, text)
-    castable = F.when(text.rlike(_PLAIN), text).when(text.rlike(_SCIENTIFIC), scientific)
+    """Read ``number_text`` as a decimal, halves away from zero; null if empty or too great."""
+    settled = F.regexp_replace(F.regexp_replace(text, rf"\A(?:{_VANISHING})", "0"), rf"\A{_BOUNDLESS}", "")
+    castable = F.when(text.contains("e") | text.contains("E"), settled).when(text != "", text)
     return castable.try_cast(decimal_type)
 
 

@@ -26,7 +26,7 @@ NULL_TOKENS = (
 )
 
 # Unicode white space, which takes in no-break spaces, and the four ASCII separator controls.
-_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
 def is_null_token(text: Column) -> Column:
@@ -41,17 +41,18 @@ def null_if_token(text: Column) -> Column:
 
 def remove_white_space(text: Column) -> Column:
     """The text without any white space, inner included."""
-    return F.regexp_replace(text, f"{_SPACE}+", "")
+    return F.regexp_replace(text, f"{WHITE_SPACE}+", "")
 
 
 def trim_white_space(text: Column) -> Column:
     """The text without white space at its ends. The look-behind keeps long inner runs linear."""
-    return F.regexp_replace(text, rf"\A{_SPACE}++|{_SPACE}(?<!{_SPACE}{{2}}){_SPACE}*+\z", "")
+    space = WHITE_SPACE
+    return F.regexp_replace(text, rf"\A{space}++|(?<!{space}){space}++\z", "")
 
 
 def collapse_white_space(text: Column) -> Column:
     """The trimmed text with one plain space for each run of white space."""
-    return F.trim(F.regexp_replace(text, f"{_SPACE}+", " "))
+    return F.trim(F.regexp_replace(text, f"{WHITE_SPACE}+", " "))
 
 
 def names_where(conditions: dict[str, Column]) -> Column:

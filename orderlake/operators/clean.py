@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import dates, numbers, text
 from orderlake.functions.periods import moment
-from orderlake.operators.frames import filter_computed
+from orderlake.operators.frames import compile_separately, filter_computed
 from orderlake.operators.free_dates import read_any_style
 from orderlake.schema import ID_COLUMNS, PRICE_TYPE, QUANTITY_TYPE
 
@@ -34,7 +34,7 @@ def clean_ids(rows: DataFrame) -> DataFrame:
 
 def clean_numbers(rows: DataFrame) -> DataFrame:
     """Read quantity and price, accepting decimal commas. What cannot be read is 0 and flagged."""
-    tidy = {c: numbers.number_text(text.trim_white_space(F.col(c))) for c in _NUMBER_TYPES}
+    tidy = {c: numbers.number_text(F.col(c)) for c in _NUMBER_TYPES}
     parsed = {c: numbers.parse_number(F.col(c), kind) for c, kind in _NUMBER_TYPES.items()}
     zeros = {c: F.lit(0).cast(kind) for c, kind in _NUMBER_TYPES.items()}
     return _fill(rows.withColumns(tidy).withColumns(parsed), zeros)
@@ -46,7 +46,7 @@ def clean_dates(rows: DataFrame, run_time: datetime, free_form_dates: bool = Fal
         read = read_any_style(rows, "order_date").withColumn("order_date", F.col("reading"))
         rows = read.select(*rows.columns)
     else:
-        for step in (text.trim_white_space, dates.iso_text, dates.parse_iso):
+        for step in (dates.year_first, dates.number_the_month, dates.parse_iso):
             rows = rows.withColumn("order_date", step(F.col("order_date")))
     return _fill(rows, {"order_date": moment(run_time)})
 
@@ -70,7 +70,7 @@ def rejected_orders(rows: DataFrame) -> DataFrame:
 
 def clean_lines(lines: DataFrame, run_time: datetime, free_form_dates: bool = False) -> DataFrame:
     """``clean_values`` for ``CsvFiles.parsed_lines``; ``complete`` is null for malformed ones."""
-    cleaned = clean_values(lines, run_time, free_form_dates)
+    cleaned = clean_values(compile_separately(lines), run_time, free_form_dates)
     return cleaned.withColumn("complete", F.when(F.col("reason").isNull(), F.col("complete")))
 
 

@@ -28,6 +28,16 @@ def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
 
 
+def compile_separately(rows: DataFrame) -> DataFrame:
+    """The same rows, with the steps before and after compiled as separate code. No shuffle is added.
+
+    Spark fuses consecutive projections into one Java method, and the JVM only interprets a method
+    of over 8,000 bytes, at half the speed. Spark does not fuse across a lambda function.
+    """
+    once = F.explode(F.filter(F.array(F.spark_partition_id()), lambda _: F.lit(True)))
+    return rows.withColumn("_once", once).drop("_once")
+
+
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], **aggregates: Column
 ) -> DataFrame:
