@@ -5,7 +5,9 @@ import pytest
 
 from orderlake import settings
 from orderlake.session import build_session
+from orderlake.sources.warehouse import Warehouse
 from tests.helpers import configured
+from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +45,22 @@ def as_if_huge(spark):
 def at_any_size(request):
     if request.param == "huge":
         request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd-tables")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty-tables")
+    write_empty_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))

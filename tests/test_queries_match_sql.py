@@ -46,3 +46,13 @@ each_query = pytest.mark.parametrize("query", CASES, ids=lambda query: query.__n
 @each_query
 def test_on_sample_tables(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, CASES[query])
+
+
+@each_query
+def test_on_odd_rows_with_every_group_split(spark, odd_dir, as_if_huge, query):
+    assert_matches_sql(query(spark, odd_dir), odd_dir, CASES[query])
+
+
+@each_query
+def test_on_empty_tables(spark, empty_dir, query):
+    assert_matches_sql(query(spark, empty_dir), empty_dir, CASES[query])
