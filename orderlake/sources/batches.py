@@ -13,6 +13,7 @@ from orderlake.sources.filesystem import escape_glob, find
 LOSSLESS_CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

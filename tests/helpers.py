@@ -110,3 +110,27 @@ def assert_matches_sql(result, data_dir, sql):
     columns, expected = run_sql(data_dir, sql)
     assert result.columns == columns
     assert_same_rows(tuples(result), expected)
+
+
+def write_files(folder, files):
+    """Put text files into a folder, each from its lines."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes("\n".join(lines).encode())
+
+
+def update(order_id, price, arrived_at, day="2024-01-01", customer="c", row_no=1):
+    """A cleaned row for one unit of product ``p``."""
+    return (order_id, customer, "p", 1, price, day, arrived_at, "f.csv", row_no)
+
+
+def prices(table):
+    return dict(tuples(table.read(), "order_id", "price"))
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stop(*_):
+    raise Stopped
