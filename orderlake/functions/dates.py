@@ -6,6 +6,7 @@ session's time zone.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ _TIME = rf"(?:[ T]{_HOUR_MINUTE}(?::[0-5]\d(?:\.\d{{1,6}})?)?(?:Z|[+-]{_HOUR_MIN
 # For each placeholder of a form, the part of a date that it stands for and its pattern.
 _PLACEHOLDERS = {
     "yyyy": ("year", r"\d{4}"),
+    "y": ("year", r"\d{4}|\d\d"),
     "M": ("month", r"1[0-2]|0?\d"),
     "MM": ("month", r"\d\d"),
     "MMM": ("month", r"[A-Za-z]{3}"),
@@ -44,18 +46,28 @@ _PLACEHOLDERS = {
 }
 
 
-def year_first(raw: Column) -> Column:
+def form_pattern(form: str) -> str:
+    """The regular expression of a form, with one group for each placeholder."""
+    return form.format(**{name: f"({pattern})" for name, (_, pattern) in _PLACEHOLDERS.items()})
+
+
+def year_first(raw: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
     """Text in a known form as year-month-day, with its time if it has one; any other as ``--``."""
-    groups = {name: f"({pattern})" for name, (_, pattern) in _PLACEHOLDERS.items()}
-    forms = "|".join(form.format(**groups) for form in DATE_FORMS)
-    parts = [_PLACEHOLDERS[name][0] for name in re.findall(r"{(\w+)}", "".join(DATE_FORMS))]
+    any_form = "|".join(map(form_pattern, forms))
+    parts = [_PLACEHOLDERS[name][0] for name in re.findall(r"{(\w+)}", "".join(forms))]
 
     # The groups of the forms that do not match are empty, so a part is all its groups in a row.
     def part(wanted: str) -> str:
         return "".join(f"${group}" for group, name in enumerate(parts, start=1) if name == wanted)
 
-    pattern = rf"(?s)\A(?:{WHITE_SPACE}*+(?:{forms}){WHITE_SPACE}*+\z|.*)"
-    return F.regexp_replace(raw, pattern, f"{part('year')}-{part('month')}-{part('day')}{part('time')}")
+    pattern = rf"(?s)\A(?:{WHITE_SPACE}*+(?:{any_form}){WHITE_SPACE}*+\z|.*)"
+    rewrite = f"{part('year')}-{part('month')}-{part('day')}{part('time')}"
+    return F.regexp_replace(raw, pattern, rewrite)
+
+
+def has_plausible_year(text: Column) -> Column:
+    """Whether ``year_first`` text starts with a year from ``FIRST_YEAR`` to ``LAST_YEAR``."""
+    return (text >= str(FIRST_YEAR)) & (text < str(LAST_YEAR + 1))
 
 
 def number_the_month(text: Column) -> Column:
@@ -72,4 +84,4 @@ def parse_iso(iso: Column) -> Column:
     local = F.substring(iso, 1, F.length(iso) - 6).try_cast("timestamp_ntz")
     shifted = local - tail.try_cast("interval hour to minute")
     moment = F.when(has_offset, shifted).otherwise(iso.try_cast("timestamp_ntz"))
-    return F.when((iso >= str(FIRST_YEAR)) & (iso < str(LAST_YEAR + 1)), moment)
+    return F.when(has_plausible_year(iso), moment)

@@ -1,0 +1,11 @@
+"""Lists and dictionaries as constants in a plan."""
+
+import json
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant(value: list | tuple | dict, data_type: str) -> Column:
+    """An array or map that reaches the JVM in one call, and that Spark folds into one literal."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

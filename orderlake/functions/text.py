@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlake.functions.literals import constant
+
 # The spellings of "no value" that spreadsheets and data-frame tools write. Case matters.
 NULL_TOKENS = (
     "",
@@ -31,7 +33,7 @@ WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 def is_null_token(text: Column) -> Column:
     """Whether the text is exactly one of ``NULL_TOKENS``."""
-    return text.isin(*NULL_TOKENS)
+    return F.array_contains(constant(NULL_TOKENS, "array<string>"), text)
 
 
 def null_if_token(text: Column) -> Column:

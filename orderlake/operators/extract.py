@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import csv_lines
 from orderlake.functions.text import null_if_token
-from orderlake.operators.frames import filter_computed
+from orderlake.operators.frames import filter_computed, spread_small_input
 from orderlake.operators.lookup import Lookup
 from orderlake.operators.multiline import join_quoted_lines
 from orderlake.operators.ordered import OrderedGroups, Total
@@ -113,7 +113,8 @@ class CsvFiles:
     def _body(self) -> DataFrame:
         """The records after the header of each readable file, with that file's layout."""
         layouts = self._layouts.rows.where(F.col("status") == OK).drop("status", "missing_columns")
-        lines = self._layouts.attach_to(self._lines, ["file_name"], ["line_no"], using=layouts)
+        lines = spread_small_input(self._lines)
+        lines = self._layouts.attach_to(lines, ["file_name"], ["line_no"], using=layouts)
         body = lines.where(F.col("line_no") > F.col("header_line_no")).drop("header_line_no")
         if not self._multiline:
             return body

@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+_UNKNOWN_SIZE = 2**63 - 1
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_SMALLEST_TASK_BYTES = 256 * 1024
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -19,6 +23,23 @@ def decimals_as_doubles(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of the files and local rows behind a frame, as far as the planner knows it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
+def spread_small_input(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to process, if they are so few that one task would read them.
+
+    A day's files often fit in one split and yet take seconds to parse. Larger inputs stay put.
+    """
+    size = estimated_bytes(rows)
+    tasks = min(size // _SMALLEST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size <= _SMALLEST_SPLIT_BYTES else rows
+
+
 def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that are costly to compute, computing them only once.
 

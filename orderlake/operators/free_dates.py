@@ -5,15 +5,16 @@ nothing are dropped, and what remains is a month name at most and up to three nu
 tell which is which. Any other word makes the value unreadable, so that a remark is not a date.
 """
 
-import json
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import FIRST_YEAR, LAST_YEAR
+from orderlake.functions.dates import form_pattern, has_plausible_year, year_first
+from orderlake.functions.literals import constant
 from orderlake.functions.periods import moment
 from orderlake.functions.text import collapse_white_space
+from orderlake.operators.frames import compile_separately, spread_small_input
 from orderlake.operators.lookup import Lookup
 from orderlake.sources.scratch import materialize
 
@@ -57,6 +58,19 @@ ZONE_HOURS = {
 MONTH_FIRST = "month_first"
 DAY_FIRST = "day_first"
 
+# What a value's numbers can mean, in order of preference. A named month comes first, after an m.
+_STYLE_OF_FORM = {
+    "m{M} {d} {y}": "month_name",
+    "m{M} {yyyy} {d}": "month_name",
+    "m{M} {yyyy}": "month_only",
+    "{yyyy} {M} {d}": "year_first",
+    "{M} {d} {y}": MONTH_FIRST,
+    "{d} {M} {y}": DAY_FIRST,
+    "{yyyy}{MM}{dd}": "compact",
+    "{yyyy} {M}": "month_only",
+    "{M} {yyyy}": "month_only",
+}
+
 _BASIC_TIME = r"\A(\d{8})[t _]?(\d\d)(\d\d)(\d\d)(?!\d)"
 _TIME = (
     r"(?:(?<=\d)t|(?<![\d:]))(\d\d?)(?:[:h](\d\d)(?::([0-5]\d(?:\.\d{1,6})?)(?:(?<=\.\d{6})\d+)?)?"
@@ -70,9 +84,10 @@ _FILLERS = (
 _PARTS_ONLY = r"\A[ ,.]*+(?:[\d\p{L}]++[ ,./'_-]*+){1,3}\z"
 _SPREADSHEET_DAY = r"\A[2-6]\d{4}(?:\.\d{1,12})?\z"
 _UNIX_TIME = r"\A1\d{9}(?:\d{3})?\z"
+_COULD_BE_SWAPPED = r"\A(\d{4})-0?+(\d++)-0?+(?!\2\z)(\d|1[0-2])\z"
 
-# A year of two digits below this one lies after 2000, and any other before.
-_CENTURY_PIVOT = 70
+# A year of two digits lies in the 1900s from this one on, and in the 2000s below it.
+_CENTURY_PIVOT = "70"
 
 
 def read_any_style(rows: DataFrame, column: str) -> DataFrame:
@@ -81,36 +96,37 @@ def read_any_style(rows: DataFrame, column: str) -> DataFrame:
     ``reading`` is its moment in UTC, or null, and ``style`` says how it was written. A value such as
     03/04/2024 is read month first, and has the day-first moment as ``other_reading``.
     """
-    text = F.col("_text")
-    plain = F.regexp_replace(
-        F.lower(collapse_white_space(F.col(column))), _BASIC_TIME, "$1 $2:$3:$4"
-    )
-    calendar_part = F.regexp_replace(F.regexp_replace(text, _TIME, " "), _FILLERS, " ")
+    text, date, parts, iso = map(F.col, ("_text", "_date", "_parts", "_iso"))
+    plain = F.lower(collapse_white_space(F.col(column)))
     clock = F.regexp_replace(F.regexp_extract(text, _TIME, 0), f"t?{_TIME}", "$1,$2,$3,$4,$5,$6,$7,$8")
-    parts = (
-        rows.withColumn("_text", plain)
-        .withColumns({"_date": calendar_part, "_clock": F.split(clock, ",")})
-        .withColumns(
-            {
-                "_numbers": F.regexp_extract_all("_date", F.lit(r"\d+"), 0),
-                "_words": F.regexp_extract_all("_date", F.lit(r"\p{L}+"), 0),
-                "_since_midnight": _time_in_utc(F.col("_clock")),
-            }
-        )
-        .withColumn("_day", F.when(F.col("_date").rlike(_PARTS_ONLY), _calendar_day()))
+    styles = (F.when(parts.rlike(rf"\A{form_pattern(f)}\z"), s) for f, s in _STYLE_OF_FORM.items())
+    is_ambiguous = (F.col("_style") == MONTH_FIRST) & iso.rlike(_COULD_BE_SWAPPED)
+    swapped = F.regexp_replace(iso, _COULD_BE_SWAPPED, "$1-$3-$2")
+
+    def on(day: Column) -> Column:
+        return F.when(has_plausible_year(iso), day.try_cast("timestamp_ntz") + F.col("_time"))
+
+    taken_apart = (
+        compile_separately(rows)
+        .withColumn("_text", F.regexp_replace(plain, _BASIC_TIME, "$1 $2:$3:$4"))
+        .withColumn("_clock", F.split(clock, ","))
+        .withColumn("_date", F.regexp_replace(F.regexp_replace(text, _TIME, " "), _FILLERS, " "))
+        .withColumn("_parts", F.when(date.rlike(_PARTS_ONLY), _month_and_numbers(date)))
+        .withColumn("_iso", year_first(parts, list(_STYLE_OF_FORM)))
+        .withColumns({"_iso": _completed(iso), "_counted": _counted_moment(text)})
+    )
+    timed = compile_separately(taken_apart).withColumn("_time", _time_in_utc(F.col("_clock")))
+    read = (
+        compile_separately(timed)
+        .withColumn("_style", F.coalesce("_counted.style", *styles))
+        .withColumn("reading", F.coalesce("_counted.moment", on(iso)))
     )
-    day, style = F.col("_day"), F.col("_day.style")
-    counted = _counted_moment(text)
-    is_ambiguous = (style == MONTH_FIRST) & (day["day"] <= 12) & (day["day"] != day["month"])
-    read = parts.withColumns(
-        {
-            "reading": F.coalesce(counted["moment"], _moment(day["year"], day["month"], day["day"])),
-            "other_reading": F.when(is_ambiguous, _moment(day["year"], day["day"], day["month"])),
-            "style": F.coalesce(counted["style"], style),
-        }
+    return read.select(
+        *rows.columns,
+        "reading",
+        F.when(is_ambiguous, on(swapped)).alias("other_reading"),
+        F.when(F.col("reading").isNotNull(), F.col("_style")).alias("style"),
     )
-    known_style = F.when(F.col("reading").isNotNull(), F.col("style")).alias("style")
-    return read.select(*rows.columns, "reading", "other_reading", known_style)
 
 
 def parse_free_form_dates(extracted: DataFrame, run_time: datetime) -> DataFrame:
@@ -120,7 +136,7 @@ def parse_free_form_dates(extracted: DataFrame, run_time: datetime) -> DataFrame
     be day first than can only be month first. An unreadable date becomes ``run_time``.
     """
     written = extracted.select("file_name", "row_no", F.col("order_date").alias("written"))
-    read = materialize(read_any_style(written, "written"), "date-readings")
+    read = materialize(read_any_style(spread_small_input(written), "written"), "date-readings")
     style, is_ambiguous = F.col("style"), F.col("other_reading").isNotNull()
     day_first_files = (
         read.where(style.isin(DAY_FIRST, MONTH_FIRST) & ~is_ambiguous)
@@ -162,44 +178,19 @@ def _time_in_utc(clock: Column) -> Column:
     return F.when((hours < 24) & (number(minute) < 60), interval)
 
 
-def _calendar_day() -> Column:
-    """The ``style``, ``year``, ``month`` and ``day`` that a value's numbers and words spell."""
-    first, second, third = (F.get("_numbers", place) for place in range(3))
-    shape = F.concat_ws(
-        " ", *(F.length(F.get("_numbers", place)).cast("string") for place in range(4))
-    )
+def _month_and_numbers(date: Column) -> Column:
+    """A date's numbers, after its named month if it has one; null if it has any other word."""
     months = {name: n for n, names in enumerate(MONTH_NAMES, start=1) for name in names.split()}
-    month, one = _look_up(months, F.array_join("_words", " ")), F.lit(1)
-
-    def spelt(style: str, year: Column, month: Column, day: Column) -> Column:
-        numbers = (month.cast("int").alias("month"), day.cast("int").alias("day"))
-        return F.struct(F.lit(style).alias("style"), year.alias("year"), *numbers)
-
-    named = (
-        F.when(shape.rlike(r"\A[12] [24]\z"), spelt("month_name", second, month, first))
-        .when(shape.rlike(r"\A4 [12]\z"), spelt("month_name", first, month, second))
-        .when(shape == "4", spelt("month_only", first, month, one))
-    )
-    year_last = F.when(first.cast("int") <= 12, spelt(MONTH_FIRST, third, first, second)).otherwise(
-        spelt(DAY_FIRST, third, second, first)
-    )
-    compact = spelt("compact", first.substr(1, 4), first.substr(5, 2), first.substr(7, 2))
-    numeric = (
-        F.when(shape.rlike(r"\A4 [12] [12]\z"), spelt("year_first", first, second, third))
-        .when(shape.rlike(r"\A[12] [12] [24]\z"), year_last)
-        .when(shape == "8", compact)
-        .when(shape.rlike(r"\A4 [12]\z"), spelt("month_only", first, second, one))
-        .when(shape.rlike(r"\A[12] 4\z"), spelt("month_only", second, first, one))
-    )
-    return F.when(F.array_size("_words") == 0, numeric).otherwise(named)
+    words = F.trim(F.regexp_replace(date, r"\P{L}+", " "))
+    month = F.when(words == "", "").otherwise(F.concat(F.lit("m"), _look_up(months, words)))
+    return F.trim(F.concat(month, F.lit(" "), F.trim(F.regexp_replace(date, r"\D+", " "))))
 
 
-def _moment(year: Column, month: Column, day: Column) -> Column:
-    century = F.when(F.length(year) == 4, "").when(year < str(_CENTURY_PIVOT), "20").otherwise("19")
-    full_year = F.concat(century, year)
-    midnight = F.concat(full_year, F.lit("-"), month, F.lit("-"), day).try_cast("timestamp_ntz")
-    is_plausible = full_year.between(str(FIRST_YEAR), str(LAST_YEAR))
-    return F.when(is_plausible, midnight + F.col("_since_midnight"))
+def _completed(iso: Column) -> Column:
+    """Year-month-day text with the century and the day that it may lack."""
+    century = F.when(iso < _CENTURY_PIVOT, "20").otherwise("19")
+    short_year = F.substring(iso, 3, 1) == "-"
+    return F.concat_ws("", F.when(short_year, century), iso, F.when(iso.endswith("-"), "1"))
 
 
 def _counted_moment(text: Column) -> Column:
@@ -216,4 +207,4 @@ def _counted_moment(text: Column) -> Column:
 
 
 def _look_up(table: dict[str, int], key: Column) -> Column:
-    return F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string,int>"), key)
+    return F.try_element_at(constant(table, "map<string,int>"), key)

@@ -18,14 +18,45 @@ def latest_per_order(updates: DataFrame) -> DataFrame:
 def merge_rows(
     stored: DataFrame, changes: DataFrame, key: str, precedence: Sequence[str]
 ) -> DataFrame:
-    """Apply ``changes`` to ``stored``, which has one row per key; greater precedence wins.
+    """Every key's row of greater ``precedence``, from two frames that each have one row per key."""
+    row = F.struct(*precedence, *(c for c in stored.columns if c not in (key, *precedence)))
+    return (
+        stored.select(key, row.alias("stored"))
+        .join(changes.select(key, row.alias("changed")), key, "full")
+        .select(key, F.greatest("stored", "changed").alias("winner"))
+        .select(*(c if c == key else f"winner.{c}" for c in stored.columns))
+    )
 
-    Only stored rows whose key is changed take part in the comparison. When Spark finds the changed
-    keys small enough to broadcast, the others pass through without a shuffle. ``changes`` is read
-    more than once, so it should be a stored table.
+
+def merge_few_rows(
+    stored: DataFrame, changes: DataFrame, key: str, precedence: Sequence[str]
+) -> DataFrame:
+    """As ``merge_rows``, for ``changes`` that are few and may repeat a key.
+
+    These joins let Spark broadcast the changed keys if it finds them small enough, which a full
+    outer join never does. The stored rows that no change touches then pass without a shuffle.
     """
     stored = stored.where(F.col(key).isNotNull())
     changed_keys = changes.select(key)
     contested = union_all([changes, stored.join(changed_keys, key, "left_semi")])
     untouched = stored.join(changed_keys, key, "left_anti")
     return union_all([last_per_key(contested, [key], precedence), untouched])
+
+
+def signed_changes(
+    stored: DataFrame, changes: DataFrame, key: str, precedence: Sequence[str]
+) -> DataFrame:
+    """For each key of ``changes``, its winning row before (``sign`` -1) and after (``sign`` 1).
+
+    Either frame may repeat a key. Adding up a measure times the sign gives the change in its total.
+    """
+    before = stored.join(changes.select(key), key, "left_semi").withColumn("is_old", F.lit(True))
+    row = F.struct(*precedence, *(c for c in changes.columns if c not in precedence))
+    return (
+        union_all([changes, before])
+        .groupBy(key)
+        .agg(F.max(F.when(F.col("is_old"), row)).alias("old"), F.max(row).alias("new"))
+        .select(F.stack(F.lit(2), F.lit(-1), "old", F.lit(1), "new").alias("sign", "row"))
+        .where(F.col("row").isNotNull())
+        .select("sign", "row.*")
+    )

@@ -56,4 +56,5 @@ def load_upload_history(
     )
     warehouse.orders.upsert(options.clean_orders(rows))
     warehouse.record(loaded.rows, *Stage)
+    warehouse.tidy()
     return loaded

@@ -48,6 +48,7 @@ def load_new_files(
     """
     report = store_files(landing, landing.files, warehouse, options)
     record_files(report, warehouse)
+    warehouse.tidy()
     return report
 
 
@@ -79,10 +80,10 @@ def record_files(report: LoadReport, warehouse: Warehouse) -> None:
     """The second half of a load: mark the stored files as done, so that no run takes them again."""
     if report.files_loaded:
         warehouse.record(report.loaded_files, *Stage)
-    warehouse.create()
 
 
 def upsert_updates(updates: DataFrame, warehouse: Warehouse) -> None:
     """Merge cleaned rows that carry their own ``arrived_at``, then record their files as loaded."""
     warehouse.orders.upsert(updates)
     warehouse.record(updates.select("file_name").distinct(), Stage.LOAD)
+    warehouse.tidy()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.periods import moment, utc_now
 from orderlake.operators.clean import counts_per_file, rejected_orders
 from orderlake.operators.extract import CsvFiles
-from orderlake.operators.frames import union_all
+from orderlake.operators.frames import spread_small_input, union_all
 from orderlake.operators.lookup import Lookup
 from orderlake.plans.notices import report_cleaning, report_file_problems
 from orderlake.plans.options import DEFAULTS, LoadOptions
@@ -59,6 +59,7 @@ def load_stage(cleaned: StagedFiles, warehouse: Warehouse) -> None:
     if new is not None:
         warehouse.orders.upsert(new.rows.withColumn("arrived_at", moment(utc_now())))
         warehouse.record(new.files, Stage.LOAD)
+    warehouse.tidy()
 
 
 def clean_and_load(
@@ -70,6 +71,7 @@ def clean_and_load(
         orders = options.clean_orders(new.rows)
         warehouse.orders.upsert(orders.withColumn("arrived_at", moment(utc_now())))
         warehouse.record(new.files, Stage.CLEAN, Stage.LOAD)
+    warehouse.tidy()
 
 
 def run_stages(landing: Landing, warehouse: Warehouse, options: LoadOptions = DEFAULTS) -> CsvFiles:
@@ -77,7 +79,6 @@ def run_stages(landing: Landing, warehouse: Warehouse, options: LoadOptions = DE
     csv = extract_stage(landing, warehouse, options)
     clean_stage(warehouse.awaiting_load(warehouse.extracted), warehouse, options)
     load_stage(warehouse.awaiting_load(warehouse.cleaned), warehouse)
-    warehouse.create()
     return csv
 
 
@@ -86,7 +87,7 @@ def _only(staged: StagedFiles, files: DataFrame) -> StagedFiles | None:
     wanted = Lookup(files.select("file_name"), "stage-files", count=F.count("*"))
     if not wanted.measured["count"]:
         return None
-    rows = wanted.attach_to(staged.rows, ["file_name"], ["row_no"], "left_semi")
+    rows = wanted.attach_to(spread_small_input(staged.rows), ["file_name"], ["row_no"], "left_semi")
     return StagedFiles(wanted.rows, rows)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.numbers import revenue, sum_or_zero
 from orderlake.functions.text import is_null_token, remove_white_space
 from orderlake.operators.clean import FILL_FLAGS, clean_dates, clean_numbers, clean_orders
-from orderlake.operators.frames import last_per_key
+from orderlake.operators.frames import compile_separately, last_per_key, spread_small_input
 from orderlake.schema import ORDER_COLUMNS, SOURCE_COLUMNS
 
 _CLASSES = ("null", "token", "unreadable", "usable")
@@ -17,7 +17,8 @@ _CLASSES = ("null", "token", "unreadable", "usable")
 def column_quality_profile(extracted: DataFrame, run_time: datetime) -> DataFrame:
     """Per file and order column, how many values are null, a null token, unreadable or usable."""
     absences = {f"{c}_absence": _absence(F.col(c)) for c in ORDER_COLUMNS}
-    cleaned = clean_dates(clean_numbers(extracted.withColumns(absences)), run_time)
+    checked = compile_separately(spread_small_input(extracted).withColumns(absences))
+    cleaned = clean_dates(clean_numbers(checked), run_time)
 
     def value_class(column: str) -> Column:
         filled = F.col(FILL_FLAGS[column]) if column in FILL_FLAGS else F.lit(False)
@@ -43,7 +44,8 @@ def imputation_impact(extracted: DataFrame, run_time: datetime) -> DataFrame:
 
     Only each order's last row counts, so a fault that a later row put right does not.
     """
-    orders = last_per_key(clean_orders(extracted, run_time), ["order_id"], SOURCE_COLUMNS)
+    cleaned = clean_orders(spread_small_input(extracted), run_time)
+    orders = last_per_key(cleaned, ["order_id"], SOURCE_COLUMNS)
     return orders.groupBy("product_id").agg(
         F.count("*").alias("order_count"),
         F.sum(revenue()).alias("total_revenue"),

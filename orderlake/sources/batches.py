@@ -1,13 +1,17 @@
 """A folder of numbered outputs, each of which is either whole or absent."""
 
+import re
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderlake.sources.filesystem import escape_glob, find
+from orderlake.sources.bucketing import read_bucketed, save_bucketed
+from orderlake.sources.filesystem import Folder, escape_glob
 
 # Comma CSV with a header, in which every text comes back exactly as it was written.
 LOSSLESS_CSV = {
@@ -20,13 +24,20 @@ LOSSLESS_CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_MARKER = "_SUCCESS"
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_MARKER_PATH = re.compile(r"(?P<path>.*/(?P<number>\d+)-\w+(?:-(?P<buckets>\d+)buckets)?)/_SUCCESS")
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
-    return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+
+
+class Batch(NamedTuple):
+    """Where a finished batch lies, and its number of buckets, which is 0 if it has none."""
+
+    path: str
+    buckets: int
 
 
 @dataclass(frozen=True)
@@ -42,41 +53,54 @@ class Batches:
     schema: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    bucket_key: str | None = None
 
-    def folders(self) -> dict[int, str]:
-        """The folder of each finished batch, by ascending number."""
-        markers = sorted(find(self.spark, self.path, f"[0-9]*-*/{_MARKER}"))
-        finished = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
-        return {int(folder.rsplit("/", 1)[1].split("-")[0]): folder for folder in finished}
+    def finished(self) -> dict[int, Batch]:
+        """The finished batches, by ascending number."""
+        markers = map(_MARKER_PATH.fullmatch, sorted(self._folder.find("*/_SUCCESS")))
+        return {int(m["number"]): Batch(m["path"], int(m["buckets"] or 0)) for m in markers if m}
 
     def latest(self) -> int | None:
         """The greatest number of a finished batch."""
-        return max(self.folders(), default=None)
+        return max(self.finished(), default=None)
 
-    def add(self, rows: DataFrame, number: int | None = None) -> int:
+    def add(self, rows: DataFrame, number: int | None = None, buckets: int = 0) -> int:
         """Write a batch under the next number, or under a given one unless that is finished."""
-        finished = self.folders()
+        finished = self.finished()
         if number is None:
             number = max(finished, default=0) + 1
-        if number not in finished:
-            columns = empty_frame(self.spark, self.schema).schema
-            typed = rows.select(*(F.col(c.name).cast(c.dataType) for c in columns))
-            writer = typed.write.format(self.format).options(**self.options, **_WRITE_MARKER)
-            writer.save(f"{self.path}/{number:010d}-{uuid.uuid4().hex[:8]}")
+        if number in finished:
+            return number
+        folder = f"{self._folder.qualified_path()}/{number:010d}-{uuid.uuid4().hex[:8]}"
+        typed = rows.to(StructType.fromDDL(self.schema))
+        writer = typed.write.format(self.format).options(**self.options, **_WRITE_MARKER)
+        if buckets:
+            save_bucketed(self.spark, writer, f"{folder}-{buckets}buckets", self.bucket_key, buckets)
+        else:
+            writer.save(folder)
         return number
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
-        folders = self.folders()
-        paths = [escape_glob(folders[n]) for n in (folders if numbers is None else numbers)]
-        if not paths:
+        finished = self.finished()
+        wanted = list(finished if numbers is None else numbers)
+        if absent := [number for number in wanted if number not in finished]:
+            raise FileNotFoundError(f"{self.path} has no finished batch {absent[0]}.")
+        if not wanted:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.format(self.format).options(**self.options)
-        return reader.schema(self.schema).load(paths)
+        first = finished[wanted[0]]
+        if len(wanted) == 1 and first.buckets:
+            return read_bucketed(self.spark, first.path, self.schema, self.bucket_key, first.buckets)
+        reader = self.spark.read.format(self.format).options(**self.options).schema(self.schema)
+        return reader.load([escape_glob(finished[number].path) for number in wanted])
 
     def read_latest(self) -> DataFrame:
         """The rows of the newest batch, for outputs in which each batch replaces the last."""
-        return self.read(list(self.folders())[-1:])
+        return self.read(list(self.finished())[-1:])
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

@@ -1,0 +1,43 @@
+"""Parquet folders bucketed by a key, which Spark joins on that key without shuffling them.
+
+Spark knows about buckets only through its catalog. The folder is therefore registered as an
+external table for as long as it takes to write it or to plan a read, which leaves its files alone.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# The reader option that, when false, makes Spark take brackets and wildcards in a path literally.
+_GLOB_PATHS = "__globPaths__"
+
+
+def save_bucketed(
+    spark: SparkSession, writer: DataFrameWriter, path: str, key: str, buckets: int
+) -> None:
+    """Write a new folder. The rows should be partitioned by bucket, or each task writes to all."""
+    with _catalog_name(spark) as name:
+        bucketed = writer.bucketBy(buckets, key).sortBy(key).option(_GLOB_PATHS, "false")
+        bucketed.saveAsTable(name, path=path)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
+    """Read a folder that ``save_bucketed`` wrote with the same key and number of buckets."""
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    with _catalog_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema}) USING parquet OPTIONS ({_GLOB_PATHS} false) "
+            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+        return spark.table(name)
+
+
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    name = f"orderlake_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -5,38 +5,37 @@ import re
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
 def escape_glob(path: str) -> str:
     """A path whose brackets and wildcards Spark's readers will take literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def full_path(spark: SparkSession, path: str) -> str:
-    """A path from the root of its file system, without scheme or host."""
-    filesystem, location = _resolve(spark, path)
-    return filesystem.makeQualified(location).toUri().getPath()
-
+class Folder:
+    """A folder that may or may not exist."""
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that match a glob pattern; none if the folder is absent."""
-    filesystem, glob = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in filesystem.globStatus(glob) or ()]
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = path
+        self._locate = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._filesystem = self._locate(path).getFileSystem(hadoop_settings)
+        self._location = self._filesystem.makeQualified(self._locate(path))
 
+    def qualified_path(self) -> str:
+        """The absolute path, with scheme and host."""
+        return self._location.toString()
 
-def stored_bytes(spark: SparkSession, folder: str) -> int:
-    """The total size of the files under a folder."""
-    filesystem, location = _resolve(spark, folder)
-    return filesystem.getContentSummary(location).getLength()
+    def path_from_root(self) -> str:
+        """The absolute path, without scheme or host."""
+        return self._location.toUri().getPath()
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths under this folder that match a glob pattern."""
+        found = self._filesystem.globStatus(self._locate(f"{escape_glob(self._path)}/{pattern}"))
+        return [status.getPath().toString() for status in found or ()]
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Make a folder that does not exist yet, and have it removed when the application ends."""
-    filesystem, location = _resolve(spark, folder)
-    if filesystem.exists(location):
-        raise FileExistsError(folder)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
+    def create_temporary(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        if self._filesystem.exists(self._location):
+            raise FileExistsError(self._path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)

@@ -1,18 +1,20 @@
 """A Parquet table with one row per key that accepts upserts."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderlake.operators.frames import last_per_key, union_all
-from orderlake.operators.merge import merge_rows
+from orderlake import settings
+from orderlake.operators.frames import estimated_bytes, last_per_key, union_all
+from orderlake.operators.merge import merge_few_rows, merge_rows, signed_changes
 from orderlake.sources.batches import Batches, empty_frame
-from orderlake.sources.filesystem import stored_bytes
 
-# Changes are folded into a new snapshot once they reach this share of its size, or this number.
-_COMPACT_AT_SHARE = 0.25
-_COMPACT_AT_BATCHES = 24
+# Changes count as few below this share of the snapshot's size.
+_FEW_CHANGES_SHARE = 0.1
+
+_MAX_CHANGE_BATCHES = 32
+_MAX_BUCKETS = 65_536
 
 
 class KeyedTable:
@@ -21,12 +23,13 @@ class KeyedTable:
     Plain Parquet cannot be updated in place, and rewriting a huge table for every load would cost
     far more than the load. So an upsert writes only its own rows, as one all-or-nothing batch whose
     number is the table's new version, and a merged snapshot is written when enough have piled up.
+    A large snapshot is bucketed by key, so that merging shuffles only the changes.
 
     Of two rows with one key, that with the greater ``precedence`` columns wins, whichever was
     written first. Repeating or reordering upserts therefore changes nothing.
 
     ``opening`` holds the rows of an existing table to carry on from. It is only read, and is no
-    longer needed once the first upsert has merged it into a snapshot.
+    longer needed once the table has a snapshot.
     """
 
     def __init__(
@@ -43,18 +46,18 @@ class KeyedTable:
         self._key = key
         self._precedence = precedence
         self._opening = opening
-        self._snapshots = Batches(spark, f"{path}/snapshots", schema)
+        self._snapshots = Batches(spark, f"{path}/snapshots", schema, bucket_key=key)
         self._changes = Batches(spark, f"{path}/changes", schema)
-        self._no_rows = empty_frame(spark, schema)
 
     @property
     def version(self) -> int:
         """The number of the last upsert; 0 for a table as it was created."""
-        return max([0, *self._snapshots.folders(), *self._changes.folders()])
+        return max([0, *self._snapshots.finished(), *self._changes.finished()])
 
     def exists(self) -> bool:
-        stored = self._snapshots.folders() or self._changes.folders()
-        return self._opening is not None or bool(stored)
+        if self._opening is not None:
+            return True
+        return bool(self._snapshots.finished() or self._changes.finished())
 
     def create(self) -> None:
         """Store an empty table, unless the table exists."""
@@ -63,68 +66,85 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or at an earlier version. Later upserts do not change the frame."""
-        if not self.exists():
-            return self._no_rows
-        snapshot, changes = self._parts(self.version if version is None else version)
-        if snapshot is not None:
-            stored = self._snapshots.read([snapshot])
-        elif self._opening is not None:
-            stored = union_all([self._no_rows, self._opening])
-        else:
-            raise FileNotFoundError(f"{self.path} has no snapshot to read; pass its opening rows.")
-        if not changes:
+        stored, changes, buckets = self._parts(version)
+        if changes is None:
             return stored
-        return merge_rows(stored, self._changes.read(changes), self._key, self._precedence)
+        fits_broadcast = estimated_bytes(changes) <= settings.BROADCAST_BYTES.get(self.spark)
+        if not buckets and fits_broadcast and _are_few(changes, stored):
+            return merge_few_rows(stored, changes, self._key, self._precedence)
+        winners = self._winners(changes, buckets)
+        return merge_rows(stored, winners, self._key, self._precedence)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key, all or none of them. Creates the table if it is absent."""
-        winners = last_per_key(rows.select(*self._no_rows.columns), [self._key], self._precedence)
         if not self.exists():
-            self._snapshots.add(winners, 0)
+            self._snapshots.add(self._winners(rows), 0)
             return
-        self._changes.add(winners, self.version + 1)
-        if self._is_compaction_due():
+        version = self._changes.add(self._winners(rows), self.version + 1)
+        if version - (self._snapshots.latest() or 0) >= _MAX_CHANGE_BATCHES:
             self.compact()
 
     def compact(self) -> None:
         """Write the merged table as a new snapshot, with one row per key."""
-        self._snapshots.add(self.read(), self.version)
+        stored, changes, old_buckets = self._parts()
+        size = sum(estimated_bytes(part) for part in (stored, changes) if part is not None)
+        buckets = _bucket_count(size, self.spark)
+        merged = self.read()
+        if buckets not in (0, old_buckets):
+            merged = merged.repartition(buckets, self._key)
+        self._snapshots.add(merged, self.version, buckets)
+
+    def compact_if_worthwhile(self) -> None:
+        """Compact a table that still leans on its opening rows, or whose changes are not few."""
+        stored, changes, _ = self._parts()
+        if changes is not None and not (self._snapshots.finished() and _are_few(changes, stored)):
+            self.compact()
 
     def changes_since(self, version: int) -> DataFrame:
-        """For each key written after ``version``, its row then (``sign`` -1) and now (``sign`` 1).
-
-        This is what keeps a total current without going over the whole table again.
-        """
+        """The ``signed_changes`` from an earlier version to the present one."""
+        stored, changes, _ = self._parts(version)
+        earlier = stored if changes is None else stored.unionByName(changes)
         written = self._changes.read(range(version + 1, self.version + 1))
-        before = self.read(version).join(written.select(self._key), self._key, "left_semi")
-        others = [c for c in written.columns if c not in self._precedence]
-        row = F.struct(*self._precedence, *others)
-        both = union_all([written, before.withColumn("was_stored", F.lit(True))])
-        pairs = both.groupBy(self._key).agg(
-            F.max(F.when(F.col("was_stored"), row)).alias("old"), F.max(row).alias("new")
-        )
-        signed = pairs.select(
-            F.stack(F.lit(2), F.lit(-1), "old", F.lit(1), "new").alias("sign", "row")
-        )
-        return signed.where(F.col("row").isNotNull()).select("sign", "row.*")
+        return signed_changes(earlier, written, self._key, self._precedence)
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions need, for a retention policy to expire."""
-        snapshots, changes = self._snapshots.folders(), self._changes.folders()
+        snapshots, changes = self._snapshots.finished(), self._changes.finished()
         newest = max(snapshots, default=0)
-        old_snapshots = [folder for n, folder in snapshots.items() if n < newest]
-        return old_snapshots + [folder for n, folder in changes.items() if n <= newest]
+        old_snapshots = [batch.path for n, batch in snapshots.items() if n < newest]
+        return old_snapshots + [batch.path for n, batch in changes.items() if n <= newest]
+
+    @cached_property
+    def _no_rows(self) -> DataFrame:
+        return empty_frame(self.spark, self._snapshots.schema)
+
+    def _winners(self, rows: DataFrame, buckets: int = 0) -> DataFrame:
+        winners = last_per_key(rows.select(self._no_rows.columns), [self._key], self._precedence)
+        return winners.repartition(buckets, self._key) if buckets else winners
+
+    def _parts(self, version: int | None = None) -> tuple[DataFrame, DataFrame | None, int]:
+        """A version's stored rows, the changes to them if any, and the stored rows' buckets."""
+        version = self.version if version is None else version
+        snapshots = self._snapshots.finished()
+        number = max((n for n in snapshots if n <= version), default=None)
+        if number is not None:
+            stored, buckets = self._snapshots.read([number]), snapshots[number].buckets
+        elif self._opening is not None:
+            stored, buckets = union_all([self._no_rows, self._opening]), 0
+        elif not self.exists():
+            stored, buckets = self._no_rows, 0
+        else:
+            raise FileNotFoundError(f"{self.path} has no snapshot to read; pass its opening rows.")
+        since = range((number or 0) + 1, version + 1)
+        return stored, self._changes.read(since) if since else None, buckets
 
-    def _parts(self, version: int) -> tuple[int | None, range]:
-        """The numbers of the snapshot and of the batches of changes that make up a version."""
-        snapshot = max((n for n in self._snapshots.folders() if n <= version), default=None)
-        return snapshot, range((snapshot or 0) + 1, version + 1)
 
-    def _is_compaction_due(self) -> bool:
-        snapshot, changes = self._parts(self.version)
-        if snapshot is None or len(changes) >= _COMPACT_AT_BATCHES:
-            return True
-        folders = self._changes.folders()
-        change_bytes = sum(stored_bytes(self.spark, folders[n]) for n in changes)
-        snapshot_bytes = stored_bytes(self.spark, self._snapshots.folders()[snapshot])
-        return change_bytes >= _COMPACT_AT_SHARE * snapshot_bytes
+def _are_few(changes: DataFrame, stored: DataFrame) -> bool:
+    return estimated_bytes(changes) < _FEW_CHANGES_SHARE * estimated_bytes(stored)
+
+
+def _bucket_count(size: int, spark: SparkSession) -> int:
+    """A power of two, so that it seldom changes; 0 if buckets would leave cores without work."""
+    wanted = min(size // settings.BUCKET_BYTES.get(spark), _MAX_BUCKETS)
+    buckets = (1 << wanted.bit_length()) // 2
+    return buckets if buckets >= spark.sparkContext.defaultParallelism else 0

@@ -13,7 +13,7 @@ from orderlake import schema
 from orderlake.operators.extract import CsvFiles
 from orderlake.operators.lookup import Lookup
 from orderlake.sources.batches import empty_frame
-from orderlake.sources.filesystem import escape_glob, full_path
+from orderlake.sources.filesystem import Folder, escape_glob
 from orderlake.sources.scratch import materialize
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -99,7 +99,7 @@ class LandingFolder:
     def _name(self, uri: Column) -> Column:
         """The path inside the folder of a file given by its URI."""
         path = _unescape(F.parse_url(uri, F.lit("PATH")))
-        folder = full_path(self.spark, self.path).rstrip("/")
+        folder = Folder(self.spark, self.path).path_from_root().rstrip("/")
         return F.substr(path, F.lit(len(folder) + 2)).alias("file_name")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.sources.batches import empty_frame
-from orderlake.sources.filesystem import escape_glob, find
+from orderlake.sources.filesystem import Folder, escape_glob
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str, format: str = "parquet") -> None:
@@ -19,6 +19,6 @@ def read_partitions(
     spark: SparkSession, path: str, schema: str, format: str = "parquet"
 ) -> DataFrame:
     """All partitions under ``path``; no rows if none has been written yet."""
-    if not find(spark, path, "*=*"):
+    if not Folder(spark, path).find("*=*"):
         return empty_frame(spark, schema)
     return spark.read.format(format).schema(schema).load(escape_glob(path))

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from orderlake.sources.filesystem import escape_glob, make_temporary_folder
+from orderlake.sources.filesystem import Folder, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,7 +29,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     root = checkpoint_root(spark)
     if root not in _own_folders:
         folder = f"{root}/orderlake-{uuid.uuid4().hex}"
-        make_temporary_folder(spark, folder)
+        Folder(spark, folder).create_temporary()
         _own_folders[root] = folder
     return f"{_own_folders[root]}/{label}-{uuid.uuid4().hex[:12]}"
 

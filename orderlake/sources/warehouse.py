@@ -53,18 +53,18 @@ class StageOutput:
 
     def read_rows(self) -> DataFrame:
         """The rows of all finished runs."""
-        return self.rows.read(self.files.folders())
+        return self.rows.read(self.files.finished())
 
     def read_quarantine(self) -> DataFrame:
         """What the finished runs have quarantined."""
-        return self.quarantine.read(self.files.folders().keys() & self.quarantine.folders().keys())
+        return self.quarantine.read(self.files.finished().keys() & self.quarantine.finished().keys())
 
 
 class Warehouse:
     """Everything that the jobs store, under one path.
 
     To carry on from an existing order table and ledger, pass them as ``opening_orders`` and
-    ``opening_ledger`` until a load has gone through.
+    ``opening_ledger`` until a batch load has gone through.
     """
 
     def __init__(
@@ -97,6 +97,12 @@ class Warehouse:
         self.orders.create()
         self.ledger.create()
 
+    def tidy(self) -> None:
+        """End a batch load: make sure both tables exist, and merge their changes if it pays."""
+        for table in (self.orders, self.ledger):
+            table.create()
+            table.compact_if_worthwhile()
+
     def pending(self, files: DataFrame, stage: Stage = Stage.LOAD) -> DataFrame:
         """The rows of ``files`` that have not finished a stage."""
         return unfinished_files(files, self.ledger.read(), stage)

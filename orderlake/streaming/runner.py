@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.sources.filesystem import escape_glob, find
+from orderlake.sources.filesystem import Folder, escape_glob
 from orderlake.sources.scratch import scratch_path
 
 
@@ -39,7 +39,7 @@ def replay(table: DataFrame, batches: int) -> DataFrame:
     """
     spark = table.sparkSession
     path = scratch_path(spark, "replay")
-    table.repartition(max(batches, table.rdd.getNumPartitions())).write.parquet(path)
-    files_per_batch = math.ceil(len(find(spark, path, "*.parquet")) / batches)
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+    files_per_batch = max(round(len(Folder(spark, path).find("*.parquet")) / batches), 1)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(escape_glob(path))
