@@ -34,7 +34,9 @@ def strip_byte_order_mark(line: Column) -> Column:
 
 def strip_padding(line: Column) -> Column:
     """The line without its trailing run of commas, semicolons and white space."""
-    return F.rtrim(line, F.lit(_PADDING))
+    padding = F.lit(_PADDING)
+    is_padded = padding.contains(F.substring(line, -1, 1))
+    return F.when(is_padded, F.rtrim(line, padding)).otherwise(line)
 
 
 def repair_line(line: Column, repair_padding: bool = True) -> Column:

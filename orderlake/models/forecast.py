@@ -54,7 +54,7 @@ def product_demand_forecast(
         sold_in(start - 1).alias("naive_quantity"),
         F.array(*map(sold_in, ahead)).alias("actual"),
     )
-    share = F.greatest(F.try_divide("own", "shop"), F.lit(0.0))
+    share = F.least(F.greatest(F.try_divide("own", "shop"), F.lit(0.0)), F.lit(1.0))
     shop_ahead = F.lit([_shop_forecast(shop, start, number, decay) for number in ahead])
     return (
         products.join(F.broadcast(exposure), "since")

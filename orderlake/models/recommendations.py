@@ -22,7 +22,10 @@ _MOMENTUM_DAYS = 90
 
 # Added to a product's buyers, so that the links of a rarely bought product weigh little.
 _PRIOR_BUYERS = 10
-_SCORE_UNIT = 1_000_000
+
+# Weights and scores are whole multiples of one part in this many.
+_WEIGHT_PARTS = 1_000_000
+_SCORE_PARTS = 1_000
 
 
 def product_recommendations(
@@ -69,7 +72,7 @@ def product_recommendations(
 
 def _ranked_products(purchases: DataFrame) -> DataFrame:
     """Each product's ``buyers``, its ``momentum``, and its ``rank`` by that, from 0."""
-    weight = F.floor(_SCORE_UNIT * F.exp(-F.col("age") / _MOMENTUM_DAYS))
+    weight = F.floor(_WEIGHT_PARTS * F.exp(-F.col("age") / _MOMENTUM_DAYS))
     totals = materialize(
         purchases.groupBy("product_id").agg(
             F.count("*").alias("buyers"), F.sum(weight).alias("momentum")
@@ -93,7 +96,7 @@ def _best_neighbours(sequences: DataFrame, products: Lookup, neighbours: int) ->
     links = products.attach_to(links, ["product_id"], ["source"])
     links = products.attach_to(links, ["source"], ["product_id"], using=sources)
     freshness = F.col("momentum") / F.col("buyers")
-    score = F.floor(_SCORE_UNIT * freshness * F.col("count") / (F.col("base") + _PRIOR_BUYERS))
+    score = F.floor(_SCORE_PARTS * freshness * F.col("count") / (F.col("base") + _PRIOR_BUYERS))
     best_first = Window.partitionBy("source").orderBy(F.desc("score"), "product_id")
     return (
         links.withColumn("score", score)

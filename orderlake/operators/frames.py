@@ -55,7 +55,7 @@ def compile_separately(rows: DataFrame) -> DataFrame:
     Spark fuses consecutive projections into one Java method, and the JVM only interprets a method
     of over 8,000 bytes, at half the speed. Spark does not fuse across a lambda function.
     """
-    once = F.explode(F.filter(F.array(F.spark_partition_id()), lambda _: F.lit(True)))
+    once = F.explode(F.transform(F.array(F.lit(1)), lambda one: one))
     return rows.withColumn("_once", once).drop("_once")
 
 

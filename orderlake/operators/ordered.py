@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 from orderlake import settings
 
 _SLICE = "_slice"
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 8
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 20
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}

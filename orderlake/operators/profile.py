@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import csv_lines
 from orderlake.functions.text import trim_white_space
+from orderlake.operators.frames import union_all
 from orderlake.schema import ORDER_COLUMNS
 
 OK = "ok"
@@ -16,8 +17,8 @@ def profile_files(files: DataFrame, lines: DataFrame, repair_padding: bool = Tru
     """One row for each of ``files``, also for those without lines.
 
     ``header`` is the first line that holds anything once repaired, at ``header_line_no``.
-    ``status`` is ``empty`` without a header, ``unreadable`` if it has no known delimiter or broken
-    quotes, and otherwise ``ok``. Only then are these set:
+    ``status`` is ``empty`` without a header, ``unreadable`` if that has no known delimiter or broken
+    quotes or if the file is not UTF-8, and otherwise ``ok``. Only then are these set:
 
     - ``delimiter``
     - ``width``: the most fields that a line may have. Unnamed trailing columns count, although
@@ -28,20 +29,24 @@ def profile_files(files: DataFrame, lines: DataFrame, repair_padding: bool = Tru
     line, header, delimiter = F.col("line"), F.col("header"), F.col("delimiter")
     repaired = csv_lines.repair_line(line, repair_padding)
     first_lines = (
-        lines.where(repaired != "")
+        union_all([lines.where(repaired != ""), files.select("file_name", F.lit(1).alias("listed"))])
         .groupBy("file_name")
-        .agg(F.min("line_no").alias("header_line_no"), F.min_by(line, "line_no").alias("line"))
+        .agg(
+            F.count("listed").alias("listings"),
+            F.min("line_no").alias("header_line_no"),
+            F.min_by(line, "line_no").alias("line"),
+            F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
+        )
+        .where(F.col("listings") > 0)
     )
     names = F.transform(
         csv_lines.split_fields(header, delimiter),
         lambda field: F.lower(trim_white_space(csv_lines.unquote(field))),
     )
     headers = (
-        files.select("file_name")
-        .join(first_lines, "file_name", "left")
-        .withColumn("header", repaired)
+        first_lines.withColumn("header", repaired)
         .withColumn("delimiter", csv_lines.detect_delimiter(header))
-        .withColumn("names", names)
+        .withColumn("names", F.when(F.col("is_utf8"), names))
     )
     readable = F.col("names").isNotNull()
     padding = F.substr(csv_lines.strip_byte_order_mark(line), F.length(header) + 1)

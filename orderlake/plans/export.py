@@ -10,41 +10,36 @@ from orderlake.sources.partitions import read_partitions, replace_partitions
 
 
 def export_reports(bundle: DataFrame, path: str) -> None:
-    """Write each report of a bundle to ``report=<name>`` as one JSON array of records, in order.
+    """Write each report of a bundle to ``report=<name>`` as one document, ``{"records": [...]}``.
 
-    An export replaces the one before it. A report without rows is written as an empty array.
+    An export replaces the one before it, also with a report that has no records.
     """
-    records = decimals_as_doubles(bundle).select(
-        "section", F.struct("position", per_section(_record).alias("record")).alias("entry")
-    )
+    entry = F.struct("position", per_section(_record).alias("record"))
+    entries = decimals_as_doubles(bundle).select("section", entry.alias("entry"))
     sections = bundle.sparkSession.range(1).select(F.explode(F.lit([*SECTIONS])).alias("section"))
-    in_order = F.array_join(F.sort_array(F.collect_list("entry"))["record"], ",")
+    in_order = F.sort_array(F.collect_list("entry"))
     documents = (
-        union_all([records, sections])
+        union_all([entries, sections])
         .groupBy(per_section(lambda report: report.name).alias("report"))
-        .agg(F.concat(F.lit("["), in_order, F.lit("]")).alias("value"))
+        .agg(F.transform(in_order, lambda each: F.parse_json(each["record"])).alias("records"))
     )
-    replace_partitions(documents, path, "report", "text")
+    replace_partitions(documents, path, "report", "json")
 
 
 def read_exported_reports(spark: SparkSession, path: str) -> DataFrame:
-    """One row per exported ``record``, with its ``position`` and its parsed ``item`` and ``value``."""
-    documents = read_partitions(spark, path, "value string, report string", "text")
+    """Each exported ``record`` as text, with its ``position`` and its ``item`` and ``value``."""
     members = F.from_json("record", "map<string,string>")
-    reports = SECTIONS.values()
+    item = F.coalesce(*(members[report.dimension] for report in SECTIONS.values()))
+    total = F.coalesce(*(members[report.total_column] for report in SECTIONS.values()))
     return (
-        documents.select(
-            "report", F.posexplode(F.from_json("value", "array<string>")).alias("index", "record")
-        )
-        .withColumn("members", members)
+        read_partitions(spark, path, "records array<string>, report string", "json")
+        .select("report", F.posexplode("records").alias("index", "record"))
         .select(
             "report",
             (F.col("index") + 1).alias("position"),
             "record",
-            F.coalesce(*(F.col("members")[r.dimension] for r in reports)).alias("item"),
-            F.coalesce(*(F.col("members")[r.total_column] for r in reports))
-            .cast("double")
-            .alias("value"),
+            item.alias("item"),
+            total.cast("double").alias("value"),
         )
     )
 

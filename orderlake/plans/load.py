@@ -23,7 +23,8 @@ class LoadReport:
     """What a load did.
 
     ``files`` has each file that was pending, with its ``status`` and ``missing_columns``.
-    ``line_counts`` says how many lines were malformed, dropped, kept and filled in.
+    ``line_counts`` says how many lines were malformed, dropped, kept and filled in. It is
+    counted in passing, for monitoring, and counts lines twice if their task has to be run again.
     """
 
     files: DataFrame

@@ -24,13 +24,13 @@ def extract_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_multiline_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracted rows when quoted fields may span lines."""
-    return inputs.landing(spark, data_dir).read_all(multiline=True).numbered_rows()
+    return inputs.csv_files(spark, data_dir, multiline=True).numbered_rows()
 
 
 def bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that extraction skips, and return the quarantine."""
     quarantine = Batches(spark, scratch_path(spark, "bad-lines"), schema.BAD_LINES)
-    quarantine.add(inputs.landing(spark, data_dir).read_all().bad_lines())
+    quarantine.add(inputs.csv_files(spark, data_dir).bad_lines())
     return quarantine.read()
 
 
@@ -49,7 +49,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of every data line of each readable file."""
-    return file_audits.file_quality_summary(inputs.landing(spark, data_dir).read_all(), RUN_TIME)
+    return file_audits.file_quality_summary(inputs.csv_files(spark, data_dir), RUN_TIME)
 
 
 def padding_repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.extract import CsvFiles
 from orderlake.operators.frames import decimals_as_doubles
 from orderlake.plans.options import LoadOptions
 from orderlake.schema import ORDER_COLUMNS
@@ -25,6 +26,12 @@ def landing(spark: SparkSession, data_dir: str) -> LandingTables:
     )
 
 
+def csv_files(spark: SparkSession, data_dir: str, multiline: bool = False) -> CsvFiles:
+    """Every order file of the landing folder, loaded before or not."""
+    folder = landing(spark, data_dir)
+    return CsvFiles(folder.files, folder.lines, multiline=multiline)
+
+
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "task_ledger")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.operators.frames import decimals_as_doubles
 from orderlake.plans import load
 from orderlake.plans.backfill import load_upload_history
-from orderlake.plans.stages import clean_and_load
+from orderlake.plans.stages import clean_and_load, run_stages
 from orderlake.plans.startup import start_up
 from orderlake.quality.ledger import file_outcomes
 from orderlake.queries import inputs
@@ -31,6 +31,13 @@ def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.stored_orders(warehouse.orders)
 
 
+def load_in_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``load_new_files``, but through stored extract and clean stages with their quarantines."""
+    warehouse = inputs.running_warehouse(spark, data_dir)
+    run_stages(inputs.landing(spark, data_dir), warehouse, OPTIONS)
+    return inputs.stored_orders(warehouse.orders)
+
+
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a load before it records its files, run it again, and audit each file."""
     landing = inputs.landing(spark, data_dir)

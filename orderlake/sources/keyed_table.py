@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,19 @@ _MAX_CHANGE_BATCHES = 32
 _MAX_BUCKETS = 65_536
 
 
+class _Version(NamedTuple):
+    """What one version of a table is made of."""
+
+    stored: DataFrame
+    buckets: int
+    changes: DataFrame
+    change_batches: int
+
+    @property
+    def has_few_changes(self) -> bool:
+        return estimated_bytes(self.changes) < _FEW_CHANGES_SHARE * estimated_bytes(self.stored)
+
+
 class KeyedTable:
     """A snapshot and the batches of changes since, merged on reading.
 
@@ -66,46 +80,43 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or at an earlier version. Later upserts do not change the frame."""
-        stored, changes, buckets = self._parts(version)
-        if changes is None:
+        parts = self._parts(version)
+        stored, buckets, changes, change_batches = parts
+        if not change_batches:
             return stored
-        fits_broadcast = estimated_bytes(changes) <= settings.BROADCAST_BYTES.get(self.spark)
-        if not buckets and fits_broadcast and _are_few(changes, stored):
+        if buckets:
+            changes = changes.repartition(buckets, self._key)
+        elif parts.has_few_changes and estimated_bytes(changes) <= BROADCAST_BYTES.get(self.spark):
             return merge_few_rows(stored, changes, self._key, self._precedence)
-        winners = self._winners(changes, buckets)
-        return merge_rows(stored, winners, self._key, self._precedence)
+        if change_batches > 1:
+            changes = last_per_key(changes, [self._key], self._precedence)
+        return merge_rows(stored, changes, self._key, self._precedence)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key, all or none of them. Creates the table if it is absent."""
+        winners = last_per_key(rows.to(self._no_rows.schema), [self._key], self._precedence)
         if not self.exists():
-            self._snapshots.add(self._winners(rows), 0)
+            self._add_snapshot(winners, 0)
             return
-        version = self._changes.add(self._winners(rows), self.version + 1)
+        version = self._changes.add(winners, self.version + 1)
         if version - (self._snapshots.latest() or 0) >= _MAX_CHANGE_BATCHES:
             self.compact()
 
     def compact(self) -> None:
         """Write the merged table as a new snapshot, with one row per key."""
-        stored, changes, old_buckets = self._parts()
-        size = sum(estimated_bytes(part) for part in (stored, changes) if part is not None)
-        buckets = _bucket_count(size, self.spark)
-        merged = self.read()
-        if buckets not in (0, old_buckets):
-            merged = merged.repartition(buckets, self._key)
-        self._snapshots.add(merged, self.version, buckets)
+        self._add_snapshot(self.read(), self.version)
 
     def compact_if_worthwhile(self) -> None:
-        """Compact a table that still leans on its opening rows, or whose changes are not few."""
-        stored, changes, _ = self._parts()
-        if changes is not None and not (self._snapshots.finished() and _are_few(changes, stored)):
+        """Write a snapshot if the table has none yet, or if the changes since are not few."""
+        if not self._snapshots.finished() or not self._parts().has_few_changes:
             self.compact()
 
     def changes_since(self, version: int) -> DataFrame:
         """The ``signed_changes`` from an earlier version to the present one."""
-        stored, changes, _ = self._parts(version)
-        earlier = stored if changes is None else stored.unionByName(changes)
+        earlier = self._parts(version)
         written = self._changes.read(range(version + 1, self.version + 1))
-        return signed_changes(earlier, written, self._key, self._precedence)
+        before = earlier.stored.unionByName(earlier.changes)
+        return signed_changes(before, written, self._key, self._precedence)
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions need, for a retention policy to expire."""
@@ -118,12 +129,15 @@ class KeyedTable:
     def _no_rows(self) -> DataFrame:
         return empty_frame(self.spark, self._snapshots.schema)
 
-    def _winners(self, rows: DataFrame, buckets: int = 0) -> DataFrame:
-        winners = last_per_key(rows.select(self._no_rows.columns), [self._key], self._precedence)
-        return winners.repartition(buckets, self._key) if buckets else winners
+    def _add_snapshot(self, rows: DataFrame, version: int) -> None:
+        """Rows merged from the last snapshot are still in its buckets, and so need no shuffle."""
+        buckets = _bucket_count(estimated_bytes(rows), self.spark)
+        earlier = list(self._snapshots.finished().values())
+        if buckets and not (earlier and earlier[-1].buckets == buckets):
+            rows = rows.repartition(buckets, self._key)
+        self._snapshots.add(rows, version, buckets)
 
-    def _parts(self, version: int | None = None) -> tuple[DataFrame, DataFrame | None, int]:
-        """A version's stored rows, the changes to them if any, and the stored rows' buckets."""
+    def _parts(self, version: int | None = None) -> _Version:
         version = self.version if version is None else version
         snapshots = self._snapshots.finished()
         number = max((n for n in snapshots if n <= version), default=None)
@@ -136,11 +150,7 @@ class KeyedTable:
         else:
             raise FileNotFoundError(f"{self.path} has no snapshot to read; pass its opening rows.")
         since = range((number or 0) + 1, version + 1)
-        return stored, self._changes.read(since) if since else None, buckets
-
-
-def _are_few(changes: DataFrame, stored: DataFrame) -> bool:
-    return estimated_bytes(changes) < _FEW_CHANGES_SHARE * estimated_bytes(stored)
+        return _Version(stored, buckets, self._changes.read(since), len(since))
 
 
 def _bucket_count(size: int, spark: SparkSession) -> int:

@@ -1,5 +1,6 @@
 """The landing zone, where order files arrive: a real folder, or its listing and text as tables."""
 
+import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from orderlake import schema
-from orderlake.operators.extract import CsvFiles
 from orderlake.operators.lookup import Lookup
 from orderlake.sources.batches import empty_frame
 from orderlake.sources.filesystem import Folder, escape_glob
@@ -50,14 +50,14 @@ class LandingTables:
     def lines_of(self, files: DataFrame) -> DataFrame:
         return Lookup(files.select("file_name"), "wanted-files").narrow(self.lines)
 
-    def read_all(self, **options: bool) -> CsvFiles:
-        """Every order file, loaded before or not."""
-        return CsvFiles(self.files, self.lines, **options)
-
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A folder of CSV files on any file system that Spark can read."""
+    """A folder of CSV files on any file system that Spark can read.
+
+    As everywhere in Spark, names that start with a dot or an underscore are hidden. Senders should
+    write under such a name and rename the file when it is complete.
+    """
 
     spark: SparkSession
     path: str
@@ -109,24 +109,35 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     The lines are stored once with their split and a counter, which also shields the later passes
     from files that are rewritten meanwhile. A line's number is then its place in its split plus the
     lines of the file's earlier splits. Carriage returns stay.
+
+    A file that cannot be read to its end gives no lines at all, and does not stop the others.
     """
     if not paths:
         return empty_frame(spark, schema.LINES)
-    text = spark.read.text([escape_glob(path) for path in paths], lineSep="\n")
+    reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    text = reader.text([escape_glob(path) for path in paths], lineSep="\n")
     lines = materialize(
         text.select(
             _unescape(F.col("_metadata.file_name")).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_size").alias("file_bytes"),
             F.monotonically_increasing_id().alias("counter"),
             F.col("value").alias("line"),
         ),
         "lines",
     )
-    splits = lines.groupBy("file_name", "split").agg(
-        F.max("counter").alias("last"), F.count("*").alias("lines")
+    splits = lines.groupBy("file_name", "file_bytes", "split").agg(
+        F.max("counter").alias("last"),
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
+    )
+    file = Window.partitionBy("file_name")
+    shifts = (
+        splits.withColumn("shift", F.sum("lines").over(file.orderBy("split")) - F.col("last"))
+        .withColumn("unread_bytes", F.col("file_bytes") - F.sum("bytes").over(file))
+        .where(F.col("unread_bytes") <= len(codecs.BOM_UTF8))
+        .select("file_name", "split", "shift")
     )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (lines_so_far - F.col("last")).alias("shift"))
     placed = Lookup(shifts, "splits").attach_to(lines, ["file_name", "split"], ["counter"])
     return placed.select("file_name", (F.col("counter") + F.col("shift")).alias("line_no"), "line")
 

@@ -100,7 +100,6 @@ class Warehouse:
     def tidy(self) -> None:
         """End a batch load: make sure both tables exist, and merge their changes if it pays."""
         for table in (self.orders, self.ledger):
-            table.create()
             table.compact_if_worthwhile()
 
     def pending(self, files: DataFrame, stage: Stage = Stage.LOAD) -> DataFrame:

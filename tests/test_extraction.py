@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from orderlake.operators.extract import CsvFiles
 from orderlake.operators.profile import profile_files
 from orderlake.quality.files import resent_files
 from orderlake.queries import extraction, inputs
@@ -12,6 +13,11 @@ from tests.helpers import HEADER, in_order, landing_of, rows_of, tuples
 from tests.odd_tables import odd_file
 
 
+def csv_files(spark, files, multiline=False):
+    landing = landing_of(spark, files)
+    return CsvFiles(landing.files, landing.lines, multiline=multiline)
+
+
 def expected_rows(files, multiline):
     return in_order(
         (name, row_no, *row)
@@ -51,7 +57,7 @@ def test_profile_finds_each_layout(spark):
 
 def test_short_lines_stay_and_wide_or_broken_ones_are_set_aside(spark):
     lines = [" PRICE ,note,Order_Id,price", '"12,5",x,"a""b",9', "1", "NULL,,3\"", "1,2,3,4,5", '"1"x']
-    csv = landing_of(spark, {"f.csv": lines}).read_all()
+    csv = csv_files(spark, {"f.csv": lines})
     assert rows_of(csv.numbered_rows(), "row_no", "order_id", "price", "quantity") == [
         (1, 'a"b', "12,5", None),
         (2, None, "1", None),
@@ -71,13 +77,13 @@ def test_damaged_files_match_a_sequential_reader(spark, at_any_size, multiline):
         pieces = ['"', '"', '""', delimiter, delimiter, "a", "b", ";", " ", "\r", "\ufeff"]
         noise = ["".join(random.choices(pieces, k=random.randint(0, 6))) for _ in range(30 if n else 3000)]
         files[f"noise{n}.csv"] = [HEADER.replace(",", delimiter), *noise]
-    rows = landing_of(spark, files).read_all(multiline=multiline).numbered_rows()
+    rows = csv_files(spark, files, multiline=multiline).numbered_rows()
     assert rows_of(rows) == expected_rows(files, multiline)
 
 
 def test_multiline_fields_keep_blank_lines_and_padding(spark):
     lines = ["order_id;price", '"a;;\r', "", 'b";2;;\r', '"never closed;3', "c;4"]
-    rows = landing_of(spark, {"f.csv": lines}).read_all(multiline=True).numbered_rows()
+    rows = csv_files(spark, {"f.csv": lines}, multiline=True).numbered_rows()
     assert tuples(rows, "row_no", "order_id", "price") == [(1, "a;;\r\n\nb", "2")]
 
 
@@ -92,7 +98,7 @@ def test_multiline_sample_files_match_a_sequential_reader(spark, data_dir):
 def test_very_long_lines_are_read_whole(spark):
     quotes, plain = 'x"' * 200_000, "y" * 400_000
     lines = [HEADER, '"' + quotes.replace('"', '""') + f'",{plain}', '"a",' * 100_000 + "b"]
-    csv = landing_of(spark, {"f.csv": lines}).read_all()
+    csv = csv_files(spark, {"f.csv": lines})
     assert tuples(csv.rows(), "order_id", "customer_id") == [(quotes, plain)]
     assert tuples(csv.bad_lines(), "field_count") == [(100_001,)]
 

@@ -125,6 +125,14 @@ def test_each_run_takes_only_new_names_and_retries_failed_files(land, warehouse,
     assert (warehouse.orders.version, warehouse.ledger.version) == versions
 
 
+def test_files_that_cannot_be_opened_or_decoded_do_not_stop_the_others(land, warehouse, tmp_path):
+    marked = ["\ufeff" + HEADER, "a,c,p,1,1,", ""]
+    landing = land({"marked.csv": marked, "no 10:30 in paths.csv": order_file(("b", 1))})
+    (tmp_path / "landing/latin.csv").write_bytes("\n".join(order_file(("é", 1))).encode("latin-1"))
+    assert load_new_files(landing, warehouse, OPTIONS).files_failed == 2
+    assert (prices(warehouse.orders), loaded(warehouse)) == ({"a": 1}, ["marked.csv"])
+
+
 @pytest.mark.parametrize("lines", [None, [HEADER], [HEADER, ",c,p,1,1,x"]])
 def test_a_load_without_orders_gives_an_empty_table(land, warehouse, lines):
     files = {"a.csv": lines} if lines else {"notes.txt": ["x"]}

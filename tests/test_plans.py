@@ -58,13 +58,13 @@ def test_gaps_are_filled_without_a_join(spark, data_dir, query):
 
 
 def test_lines_are_parsed_once_and_cleaned_where_they_are_read(spark, data_dir):
-    orders = clean_orders(inputs.landing(spark, data_dir).read_all().rows(), RUN_TIME)
+    orders = clean_orders(inputs.csv_files(spark, data_dir).rows(), RUN_TIME)
     assert shuffles(orders) == 0 and "Python" not in plan(orders)
     assert plan(orders).count("regexp_extract_all") == 1
 
 
 def test_per_row_code_stays_small_enough_to_be_compiled(spark, data_dir):
-    csv = inputs.landing(spark, data_dir).read_all()
+    csv = inputs.csv_files(spark, data_dir)
     frames = {
         "load": clean_lines(csv.parsed_lines(), RUN_TIME),
         "load with free-form dates": clean_lines(csv.parsed_lines(), RUN_TIME, True),

@@ -33,6 +33,7 @@ CASES = {
     for name, sql in vars(statements).items()
     if name.isupper() and hasattr(queries, name.lower())
 } | {
+    loading.load_in_stages: loading_sql.LOAD_NEW_FILES,
     streams.stream_load_files: loading_sql.LOADED_ORDERS_WITH_SOURCE,
     streams.stream_clean_orders: cleaning_sql.KEPT_AND_REJECTED_ROWS,
     streams.stream_quality_counts: cleaning_sql.QUALITY_COUNTS,

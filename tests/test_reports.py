@@ -59,7 +59,7 @@ def test_a_new_export_replaces_the_last_and_spares_other_files(spark, tmp_path):
     export_reports(report_bundle(sales(spark, [('é"\n', "7", 1, 2, "2024-01-01")])), str(tmp_path))
     assert {i for (i,) in tuples(read_exported_reports(spark, str(tmp_path)), "item")} == {'é"\n', "7", "2024-01"}
     export_reports(report_bundle(sales(spark, [])), str(tmp_path))
-    assert [json.loads(part.read_text()) for part in tmp_path.glob("report=*/part-*")] == [[]] * 5
+    assert [json.loads(part.read_text()) for part in tmp_path.glob("report=*/part-*")] == [{"records": []}] * 5
     assert (tmp_path / "_notes.txt").exists()
 
 
