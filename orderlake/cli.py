@@ -109,7 +109,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="orderlake", description="Load and report on order files.")
+    parser = argparse.ArgumentParser("orderlake", description="Load and report on order files.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[Warehouse, Arguments], int | None]) -> argparse.ArgumentParser:

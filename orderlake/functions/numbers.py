@@ -21,7 +21,8 @@ def number_text(raw: Column) -> Column:
 
 def parse_number(text: Column, decimal_type: str) -> Column:
     """Read ``number_text`` as a decimal, halves away from zero; null if empty or too great."""
-    settled = F.regexp_replace(F.regexp_replace(text, rf"\A(?:{_VANISHING})", "0"), rf"\A{_BOUNDLESS}", "")
+    zeroed = F.regexp_replace(text, rf"\A(?:{_VANISHING})", "0")
+    settled = F.regexp_replace(zeroed, rf"\A{_BOUNDLESS}", "")
     castable = F.when(text.contains("e") | text.contains("E"), settled).when(text != "", text)
     return castable.try_cast(decimal_type)
 

@@ -40,9 +40,8 @@ def product_demand_forecast(
 
     # A product's share is taken of the shop's sales since that product's first month.
     shop_since = accumulate(total * decay ** (start - number) for number, total in shop.items())
-    exposure = orders.sparkSession.createDataFrame(
-        pa.table([pa.array(shop, pa.int32()), pa.array(shop_since, pa.float64())], ["since", "shop"])
-    )
+    columns = {"since": pa.array(shop, pa.int32()), "shop": pa.array(shop_since, pa.float64())}
+    exposure = orders.sparkSession.createDataFrame(pa.table(columns))
 
     def sold_in(number: int) -> Column:
         return sum_or_zero(F.when(month == number, quantity))
@@ -72,7 +71,8 @@ def product_demand_forecast(
 
 def _shop_forecast(shop: dict[int, float], start: int, month: int, decay: float) -> float:
     """The shop's quantity in a coming month; its recent level if last year gives no guide."""
-    comparable = [m for m in range(start - _GROWTH_MONTHS, start) if shop.get(m) and shop.get(m - 12)]
+    recent = range(start - _GROWTH_MONTHS, start)
+    comparable = [m for m in recent if shop.get(m) and shop.get(m - 12)]
     if comparable and shop.get(month - 12):
         growth = sum(shop[m] for m in comparable) / sum(shop[m - 12] for m in comparable)
         return shop[month - 12] * growth

@@ -55,7 +55,7 @@ def product_recommendations(
     candidates = [
         proposed.select("customer_id", F.inline("neighbours")),
         _reserves(sequences, products, per_customer),
-        purchases.select("customer_id", "product_id", F.lit(True).alias("is_own")),
+        purchases.select("customer_id", "product_id", F.lit(1).alias("owned")),
     ]
     best_first = Window.partitionBy("customer_id").orderBy(
         F.desc_nulls_last("score"), F.asc_nulls_last("rank"), "product_id"
@@ -63,8 +63,8 @@ def product_recommendations(
     return (
         union_all(candidates)
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("score").alias("score"), F.min("rank").alias("rank"), F.max("is_own").alias("own"))
-        .where(F.col("own").isNull())
+        .agg(*(F.sum(name).alias(name) for name in ("score", "rank", "owned")))
+        .where(F.col("owned").isNull())
         .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
         .where(F.col("position") <= per_customer)
     )
@@ -92,7 +92,7 @@ def _best_neighbours(sequences: DataFrame, products: Lookup, neighbours: int) ->
         .groupBy("source", "product_id")
         .count()
     )
-    sources = products.rows.select(F.col("product_id").alias("source"), F.col("buyers").alias("base"))
+    sources = products.rows.select("product_id", "buyers").toDF("source", "base")
     links = products.attach_to(links, ["product_id"], ["source"])
     links = products.attach_to(links, ["source"], ["product_id"], using=sources)
     freshness = F.col("momentum") / F.col("buyers")
@@ -115,6 +115,7 @@ def _reserves(sequences: DataFrame, products: Lookup, per_customer: int) -> Data
     """
     last_rank = F.col("newer") + per_customer
     first_rank = F.when(F.col("newer") == 0, 0).otherwise(last_rank)
-    wanted = sequences.select("customer_id", F.explode(F.sequence(first_rank, last_rank)).alias("rank"))
+    ranks = F.explode(F.sequence(first_rank, last_rank))
+    wanted = sequences.select("customer_id", ranks.alias("rank"))
     by_rank = products.rows.select("rank", "product_id")
     return products.attach_to(wanted, ["rank"], ["customer_id"], using=by_rank)

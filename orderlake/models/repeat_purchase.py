@@ -69,7 +69,8 @@ def _fit(past: DataFrame, size: int) -> Column:
     """The fitted probability as a plain expression over the features."""
     labelled = past.withColumn("label", F.col("ordered_again").cast("double"))
     training = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(labelled)
-    model = GeneralizedLinearRegression(family="binomial", regParam=1 / size, tol=1e-3).fit(training)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1 / size, tol=1e-3)
+    model = regression.fit(training)
     weights = model.coefficients.toArray().round(_COEFFICIENT_DIGITS).tolist()
     terms = (F.col(name) * weight for name, weight in zip(_FEATURES, weights))
     return 1 / (1 + F.exp(-sum(terms, round(model.intercept, _COEFFICIENT_DIGITS))))

@@ -43,7 +43,8 @@ def customer_segments(orders: DataFrame, as_of: date, segments: int = 5) -> Data
     )
 
     def scaled(axis: str) -> Column:
-        mean, deviation = (round(moments[f"{m}_{axis}"] or 0, _DIGITS) for m in ("mean", "deviation"))
+        mean = round(moments[f"mean_{axis}"] or 0, _DIGITS)
+        deviation = round(moments[f"deviation_{axis}"] or 0, _DIGITS)
         return (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
 
     points = customers.withColumns({axis: scaled(axis) for axis in _AXES})

@@ -50,7 +50,7 @@ def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
 
 
 def compile_separately(rows: DataFrame) -> DataFrame:
-    """The same rows, with the steps before and after compiled as separate code. No shuffle is added.
+    """The same rows in the same tasks, with the steps before and after compiled separately.
 
     Spark fuses consecutive projections into one Java method, and the JVM only interprets a method
     of over 8,000 bytes, at half the speed. Spark does not fuse across a lambda function.

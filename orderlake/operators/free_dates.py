@@ -93,12 +93,13 @@ _CENTURY_PIVOT = "70"
 def read_any_style(rows: DataFrame, column: str) -> DataFrame:
     """Add what the text in ``column`` says, reading each value on its own.
 
-    ``reading`` is its moment in UTC, or null, and ``style`` says how it was written. A value such as
-    03/04/2024 is read month first, and has the day-first moment as ``other_reading``.
+    ``reading`` is its moment in UTC, or null, and ``style`` says how it was written. A value such
+    as 03/04/2024 is read month first, and has the day-first moment as ``other_reading``.
     """
     text, date, parts, iso = map(F.col, ("_text", "_date", "_parts", "_iso"))
     plain = F.lower(collapse_white_space(F.col(column)))
-    clock = F.regexp_replace(F.regexp_extract(text, _TIME, 0), f"t?{_TIME}", "$1,$2,$3,$4,$5,$6,$7,$8")
+    time = F.regexp_extract(text, _TIME, 0)
+    clock = F.regexp_replace(time, f"t?{_TIME}", "$1,$2,$3,$4,$5,$6,$7,$8")
     styles = (F.when(parts.rlike(rf"\A{form_pattern(f)}\z"), s) for f, s in _STYLE_OF_FORM.items())
     is_ambiguous = (F.col("_style") == MONTH_FIRST) & iso.rlike(_COULD_BE_SWAPPED)
     swapped = F.regexp_replace(iso, _COULD_BE_SWAPPED, "$1-$3-$2")

@@ -56,7 +56,7 @@ def version_history(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def orders_as_of(stored: DataFrame, updates: DataFrame, as_of: datetime) -> DataFrame:
-    """The table once the updates up to ``as_of`` had arrived, and which orders have changed since."""
+    """The table with the updates that had arrived by ``as_of``, and which orders changed since."""
     write = F.struct(*ARRIVAL_COLUMNS, _values().alias("values"))
     written = updates.groupBy("order_id").agg(
         F.max(F.when(F.col("arrived_at") <= moment(as_of), write))["values"].alias("by_then"),
@@ -115,7 +115,7 @@ def _with_previous(stored: DataFrame, updates: DataFrame) -> tuple[DataFrame, Or
     A stored row has no arrival and so comes first. An order restated in a third of all rows is
     spread over many tasks by ``OrderedGroups``.
     """
-    touched = stored.select(*ORDER_COLUMNS).join(updates.select("order_id"), "order_id", "left_semi")
+    touched = stored.select(*ORDER_COLUMNS).join(updates, "order_id", "left_semi")
     writes = union_all([updates.withColumn("is_update", F.lit(True)), touched])
     by_order = OrderedGroups(updates, "order_id", ARRIVAL_COLUMNS)
     return by_order.scan(writes, previous=Nearest(_values())), by_order

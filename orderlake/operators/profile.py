@@ -17,8 +17,8 @@ def profile_files(files: DataFrame, lines: DataFrame, repair_padding: bool = Tru
     """One row for each of ``files``, also for those without lines.
 
     ``header`` is the first line that holds anything once repaired, at ``header_line_no``.
-    ``status`` is ``empty`` without a header, ``unreadable`` if that has no known delimiter or broken
-    quotes or if the file is not UTF-8, and otherwise ``ok``. Only then are these set:
+    ``status`` is ``empty`` without a header, ``unreadable`` if that has no known delimiter or
+    broken quotes or if the file is not UTF-8, and otherwise ``ok``. Only then are these set:
 
     - ``delimiter``
     - ``width``: the most fields that a line may have. Unnamed trailing columns count, although
@@ -28,8 +28,9 @@ def profile_files(files: DataFrame, lines: DataFrame, repair_padding: bool = Tru
     """
     line, header, delimiter = F.col("line"), F.col("header"), F.col("delimiter")
     repaired = csv_lines.repair_line(line, repair_padding)
+    listed = files.select("file_name", F.lit(1).alias("listed"))
     first_lines = (
-        union_all([lines.where(repaired != ""), files.select("file_name", F.lit(1).alias("listed"))])
+        union_all([lines.where(repaired != ""), listed])
         .groupBy("file_name")
         .agg(
             F.count("listed").alias("listings"),

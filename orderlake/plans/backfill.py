@@ -49,7 +49,8 @@ def load_upload_history(
         csv.readable_files.select(F.col("file_name").alias("upload")), "upload"
     )
     first = F.min(F.struct("arrived_at", "upload_id", "upload")).alias("first")
-    loaded = Lookup(readable.groupBy("file_name").agg(first).select("file_name", "first.*"), "loads")
+    first_readable = readable.groupBy("file_name").agg(first).select("file_name", "first.*")
+    loaded = Lookup(first_readable, "loaded-uploads")
 
     rows = loaded.attach_to(
         csv.rows().withColumnRenamed("file_name", "upload"), ["upload"], ["row_no"]

@@ -21,7 +21,8 @@ def report_file_problems(csv: CsvFiles, warehouse: Warehouse) -> None:
     failed = F.col("status") != OK
     problems = csv.files.where(failed | (F.col("missing_columns") != ""))
     batch = warehouse.file_problems.add(problems)
-    problem = F.when(failed, F.col("status")).otherwise(F.concat(F.lit("lacks "), "missing_columns"))
+    lacking = F.concat(F.lit("lacks "), "missing_columns")
+    problem = F.when(failed, F.col("status")).otherwise(lacking)
     log.warning(
         "%d files cannot be read and stay pending, and %d lack columns; see batch %d of %s: %s",
         csv.failed_count,

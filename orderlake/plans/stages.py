@@ -1,8 +1,8 @@
 """The load as three stages that can be run, inspected and restarted one by one.
 
 Each stage takes the files that it has not done yet, stores its output, and only then records them
-in the ledger. Together they leave the same orders as ``load_new_files``, and also keep the extracted
-rows, the cleaned rows, and a quarantine of everything that was left out.
+in the ledger. Together they leave the same orders as ``load_new_files``, and also keep the
+extracted rows, the cleaned rows, and a quarantine of everything that was left out.
 """
 
 from pyspark.sql import DataFrame
@@ -46,7 +46,7 @@ def clean_stage(
         batch = output.rows.add(options.clean_orders(new.rows))
         output.quarantine.add(rejected_orders(new.rows), batch)
         kept = output.rows.read([batch]).withColumn("complete", F.lit(True))
-        dropped = output.quarantine.read([batch]).select("file_name", F.lit(False).alias("complete"))
+        dropped = output.quarantine.read([batch]).selectExpr("file_name", "false AS complete")
         counts = counts_per_file(union_all([kept, dropped]))
         output.finish(new.files.join(counts, "file_name", "left").fillna(0), batch)
         report_cleaning(output.files.read([batch]), warehouse)

@@ -11,7 +11,9 @@ from orderlake.sources.ledger import Stage, marked_files, markers_by_file
 def pending_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """The files not yet loaded, each with the ``next_stage`` at which it goes on."""
     next_stage = (
-        F.when(F.col("clean_done"), "load").when(F.col("extract_done"), "clean").otherwise("extract")
+        F.when(F.col("clean_done"), "load")
+        .when(F.col("extract_done"), "clean")
+        .otherwise("extract")
     )
     return (
         files.join(markers_by_file(ledger), "file_name", "left")

@@ -14,8 +14,9 @@ from orderlake.sources.scratch import materialize
 
 
 def cross_file_conflicts(updates: DataFrame) -> DataFrame:
-    """Orders on which the files' last rows disagree, so that loading order decides what is stored."""
+    """Orders on which files' last rows disagree, so that loading order decides what is stored."""
     last_words = last_per_key(updates, ["order_id", "file_name"], ["row_no"])
+    differing = names_where({c: F.min(c) != F.max(c) for c in VALUE_COLUMNS})
     return (
         last_words.groupBy("order_id", *VALUE_COLUMNS)
         .agg(F.count("*").alias("files"), F.max(F.struct("arrived_at", "file_name")).alias("last"))
@@ -23,7 +24,7 @@ def cross_file_conflicts(updates: DataFrame) -> DataFrame:
         .agg(
             F.sum("files").alias("file_count"),
             F.count("*").alias("variant_count"),
-            names_where({c: F.min(c) != F.max(c) for c in VALUE_COLUMNS}).alias("differing_columns"),
+            differing.alias("differing_columns"),
             F.max("last")["file_name"].alias("winning_file"),
         )
         .where(F.col("variant_count") > 1)

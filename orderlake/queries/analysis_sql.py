@@ -46,7 +46,8 @@ WITH placed AS (
     FROM order_facts WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 ), grid AS (
     SELECT cohort, count(DISTINCT customer_id) AS cohort_size,
-           unnest(range(date_diff('month', cohort, (SELECT max(order_date) FROM placed)) + 1)) AS age
+           unnest(range(date_diff('month', cohort, (SELECT max(order_date) FROM placed)) + 1))
+               AS age
     FROM placed GROUP BY cohort
 )
 SELECT strftime(g.cohort, '%Y-%m') AS cohort_month, age::INT AS months_since, cohort_size,

@@ -27,7 +27,9 @@ def _repaired(lines: str, padding: str) -> str:
     FROM {lines})"""
 
 
-def profiled(files: str = ORDER_FILES, lines: str = "landing_lines", padding: str = _PADDING) -> str:
+def profiled(
+    files: str = ORDER_FILES, lines: str = "landing_lines", padding: str = _PADDING
+) -> str:
     """A subquery with the layout of each of ``files``."""
     return rf"""(
     WITH headers AS (
@@ -59,12 +61,15 @@ def parsed(files: str = ORDER_FILES, lines: str = "landing_lines", padding: str
     WHERE status = 'ok' AND line_no > header_line_no AND text <> '')"""
 
 
-def extracted(files: str = ORDER_FILES, lines: str = "landing_lines", padding: str = _PADDING) -> str:
+def extracted(
+    files: str = ORDER_FILES, lines: str = "landing_lines", padding: str = _PADDING
+) -> str:
     """A subquery with the extracted rows of ``files``."""
     picked = {name: f"fields[list_position(names, '{name}')]" for name in ORDER_COLUMNS}
     values = ", ".join(f"if({f} IN {TOKENS}, NULL, {f}) AS {name}" for name, f in picked.items())
     return f"""(
-    SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS row_no, {values}
+    SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS row_no,
+           {values}
     FROM {parsed(files, lines, padding)} WHERE is_good)"""
 
 
@@ -111,7 +116,8 @@ PADDING_REPAIR_EFFECT = f"""
 WITH kept AS (
     SELECT file_name, date_imputed, true AS repaired FROM {cleaned(extracted())} WHERE complete
     UNION ALL
-    SELECT file_name, date_imputed, false FROM {cleaned(extracted(padding=_LINE_END))} WHERE complete
+    SELECT file_name, date_imputed, false FROM {cleaned(extracted(padding=_LINE_END))}
+    WHERE complete
 )
 SELECT file_name, count(*) FILTER (repaired) AS rows_repaired,
        count(*) FILTER (repaired AND date_imputed) AS imputed_repaired,

@@ -39,7 +39,7 @@ def load_in_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a load before it records its files, run it again, and audit each file."""
+    """A recovery drill: stop a load before it records its files, rerun it, and audit each file."""
     landing = inputs.landing(spark, data_dir)
     stopped = inputs.running_warehouse(spark, data_dir)
     stopped.ledger.compact()
@@ -48,9 +48,8 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     restarted = Warehouse(spark, stopped.path)
     load.load_new_files(landing, restarted, OPTIONS)
-    outcomes = file_outcomes(
-        landing.files, inputs.ledger(spark, data_dir), restarted.ledger.read(), restarted.orders.read()
-    )
+    ledger_before, ledger = inputs.ledger(spark, data_dir), restarted.ledger.read()
+    outcomes = file_outcomes(landing.files, ledger_before, ledger, restarted.orders.read())
     return decimals_as_doubles(outcomes)
 
 
@@ -71,7 +70,8 @@ def load_extracted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_daily_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each day's last upload under the name of that day, and return the landed lines."""
     landing = DailyLanding(spark, scratch_path(spark, "landing"))
-    landing.land(read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_lines"))
+    uploads, lines = (read_table(spark, data_dir, name) for name in ("uploads", "upload_lines"))
+    landing.land(uploads, lines)
     return landing.read()
 
 

@@ -1,4 +1,4 @@
-"""Models of prices, customers and demand. The predictive ones are set against a held-out quarter."""
+"""Models of prices, customers and demand. Predictions are set against a held-out quarter."""
 
 from datetime import date
 

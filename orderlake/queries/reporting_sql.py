@@ -20,7 +20,8 @@ def rankings(orders: str, period: str = "'all'") -> str:
     parts = (
         f"""SELECT {period} AS period, {section} AS section, '{name}' AS report,
                    (row_number() OVER (PARTITION BY {period}
-                        ORDER BY sum({measure}) DESC NULLS LAST, {key} NULLS FIRST))::INT AS position,
+                        ORDER BY sum({measure}) DESC NULLS LAST, {key} NULLS FIRST))::INT
+                       AS position,
                    {key} AS item, sum({measure})::DOUBLE AS value
             FROM {orders} GROUP BY period, {key} QUALIFY position <= 5"""
         for section, (name, (key, measure, _)) in enumerate(_RANKINGS.items(), start=1)
@@ -35,7 +36,8 @@ def months(orders: str = "order_facts") -> str:
         SELECT date_trunc('month', order_date) AS first_day, sum(price * quantity) AS total
         FROM {orders} WHERE order_date IS NOT NULL GROUP BY first_day
     ), calendar AS (
-        SELECT unnest(generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH)) AS first_day
+        SELECT unnest(generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH))
+                   AS first_day
         FROM sold
     )
     SELECT first_day, strftime(first_day, '%Y-%m') AS month, coalesce(total, 0) AS total

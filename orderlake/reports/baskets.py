@@ -38,9 +38,9 @@ def products_bought_together(
         ~F.array_contains("set_aside", F.col("customer_id"))
     )
     pairs = materialize(_count_pairs(proposing, tile_size), "pairs")
-    for side, other in (("a", "b"), ("b", "a")):
+    for side, partner in (("a", "product_b"), ("b", "product_a")):
         described = products.rows.toDF(f"product_{side}", f"buyers_{side}", f"set_aside_{side}")
-        pairs = products.attach_to(pairs, [f"product_{side}"], [f"product_{other}"], using=described)
+        pairs = products.attach_to(pairs, [f"product_{side}"], [partner], using=described)
 
     shared = F.col("shared_customers")
     expected = F.col("buyers_a").cast("double") * F.col("buyers_b")

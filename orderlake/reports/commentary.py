@@ -126,7 +126,8 @@ def _top_performers(figures: Figures) -> Iterator[Takeaway]:
         yield Takeaway("top_customer_by_quantity", customer, units, text)
     if figures.past_months:
         month, amount = max(figures.past_months, key=lambda entry: entry.value)
-        yield Takeaway("best_month", month, amount, f"{month} was the best month, at {amount:,.2f}.")
+        text = f"{month} was the best month, at {amount:,.2f}."
+        yield Takeaway("best_month", month, amount, text)
 
 
 def _best_sellers(figures: Figures) -> Iterator[Takeaway]:

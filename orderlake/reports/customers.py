@@ -72,7 +72,7 @@ def customer_measures(orders: DataFrame, as_of: date) -> DataFrame:
 
 
 def rfm_scores(orders: DataFrame, as_of: date) -> DataFrame:
-    """``customer_measures`` with a score from 1 to 5 on each, by the share of customers doing worse.
+    """``customer_measures`` with a score from 1 to 5 on each, by the share of those doing worse.
 
     A score only rises with its measure, so the least value that earns each score says it all. Those
     few thresholds come from exact histograms, and scoring the customers then needs no join.

@@ -75,7 +75,7 @@ RANKED_DIMENSIONS = ("customer_id", "product_id")
 
 
 def top(orders: DataFrame, ranking: Report, k: int = TOP_K) -> DataFrame:
-    """One ranking, best first. Each task keeps only its ``k`` best totals; nothing is sorted whole."""
+    """One ranking, best first. Each task keeps only its ``k`` best, so there is no global sort."""
     return (
         orders.withColumn("revenue", revenue())
         .groupBy(ranking.dimension)
@@ -110,7 +110,7 @@ def by_item(orders: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 def item_totals(
     orders: DataFrame, dimensions: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """``revenue`` and ``quantity`` per dimension and item, for all dimensions in one aggregation."""
+    """``revenue`` and ``quantity`` per dimension and item, all from one aggregation."""
     return (
         by_item(orders.withColumn("revenue", revenue()), dimensions)
         .groupBy(*within, "dimension", "item")

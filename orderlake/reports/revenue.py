@@ -22,7 +22,8 @@ def monthly_series(totals: DataFrame) -> DataFrame:
 
 def monthly_revenue_growth(orders: DataFrame) -> DataFrame:
     """Each month against the one before and the same month a year earlier, and the year to date."""
-    months = fill_gaps(_revenue_by(orders, month_number().alias("month")), "month", ["total_revenue"])
+    totals = _revenue_by(orders, month_number().alias("month"))
+    months = fill_gaps(totals, "month", ["total_revenue"])
     total = F.col("total_revenue").cast(AMOUNT_TYPE)
 
     def growth(months_back: int) -> Column:

@@ -65,7 +65,7 @@ def heavy_hitters(orders: DataFrame, share: float = 0.005, error: float = 0.001)
     """
     counters = F.lit(math.ceil(8 / error))
     most_listed = F.lit(math.ceil(1 / (share - error)))
-    named = orders.select(F.col("customer_id").alias("customer"), F.col("product_id").alias("product"))
+    named = orders.select("customer_id", "product_id").toDF("customer", "product")
     part = F.call_function("approx_top_k_accumulate", F.col("item"), counters)
     whole = F.call_function("approx_top_k_combine", F.col("part"), counters)
     frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_listed)

@@ -75,7 +75,8 @@ class Batches:
         typed = rows.to(StructType.fromDDL(self.schema))
         writer = typed.write.format(self.format).options(**self.options, **_WRITE_MARKER)
         if buckets:
-            save_bucketed(self.spark, writer, f"{folder}-{buckets}buckets", self.bucket_key, buckets)
+            folder += f"-{buckets}buckets"
+            save_bucketed(self.spark, writer, folder, self.bucket_key, buckets)
         else:
             writer.save(folder)
         return number
@@ -88,9 +89,9 @@ class Batches:
             raise FileNotFoundError(f"{self.path} has no finished batch {absent[0]}.")
         if not wanted:
             return empty_frame(self.spark, self.schema)
-        first = finished[wanted[0]]
-        if len(wanted) == 1 and first.buckets:
-            return read_bucketed(self.spark, first.path, self.schema, self.bucket_key, first.buckets)
+        path, buckets = finished[wanted[0]]
+        if len(wanted) == 1 and buckets:
+            return read_bucketed(self.spark, path, self.schema, self.bucket_key, buckets)
         reader = self.spark.read.format(self.format).options(**self.options).schema(self.schema)
         return reader.load([escape_glob(finished[number].path) for number in wanted])
 

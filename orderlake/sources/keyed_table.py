@@ -6,9 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake import settings
 from orderlake.operators.frames import estimated_bytes, last_per_key, union_all
 from orderlake.operators.merge import merge_few_rows, merge_rows, signed_changes
+from orderlake.settings import BROADCAST_BYTES, BUCKET_BYTES
 from orderlake.sources.batches import Batches, empty_frame
 
 # Changes count as few below this share of the snapshot's size.
@@ -155,6 +155,6 @@ class KeyedTable:
 
 def _bucket_count(size: int, spark: SparkSession) -> int:
     """A power of two, so that it seldom changes; 0 if buckets would leave cores without work."""
-    wanted = min(size // settings.BUCKET_BYTES.get(spark), _MAX_BUCKETS)
+    wanted = min(size // BUCKET_BYTES.get(spark), _MAX_BUCKETS)
     buckets = (1 << wanted.bit_length()) // 2
     return buckets if buckets >= spark.sparkContext.defaultParallelism else 0

@@ -57,7 +57,7 @@ class StageOutput:
 
     def read_quarantine(self) -> DataFrame:
         """What the finished runs have quarantined."""
-        return self.quarantine.read(self.files.finished().keys() & self.quarantine.finished().keys())
+        return self.quarantine.read(self.files.finished().keys() & self.quarantine.finished())
 
 
 class Warehouse:

@@ -12,7 +12,7 @@ from orderlake.streaming.runner import StreamRun
 
 
 class CleaningStream:
-    """Appends valid orders to ``cleaned``, and rejected rows as they were sent to ``quarantine``."""
+    """Appends valid orders to ``cleaned``, and rejected rows as sent to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.cleaned = Batches(spark, f"{path}/cleaned", schema.CLEANED)
@@ -21,7 +21,7 @@ class CleaningStream:
     def start(
         self, extracted: DataFrame, run: StreamRun, options: LoadOptions = DEFAULTS
     ) -> StreamingQuery:
-        """Both outputs are numbered by micro-batch, so one that is redone adds only what is absent."""
+        """Both outputs are numbered by micro-batch, so redoing one adds only what is absent."""
 
         def route(rows: DataFrame, batch_id: int) -> None:
             self.cleaned.add(options.clean_orders(rows), batch_id)

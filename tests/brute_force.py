@@ -83,7 +83,8 @@ def read_number(raw, limit):
 
 def read_date(raw):
     text = (raw or "").strip()
-    time = r"(?:[ T](?P<h>\d\d):(?P<i>\d\d)(?::(?P<s>\d\d)(?:\.(?P<f>\d{1,6}))?)?(?P<z>Z|[+-]\d\d:\d\d)?)?"
+    seconds = r"(?::(?P<s>\d\d)(?:\.(?P<f>\d{1,6}))?)?"
+    time = rf"(?:[ T](?P<h>\d\d):(?P<i>\d\d){seconds}(?P<z>Z|[+-]\d\d:\d\d)?)?"
     y, m, d, name = r"(?P<y>\d{4})", r"(?P<m>\d\d?)", r"(?P<d>\d\d?)", r"(?P<m>[A-Za-z]{3})"
     forms = [f"{y}-{m}-{d}{time}", rf"(?=\d{{8}}){y}{m}{d}", f"{y}/{m}/{d}", f"{m}/{d}/{y}"]
     for form in [*forms, f"{d}/{m}/{y}", f"{name} {d}, {y}", f"{d} {name} {y}"]:
@@ -92,12 +93,14 @@ def read_date(raw):
         part = {key: value for key, value in match.groupdict().items() if value}
         try:
             month = int(part["m"]) if part["m"].isdigit() else MONTHS.index(part["m"].lower()) + 1
-            clock = [int(part.get(key, 0)) for key in "his"] + [int(part.get("f", "").ljust(6, "0"))]
-            written = datetime(int(part["y"]), month, int(part["d"]), *clock)
+            clock = [int(part.get(key, 0)) for key in "his"]
+            micros = int(part.get("f", "").ljust(6, "0"))
+            written = datetime(int(part["y"]), month, int(part["d"]), *clock, micros)
             zone = part.get("z", "Z").replace("Z", "+00:00")
             offset = datetime.strptime(zone[1:], "%H:%M")
         except ValueError:
             continue
         if 1678 <= written.year <= 2261:
-            return written - int(zone[0] + "1") * timedelta(hours=offset.hour, minutes=offset.minute)
+            shift = timedelta(hours=offset.hour, minutes=offset.minute)
+            return written - shift if zone[0] == "+" else written + shift
     return None

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from orderlake import settings
 from orderlake.session import build_session
 from orderlake.sources.warehouse import Warehouse
-from tests.helpers import configured
+from tests.helpers import AS_IF_HUGE, configured
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
@@ -37,8 +36,7 @@ def data_dir(data_root):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make tiny inputs take the paths of huge ones: salted joins, and groups cut into slices."""
-    with configured(spark, {settings.BROADCAST_BYTES.name: -1, settings.MIN_SLICE_ROWS.name: 3}):
+    with configured(spark, AS_IF_HUGE):
         yield
 
 

@@ -10,13 +10,16 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderlake import schema
+from orderlake import schema, settings
 from orderlake.sources.landing import LandingTables
 from orderlake.sources.tables import TABLE_SCHEMAS
 
 RUN_TIME = datetime(2025, 1, 15)
 HEADER = ",".join(schema.ORDER_COLUMNS)
 
+# Makes tiny inputs take the paths of huge ones: salted joins, and groups cut into slices.
+AS_IF_HUGE = {settings.BROADCAST_BYTES.name: -1, settings.MIN_SLICE_ROWS.name: 3}
+
 
 @contextmanager
 def configured(spark, config):

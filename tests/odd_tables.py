@@ -15,7 +15,7 @@ PRODUCTS = ["best"] * 4 + [f"p{n}" for n in range(8)] + ["P1", "\U0001f600", "
 QUANTITIES = ["1", "1", "2", "3", "0", "-1", "2.5", "0.0001"]
 PRICES = ["10", "10", "9.99", "12.5", "0", "-3", "0.0001", "100", "1", "123456.7891"]
 
-RAW_IDS = [None, "", " ", "NULL", "N A", "#N/A N/A", "None", "o 1", "\u00a0o2\t", "o\u200b3", "\x1fo4"]
+RAW_IDS = [None, "", " ", "NULL", "N A", "#N/A N/A", "None", "o 1", "\xa0o2\t", "o\u200b3", "\x1f7"]
 RAW_NUMBERS = [None, "", "nan", "1,5", "1 234,5", "1,234.5", "$5", "1e2", "5.", ".5", "1e30", "\t2"]
 RAW_DATES = [
     None,
@@ -83,7 +83,8 @@ def raw_order(random):
         return random.choice(good if random.random() < 0.85 else bad)
 
     ids = [mostly(good, RAW_IDS) for good in (ORDER_IDS, CUSTOMERS, PRODUCTS)]
-    return [*ids, mostly(QUANTITIES, RAW_NUMBERS), mostly(PRICES, RAW_NUMBERS), random.choice(RAW_DATES)]
+    numbers = [mostly(good, RAW_NUMBERS) for good in (QUANTITIES, PRICES)]
+    return [*ids, *numbers, random.choice(RAW_DATES)]
 
 
 def odd_file(random, length):
@@ -142,7 +143,8 @@ def _updates(random, names):
     rows = []
     for row_no in range(200):
         values = random.choice(repeated) if random.random() < 0.5 else _values(random)
-        rows.append((random.choice(ORDER_IDS), *values, random.choice(times), random.choice(names), row_no))
+        arrival = (random.choice(times), random.choice(names), row_no)
+        rows.append((random.choice(ORDER_IDS), *values, *arrival))
     chain = random.sample(range(30), 30)
     for step, pair in enumerate(zip(chain, chain[1:])):
         for side, account in enumerate(pair):

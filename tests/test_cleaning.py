@@ -32,7 +32,7 @@ def read_prices(spark, values):
 
 def read_dates(spark, values):
     cleaned = clean.clean_dates(extracted(spark, values), RUN_TIME).orderBy("row_no")
-    return [None if imputed else at for at, imputed in tuples(cleaned, "order_date", "date_imputed")]
+    return [None if filled else at for at, filled in tuples(cleaned, "order_date", "date_imputed")]
 
 
 def test_ids_lose_white_space_and_nothing_else(spark):
@@ -49,7 +49,7 @@ def test_ids_lose_white_space_and_nothing_else(spark):
         None: None,
     }
     cleaned = clean.clean_ids(extracted(spark, expected)).orderBy("row_no")
-    assert tuples(cleaned, "order_id", "complete") == [(v, v is not None) for v in expected.values()]
+    assert tuples(cleaned, "order_id", "complete") == [(v, bool(v)) for v in expected.values()]
 
 
 def test_ids_agree_with_python_on_what_white_space_is(spark):
@@ -99,7 +99,8 @@ def test_numbers_match_decimal_arithmetic(spark):
 def test_dates_in_every_form(spark):
     third = datetime(2024, 2, 3)
     expected = {
-        **dict.fromkeys(["2024-2-3", "20240203", "2024/02/03", "Feb 3, 2024", " 3 fEB 2024\t"], third),
+        **dict.fromkeys(["2024-2-3", "20240203", "2024/02/03"], third),
+        **dict.fromkeys(["Feb 3, 2024", " 3 fEB 2024\t"], third),
         "03/04/2024": datetime(2024, 3, 4),
         "13/04/2024": datetime(2024, 4, 13),
         "2024-03-10 02:30": datetime(2024, 3, 10, 2, 30),
@@ -107,22 +108,25 @@ def test_dates_in_every_form(spark):
         "2024-02-03T05:30+05:30": third,
         "2024-02-02 23:30:00-00:30": third,
         "1678-01-01T00:00+01:00": datetime(1677, 12, 31, 23),
-        **dict.fromkeys(["2024-02-30", "1677-12-31", "2262-01-01", "2024-02-03 24:00", "2024", "x"]),
+        **dict.fromkeys(["2024-02-30", "1677-12-31", "2262-01-01", "2024-02-03 24:00"]),
+        **dict.fromkeys(["2024", "x"]),
         **dict.fromkeys(["February 3, 2024", "2024-02-03Z", "2024-02-03 1:00", "3 Foo 2024", None]),
     }
     assert dict(zip(expected, read_dates(spark, expected))) == expected
 
 
 def test_dates_match_the_calendar(spark):
-    samples = ["2024-02-29", "2024-1-5 23:59:59.5", "2023-12-31T10:00-11:30", "20240229", "1/13/2024"]
-    samples += ["2261/12/31", "30/11/1678", "12/11/2024", "Sep 30, 2024", "1 may 2024"]
+    samples = ["2024-02-29", "2024-1-5 23:59:59.5", "2023-12-31T10:00-11:30", "20240229"]
+    samples += ["1/13/2024", "2261/12/31", "30/11/1678", "12/11/2024", "Sep 30, 2024", "1 may 2024"]
     values = list(mutations(samples, [*"0012369-/:.,+TZ \n\u2009a", ""]))
-    assert dict(zip(values, read_dates(spark, values))) == {v: brute_force.read_date(v) for v in values}
+    expected = {value: brute_force.read_date(value) for value in values}
+    assert dict(zip(values, read_dates(spark, values))) == expected
 
 
 def test_a_run_time_with_a_zone_is_taken_in_utc(spark):
     run_time = datetime(2025, 1, 15, 2, tzinfo=timezone(timedelta(hours=2)))
-    assert tuples(clean.clean_dates(extracted(spark, ["?"]), run_time), "order_date") == [(RUN_TIME,)]
+    cleaned = clean.clean_dates(extracted(spark, ["?"]), run_time)
+    assert tuples(cleaned, "order_date") == [(RUN_TIME,)]
 
 
 def test_every_row_is_either_kept_or_rejected_as_it_came(spark):

@@ -18,8 +18,9 @@ def run(warehouse, capsys):
 def test_upload_load_and_report(run, tmp_path):
     with pytest.raises(SystemExit, match="no order table"):
         run("report")
-    write_files(tmp_path, {"a.txt": [HEADER, "1,ann,tea,1,1,"], "b.txt": [HEADER, "1,bob,tea,2,1250,"]})
-    for name in ("a.txt", "b.txt"):
+    files = {"a.txt": [HEADER, "1,ann,tea,1,1,"], "b.txt": [HEADER, "1,bob,tea,2,1250,"]}
+    write_files(tmp_path, files)
+    for name in files:
         run("upload", tmp_path / name)
     assert run("pending")[1].startswith("extract sales_data_")
     status, printed = run("start", "--run-time", "2024-05-06")

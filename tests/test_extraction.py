@@ -56,7 +56,8 @@ def test_profile_finds_each_layout(spark):
 
 
 def test_short_lines_stay_and_wide_or_broken_ones_are_set_aside(spark):
-    lines = [" PRICE ,note,Order_Id,price", '"12,5",x,"a""b",9', "1", "NULL,,3\"", "1,2,3,4,5", '"1"x']
+    header = " PRICE ,note,Order_Id,price"
+    lines = [header, '"12,5",x,"a""b",9', "1", 'NULL,,3"', "1,2,3,4,5", '"1"x']
     csv = csv_files(spark, {"f.csv": lines})
     assert rows_of(csv.numbered_rows(), "row_no", "order_id", "price", "quantity") == [
         (1, 'a"b', "12,5", None),
@@ -75,7 +76,8 @@ def test_damaged_files_match_a_sequential_reader(spark, at_any_size, multiline):
     files = {f"odd{n}.csv": odd_file(random, 30) for n in range(40)}
     for n, delimiter in enumerate(",\t; :|" * 10):
         pieces = ['"', '"', '""', delimiter, delimiter, "a", "b", ";", " ", "\r", "\ufeff"]
-        noise = ["".join(random.choices(pieces, k=random.randint(0, 6))) for _ in range(30 if n else 3000)]
+        length = 30 if n else 3000
+        noise = ["".join(random.choices(pieces, k=random.randint(0, 6))) for _ in range(length)]
         files[f"noise{n}.csv"] = [HEADER.replace(",", delimiter), *noise]
     rows = csv_files(spark, files, multiline=multiline).numbered_rows()
     assert rows_of(rows) == expected_rows(files, multiline)
@@ -92,7 +94,8 @@ def test_multiline_sample_files_match_a_sequential_reader(spark, data_dir):
     files = {name: [] for (name,) in tuples(landing.files, "file_name")}
     for name, _, line in rows_of(landing.lines):
         files.get(name, []).append(line)
-    assert rows_of(extraction.extract_multiline_orders(spark, data_dir)) == expected_rows(files, True)
+    rows = extraction.extract_multiline_orders(spark, data_dir)
+    assert rows_of(rows) == expected_rows(files, multiline=True)
 
 
 def test_very_long_lines_are_read_whole(spark):

@@ -70,8 +70,9 @@ def test_remarks_and_impossible_dates_are_not_read(spark):
 
 def test_formatted_moments_come_back_and_fixed_forms_read_the_same(spark):
     random = Random(1)
-    formats = ["%c", "%A %d %B %Y, %I:%M:%S %p", "%m-%d-%y %H:%M:%S", "%Y%m%d_%H%M%S", "%Y-%m-%dT%X"]
-    moments = [datetime(1990, 1, 1) + timedelta(seconds=random.randrange(2**31)) for _ in range(500)]
+    formats = ["%c", "%A %d %B %Y, %I:%M:%S %p", "%m-%d-%y %X", "%Y%m%d_%H%M%S", "%Y-%m-%dT%X"]
+    earliest = datetime(1990, 1, 1)
+    moments = [earliest + timedelta(seconds=random.randrange(2**31)) for _ in range(500)]
     expected = {f"{moment:{form}}": moment for moment in moments for form in formats}
     fixed = ["%d/%m/%Y", "%Y/%m/%d", "%Y%m%d", "%b %d, %Y", "%d %b %Y", "%Y-%m-%d %H:%M-09:30"]
     texts = [f"{moment:{form}}" for moment in moments for form in fixed]
@@ -81,7 +82,7 @@ def test_formatted_moments_come_back_and_fixed_forms_read_the_same(spark):
 
 def test_no_text_makes_it_fail(spark):
     random = Random(2)
-    pieces = [*"0123456789-/:.,+ tzh'", "99", "2024", "feb", "pm", "utc", "10:30", "12345678901", "٣"]
+    pieces = [*"0123456789٣-/:.,+ tzh'", "99", "2024", "feb", "pm", "utc", "10:30", "12345678901"]
     values = {"".join(random.choices(pieces, k=random.randint(1, 9))) for _ in range(5000)}
     assert readings(spark, values).keys() == values
 

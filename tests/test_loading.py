@@ -34,7 +34,11 @@ OPTIONS = LoadOptions(RUN_TIME)
 
 # Made-up exports in the four shapes that spreadsheets tend to give, two of them padded.
 EXPORTS = {
-    "day1.csv": [HEADER.replace(",", ";"), "1;ann;tea;2;2,5;2024-01-10", "2;bob;jam;1;40,0;2024-01-11"],
+    "day1.csv": [
+        HEADER.replace(",", ";"),
+        "1;ann;tea;2;2,5;2024-01-10",
+        "2;bob;jam;1;40,0;2024-01-11",
+    ],
     "day2.csv": [HEADER + ";;;;", "3,ann,jam,1,40.0,2024-02-11;;;;"],
     "day3.csv": [HEADER, "4,cy,tea,9,00.0,2024-04-02", "1,ann,tea,4,2.5,2024-01-10"],
     "day4.csv": [HEADER.replace(",", ";") + ",,,", "5;di;pot;3;20.0;2024-04-18,,,"],
@@ -84,7 +88,8 @@ def test_multiline_notes_and_free_form_dates_on_request(land, warehouse):
     lines = ["note," + HEADER, '"two', 'lines",1,c,p,1,5,"March 3rd, 2024 1pm"']
     options = LoadOptions(RUN_TIME, multiline=True, free_form_dates=True)
     load_new_files(land({"a.csv": lines}), warehouse, options)
-    assert tuples(warehouse.orders.read(), "order_id", "order_date") == [("1", datetime(2024, 3, 3, 13))]
+    stored = tuples(warehouse.orders.read(), "order_id", "order_date")
+    assert stored == [("1", datetime(2024, 3, 3, 13))]
 
 
 def test_each_run_takes_only_new_names_and_retries_failed_files(land, warehouse, caplog):
@@ -112,7 +117,7 @@ def test_each_run_takes_only_new_names_and_retries_failed_files(land, warehouse,
         ("words.csv", "unreadable", None),
     ]
     assert "short.csv (lacks order_date,price)" in caplog.text
-    assert all(started < at < utc_now() for (at,) in tuples(warehouse.ledger.read(), "completed_at"))
+    assert all(started < at < utc_now() for _, at in tuples(warehouse.ledger.read()))
 
     later_files = {"m.csv": order_file(("a", 7)), "empty.csv": order_file(("b", 3))}
     second = load_new_files(land(later_files), warehouse, OPTIONS)
@@ -171,7 +176,8 @@ def test_stages_survive_stops_and_stage_each_file_once(spark, warehouse, monkeyp
     assert prices(warehouse.orders) == {"x": 2}
     assert warehouse.extracted.read_rows().count() == 3
     assert tuples(warehouse.extracted.read_quarantine(), "line") == [('"open',)]
-    assert tuples(warehouse.cleaned.read_quarantine(), "price", "missing_ids") == [("5", "order_id")]
+    rejected = tuples(warehouse.cleaned.read_quarantine(), "price", "missing_ids")
+    assert rejected == [("5", "order_id")]
     assert rows_of(warehouse.cleaned.files.read(), "file_name", "rows_dropped", "rows_kept") == [
         ("a.csv", 1, 1),
         ("b.csv", 0, 1),
@@ -181,7 +187,8 @@ def test_stages_survive_stops_and_stage_each_file_once(spark, warehouse, monkeyp
 
 
 def test_updates_in_steps_or_twice_equal_updates_at_once(spark, warehouse):
-    early, late = update("x", 1, "2024-05-01", "2024-04-30"), update("x", 2, "2024-05-02", "2020-01-01")
+    early = update("x", 1, "2024-05-01", day="2024-04-30")
+    late = update("x", 2, "2024-05-02", day="2020-01-01")
     for rows in ([early], [late], [early, late], [early]):
         upsert_updates(updates_frame(spark, rows), warehouse)
     assert (prices(warehouse.orders), loaded(warehouse)) == ({"x": 2}, ["f.csv"])

@@ -60,7 +60,8 @@ def test_price_index_is_the_least_squares_fit(spark, tables):
 
 
 def test_price_index_follows_chains_of_products_and_no_further(spark):
-    sold = [("a", 1, 10), ("a", 1, 10), ("a", 2, 20), ("b", 2, 3), ("b", 3, 9), ("c", 4, 1), ("c", 5, 2)]
+    chained = [("a", 1, 10), ("a", 1, 10), ("a", 2, 20), ("b", 2, 3), ("b", 3, 9)]
+    sold = [*chained, ("c", 4, 1), ("c", 5, 2)]
     rows = [(str(n), "c", p, 1, price, f"2024-0{m}-01") for n, (p, m, price) in enumerate(sold)]
     index = [row[2] for row in rows_of(monthly_price_index(orders_frame(spark, rows)))]
     assert index == [100, pytest.approx(200), pytest.approx(600), None, None]
@@ -131,7 +132,14 @@ def test_repeat_model_ranks_well_without_looking_ahead(spark, data_dir, history)
     assert rows_of(blind, "customer_id", "probability") == [row[:2] for row in rows]
 
 
-@pytest.mark.parametrize("days", [{"a": ["09-01"]}, {"a": ["01-01"], "b": ["01-01", "08-01"]}, {"a": ["01-01"], "b": ["06-01", "08-01"]}])
+@pytest.mark.parametrize(
+    "days",
+    [
+        {"a": ["09-01"]},
+        {"a": ["01-01"], "b": ["01-01", "08-01"]},
+        {"a": ["01-01"], "b": ["06-01", "08-01"]},
+    ],
+)
 def test_repeat_model_copes_with_next_to_no_history(spark, days):
     rows = [(c + day, c, "p", 1, 1, f"2024-{day}") for c in days for day in days[c]]
     scored = tuples(repeat_purchase_model(orders_frame(spark, rows), HELD_OUT_START, HELD_OUT_END))
@@ -161,11 +169,13 @@ def test_recommendations_fill_up_with_whatever_is_left(spark, odd_dir, at_any_si
 
 def test_recommendations_beat_best_sellers_without_looking_ahead(spark, data_dir, history):
     rows = rows_of(modelling.product_recommendations(spark, data_dir))
-    suggested, bought, later = suggestions(rows), purchases(data_dir, HISTORY), purchases(data_dir, HELD_OUT)
+    suggested = suggestions(rows)
+    bought, later = purchases(data_dir, HISTORY), purchases(data_dir, HELD_OUT)
     assert_five_new_products_each(suggested, bought)
     buyers = Counter(product for own in bought.values() for product in own)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = sum(len(later[c] & {*[p for p in popular if p not in own][:5]}) for c, own in bought.items())
+    best_sellers = {c: [p for p in popular if p not in own][:5] for c, own in bought.items()}
+    baseline = sum(len(later[c] & set(best_sellers[c])) for c in bought)
     assert sum(len(later[c] & set(suggested[c])) for c in bought) > 1.5 * baseline
     assert rows_of(product_recommendations(history, HELD_OUT_START)) == rows
 

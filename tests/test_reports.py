@@ -37,8 +37,12 @@ def test_ties_go_by_id_with_the_null_id_first_and_null_totals_last(spark):
 
 
 def test_monthly_revenue_is_exact_and_oldest_first(spark):
-    rows = [("c", "p", "0.0001", "0.0001", "2024-02-29 23:59:59.999999"), (None, None, 1, None, "2023-11-01")]
-    assert tuples(monthly_revenue(sales(spark, [*rows, ("c", "p", 10**9, 10**15, "2024-02-01")]))) == [
+    rows = [
+        ("c", "p", "0.0001", "0.0001", "2024-02-29 23:59:59.999999"),
+        (None, None, 1, None, "2023-11-01"),
+        ("c", "p", 10**9, 10**15, "2024-02-01"),
+    ]
+    assert tuples(monthly_revenue(sales(spark, rows))) == [
         ("2023-11", 0),
         ("2023-12", 0),
         ("2024-01", 0),
@@ -57,16 +61,19 @@ def test_exported_records_are_the_reports(spark, tables):
 def test_a_new_export_replaces_the_last_and_spares_other_files(spark, tmp_path):
     (tmp_path / "_notes.txt").write_text("kept")
     export_reports(report_bundle(sales(spark, [('é"\n', "7", 1, 2, "2024-01-01")])), str(tmp_path))
-    assert {i for (i,) in tuples(read_exported_reports(spark, str(tmp_path)), "item")} == {'é"\n', "7", "2024-01"}
+    items = tuples(read_exported_reports(spark, str(tmp_path)), "item")
+    assert {item for (item,) in items} == {'é"\n', "7", "2024-01"}
     export_reports(report_bundle(sales(spark, [])), str(tmp_path))
-    assert [json.loads(part.read_text()) for part in tmp_path.glob("report=*/part-*")] == [{"records": []}] * 5
+    documents = [json.loads(part.read_text()) for part in tmp_path.glob("report=*/*.json")]
+    assert documents == [{"records": []}] * 5
     assert (tmp_path / "_notes.txt").exists()
 
 
 @pytest.mark.parametrize("min_customers", [1, 3])
 def test_pairs_are_exact_with_many_large_baskets(spark, min_customers):
     random = Random(6)
-    baskets = [set(random.sample(range(10, 50), random.choice([1, 3, 4, 9, 20, 38]))) for _ in range(16)]
+    sizes = [1, 3, 4, 9, 20, 38]
+    baskets = [set(random.sample(range(10, 50), random.choice(sizes))) for _ in range(16)]
     rows = [(f"c{c}", str(p), 1, 1, None) for c, basket in enumerate(baskets) for p in basket]
     pairs = products_bought_together(sales(spark, rows * 2), min_customers, tile_size=4)
     shared = ((a, b, sum({a, b} <= s for s in baskets)) for a, b in combinations(range(10, 50), 2))
@@ -93,7 +100,8 @@ def test_active_customers_are_within_five_percent(spark, tables):
             LEFT JOIN order_facts ON date_diff('month', order_date, first_day) BETWEEN 0 AND 11
             GROUP BY month ORDER BY month""",
     )
-    for got, true in zip(rows_of(analysis.approx_active_customers(spark, tables)), exact, strict=True):
+    estimates = rows_of(analysis.approx_active_customers(spark, tables))
+    for got, true in zip(estimates, exact, strict=True):
         assert got[:2] == true[:2]
         assert got[2:] == pytest.approx(true[2:], rel=0.05)
 
@@ -143,7 +151,8 @@ def test_commentary_states_the_figures_of_the_reports(spark):
     assert said["missing_customer_id"][:2] == (None, 80)
     assert said["top_product_by_revenue"][:2] == ("pot", 110)
     assert said["steepest_fall"][:2] == ("2024-02", -1)
-    assert "ann leads on revenue with 90.00, 3.0 times as much as bob" in said["top_customer_by_revenue"][2]
+    leader = "Customer ann leads on revenue with 90.00, 3.0 times as much as bob."
+    assert said["top_customer_by_revenue"] == ("ann", 90, leader)
 
 
 def test_commentary_fills_five_headings_and_says_nothing_without_orders(spark, data_dir, empty_dir):

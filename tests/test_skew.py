@@ -21,9 +21,9 @@ ROWS = 30_000
 def skewed(spark):
     """Rows of which three in five share one key, with a value that is mostly null."""
     n = F.col("id")
-    key = F.when(n % 5 < 3, "hot").when(n % 5 < 4, (n % 997).cast("string"))
+    key = F.when(n % 5 < 3, "hot").when(n % 5 < 4, (n % 997).cast("string")).otherwise("warm")
     value = F.when(F.xxhash64(n) % 700 == 0, n)
-    return spark.range(ROWS).select(F.coalesce(key, F.lit("warm")).alias("key"), n, value.alias("value"))
+    return spark.range(ROWS).select(key.alias("key"), n, value.alias("value"))
 
 
 @pytest.fixture
@@ -54,8 +54,8 @@ def test_scan_equals_a_plain_window(skewed, at_any_size, key):
         previous=Nearest(value),
         following=Nearest(value, later=True),
     )
-    group = Window.partitionBy(*[key] if key else [])
-    up, down = (group.orderBy(o).rowsBetween(Window.unboundedPreceding, -1) for o in ("id", F.desc("id")))
+    others = Window.partitionBy(*[key] if key else []).rowsBetween(Window.unboundedPreceding, -1)
+    up, down = others.orderBy("id"), others.orderBy(F.desc("id"))
     sums = [F.coalesce(F.sum(value).over(w), F.lit(0)) for w in (up, down)]
     plain = skewed.select("id", *sums, *(F.last(value, True).over(w) for w in (up, down)))
     assert rows_of(scanned, "id", "before", "after", "previous", "following") == rows_of(plain)

@@ -70,8 +70,8 @@ def test_a_small_upsert_does_not_rewrite_a_large_table(spark, tmp_path):
     opening = spark.range(20_000).select(F.col("id").cast("string").alias("order_id"))
     order_table(spark, str(tmp_path), opening).compact()
     table, snapshot = order_table(spark, str(tmp_path)), data_files(tmp_path / "snapshots")
-    table.upsert(updates_frame(spark, [update("1", 5, "2024-01-02"), update("new", 6, "2024-01-02")]))
-    table.upsert(updates_frame(spark, [update("1", 4, "2024-01-01"), update("2", 7, "2024-01-01")]))
+    for day, sent in (("2024-01-02", {"1": 5, "new": 6}), ("2024-01-01", {"1": 4, "2": 7})):
+        table.upsert(updates_frame(spark, [update(o, price, day) for o, price in sent.items()]))
     assert data_files(tmp_path / "snapshots") == snapshot
 
     def priced(version=None):
@@ -95,7 +95,8 @@ def test_a_correction_moves_an_order_and_may_empty_its_month(spark, tmp_path):
     dates = {"jan": "2024-01-31", "feb": "2024-02-01", "mar": "2024-03-01", "undated": None}
     table.store(orders_frame(spark, [(o, "c", "p", 1, 1, day) for o, day in dates.items()]))
     march = data_files(tmp_path / "month=2024-03")
-    moving = updates_frame(spark, [update(o, 9, "2025-01-01", "2024-02-10") for o in ("jan", "new")])
+    rows = [update(order_id, 9, "2025-01-01", day="2024-02-10") for order_id in ("jan", "new")]
+    moving = updates_frame(spark, rows)
     assert rows_of(table.upsert(moving)) == [
         ("2024-01", 1, 0, 0, 1, 0),
         ("2024-02", 1, 1, 1, 0, 3),
@@ -103,13 +104,20 @@ def test_a_correction_moves_an_order_and_may_empty_its_month(spark, tmp_path):
         ("unknown", 1, 0, 0, 0, 1),
     ]
     table.upsert(moving)
-    assert dict(tuples(table.read().groupBy("month").count())) == {"2024-02": 3, "2024-03": 1, "unknown": 1}
+    assert rows_of(table.read(), "month", "order_id", "price") == [
+        ("2024-02", "feb", 1),
+        ("2024-02", "jan", 9),
+        ("2024-02", "new", 9),
+        ("2024-03", "mar", 1),
+        ("unknown", "undated", 1),
+    ]
     assert data_files(tmp_path / "month=2024-03") == march
 
 
 def test_a_later_upload_replaces_its_own_day_only(spark, tmp_path):
     landing = DailyLanding(spark, str(tmp_path))
-    lines = frame(spark, [(1, 1, "one"), (1, 5, ""), (2, 1, "two"), (4, 1, "four")], schema.UPLOAD_LINES)
+    sent = [(1, 1, "one"), (1, 5, ""), (2, 1, "two"), (4, 1, "four")]
+    lines = frame(spark, sent, schema.UPLOAD_LINES)
 
     def land(upload_id, at):
         landing.land(frame(spark, [(upload_id, at, "sent.txt")], schema.UPLOADS), lines)
@@ -122,7 +130,8 @@ def test_a_later_upload_replaces_its_own_day_only(spark, tmp_path):
     assert land(4, "2025-01-01 08:00") == [(2, "two")]
     assert land(2, "2025-01-02 00:00") == [(2, "two")]
     assert data_files(tmp_path / "ingest_date=2025-01-02") == second_day
-    assert tuples(landing.read(), "file_name", "ingest_date") == [("sales_data_2025-01-02.csv", date(2025, 1, 2))]
+    named = tuples(landing.read(), "file_name", "ingest_date")
+    assert named == [("sales_data_2025-01-02.csv", date(2025, 1, 2))]
     assert landing.files.count() == 2
 
 

@@ -54,7 +54,8 @@ def extracted_row(file_name, row_no, order_id, price="1"):
 
 def test_replay_gives_every_row_once_in_several_batches(spark, run):
     batches = []
-    run.start(replay(spark.range(0, 90, 1, 1), 3), lambda rows, _: batches.append(tuples(rows))).awaitTermination()
+    stream = replay(spark.range(90, numPartitions=1), batches=3)
+    run.start(stream, lambda rows, _: batches.append(tuples(rows))).awaitTermination()
     assert len(batches) == 3
     assert sorted(sum(batches, [])) == [(n,) for n in range(90)]
 
@@ -66,7 +67,8 @@ def test_watched_files_load_once_whenever_they_come(spark, tmp_path, warehouse,
         write_files(tmp_path / "landing", files)
         load_arriving_files(folder.watch(), folder, warehouse, run).awaitTermination()
 
-    arrive({"m (1).csv": [HEADER, "x,c,p,1,2,"], "junk.csv": ["?"], "old/z.csv": [HEADER, "x,c,p,1,9,"]})
+    others = {"junk.csv": ["?"], "old/z.csv": [HEADER, "x,c,p,1,9,"]}
+    arrive({"m (1).csv": [HEADER, "x,c,p,1,2,"], **others})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Warehouse, "record", stop)
         arrive({"a.csv": [HEADER.replace(",", ";"), "x;c;p;1;1;", "y;c;p;1;1,5;"]})
@@ -121,11 +123,16 @@ def test_live_reports_follow_corrections_in_any_order(spark, tmp_path, run, send
 
 
 def test_totals_take_back_corrected_orders_once(spark, tmp_path):
-    opening = [("a", "ann", "p", 1, 5, None), ("b", "ann", "p", 2, None, None), ("c", None, "p", 1, 1, None)]
+    opening = [
+        ("a", "ann", "p", 1, 5, None),
+        ("b", "ann", "p", 2, None, None),
+        ("c", None, "p", 1, 1, None),
+    ]
+    corrections = [update(order_id, 7, "2025-01-01", customer="bob") for order_id in "ac"]
     table = order_table(spark, str(tmp_path / "orders"), orders_frame(spark, opening))
     totals = totals_by_customer(table, str(tmp_path / "totals"))
     totals.refresh()
     for _ in range(2):
-        table.upsert(updates_frame(spark, [update(o, 7, "2025-01-01", customer="bob") for o in "ac"]))
+        table.upsert(updates_frame(spark, corrections))
         totals.refresh()
         assert rows_of(totals.read()) == [("ann", 1, 2, None), ("bob", 2, 2, 14)]
