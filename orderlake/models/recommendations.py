@@ -4,15 +4,16 @@ Two products are neighbours when customers buy one right after the other. That m
 purchase, not one per pair of purchases, and each purchase then proposes a fixed number of its
 product's best neighbours. So the work grows with the purchases, and never with customers times
 products. Scores are integers, which add up to the same in any order.
+
+Inside the job a product goes by its ``rank`` in recent popularity, from 0.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.periods import day_number, day_number_of, midnight
-from orderlake.operators.frames import union_all
 from orderlake.operators.lookup import Lookup
 from orderlake.operators.ordered import Nearest, OrderedGroups, Total
 from orderlake.sources.scratch import materialize
@@ -33,8 +34,8 @@ def product_recommendations(
 ) -> DataFrame:
     """The best products that each customer had not bought before ``as_of``, by ``position``.
 
-    Where neighbours give too few, the products with the most momentum make up the rest. A customer
-    gets fewer than ``per_customer`` only if no more are left in the catalogue.
+    Where neighbours give too few, the most popular products make up the rest. A customer gets fewer
+    than ``per_customer`` only if no more are left in the catalogue.
     """
     purchases = materialize(
         orders.dropna(subset=["customer_id", "product_id"])
@@ -43,35 +44,33 @@ def product_recommendations(
         .agg((day_number_of(as_of) - F.max(day_number())).alias("age")),
         "purchases",
     )
-    products = Lookup(_ranked_products(purchases), "products")
+    products = Lookup(_ranked_products(purchases), "products", count=F.count("*"))
+    ranks = products.rows.select("product_id", "rank")
     sequences = materialize(
         OrderedGroups(purchases, "customer_id", ["age", "product_id"]).scan(
-            purchases, newer=Total(F.lit(1)), next_product=Nearest(F.col("product_id"))
+            products.attach_to(purchases, ["product_id"], ["customer_id"], using=ranks),
+            newer=Total(F.lit(1)),
+            next_rank=Nearest(F.col("rank")),
         ),
         "purchase-sequences",
     )
     similar = Lookup(_best_neighbours(sequences, products, neighbours), "neighbours")
-    proposed = similar.attach_to(purchases, ["product_id"], ["customer_id"])
-    candidates = [
-        proposed.select("customer_id", F.inline("neighbours")),
-        _reserves(sequences, products, per_customer),
-        purchases.select("customer_id", "product_id", F.lit(1).alias("owned")),
-    ]
-    best_first = Window.partitionBy("customer_id").orderBy(
-        F.desc_nulls_last("score"), F.asc_nulls_last("rank"), "product_id"
-    )
-    return (
-        union_all(candidates)
-        .groupBy("customer_id", "product_id")
-        .agg(*(F.sum(name).alias(name) for name in ("score", "rank", "owned")))
-        .where(F.col("owned").isNull())
-        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank")
+    chosen = (
+        similar.attach_to(sequences, ["rank"], ["customer_id"], "left")
+        .select("customer_id", F.inline(_votes(per_customer)))
+        .groupBy("customer_id", "rank")
+        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+        .where(~F.col("is_owned") & (F.col("rank") < products.measured["count"]))
+        .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= per_customer)
     )
+    named = products.attach_to(materialize(chosen, "chosen"), ["rank"], ["customer_id"])
+    return named.select("customer_id", "position", "product_id")
 
 
 def _ranked_products(purchases: DataFrame) -> DataFrame:
-    """Each product's ``buyers``, its ``momentum``, and its ``rank`` by that, from 0."""
+    """Each product's ``buyers``, its ``momentum``, and its ``rank`` by that."""
     weight = F.floor(_WEIGHT_PARTS * F.exp(-F.col("age") / _MOMENTUM_DAYS))
     totals = materialize(
         purchases.groupBy("product_id").agg(
@@ -85,37 +84,43 @@ def _ranked_products(purchases: DataFrame) -> DataFrame:
 
 def _best_neighbours(sequences: DataFrame, products: Lookup, neighbours: int) -> DataFrame:
     """Per product, its neighbours by share of its buyers, favouring those that still sell."""
-    both_ways = F.stack(F.lit(2), "product_id", "next_product", "next_product", "product_id")
+    both_ways = F.stack(F.lit(2), "rank", "next_rank", "next_rank", "rank")
     links = (
-        sequences.where(F.col("next_product").isNotNull())
-        .select(both_ways.alias("source", "product_id"))
-        .groupBy("source", "product_id")
+        sequences.where(F.col("next_rank").isNotNull())
+        .select(both_ways.alias("source", "rank"))
+        .groupBy("source", "rank")
         .count()
     )
-    sources = products.rows.select("product_id", "buyers").toDF("source", "base")
-    links = products.attach_to(links, ["product_id"], ["source"])
-    links = products.attach_to(links, ["source"], ["product_id"], using=sources)
+    sources = products.rows.select("rank", "buyers").toDF("source", "base")
+    links = products.attach_to(links, ["rank"], ["source"])
+    links = products.attach_to(links, ["source"], ["rank"], using=sources)
     freshness = F.col("momentum") / F.col("buyers")
     score = F.floor(_SCORE_PARTS * freshness * F.col("count") / (F.col("base") + _PRIOR_BUYERS))
-    best_first = Window.partitionBy("source").orderBy(F.desc("score"), "product_id")
+    best_first = Window.partitionBy("source").orderBy(F.desc("score"), "rank")
     return (
         links.withColumn("score", score)
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= neighbours)
         .groupBy("source")
-        .agg(F.collect_list(F.struct("product_id", "score")).alias("neighbours"))
-        .withColumnRenamed("source", "product_id")
+        .agg(F.collect_list(F.struct("rank", "score")).alias("neighbours"))
+        .withColumnRenamed("source", "rank")
     )
 
 
-def _reserves(sequences: DataFrame, products: Lookup, per_customer: int) -> DataFrame:
-    """For a customer with n products, the top n + ``per_customer``: enough even if all n are there.
+def _votes(per_customer: int) -> Column:
+    """What one purchase says: scores for its neighbours, a veto on its own product, and reserves.
 
-    The newest purchase asks for the first few ranks and every other for one more.
+    A customer with n products gets the top n + ``per_customer`` as reserves, which is enough even
+    if all n are among them. The newest purchase names the first few and every other one more.
     """
-    last_rank = F.col("newer") + per_customer
-    first_rank = F.when(F.col("newer") == 0, 0).otherwise(last_rank)
-    ranks = F.explode(F.sequence(first_rank, last_rank))
-    wanted = sequences.select("customer_id", ranks.alias("rank"))
-    by_rank = products.rows.select("rank", "product_id")
-    return products.attach_to(wanted, ["rank"], ["customer_id"], using=by_rank)
+
+    def vote(rank: Column, score: int | None) -> Column:
+        return F.struct(rank.alias("rank"), F.lit(score).cast("bigint").alias("score"))
+
+    last = F.col("newer") + per_customer
+    reserves = F.sequence(F.when(F.col("newer") == 0, 0).otherwise(last), last)
+    return F.concat(
+        F.coalesce("neighbours", F.array()),
+        F.array(vote(F.col("rank"), None)),
+        F.transform(reserves, lambda rank: vote(rank, 0)),
+    )

@@ -44,7 +44,7 @@ def version_history(stored: DataFrame, updates: DataFrame) -> DataFrame:
         earlier=Total(F.lit(1)),
         valid_to=Nearest(F.col("arrived_at"), later=True),
     )
-    never_updated = stored.join(updates.select("order_id"), "order_id", "left_anti")
+    never_updated = stored.join(_updated_ids(updates), "order_id", "left_anti")
     first_versions = never_updated.select(*ORDER_COLUMNS, F.lit(0).alias("earlier"))
     return union_all([versions, first_versions]).select(
         *ORDER_COLUMNS,
@@ -109,13 +109,18 @@ def _values() -> Column:
     return F.struct(*VALUE_COLUMNS)
 
 
+def _updated_ids(updates: DataFrame) -> DataFrame:
+    """Each id once, since a join would otherwise send all rows of a hot order to one task."""
+    return updates.select("order_id").distinct()
+
+
 def _with_previous(stored: DataFrame, updates: DataFrame) -> tuple[DataFrame, OrderedGroups]:
     """The updates and the stored rows they touch, each with its order's ``previous`` values.
 
     A stored row has no arrival and so comes first. An order restated in a third of all rows is
     spread over many tasks by ``OrderedGroups``.
     """
-    touched = stored.select(*ORDER_COLUMNS).join(updates, "order_id", "left_semi")
+    touched = stored.select(*ORDER_COLUMNS).join(_updated_ids(updates), "order_id", "left_semi")
     writes = union_all([updates.withColumn("is_update", F.lit(True)), touched])
     by_order = OrderedGroups(updates, "order_id", ARRIVAL_COLUMNS)
     return by_order.scan(writes, previous=Nearest(_values())), by_order

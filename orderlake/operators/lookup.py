@@ -12,7 +12,8 @@ from orderlake.sources.scratch import materialize, materialize_and_measure
 # What a row costs in a broadcast hash table beyond its values.
 _ROW_OVERHEAD_BYTES = 48
 
-_MAX_HOT_KEYS = 10_000
+_SALTS_PER_PARTITION = 8
+_MAX_HOT_KEYS = 100_000
 _SAMPLES_PER_SALT = 20
 
 
@@ -61,7 +62,7 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join in which no key of ``rows`` outweighs an average partition.
 
-    A key with several partitions' worth of rows gets that many salts, and its row of ``table`` is
+    A key gets several salts for each partition's worth of its rows, and its row of ``table`` is
     repeated for each. ``spread`` picks a row's salt. It must be a function of the row, so that a
     task that is run again sends every row to the same place.
     """
@@ -75,7 +76,7 @@ def salted_join(
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys that outweigh a partition in a sample, each with the number of salts it needs.
+    """The keys that are frequent in a sample, each with the number of salts it needs.
 
     Each holds more than an equal share, so there are fewer of them than ``_MAX_HOT_KEYS``.
     """
@@ -91,7 +92,7 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
         .observe(sampled, F.sum("_samples").alias("total"))
     )
     frequent = materialize(counts.where(F.col("_samples") > fewest_samples), "frequent-keys")
-    partitions = min(settings.SHUFFLE_PARTITIONS.get(spark), _MAX_HOT_KEYS)
-    share = max((sampled.get["total"] or 0) / partitions, fewest_samples)
+    shares = min(_SALTS_PER_PARTITION * settings.SHUFFLE_PARTITIONS.get(spark), _MAX_HOT_KEYS)
+    share = max((sampled.get["total"] or 0) / shares, fewest_samples)
     salts = F.ceil(F.col("_samples") / share)
     return frequent.where(salts > 1).select(*on, salts.alias("_salts"))

@@ -62,8 +62,9 @@ def late_order_profile(updates: DataFrame) -> DataFrame:
 
 def linked_customer_ids(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Groups of customer ids tied together by orders that have been booked on more than one."""
-    owner = ["order_id", "customer_id"]
-    owners = stored.select(*owner).unionByName(updates.select(*owner)).dropna()
+    claims = updates.select("order_id", "customer_id").distinct()
+    updated = stored.join(updates.select("order_id").distinct(), "order_id", "left_semi")
+    owners = materialize(updated.select(claims.columns).unionByName(claims).dropna(), "owners")
     # Tying each of an order's customers to its smallest one connects them all without pairing them.
     disputed = (
         owners.groupBy("order_id")
@@ -73,7 +74,7 @@ def linked_customer_ids(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
     links = (
         Lookup(disputed, "disputed-orders")
-        .attach_to(owners.distinct(), ["order_id"], ["customer_id"])
+        .attach_to(owners, ["order_id"], ["customer_id"])
         .select("a", F.col("customer_id").alias("b"))
         .where(F.col("a") != F.col("b"))
         .distinct()

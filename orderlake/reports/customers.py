@@ -109,7 +109,10 @@ def rfm_scores(orders: DataFrame, as_of: date) -> DataFrame:
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
-    """Active customers and revenue by month of first order and the months since, without gaps."""
+    """Active customers and revenue by month of first order and the months since, without gaps.
+
+    Every window runs over monthly totals, so the calendar bounds it however much a customer orders.
+    """
     activity = (
         orders.dropna(subset=["customer_id", "order_date"])
         .groupBy("customer_id", month_number().alias("month"))
