@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 # Candidate delimiters, in order of preference.
 DELIMITERS = (",", "\t", ";", " ", ":", "|")
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_ASCII_SPACE = " \t\n\x0b\f\r"
-_PADDING = ",;" + _ASCII_SPACE
+# The byte-order mark.
+_MARK = r"\x{FEFF}"
 
 # The patterns read a line with its delimiter put in front. Group 1 captures that character, so one
 # compiled pattern serves all delimiters. Possessive loops keep long lines off the call stack.
@@ -27,28 +26,21 @@ _ENDS_OPEN = rf"(?s)\A(.)(?:{_FIELD}\1)*+{_OPENED}\z"
 _NEXT_FIELD = rf'(?s)(.)({_OPENED}"|{_BARE})'
 
 
-def strip_byte_order_mark(line: Column) -> Column:
-    """The line without one leading byte-order mark."""
-    return F.when(line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
-
-
-def strip_padding(line: Column) -> Column:
-    """The line without its trailing run of commas, semicolons and white space."""
-    padding = F.lit(_PADDING)
-    is_padded = padding.contains(F.substring(line, -1, 1))
-    return F.when(is_padded, F.rtrim(line, padding)).otherwise(line)
-
-
 def repair_line(line: Column, repair_padding: bool = True) -> Column:
-    """A raw line made ready for splitting; empty if it holds nothing.
+    """A raw line without byte-order mark and padding; empty if it holds nothing.
 
-    Spreadsheets pad lines with separators, at times not even the file's own. Without
-    ``repair_padding`` that padding stays and only a trailing carriage return goes.
+    Padding is the trailing run of commas, semicolons and white space that spreadsheets leave, at
+    times not even in the file's own delimiter. Without ``repair_padding`` it stays, and only a
+    trailing carriage return goes.
     """
-    text = strip_byte_order_mark(line)
     if repair_padding:
-        return strip_padding(text)
-    return F.regexp_replace(text, r"\A\s++\z|\r\z", "")
+        return F.regexp_extract(line, rf"(?s)\A{_MARK}?+(.*[^,;\s])?", 1)
+    return F.regexp_replace(line, rf"\A{_MARK}?+\s++\z|\A{_MARK}|\r\z", "")
+
+
+def count_delimiters(text: Column, delimiter: Column) -> Column:
+    """How often the delimiter occurs, inside quotes or not."""
+    return F.length(text) - F.length(F.replace(text, delimiter))
 
 
 def detect_delimiter(header: Column) -> Column:

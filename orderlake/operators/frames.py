@@ -24,10 +24,10 @@ def decimals_as_doubles(rows: DataFrame) -> DataFrame:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The size of the files and local rows behind a frame, as far as the planner knows it."""
+    """The size of the files and local rows behind a frame, or 0 if the planner cannot tell."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
-    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+    size = sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    return size if size < _UNKNOWN_SIZE else 0
 
 
 def spread_small_input(rows: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ nothing are dropped, and what remains is a month name at most and up to three nu
 tell which is which. Any other word makes the value unreadable, so that a remark is not a date.
 """
 
+import json
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import form_pattern, has_plausible_year, year_first
-from orderlake.functions.literals import constant
 from orderlake.functions.periods import moment
 from orderlake.functions.text import collapse_white_space
 from orderlake.operators.frames import compile_separately, spread_small_input
@@ -98,7 +98,10 @@ def read_any_style(rows: DataFrame, column: str) -> DataFrame:
     """
     text, date, parts, iso = map(F.col, ("_text", "_date", "_parts", "_iso"))
     plain = F.lower(collapse_white_space(F.col(column)))
-    time = F.regexp_extract(text, _TIME, 0)
+    # Most values have neither a time nor a word, and skip the costly patterns for those.
+    is_bare = ~text.rlike(r"[:\p{L}]")
+    without_time = F.regexp_replace(F.regexp_replace(text, _TIME, " "), _FILLERS, " ")
+    time = F.when(is_bare, "").otherwise(F.regexp_extract(text, _TIME, 0))
     clock = F.regexp_replace(time, f"t?{_TIME}", "$1,$2,$3,$4,$5,$6,$7,$8")
     styles = (F.when(parts.rlike(rf"\A{form_pattern(f)}\z"), s) for f, s in _STYLE_OF_FORM.items())
     is_ambiguous = (F.col("_style") == MONTH_FIRST) & iso.rlike(_COULD_BE_SWAPPED)
@@ -111,7 +114,7 @@ def read_any_style(rows: DataFrame, column: str) -> DataFrame:
         compile_separately(rows)
         .withColumn("_text", F.regexp_replace(plain, _BASIC_TIME, "$1 $2:$3:$4"))
         .withColumn("_clock", F.split(clock, ","))
-        .withColumn("_date", F.regexp_replace(F.regexp_replace(text, _TIME, " "), _FILLERS, " "))
+        .withColumn("_date", F.when(is_bare, text).otherwise(without_time))
         .withColumn("_parts", F.when(date.rlike(_PARTS_ONLY), _month_and_numbers(date)))
         .withColumn("_iso", year_first(parts, list(_STYLE_OF_FORM)))
         .withColumns({"_iso": _completed(iso), "_counted": _counted_moment(text)})
@@ -208,4 +211,5 @@ def _counted_moment(text: Column) -> Column:
 
 
 def _look_up(table: dict[str, int], key: Column) -> Column:
-    return F.try_element_at(constant(table, "map<string,int>"), key)
+    """Spark folds the JSON text into one map literal."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string,int>"), key)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import csv_lines
+from orderlake.functions.csv_lines import count_delimiters
 from orderlake.functions.text import trim_white_space
 from orderlake.operators.frames import union_all
 from orderlake.schema import ORDER_COLUMNS
@@ -50,8 +51,7 @@ def profile_files(files: DataFrame, lines: DataFrame, repair_padding: bool = Tru
         .withColumn("names", F.when(F.col("is_utf8"), names))
     )
     readable = F.col("names").isNotNull()
-    padding = F.substr(csv_lines.strip_byte_order_mark(line), F.length(header) + 1)
-    unnamed = F.length(padding) - F.length(F.replace(padding, delimiter))
+    unnamed = count_delimiters(line, delimiter) - count_delimiters(header, delimiter)
     missing = F.array_except(F.lit(sorted(ORDER_COLUMNS)), "names")
     return headers.select(
         "file_name",

@@ -24,7 +24,7 @@ def report_file_problems(csv: CsvFiles, warehouse: Warehouse) -> None:
     lacking = F.concat(F.lit("lacks "), "missing_columns")
     problem = F.when(failed, F.col("status")).otherwise(lacking)
     log.warning(
-        "%d files cannot be read and stay pending, and %d lack columns; see batch %d of %s: %s",
+        "Files left pending: %d. Files that lack columns: %d. See batch %d of %s: %s",
         csv.failed_count,
         csv.incomplete_count,
         batch,

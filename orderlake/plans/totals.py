@@ -49,9 +49,9 @@ class RunningTotals:
         if done == version:
             return version
         if done is None:
-            parts = self._contributions(self._orders.read().withColumn("sign", F.lit(1)))
+            parts = self._contributions(self._orders.read(version).withColumn("sign", F.lit(1)))
         else:
-            changes = self._contributions(self._orders.changes_since(done))
+            changes = self._contributions(self._orders.changes_between(done, version))
             parts = self._versions.read([done]).unionByName(changes)
         totals = parts.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in _SUMS))
         self._versions.add(totals.where(F.col("order_count") > 0), version)

@@ -6,7 +6,7 @@ customers, so at least one of them is not among the ``n - 1`` largest buyers of
 Those largest buyers therefore propose no pairs, and are only looked up for pairs that others do.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.frames import union_all
@@ -22,15 +22,11 @@ def products_bought_together(
     Customers with more than ``tile_size`` products count as large. It has no effect on the result.
     """
     bought = materialize(orders.select("customer_id", "product_id").dropna().distinct(), "bought")
-    baskets = Lookup(
-        bought.groupBy("customer_id").agg(F.count("*").alias("basket")),
-        "baskets",
-        customers=F.count("*"),
-    )
-    large_baskets = baskets.rows.where(F.col("basket") > tile_size)
-    purchases = Lookup(large_baskets, "large-baskets").attach_to(
-        bought, ["customer_id"], ["product_id"], "left"
-    )
+    everyone = Observation()
+    baskets = bought.groupBy("customer_id").agg(F.count("*").alias("basket"))
+    counted = baskets.observe(everyone, F.count("*").alias("customers"))
+    large_baskets = Lookup(counted.where(F.col("basket") > tile_size), "large-baskets")
+    purchases = large_baskets.attach_to(bought, ["customer_id"], ["product_id"], "left")
     large_purchases = purchases.where(F.col("basket").isNotNull())
     products = Lookup(_frequent_products(bought, large_purchases, min_customers), "products")
 
@@ -44,7 +40,7 @@ def products_bought_together(
 
     shared = F.col("shared_customers")
     expected = F.col("buyers_a").cast("double") * F.col("buyers_b")
-    lift = shared.cast("double") * baskets.measured["customers"] / expected
+    lift = shared.cast("double") * everyone.get["customers"] / expected
     return (
         _add_set_aside_buyers(pairs, large_purchases, min_customers)
         .where(shared >= min_customers)

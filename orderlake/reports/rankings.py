@@ -134,8 +134,10 @@ def leaders(entries: DataFrame, k: int, within: Sequence[str] = ()) -> DataFrame
     """The ``k`` best entries of each report, with their ``position``.
 
     Spark applies the limit in every task before the shuffle, so no task receives a whole report.
+    Doubles are quicker to compare, and the exact totals still settle whatever they leave equal.
     """
-    ranked = Window.partitionBy(*within, "report").orderBy(*_best_first("value", "item"))
+    roughly = F.col("value").cast("double").desc_nulls_last()
+    ranked = Window.partitionBy(*within, "report").orderBy(roughly, *_best_first("value", "item"))
     return entries.withColumn("position", F.row_number().over(ranked)).where(F.col("position") <= k)
 
 

@@ -33,6 +33,16 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
 
 
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Just the columns of a schema, in its order and types. A missing column is an error."""
+    columns = StructType.fromDDL(schema)
+    return rows.selectExpr(*columns.names).to(columns)
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job finished the same batch first. What this one wrote does not count."""
+
+
 class Batch(NamedTuple):
     """Where a finished batch lies, and its number of buckets, which is 0 if it has none."""
 
@@ -42,10 +52,11 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Batches:
-    """Numbered outputs under ``path``, for one writer at a time.
+    """Numbered outputs under ``path``.
 
     Every attempt writes to a new sub-folder, and only one with Spark's success marker counts. A
     write that stops halfway is thus never seen, and nothing has to be overwritten or removed.
+    Should two jobs write the same number, the first to finish counts and the other fails.
     """
 
     spark: SparkSession
@@ -57,30 +68,38 @@ class Batches:
 
     def finished(self) -> dict[int, Batch]:
         """The finished batches, by ascending number."""
-        markers = map(_MARKER_PATH.fullmatch, sorted(self._folder.find("*/_SUCCESS")))
-        return {int(m["number"]): Batch(m["path"], int(m["buckets"] or 0)) for m in markers if m}
+        attempts = {}
+        for marker in self._folder.find("*/_SUCCESS"):
+            if name := _MARKER_PATH.fullmatch(marker):
+                batch = Batch(name["path"], int(name["buckets"] or 0))
+                attempts.setdefault(int(name["number"]), []).append(batch)
+        return {number: self._first_finished(attempts[number]) for number in sorted(attempts)}
 
     def latest(self) -> int | None:
         """The greatest number of a finished batch."""
         return max(self.finished(), default=None)
 
     def add(self, rows: DataFrame, number: int | None = None, buckets: int = 0) -> int:
-        """Write a batch under the next number, or under a given one unless that is finished."""
-        finished = self.finished()
+        """Write a batch under the given number, or the next one, and return that number."""
         if number is None:
-            number = max(finished, default=0) + 1
-        if number in finished:
-            return number
+            number = (self.latest() or 0) + 1
         folder = f"{self._folder.qualified_path()}/{number:010d}-{uuid.uuid4().hex[:8]}"
-        typed = rows.to(StructType.fromDDL(self.schema))
+        typed = conform(rows, self.schema)
         writer = typed.write.format(self.format).options(**self.options, **_WRITE_MARKER)
         if buckets:
             folder += f"-{buckets}buckets"
             save_bucketed(self.spark, writer, folder, self.bucket_key, buckets)
         else:
             writer.save(folder)
+        if self.finished()[number].path != folder:
+            raise ConcurrentWriteError(f"Another job has written batch {number} of {self.path}.")
         return number
 
+    def add_once(self, rows: DataFrame, number: int) -> None:
+        """Write a batch unless an earlier attempt has finished it."""
+        if number not in self.finished():
+            self.add(rows, number)
+
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
         finished = self.finished()
@@ -99,6 +118,11 @@ class Batches:
         """The rows of the newest batch, for outputs in which each batch replaces the last."""
         return self.read(list(self.finished())[-1:])
 
+    def _first_finished(self, attempts: list[Batch]) -> Batch:
+        if len(attempts) == 1:
+            return attempts[0]
+        return min(attempts, key=lambda a: (self._folder.modified_at(f"{a.path}/_SUCCESS"), a))
+
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)

@@ -1,6 +1,7 @@
 """The few file-system questions that DataFrames cannot answer, for any store Spark can reach."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +15,7 @@ class Folder:
     """A folder that may or may not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = path
+        self.path = path
         self._locate = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._filesystem = self._locate(path).getFileSystem(hadoop_settings)
@@ -30,12 +31,22 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The paths under this folder that match a glob pattern."""
-        found = self._filesystem.globStatus(self._locate(f"{escape_glob(self._path)}/{pattern}"))
+        found = self._filesystem.globStatus(self._locate(f"{escape_glob(self.path)}/{pattern}"))
         return [status.getPath().toString() for status in found or ()]
 
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self._filesystem.exists(self._location):
-            raise FileExistsError(self._path)
+    def modified_at(self, path: str) -> int:
+        """When a file that ``find`` gave was last written, in milliseconds since 1970."""
+        return self._filesystem.getFileStatus(self._locate(path)).getModificationTime()
+
+
+class TemporaryFolder(Folder):
+    """A folder that is made here under a new name, and lasts until the application ends at most."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/orderlake-{uuid.uuid4().hex}")
         self._filesystem.mkdirs(self._location)
         self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)

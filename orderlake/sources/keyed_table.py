@@ -5,11 +5,12 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.operators.frames import estimated_bytes, last_per_key, union_all
 from orderlake.operators.merge import merge_few_rows, merge_rows, signed_changes
 from orderlake.settings import BROADCAST_BYTES, BUCKET_BYTES
-from orderlake.sources.batches import Batches, empty_frame
+from orderlake.sources.batches import Batches, conform, empty_frame
 
 # Changes count as few below this share of the snapshot's size.
 _FEW_CHANGES_SHARE = 0.1
@@ -76,7 +77,7 @@ class KeyedTable:
     def create(self) -> None:
         """Store an empty table, unless the table exists."""
         if not self.exists():
-            self._snapshots.add(self._no_rows, 0)
+            self._snapshots.add_once(self._no_rows, 0)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table now, or at an earlier version. Later upserts do not change the frame."""
@@ -94,7 +95,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key, all or none of them. Creates the table if it is absent."""
-        winners = last_per_key(rows.to(self._no_rows.schema), [self._key], self._precedence)
+        key = F.coalesce(self._key, F.raise_error(f"A row has no {self._key}."))
+        checked = conform(rows, self._changes.schema).withColumn(self._key, key)
+        winners = last_per_key(checked, [self._key], self._precedence)
         if not self.exists():
             self._add_snapshot(winners, 0)
             return
@@ -104,17 +107,19 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Write the merged table as a new snapshot, with one row per key."""
-        self._add_snapshot(self.read(), self.version)
+        version = self.version
+        if version not in self._snapshots.finished():
+            self._add_snapshot(self.read(version), version)
 
     def compact_if_worthwhile(self) -> None:
         """Write a snapshot if the table has none yet, or if the changes since are not few."""
         if not self._snapshots.finished() or not self._parts().has_few_changes:
             self.compact()
 
-    def changes_since(self, version: int) -> DataFrame:
-        """The ``signed_changes`` from an earlier version to the present one."""
+    def changes_between(self, version: int, later_version: int) -> DataFrame:
+        """The ``signed_changes`` from one version to a later one."""
         earlier = self._parts(version)
-        written = self._changes.read(range(version + 1, self.version + 1))
+        written = self._changes.read(range(version + 1, later_version + 1))
         before = earlier.stored.unionByName(earlier.changes)
         return signed_changes(before, written, self._key, self._precedence)
 

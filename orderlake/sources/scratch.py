@@ -2,17 +2,22 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from orderlake.sources.filesystem import Folder, escape_glob
+from orderlake.sources.filesystem import TemporaryFolder, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # This application's own folder under each checkpoint folder that it has used.
 _own_folders: dict[str, str] = {}
 
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names. Only a local session may do without one."""
@@ -25,13 +30,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path that lasts as long as the application does."""
-    root = checkpoint_root(spark)
-    if root not in _own_folders:
-        folder = f"{root}/orderlake-{uuid.uuid4().hex}"
-        Folder(spark, folder).create_temporary()
-        _own_folders[root] = folder
-    return f"{_own_folders[root]}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new path that lasts as long as the ``scratch_scope``, or else the application, does."""
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block, so that a stream does not pile them up."""
+    folder = TemporaryFolder(spark, _current_folder(spark))
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -53,3 +65,10 @@ def materialize_and_measure(
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
     return materialize(observed, label), observation.get
+
+
+def _current_folder(spark: SparkSession) -> str:
+    root = checkpoint_root(spark)
+    if root not in _own_folders:
+        _own_folders[root] = TemporaryFolder(spark, root).path
+    return _scope_folder.get() or _own_folders[root]

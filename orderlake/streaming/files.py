@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.plans.load import record_files, store_files
 from orderlake.plans.options import DEFAULTS, LoadOptions
 from orderlake.sources.landing import Landing, order_files
+from orderlake.sources.scratch import scratch_scope
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.runner import StreamRun
 
@@ -25,7 +26,8 @@ def load_arriving_files(
     """Load each file that the stream ``arrivals`` names, such as ``LandingFolder.watch()``.
 
     The stream carries names, not lines, so a file always arrives whole and with its header. Each
-    micro-batch is an ordinary load: the ledger keeps a name from being loaded twice.
+    micro-batch is an ordinary load: the ledger keeps a name from being loaded twice. A file that
+    fails is not named again, and stays pending for the next batch load.
 
     All files count as part of the table's most recent load. Among them the greatest name wins, and
     so the table does not depend on how files fall into batches, or on restarts.
@@ -34,7 +36,8 @@ def load_arriving_files(
     arrived_at = datetime.fromisoformat(latest_load) if latest_load else _BEFORE_ANY_LOAD
 
     def load(files: DataFrame, batch_id: int) -> None:
-        report = store_files(landing, order_files(files), warehouse, options, arrived_at)
-        record_files(report, warehouse)
+        with scratch_scope(warehouse.spark):
+            report = store_files(landing, order_files(files), warehouse, options, arrived_at)
+            record_files(report, warehouse)
 
     return run.start(arrivals, load)

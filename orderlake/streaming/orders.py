@@ -29,7 +29,7 @@ class LiveReport:
 
     def refresh(self) -> None:
         version = self.totals.refresh()
-        self.editions.add(self.present(self.totals.read()), version)
+        self.editions.add_once(self.present(self.totals.read()), version)
 
     def read(self) -> DataFrame:
         return self.editions.read_latest()

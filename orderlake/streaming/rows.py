@@ -24,8 +24,8 @@ class CleaningStream:
         """Both outputs are numbered by micro-batch, so redoing one adds only what is absent."""
 
         def route(rows: DataFrame, batch_id: int) -> None:
-            self.cleaned.add(options.clean_orders(rows), batch_id)
-            self.quarantine.add(rejected_orders(rows), batch_id)
+            self.cleaned.add_once(options.clean_orders(rows), batch_id)
+            self.quarantine.add_once(rejected_orders(rows), batch_id)
 
         return run.start(extracted, route)
 

@@ -6,13 +6,14 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from orderlake import schema
-from orderlake.sources.batches import LOSSLESS_CSV, Batches
+from orderlake.sources.batches import LOSSLESS_CSV, Batches, ConcurrentWriteError
 from orderlake.sources.landing import LandingFolder
 from orderlake.sources.monthly_orders import MonthlyOrders
-from orderlake.sources.scratch import checkpoint_root, materialize
+from orderlake.sources.scratch import checkpoint_root, materialize, scratch_scope
 from orderlake.sources.uploads import DailyLanding
 from orderlake.sources.warehouse import order_table
 from tests.helpers import (
@@ -47,13 +48,22 @@ def test_staged_csv_gives_back_any_text_unchanged(spark, tmp_path):
 
 def test_a_batch_number_is_written_once(spark, tmp_path):
     batches = Batches(spark, str(tmp_path / "odd [name] 100%"), "id bigint")
-    batches.add(spark.range(2), 7)
-    batches.add(spark.range(5), 7)
+    batches.add_once(spark.range(2), 7)
+    batches.add_once(spark.range(5), 7)
     assert batches.add(spark.range(9, 10)) == 8
     assert rows_of(batches.read()) == [(0,), (1,), (9,)]
     assert tuples(batches.read_latest()) == [(9,)]
 
 
+def test_of_two_writers_the_first_to_finish_wins_and_the_other_fails(spark, tmp_path):
+    batches = Batches(spark, str(tmp_path), "id bigint")
+    batches.add(spark.range(1), 1)
+    for _ in range(3):
+        with pytest.raises(ConcurrentWriteError):
+            batches.add(spark.range(5), 1)
+    assert tuples(batches.read()) == [(0,)]
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = order_table(spark, str(tmp_path))
     table.upsert(updates_frame(spark, [update("a", 1, "2024-01-01")]))
@@ -66,6 +76,15 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     assert prices(table) == {"a": 2, "b": 3}
 
 
+def test_rows_that_lack_a_column_or_their_key_are_refused(spark, tmp_path):
+    table = order_table(spark, str(tmp_path))
+    with pytest.raises(AnalysisException, match="price"):
+        table.upsert(updates_frame(spark, [update("a", 1, "2024-01-01")]).drop("price"))
+    with pytest.raises(Exception, match="no order_id"):
+        table.upsert(updates_frame(spark, [update(None, 1, "2024-01-01")]))
+    assert not table.exists()
+
+
 def test_a_small_upsert_does_not_rewrite_a_large_table(spark, tmp_path):
     opening = spark.range(20_000).select(F.col("id").cast("string").alias("order_id"))
     order_table(spark, str(tmp_path), opening).compact()
@@ -78,7 +97,7 @@ def test_a_small_upsert_does_not_rewrite_a_large_table(spark, tmp_path):
         return dict(tuples(table.read(version).dropna(), "order_id", "price"))
 
     assert [priced(0), priced(1), priced()] == [{}, {"1": 5, "new": 6}, {"1": 5, "new": 6, "2": 7}]
-    assert rows_of(table.changes_since(1), "order_id", "sign", "price") == [
+    assert rows_of(table.changes_between(1, 2), "order_id", "sign", "price") == [
         ("1", -1, 5),
         ("1", 1, 5),
         ("2", -1, None),
@@ -163,6 +182,14 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_scratch_scope_removes_its_own_tables_only(spark):
+    lasting = materialize(spark.range(3), "lasting")
+    with scratch_scope(spark):
+        assert materialize(lasting, "passing").count() == 3
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/*/passing-*"))
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
