@@ -54,6 +54,12 @@ def ends_inside_quotes(text: Column, delimiter: Column) -> Column:
     return text.contains('"') & F.concat(delimiter, text).rlike(_ENDS_OPEN)
 
 
+def may_end_inside_quotes(line: Column) -> Column:
+    """Whether a raw line could end inside a quoted field, whichever delimiter its file has."""
+    opener = rf"(?<![^{''.join(DELIMITERS)}{_MARK}]){_OPENED}\z"
+    return line.contains('"') & line.rlike(opener)
+
+
 def is_well_formed(text: Column, delimiter: Column) -> Column:
     """Whether every quoted field is closed, with nothing between its quote and the delimiter."""
     return F.concat(delimiter, text).rlike(_WELL_FORMED)

@@ -24,8 +24,8 @@ class CsvFiles:
     Each line meets its file's layout in a join and is then parsed on its own, so that a huge file
     is read by as many tasks as it has splits. ``lines`` may also hold lines of other files.
 
-    With ``multiline``, a quoted field may hold line breaks. That costs a shuffle, and lets one
-    stray quote take the following lines with it.
+    With ``multiline``, a quoted field may hold line breaks. That costs a shuffle of the files
+    which have an open quote, and lets one stray quote take the following lines with it.
     """
 
     def __init__(
@@ -40,6 +40,8 @@ class CsvFiles:
         self._multiline = multiline
         places = F.array(*(F.array_position("names", c).cast("int") - 1 for c in ORDER_COLUMNS))
         profile = profile_files(files, lines, repair_padding)
+        if not multiline:
+            profile = profile.drop("first_open_line_no")
         self._layouts = Lookup(
             profile.withColumn("places", places).drop("header", "names"),
             "layouts",
@@ -118,4 +120,6 @@ class CsvFiles:
         body = lines.where(F.col("line_no") > F.col("header_line_no")).drop("header_line_no")
         if not self._multiline:
             return body
-        return join_quoted_lines(body, self._by_file, self._repair_padding)
+        may_span = (F.col("line_no") >= F.col("first_open_line_no")).eqNullSafe(True)
+        joined = join_quoted_lines(body.where(may_span), self._by_file, self._repair_padding)
+        return body.where(~may_span).unionByName(joined)

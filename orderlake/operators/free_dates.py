@@ -71,20 +71,31 @@ _STYLE_OF_FORM = {
     "{M} {yyyy}": "month_only",
 }
 
+# A date and time without separators, such as 20240203T143000.
 _BASIC_TIME = r"\A(\d{8})[t _]?(\d\d)(\d\d)(\d\d)(?!\d)"
+
+# A time of day is an hour with minutes, am or pm, or both. Its eight groups are the hour, minute,
+# second, half of the day, zone name, and the sign, hours and minutes of an offset.
+_HOUR = r"(?:(?<=\d)t|(?<![\d:]))(\d\d?)"
+_MINUTE_SECOND = r"[:h](\d\d)(?::([0-5]\d(?:\.\d{1,6})?)(?:(?<=\.\d{6})\d+)?)?"
+_HALF_DAY = r" ?([ap])\.?m\b\.?"
+_ZONE = rf" ?({'|'.join(ZONE_HOURS)})\b"
+_OFFSET = r" ?([+-])([01]\d|2[0-3]|\d)(?::?([0-5]\d))?(?!\d)"
 _TIME = (
-    r"(?:(?<=\d)t|(?<![\d:]))(\d\d?)(?:[:h](\d\d)(?::([0-5]\d(?:\.\d{1,6})?)(?:(?<=\.\d{6})\d+)?)?"
-    r"|(?= ?[ap]\.?m\b))(?!\d)(?: ?([ap])\.?m\b\.?)?"
-    rf"(?: ?({'|'.join(ZONE_HOURS)})\b)?(?: ?([+-])([01]\d|2[0-3]|\d)(?::?([0-5]\d))?(?!\d))?"
-)
-_FILLERS = (
-    r"(?<=\d)(?:st|nd|rd|th|er|º)(?!\p{L})|[年月日년월일]|(?<!\p{L})(?:the|of|at|on|de|del"
-    r"|(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?)(?!\p{L})"
+    rf"{_HOUR}(?:{_MINUTE_SECOND}|(?= ?[ap]\.?m\b))(?!\d)"
+    rf"(?:{_HALF_DAY})?(?:{_ZONE})?(?:{_OFFSET})?"
 )
+
+# What says nothing about the date: ordinal endings, East Asian unit signs, and some whole words.
+_ORDINAL = r"(?<=\d)(?:st|nd|rd|th|er|º)"
+_WEEKDAY = r"(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?"
+_IDLE_WORD = rf"(?<!\p{{L}})(?:the|of|at|on|de|del|{_WEEKDAY})"
+_FILLERS = rf"(?:{_ORDINAL}|{_IDLE_WORD})(?!\p{{L}})|[年月日년월일]"
+
 _PARTS_ONLY = r"\A[ ,.]*+(?:[\d\p{L}]++[ ,./'_-]*+){1,3}\z"
 _SPREADSHEET_DAY = r"\A[2-6]\d{4}(?:\.\d{1,12})?\z"
 _UNIX_TIME = r"\A1\d{9}(?:\d{3})?\z"
-_COULD_BE_SWAPPED = r"\A(\d{4})-0?+(\d++)-0?+(?!\2\z)(\d|1[0-2])\z"
+_DAY_COULD_BE_MONTH = r"\A(\d{4})-(\d++)-(1[0-2]|0?\d)\z"
 
 # A year of two digits lies in the 1900s from this one on, and in the 2000s below it.
 _CENTURY_PIVOT = "70"
@@ -104,8 +115,8 @@ def read_any_style(rows: DataFrame, column: str) -> DataFrame:
     time = F.when(is_bare, "").otherwise(F.regexp_extract(text, _TIME, 0))
     clock = F.regexp_replace(time, f"t?{_TIME}", "$1,$2,$3,$4,$5,$6,$7,$8")
     styles = (F.when(parts.rlike(rf"\A{form_pattern(f)}\z"), s) for f, s in _STYLE_OF_FORM.items())
-    is_ambiguous = (F.col("_style") == MONTH_FIRST) & iso.rlike(_COULD_BE_SWAPPED)
-    swapped = F.regexp_replace(iso, _COULD_BE_SWAPPED, "$1-$3-$2")
+    reads_both_ways = (F.col("_style") == MONTH_FIRST) & iso.rlike(_DAY_COULD_BE_MONTH)
+    swapped = F.regexp_replace(iso, _DAY_COULD_BE_MONTH, "$1-$3-$2")
 
     def on(day: Column) -> Column:
         return F.when(has_plausible_year(iso), day.try_cast("timestamp_ntz") + F.col("_time"))
@@ -128,7 +139,7 @@ def read_any_style(rows: DataFrame, column: str) -> DataFrame:
     return read.select(
         *rows.columns,
         "reading",
-        F.when(is_ambiguous, on(swapped)).alias("other_reading"),
+        F.when(reads_both_ways, on(swapped)).alias("other_reading"),
         F.when(F.col("reading").isNotNull(), F.col("_style")).alias("style"),
     )
 
@@ -141,15 +152,16 @@ def parse_free_form_dates(extracted: DataFrame, run_time: datetime) -> DataFrame
     """
     written = extracted.select("file_name", "row_no", F.col("order_date").alias("written"))
     read = materialize(read_any_style(spread_small_input(written), "written"), "date-readings")
-    style, is_ambiguous = F.col("style"), F.col("other_reading").isNotNull()
+    style, other_reading = F.col("style"), F.col("other_reading")
+    is_ambiguous = F.coalesce(other_reading != F.col("reading"), F.lit(False))
     day_first_files = (
-        read.where(style.isin(DAY_FIRST, MONTH_FIRST) & ~is_ambiguous)
+        read.where(style.isin(DAY_FIRST, MONTH_FIRST) & other_reading.isNull())
         .groupBy("file_name")
         .agg((F.count_if(style == DAY_FIRST) > F.count_if(style == MONTH_FIRST)).alias("swaps"))
         .where("swaps")
     )
     swapped = is_ambiguous & F.col("swaps")
-    order_date = F.coalesce(F.when(swapped, F.col("other_reading")), "reading", moment(run_time))
+    order_date = F.coalesce(F.when(swapped, other_reading), "reading", moment(run_time))
     return (
         Lookup(day_first_files, "day-first-files")
         .attach_to(read, ["file_name"], ["row_no"], "left")

@@ -26,9 +26,12 @@ def profile_files(files: DataFrame, lines: DataFrame, repair_padding: bool = Tru
       repair takes them for padding, because lines may hold values in them.
     - ``names``: the header's fields, trimmed and in lower case
     - ``missing_columns``: the order columns not among them, alphabetically and joined by commas
+
+    No record before ``first_open_line_no`` spans lines, and none at all does if that is null.
     """
     line, header, delimiter = F.col("line"), F.col("header"), F.col("delimiter")
     repaired = csv_lines.repair_line(line, repair_padding)
+    may_open = csv_lines.may_end_inside_quotes(line)
     listed = files.select("file_name", F.lit(1).alias("listed"))
     first_lines = (
         union_all([lines.where(repaired != ""), listed])
@@ -37,6 +40,7 @@ def profile_files(files: DataFrame, lines: DataFrame, repair_padding: bool = Tru
             F.count("listed").alias("listings"),
             F.min("line_no").alias("header_line_no"),
             F.min_by(line, "line_no").alias("line"),
+            F.min(F.when(may_open, F.col("line_no"))).alias("first_open_line_no"),
             F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
         )
         .where(F.col("listings") > 0)
@@ -60,6 +64,7 @@ def profile_files(files: DataFrame, lines: DataFrame, repair_padding: bool = Tru
         F.when(readable, delimiter).alias("delimiter"),
         (F.array_size("names") + unnamed).alias("width"),
         "header_line_no",
+        "first_open_line_no",
         "names",
         F.array_join(missing, ",").alias("missing_columns"),
     )

@@ -91,6 +91,7 @@ def test_an_ambiguous_date_follows_its_file(spark):
     rows = [
         ("european", 1, "03.04.2024"),
         ("european", 2, "25.04.2024"),
+        ("european", 3, "05.05.2024"),
         ("american", 1, "03/04/2024"),
         ("american", 2, "04/25/2024"),
         ("unknown", 1, "03/04/2024"),

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from orderlake import schema
+from orderlake import schema, settings
 from orderlake.functions.periods import utc_now
 from orderlake.plans.backfill import load_upload_history
 from orderlake.plans.load import load_new_files, upsert_updates
@@ -19,6 +19,7 @@ from tests.helpers import (
     HEADER,
     RUN_TIME,
     Stopped,
+    configured,
     frame,
     landing_of,
     prices,
@@ -77,6 +78,14 @@ def test_from_files_to_reports(land, warehouse):
     }
 
 
+def test_a_first_load_that_is_large_gives_a_bucketed_table(spark, land, warehouse):
+    with configured(spark, {settings.BUCKET_BYTES.name: 20}):
+        report = load_new_files(land(EXPORTS), warehouse, OPTIONS)
+    assert report.line_counts["rows_kept"] == 6
+    assert all("buckets/" in name for name in warehouse.orders.read().inputFiles())
+    assert prices(warehouse.orders) == {"1": 2.5, "2": 40, "3": 40, "4": 0, "5": 20}
+
+
 def test_unrepaired_padding_loses_one_files_dates_and_anothers_rows(land, warehouse):
     load_new_files(land(EXPORTS), warehouse, LoadOptions(RUN_TIME, repair_padding=False))
     dates = dict(tuples(warehouse.orders.read(), "order_id", "order_date"))
