@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import dates, numbers, text
 from orderlake.functions.periods import moment
-from orderlake.operators.frames import compile_separately, filter_computed
 from orderlake.operators.free_dates import read_any_style
+from orderlake.operators.tuning import compile_separately, filter_computed
 from orderlake.schema import ID_COLUMNS, PRICE_TYPE, QUANTITY_TYPE
 
 _NUMBER_TYPES = {"quantity": QUANTITY_TYPE, "price": PRICE_TYPE}

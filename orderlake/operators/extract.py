@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import csv_lines
 from orderlake.functions.text import null_if_token
-from orderlake.operators.frames import filter_computed, spread_small_input
 from orderlake.operators.lookup import Lookup
 from orderlake.operators.multiline import join_quoted_lines
 from orderlake.operators.ordered import OrderedGroups, Total
 from orderlake.operators.profile import OK, profile_files
+from orderlake.operators.tuning import filter_computed, spread_small_input
 from orderlake.schema import ORDER_COLUMNS
 
 BROKEN_QUOTE = "broken_quote"

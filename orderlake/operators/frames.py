@@ -1,16 +1,12 @@
-"""Small helpers for shaping DataFrames and their plans."""
+"""Small helpers for shaping DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-_UNKNOWN_SIZE = 2**63 - 1
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_SMALLEST_TASK_BYTES = 256 * 1024
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -21,53 +17,3 @@ def decimals_as_doubles(rows: DataFrame) -> DataFrame:
     """Present exact amounts as doubles. Do this last, after all sums and comparisons."""
     decimals = [f.name for f in rows.schema if isinstance(f.dataType, DecimalType)]
     return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size of the files and local rows behind a frame, or 0 if the planner cannot tell."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
-    return size if size < _UNKNOWN_SIZE else 0
-
-
-def spread_small_input(rows: DataFrame) -> DataFrame:
-    """Deal out rows that are costly to process, if they are so few that one task would read them.
-
-    A day's files often fit in one split and yet take seconds to parse. Larger inputs stay put.
-    """
-    size = estimated_bytes(rows)
-    tasks = min(size // _SMALLEST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size <= _SMALLEST_SPLIT_BYTES else rows
-
-
-def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that are costly to compute, computing them only once.
-
-    Spark would push a plain filter below the projections that define those columns, repeating all
-    their parsing for each mention. It cannot push a filter below the generator that feeds it.
-    """
-    return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
-
-
-def compile_separately(rows: DataFrame) -> DataFrame:
-    """The same rows in the same tasks, with the steps before and after compiled separately.
-
-    Spark fuses consecutive projections into one Java method, and the JVM only interprets a method
-    of over 8,000 bytes, at half the speed. Spark does not fuse across a lambda function.
-    """
-    once = F.explode(F.transform(F.array(F.lit(1)), lambda one: one))
-    return rows.withColumn("_once", once).drop("_once")
-
-
-def last_per_key(
-    rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], **aggregates: Column
-) -> DataFrame:
-    """Each key's whole row of greatest ``precedence``, with any ``aggregates`` over all its rows.
-
-    As an aggregation this combines before the shuffle, so a key with a third of all rows sends one
-    row per task. Nulls have the lowest precedence.
-    """
-    payload = [c for c in rows.columns if c not in (*keys, *precedence)]
-    named = [value.alias(name) for name, value in aggregates.items()]
-    last = rows.groupBy(*keys).agg(F.max(F.struct(*precedence, *payload)).alias("_last"), *named)
-    return last.select(*(c if c in keys else f"_last.{c}" for c in rows.columns), *aggregates)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import form_pattern, has_plausible_year, year_first
 from orderlake.functions.periods import moment
 from orderlake.functions.text import collapse_white_space
-from orderlake.operators.frames import compile_separately, spread_small_input
 from orderlake.operators.lookup import Lookup
+from orderlake.operators.tuning import compile_separately, spread_small_input
 from orderlake.sources.scratch import materialize
 
 # Each month's names and short forms in English, German, French, Spanish, Portuguese and Italian.

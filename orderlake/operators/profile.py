@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import csv_lines
-from orderlake.functions.csv_lines import count_delimiters
 from orderlake.functions.text import trim_white_space
 from orderlake.operators.frames import union_all
 from orderlake.schema import ORDER_COLUMNS
@@ -55,14 +54,14 @@ def profile_files(files: DataFrame, lines: DataFrame, repair_padding: bool = Tru
         .withColumn("names", F.when(F.col("is_utf8"), names))
     )
     readable = F.col("names").isNotNull()
-    unnamed = count_delimiters(line, delimiter) - count_delimiters(header, delimiter)
+    as_sent, as_repaired = (csv_lines.count_delimiters(text, delimiter) for text in (line, header))
     missing = F.array_except(F.lit(sorted(ORDER_COLUMNS)), "names")
     return headers.select(
         "file_name",
         F.when(header.isNull(), EMPTY).when(readable, OK).otherwise(UNREADABLE).alias("status"),
         "header",
         F.when(readable, delimiter).alias("delimiter"),
-        (F.array_size("names") + unnamed).alias("width"),
+        (F.array_size("names") + as_sent - as_repaired).alias("width"),
         "header_line_no",
         "first_open_line_no",
         "names",

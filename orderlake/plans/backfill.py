@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.extract import CsvFiles
-from orderlake.operators.frames import last_per_key
 from orderlake.operators.lookup import Lookup
+from orderlake.operators.merge import last_per_key
 from orderlake.plans.notices import report_file_problems
 from orderlake.plans.options import DEFAULTS, LoadOptions
 from orderlake.sources.ledger import Stage

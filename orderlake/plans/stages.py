@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from orderlake.functions.periods import moment, utc_now
 from orderlake.operators.clean import counts_per_file, rejected_orders
 from orderlake.operators.extract import CsvFiles
-from orderlake.operators.frames import spread_small_input, union_all
+from orderlake.operators.frames import union_all
 from orderlake.operators.lookup import Lookup
+from orderlake.operators.tuning import spread_small_input
 from orderlake.plans.notices import report_cleaning, report_file_problems
 from orderlake.plans.options import DEFAULTS, LoadOptions
 from orderlake.sources.landing import Landing

@@ -9,8 +9,9 @@ from orderlake.functions.numbers import sum_or_zero
 from orderlake.operators.clean import clean_lines, clean_orders, line_counts
 from orderlake.operators.copies import find_copies
 from orderlake.operators.extract import CsvFiles
-from orderlake.operators.frames import last_per_key, union_all
+from orderlake.operators.frames import union_all
 from orderlake.operators.lookup import Lookup
+from orderlake.operators.merge import last_per_key
 from orderlake.operators.ordered import OrderedGroups, Total
 from orderlake.schema import ORDER_COLUMNS, VALUE_COLUMNS
 from orderlake.sources.ledger import Stage, unfinished_files

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from orderlake.functions.numbers import revenue, sum_or_zero
 from orderlake.functions.text import is_null_token, remove_white_space
 from orderlake.operators.clean import FILL_FLAGS, clean_dates, clean_numbers, clean_orders
-from orderlake.operators.frames import compile_separately, last_per_key, spread_small_input
+from orderlake.operators.merge import last_per_key
+from orderlake.operators.tuning import compile_separately, spread_small_input
 from orderlake.schema import ORDER_COLUMNS, SOURCE_COLUMNS
 
 _CLASSES = ("null", "token", "unreadable", "usable")

@@ -7,8 +7,8 @@ from orderlake.functions.numbers import sum_or_zero
 from orderlake.functions.periods import day_number
 from orderlake.functions.text import names_where
 from orderlake.operators.components import connected_components
-from orderlake.operators.frames import last_per_key
 from orderlake.operators.lookup import Lookup
+from orderlake.operators.merge import last_per_key
 from orderlake.schema import VALUE_COLUMNS
 from orderlake.sources.scratch import materialize
 

@@ -21,6 +21,7 @@ OPTIONS = LoadOptions(RUN_TIME)
 
 
 def landing(spark: SparkSession, data_dir: str) -> LandingTables:
+    """The landing folder, with the text of its files."""
     return LandingTables(
         read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "landing_lines")
     )
@@ -33,18 +34,27 @@ def csv_files(spark: SparkSession, data_dir: str, multiline: bool = False) -> Cs
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The markers of the stages that files have finished."""
     return read_table(spark, data_dir, "task_ledger")
 
 
+def uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The upload requests, and their lines."""
+    return read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_lines")
+
+
 def extracted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text rows that are waiting to be cleaned."""
     return read_table(spark, data_dir, "extracted_orders")
 
 
 def updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows that are waiting to be merged, with their time of arrival."""
     return read_table(spark, data_dir, "order_updates")
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored orders, one row each."""
     return read_table(spark, data_dir, "order_facts")
 
 

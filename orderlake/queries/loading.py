@@ -12,7 +12,6 @@ from orderlake.queries import inputs
 from orderlake.queries.inputs import OPTIONS
 from orderlake.schema import ORDER_COLUMNS
 from orderlake.sources.scratch import scratch_path
-from orderlake.sources.tables import read_table
 from orderlake.sources.uploads import DailyLanding
 from orderlake.sources.warehouse import StagedFiles, Warehouse
 
@@ -69,16 +68,25 @@ def load_extracted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_daily_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each day's last upload under the name of that day, and return the landed lines."""
-    landing = DailyLanding(spark, scratch_path(spark, "landing"))
-    uploads, lines = (read_table(spark, data_dir, name) for name in ("uploads", "upload_lines"))
-    landing.land(uploads, lines)
-    return landing.read()
+    return _landed_uploads(spark, data_dir).read()
+
+
+def load_landed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all uploads, load what the landing zone then holds, and return the order table."""
+    warehouse = inputs.scratch_warehouse(spark)
+    load.load_new_files(_landed_uploads(spark, data_dir), warehouse, OPTIONS)
+    return inputs.stored_orders(warehouse.orders)
 
 
 def scheduled_upload_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that a load at noon each day makes of the uploads, each with its upload."""
     warehouse = inputs.scratch_warehouse(spark)
-    uploads, lines = (read_table(spark, data_dir, name) for name in ("uploads", "upload_lines"))
-    loaded = load_upload_history(uploads, lines, warehouse, OPTIONS)
+    loaded = load_upload_history(*inputs.uploads(spark, data_dir), warehouse, OPTIONS)
     traced = loaded.attach_to(warehouse.orders.read(), ["file_name"], ["order_id"])
     return decimals_as_doubles(traced.select(*ORDER_COLUMNS, "upload_id"))
+
+
+def _landed_uploads(spark: SparkSession, data_dir: str) -> DailyLanding:
+    landing = DailyLanding(spark, scratch_path(spark, "landing"))
+    landing.land(*inputs.uploads(spark, data_dir))
+    return landing

@@ -47,6 +47,11 @@ WITH last_uploads AS (
 SELECT {_DAY_NAME} AS file_name, uploaded_at::DATE AS ingest_date, upload_id, line_no, line
 FROM last_uploads JOIN upload_lines USING (upload_id)"""
 
+LOAD_LANDED_UPLOADS = f"""
+WITH landed AS ({LAND_DAILY_UPLOADS})
+SELECT {ORDER_VALUES}
+FROM {last_kept(extracted("(SELECT DISTINCT file_name FROM landed)", "landed"))}"""
+
 SCHEDULED_UPLOAD_LOAD = f"""
 WITH runs AS (
     SELECT unnest(generate_series(min(uploaded_at)::DATE + INTERVAL 12 HOUR,

@@ -29,6 +29,7 @@ class Report:
     label_prefix: str
 
 
+# The four rankings, with the column names and titles under which their readers know them.
 TOP_CUSTOMERS_BY_REVENUE = Report(
     name="top_customers_by_revenue",
     dimension="customer_id",

@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.frames import estimated_bytes, last_per_key, union_all
-from orderlake.operators.merge import merge_few_rows, merge_rows, signed_changes
+from orderlake.operators.frames import union_all
+from orderlake.operators.merge import last_per_key, merge_few_rows, merge_rows, signed_changes
+from orderlake.operators.tuning import estimated_bytes
 from orderlake.settings import BROADCAST_BYTES, BUCKET_BYTES
 from orderlake.sources.batches import Batches, conform, empty_frame
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from orderlake import schema
 from orderlake.functions.numbers import sum_or_zero
 from orderlake.functions.periods import month_label, month_number
-from orderlake.operators.frames import last_per_key, union_all
+from orderlake.operators.frames import union_all
+from orderlake.operators.merge import last_per_key
 from orderlake.sources.partitions import read_partitions, replace_partitions
 from orderlake.sources.scratch import materialize_and_measure
 

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.frames import last_per_key, union_all
+from orderlake.operators.frames import union_all
 from orderlake.operators.lookup import Lookup
+from orderlake.operators.merge import last_per_key
 from orderlake.sources.partitions import read_partitions, replace_partitions
 
 # Of two uploads, the later one by these columns replaces the other.

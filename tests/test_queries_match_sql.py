@@ -29,6 +29,7 @@ SQL_OF = {
     loading.startup_to_reports: loading_sql.STARTUP_TO_REPORTS,
     loading.load_extracted_orders: loading_sql.LOAD_EXTRACTED_ORDERS,
     loading.land_daily_uploads: loading_sql.LAND_DAILY_UPLOADS,
+    loading.load_landed_uploads: loading_sql.LOAD_LANDED_UPLOADS,
     loading.scheduled_upload_load: loading_sql.SCHEDULED_UPLOAD_LOAD,
     extraction.extract_orders: extraction_sql.EXTRACT_ORDERS,
     extraction.bad_lines: extraction_sql.BAD_LINES,
