@@ -43,6 +43,8 @@ def upload(warehouse: Warehouse, args: Arguments) -> None:
     upload_id = F.lit(int(f"{now:%y%m%d%H%M%S%f}")).alias("upload_id")
     request = spark.range(1).select(upload_id, moment(now).alias("uploaded_at"))
     lines = read_lines(spark, [args.file]).select(upload_id, "line_no", "line")
+    if lines.isEmpty():
+        raise SystemExit(f"{args.file} is empty or cannot be read. Nothing was replaced.")
     _uploads(warehouse).land(request, lines)
 
 

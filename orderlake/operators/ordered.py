@@ -8,6 +8,7 @@ The cuts come from a small sample, as in a range sort. They only balance the wor
 wherever the cuts fall, and as literals in the plan they stay put when a task is run again.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,7 +18,6 @@ from pyspark.sql.types import ArrayType
 
 from orderlake import settings
 
-_SLICE = "_slice"
 _SLICES_PER_PARTITION = 8
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 20
@@ -74,6 +74,7 @@ class OrderedGroups:
         positions = rows.select(*self._keys, *order)
         large_groups = self._sample_cuts(positions)
         self._is_cut = None
+        self._slice_name = f"_slice_{uuid.uuid4().hex[:8]}"
         self._slice = F.lit(0)
         if large_groups:
             self._is_cut = F.col(key).isin([g[key] for g in large_groups]) if key else F.lit(True)
@@ -82,10 +83,13 @@ class OrderedGroups:
             self._slice = F.when(self._is_cut, search).otherwise(0)
 
     def scan(self, rows: DataFrame, **measures: Total | Nearest) -> DataFrame:
-        """Add one column per measure. Scanning the result again needs no further shuffle."""
-        if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self._slice)
-        slice_keys = [*self._keys, _SLICE]
+        """Add one column per measure, and one with each row's slice.
+
+        That last one lets the result be scanned again without a further shuffle.
+        """
+        if self._slice_name not in rows.columns:
+            rows = rows.withColumn(self._slice_name, self._slice)
+        slice_keys = [*self._keys, self._slice_name]
         near = rows.withColumns(
             {
                 name: measure.over(measure.value, _others(slice_keys, self._order, measure.later))
@@ -102,16 +106,17 @@ class OrderedGroups:
 
     def _other_slices(self, rows: DataFrame, measures: dict[str, Total | Nearest]) -> DataFrame:
         """For each slice of a cut group, every measure over the slices before or after it."""
+        slices = [self._slice_name]
         summary = (
             rows.where(self._is_cut)
-            .groupBy(*self._keys, _SLICE)
+            .groupBy(*self._keys, *slices)
             .agg(*(m.of_slice(self._position).alias(name) for name, m in measures.items()))
         )
         beyond = (
-            m.over(F.col(name), _others(self._keys, [_SLICE], m.later)).alias(f"_far_{name}")
+            m.over(F.col(name), _others(self._keys, slices, m.later)).alias(f"_far_{name}")
             for name, m in measures.items()
         )
-        return summary.select(*self._keys, _SLICE, *beyond)
+        return summary.select(*self._keys, *slices, *beyond)
 
     def _sample_cuts(self, positions: DataFrame) -> list[Row]:
         """The groups larger than a slice, each with evenly spaced positions as JSON."""

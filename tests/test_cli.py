@@ -22,6 +22,9 @@ def test_upload_load_and_report(run, tmp_path):
     write_files(tmp_path, files)
     for name in files:
         run("upload", tmp_path / name)
+    write_files(tmp_path, {"blank.txt": []})
+    with pytest.raises(SystemExit, match="Nothing was replaced"):
+        run("upload", tmp_path / "blank.txt")
     assert run("pending")[1].startswith("extract sales_data_")
     status, printed = run("start", "--run-time", "2024-05-06")
     assert status == 0

@@ -61,6 +61,13 @@ def test_scan_equals_a_plain_window(skewed, at_any_size, key):
     assert rows_of(scanned, "id", "before", "after", "previous", "following") == rows_of(plain)
 
 
+def test_scans_in_different_orders_can_follow_each_other(spark, as_if_huge):
+    rows = spark.range(200).withColumn("reverse", -F.col("id"))
+    once = OrderedGroups(rows, None, ["id"]).scan(rows, below=Total(F.lit(1)))
+    twice = OrderedGroups(rows, None, ["reverse"]).scan(once, above=Total(F.lit(1)))
+    assert rows_of(twice, "id", "below", "above") == [(n, n, 199 - n) for n in range(200)]
+
+
 def test_scan_spreads_a_hot_group(skewed, fixed_partitions):
     scanned = OrderedGroups(skewed, "key", ["id"]).scan(skewed, before=Nearest(F.col("value")))
     assert largest_task(scanned, "before") < ROWS / 5

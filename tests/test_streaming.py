@@ -101,6 +101,21 @@ def test_quality_counts_go_on_after_a_stop(spark, tmp_path, run, send, monkeypat
     assert rows_of(stream.counts.read()) == [("f", 2, 0, 2, 0, 1, 0), ("g", 1, 1, 0, 0, 0, 0)]
 
 
+def test_a_running_stream_keeps_the_table_current_and_compact(spark, tmp_path, send, monkeypatch):
+    monkeypatch.setattr("orderlake.sources.keyed_table._MAX_CHANGE_BATCHES", 2)
+    table = order_table(spark, str(tmp_path / "orders"))
+    run = StreamRun(str(tmp_path / "checkpoint"), every="100 milliseconds")
+    query = upsert_stream(send([update("a", 0, "2024-12-31")], schema.UPDATES), table, run)
+    try:
+        for day in (1, 2, 3):
+            send([update("a", day, f"2025-01-0{day}")], schema.UPDATES)
+            query.processAllAvailable()
+            assert prices(table) == {"a": day}
+    finally:
+        query.stop()
+    assert len(table.superseded_folders()) == 3
+
+
 def test_live_reports_follow_corrections_in_any_order(spark, tmp_path, run, send, monkeypatch):
     opening = [("a", "ann", "p", 1, 50, "2023-11-05"), ("b", "bob", "p", 1, 20, "2024-01-05")]
     table = order_table(spark, str(tmp_path / "orders"), orders_frame(spark, opening))
