@@ -58,7 +58,10 @@ def _frequent_products(bought: DataFrame, large: DataFrame, min_customers: int)
     return (
         union_all(parts)
         .groupBy("product_id")
-        .agg(F.sum("count").alias("buyers"), F.collect_list("customer_id").alias("set_aside"))
+        .agg(
+            F.sum("count").alias("buyers"),
+            F.sort_array(F.collect_list("customer_id")).alias("set_aside"),
+        )
         .where(F.col("buyers") >= min_customers)
     )
 
@@ -107,25 +110,22 @@ def _add_set_aside_buyers(pairs: DataFrame, large: DataFrame, min_customers: int
             customers, lambda c: F.struct(c.alias("customer_id"), product.alias("product_id"))
         )
 
-    reachable = F.col("proposed") + F.array_size(F.array_union(aside_a, aside_b)) >= min_customers
-    viable = pairs.where(reachable).select(
-        "product_a",
-        "product_b",
-        "buyers_a",
-        "buyers_b",
-        (F.col("proposed") + F.array_size(F.array_intersect(aside_a, aside_b))).alias("certain"),
-        F.concat(
-            to_check(F.array_except(aside_a, aside_b), F.col("product_b")),
-            to_check(F.array_except(aside_b, aside_a), F.col("product_a")),
-        ).alias("checks"),
+    pair = ["product_a", "product_b", "buyers_a", "buyers_b"]
+    proposed = F.col("proposed")
+    settled = pairs.where(aside_a == aside_b).select(
+        *pair, (proposed + F.array_size(aside_a)).alias("shared_customers")
+    )
+    checks = F.concat(
+        to_check(F.array_except(aside_a, aside_b), F.col("product_b")),
+        to_check(F.array_except(aside_b, aside_a), F.col("product_a")),
     )
-    pair = viable.drop("checks").columns
-    settled = viable.where(F.array_size("checks") == 0).select(*pair, F.lit(0).alias("found"))
+    certain = proposed + F.array_size(F.array_intersect(aside_a, aside_b))
+    possible = proposed + F.array_size(F.array_union(aside_a, aside_b))
     checked = (
-        viable.select(*pair, F.inline("checks"))
+        pairs.where((aside_a != aside_b) & (possible >= min_customers))
+        .select(*pair, certain.alias("certain"), F.inline(checks))
         .join(large, ["customer_id", "product_id"], "left")
         .groupBy(*pair)
-        .agg(F.count("basket").alias("found"))
+        .agg((F.max("certain") + F.count("basket")).alias("shared_customers"))
     )
-    shared = F.col("certain") + F.col("found")
-    return settled.unionByName(checked).withColumn("shared_customers", shared)
+    return settled.unionByName(checked)

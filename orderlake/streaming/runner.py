@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.sources.filesystem import Folder, escape_glob
 from orderlake.sources.scratch import scratch_path
 
+_SMALLEST_FILE_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -39,7 +41,10 @@ def replay(table: DataFrame, batches: int) -> DataFrame:
     """
     spark = table.sparkSession
     path = scratch_path(spark, "replay")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-    files_per_batch = max(round(len(Folder(spark, path).find("*.parquet")) / batches), 1)
+    batch_rows = math.ceil(table.count() / batches)
+    # A batch is cut into several files, so that all cores can share it.
+    pieces = min(batch_rows // _SMALLEST_FILE_ROWS + 1, spark.sparkContext.defaultParallelism)
+    table.write.option("maxRecordsPerFile", math.ceil(batch_rows / pieces)).parquet(path)
+    files_per_batch = math.ceil(len(Folder(spark, path).find("*.parquet")) / batches)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(escape_glob(path))
