@@ -59,8 +59,8 @@ def load(warehouse: Warehouse, args: Arguments) -> int:
     """Load all pending files into the order table."""
     landing = _landing(warehouse, args)
     if args.staged:
-        extracted = run_stages(landing, warehouse, _options(args))
-        return _conclude(extracted.readable_count, extracted.failed_count, {})
+        run = run_stages(landing, warehouse, _options(args))
+        return _conclude(run.files_loaded, run.files_failed, {})
     report = load_new_files(landing, warehouse, _options(args))
     return _conclude(report.files_loaded, report.files_failed, report.line_counts)
 

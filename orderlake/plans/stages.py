@@ -5,6 +5,8 @@ in the ledger. Together they leave the same orders as ``load_new_files``, and al
 extracted rows, the cleaned rows, and a quarantine of everything that was left out.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,13 @@ from orderlake.sources.ledger import Stage
 from orderlake.sources.warehouse import StagedFiles, StageOutput, Warehouse
 
 
+class StagedRun(NamedTuple):
+    """How many files a run took into the order table, and how many it could not read."""
+
+    files_loaded: int
+    files_failed: int
+
+
 def extract_stage(
     landing: Landing, warehouse: Warehouse, options: LoadOptions = DEFAULTS, quarantine: bool = True
 ) -> CsvFiles:
@@ -54,13 +63,14 @@ def clean_stage(
     _record(output, warehouse, Stage.CLEAN)
 
 
-def load_stage(cleaned: StagedFiles, warehouse: Warehouse) -> None:
-    """Upsert the cleaned rows of the files not yet loaded."""
+def load_stage(cleaned: StagedFiles, warehouse: Warehouse) -> int:
+    """Upsert the cleaned rows of the files not yet loaded, and return the number of those."""
     new = _only(cleaned, warehouse.pending(cleaned.files))
     if new is not None:
         warehouse.orders.upsert(new.rows.withColumn("arrived_at", moment(utc_now())))
         warehouse.record(new.files, Stage.LOAD)
     warehouse.tidy()
+    return 0 if new is None else new.files.count()
 
 
 def clean_and_load(
@@ -75,12 +85,14 @@ def clean_and_load(
     warehouse.tidy()
 
 
-def run_stages(landing: Landing, warehouse: Warehouse, options: LoadOptions = DEFAULTS) -> CsvFiles:
+def run_stages(
+    landing: Landing, warehouse: Warehouse, options: LoadOptions = DEFAULTS
+) -> StagedRun:
     """Take every pending file through the stages that it still lacks."""
     csv = extract_stage(landing, warehouse, options)
     clean_stage(warehouse.awaiting_load(warehouse.extracted), warehouse, options)
-    load_stage(warehouse.awaiting_load(warehouse.cleaned), warehouse)
-    return csv
+    loaded = load_stage(warehouse.awaiting_load(warehouse.cleaned), warehouse)
+    return StagedRun(loaded, csv.failed_count)
 
 
 def _only(staged: StagedFiles, files: DataFrame) -> StagedFiles | None:

@@ -14,17 +14,26 @@ def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers ranked by revenue, with their cumulative share of it."""
+    """All customers ranked by revenue, with their cumulative share of it.
+
+    A share that climbs quickly means that losing a few customers would hurt.
+    """
     return decimals_as_doubles(customers.revenue_concentration(orders(spark, data_dir)))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's scores on recency, frequency and revenue."""
+    """Every customer's scores on recency, frequency and revenue.
+
+    High revenue with low recency marks a good customer who is drifting away.
+    """
     return decimals_as_doubles(customers.rfm_scores(orders(spark, data_dir), RUN_TIME.date()))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly customers and revenue, by the month of each customer's first order."""
+    """Monthly customers and revenue, by the month of each customer's first order.
+
+    It separates growth from new customers from the loyalty of earlier ones.
+    """
     return decimals_as_doubles(customers.cohort_retention(orders(spark, data_dir)))
 
 
@@ -34,47 +43,74 @@ def product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-filled monthly series for every product."""
+    """A gap-filled monthly series for every product.
+
+    With the empty months in place, averages and trends over it are not flattered.
+    """
     return decimals_as_doubles(products.product_monthly_series(orders(spark, data_dir)))
 
 
 def product_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product's change in revenue between the last two whole years."""
+    """Every product's change in revenue between the last two whole years.
+
+    The top of the list is what to back, and the bottom is what to look into.
+    """
     return decimals_as_doubles(products.product_movers(orders(spark, data_dir), RUN_TIME.year - 1))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that at least three customers both buy."""
+    """Pairs of products that at least three customers both buy.
+
+    A lift above 1 means more shared customers than chance would give, and so a bundle to try.
+    """
     return baskets.products_bought_together(orders(spark, data_dir))
 
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's revenue against the month and the year before."""
+    """Each month's revenue against the month and the year before.
+
+    The yearly comparison takes the season out of the trend.
+    """
     return decimals_as_doubles(revenue.monthly_revenue_growth(orders(spark, data_dir)))
 
 
 def daily_revenue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day's revenue, flagged if it is far from what is usual for its weekday."""
+    """Every day's revenue, flagged if it is far from what is usual for its weekday.
+
+    A low day is often the first sign of a file that never arrived.
+    """
     return decimals_as_doubles(revenue.daily_revenue_alerts(orders(spark, data_dir)))
 
 
 def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same sale stored under several order ids."""
+    """The same sale stored under several order ids.
+
+    Merging by order id cannot catch these, and each one inflates revenue.
+    """
     return decimals_as_doubles(order_audits.duplicate_orders(orders(spark, data_dir)))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prices that are off from their product's median by a factor of ten or more."""
+    """Prices that are off from their product's median by a factor of ten or more.
+
+    Such a price is usually a separator that was read the wrong way.
+    """
     return decimals_as_doubles(order_audits.price_outliers(orders(spark, data_dir)))
 
 
 def recover_zero_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue lost to missing prices, going by each product's last known price."""
+    """The revenue lost to missing prices, going by each product's last known price.
+
+    Cleaning stores an unreadable price as 0. This suggests a value and changes nothing.
+    """
     return decimals_as_doubles(order_audits.recover_zero_prices(orders(spark, data_dir)))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated different customers per month and per trailing year."""
+    """Estimated different customers per month and per trailing year.
+
+    Exact counts would shuffle every customer id once for each of twelve months.
+    """
     return sketches.active_customers(orders(spark, data_dir))
 
 
@@ -84,5 +120,8 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers and products that hold half a percent of all orders or more."""
+    """The customers and products that hold half a percent of all orders or more.
+
+    These are the business risks, and the hot keys of any job over the table.
+    """
     return sketches.heavy_hitters(orders(spark, data_dir))

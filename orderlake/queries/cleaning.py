@@ -16,7 +16,10 @@ from orderlake.sources.warehouse import StagedFiles
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the clean stage over the extracted rows, and read back the orders that it staged."""
+    """Run the clean stage over the extracted rows, and read back the orders that it staged.
+
+    Rows that lack an id go to the quarantine. Any other fault is filled in and counted per file.
+    """
     warehouse = inputs.scratch_warehouse(spark)
     clean_stage(StagedFiles.from_rows(inputs.extracted(spark, data_dir)), warehouse, OPTIONS)
     staged = warehouse.cleaned.read_rows()
@@ -24,41 +27,62 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row's three ids without white space, and whether it has them all."""
+    """Every row's three ids without white space, and whether it has them all.
+
+    Stray spaces would otherwise split one order, customer or product into several.
+    """
     cleaned = clean.clean_ids(inputs.extracted(spark, data_dir))
     return cleaned.select(*SOURCE_COLUMNS, *ID_COLUMNS, "complete")
 
 
 def clean_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row's quantity and price, and whether each had to be filled with 0."""
+    """Every row's quantity and price, and whether each had to be filled with 0.
+
+    The flags tell a zero that was written from one that stands for an unreadable value.
+    """
     cleaned = decimals_as_doubles(clean.clean_numbers(inputs.extracted(spark, data_dir)))
     return cleaned.select(*SOURCE_COLUMNS, "quantity", "price", "quantity_filled", "price_filled")
 
 
 def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row's order date, and whether the run time had to stand in for it."""
+    """Every row's order date, and whether the run time had to stand in for it.
+
+    An imputed date moves its revenue into the month of the run, so the flag is worth watching.
+    """
     cleaned = clean.clean_dates(inputs.extracted(spark, data_dir), RUN_TIME)
     return cleaned.select(*SOURCE_COLUMNS, "order_date", "date_imputed")
 
 
 def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row's order date read in any style, with day and month in its file's own order."""
+    """Every row's order date read in any style, with day and month in its file's own order.
+
+    It reads dates that ``clean_dates`` would impute, and European dates that it would misread.
+    """
     return free_dates.parse_free_form_dates(inputs.extracted(spark, data_dir), RUN_TIME)
 
 
 def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the rows that lack an id, and return the quarantine."""
+    """Quarantine the rows that lack an id, and return the quarantine.
+
+    Values are left as they came, so that the rows can be completed and sent again.
+    """
     quarantine = Batches(spark, scratch_path(spark, "rejected"), schema.REJECTED)
     quarantine.add(clean.rejected_orders(inputs.extracted(spark, data_dir)))
     return quarantine.read()
 
 
 def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file and column, the values that are missing, unreadable or usable."""
+    """Per file and column, the values that are missing, unreadable or usable.
+
+    It narrows a bad file down to the column that its sender has to fix.
+    """
     return row_audits.column_quality_profile(inputs.extracted(spark, data_dir), RUN_TIME)
 
 
 def imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product, the sales that rest on zero-filled numbers or imputed dates."""
+    """Per product, the sales that rest on zero-filled numbers or imputed dates.
+
+    It says how far a product's figures can be trusted.
+    """
     impact = row_audits.imputation_impact(inputs.extracted(spark, data_dir), RUN_TIME)
     return decimals_as_doubles(impact)

@@ -16,68 +16,101 @@ from orderlake.sources.scratch import scratch_path
 
 
 def extract_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the extract stage over every order file, and read back the CSV that it staged."""
+    """Run the extract stage over every order file, and read back the CSV that it staged.
+
+    Later steps then deal with one layout instead of one per sender. Values are still raw text.
+    """
     warehouse = inputs.scratch_warehouse(spark)
     extract_stage(inputs.landing(spark, data_dir), warehouse, quarantine=False)
     return warehouse.extracted.read_rows()
 
 
 def extract_multiline_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extracted rows when quoted fields may span lines."""
+    """The extracted rows when quoted fields may span lines.
+
+    For senders who export free-text notes, whose rows a line-by-line reading would tear apart.
+    """
     return inputs.csv_files(spark, data_dir, multiline=True).numbered_rows()
 
 
 def bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the lines that extraction skips, and return the quarantine."""
+    """Quarantine the lines that extraction skips, and return the quarantine.
+
+    Each is kept as it was sent, with its line number, so that the sender can correct it.
+    """
     quarantine = Batches(spark, scratch_path(spark, "bad-lines"), schema.BAD_LINES)
     quarantine.add(inputs.csv_files(spark, data_dir).bad_lines())
     return quarantine.read()
 
 
 def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order file's status, header, delimiter and width."""
+    """Each order file's status, header, delimiter and width.
+
+    The first place to look when a file gives no orders.
+    """
     landing = inputs.landing(spark, data_dir)
     profile = profile_files(landing.files, landing.lines)
     return profile.select("file_name", "status", "header", "delimiter", "width")
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that each readable file lacks, repeats or adds."""
+    """The columns that each readable file lacks, repeats or adds.
+
+    A column that goes missing raises no error: it turns into zeros, imputed dates or rejected rows.
+    """
     landing = inputs.landing(spark, data_dir)
     return file_audits.schema_drift(profile_files(landing.files, landing.lines))
 
 
 def file_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What becomes of every data line of each readable file."""
+    """What becomes of every data line of each readable file.
+
+    Malformed, dropped and kept lines add up to all data lines, so nothing is lost unseen.
+    """
     return file_audits.file_quality_summary(inputs.csv_files(spark, data_dir), RUN_TIME)
 
 
 def padding_repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and dates that each file would lose if separator padding were left in place."""
+    """The rows and dates that each file would lose if separator padding were left in place.
+
+    It tells which senders depend on the repair, before anyone turns it off.
+    """
     landing = inputs.landing(spark, data_dir)
     return file_audits.padding_repair_effect(landing.files, landing.lines, RUN_TIME)
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files that were sent again under another name."""
+    """Files that were sent again under another name.
+
+    The ledger goes by name, so such a copy is loaded again and may undo later corrections.
+    """
     landing = inputs.landing(spark, data_dir)
     return file_audits.resent_files(landing.files, landing.lines)
 
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order files that are not loaded yet, and the stage at which each goes on."""
+    """The order files that are not loaded yet, and the stage at which each goes on.
+
+    This is the backlog of the next load. It needs only the listing, and opens no file.
+    """
     files = inputs.landing(spark, data_dir).files
     return ledger_audits.pending_files(files, inputs.ledger(spark, data_dir))
 
 
 def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each loaded file's stages took, and whether it was rewritten or removed since."""
+    """How long each loaded file's stages took, and whether it was rewritten or removed since.
+
+    A file rewritten after its load holds changes that will never reach the table.
+    """
     listing = inputs.landing(spark, data_dir).listing
     return ledger_audits.ledger_audit(listing, inputs.ledger(spark, data_dir))
 
 
 def reconcile_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the files recorded as loaded against the stored orders."""
+    """Check the files recorded as loaded against the stored orders.
+
+    Missing orders point to lost writes. Differing ones are usually later corrections.
+    """
     landing = inputs.landing(spark, data_dir)
     loaded = finished_files(landing.files, inputs.ledger(spark, data_dir), Stage.LOAD)
     return file_audits.reconcile_files(
@@ -86,7 +119,10 @@ def reconcile_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals for the load of the pending files."""
+    """Control totals for the load of the pending files.
+
+    The lines read and the orders written must balance, which makes this a cheap check on a run.
+    """
     landing = inputs.landing(spark, data_dir)
     ledger, stored = inputs.ledger(spark, data_dir), inputs.orders(spark, data_dir)
     return file_audits.load_totals(landing.files, landing.lines, ledger, stored, RUN_TIME)

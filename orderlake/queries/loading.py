@@ -17,28 +17,41 @@ from orderlake.sources.warehouse import StagedFiles, Warehouse
 
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the order table from every file in the landing folder, and return it."""
+    """Create the order table from every file in the landing folder, and return it.
+
+    This is day one of a new installation, when there is neither a table nor a ledger.
+    """
     warehouse = inputs.scratch_warehouse(spark)
     load.load_new_files(inputs.landing(spark, data_dir), warehouse, OPTIONS)
     return inputs.stored_orders(warehouse.orders)
 
 
 def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the pending files into the stored orders, and return the whole table."""
+    """Load the pending files into the stored orders, and return the whole table.
+
+    This is the everyday load. A second run without new files changes nothing.
+    """
     warehouse = inputs.running_warehouse(spark, data_dir)
     load.load_new_files(inputs.landing(spark, data_dir), warehouse, OPTIONS)
     return inputs.stored_orders(warehouse.orders)
 
 
 def load_in_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ``load_new_files``, but through stored extract and clean stages with their quarantines."""
+    """As ``load_new_files``, but through stored extract and clean stages with their quarantines.
+
+    It takes longer, and in return leaves each step open to inspection.
+    """
     warehouse = inputs.running_warehouse(spark, data_dir)
     run_stages(inputs.landing(spark, data_dir), warehouse, OPTIONS)
     return inputs.stored_orders(warehouse.orders)
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a load before it records its files, rerun it, and audit each file."""
+    """A recovery drill: stop a load before it records its files, rerun it, and audit each file.
+
+    The second run is given nothing but the warehouse folder. Each file should end with one load
+    marker, or none if it failed.
+    """
     landing = inputs.landing(spark, data_dir)
     stopped = inputs.running_warehouse(spark, data_dir)
     stopped.ledger.compact()
@@ -53,21 +66,30 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def startup_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the application: load the pending files, then return the five reports."""
+    """Start the application: load the pending files, then return the five reports.
+
+    Files that fail are logged and listed in the warehouse, and do not hold up the reports.
+    """
     warehouse = inputs.running_warehouse(spark, data_dir)
     started = start_up(inputs.landing(spark, data_dir), warehouse, OPTIONS)
     return decimals_as_doubles(started.reports)
 
 
 def load_extracted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the extracted rows into the stored orders, and return the whole table."""
+    """Clean the extracted rows into the stored orders, and return the whole table.
+
+    For rows that were extracted earlier or elsewhere. ``source_file`` is null for untouched orders.
+    """
     warehouse = inputs.scratch_warehouse(spark, inputs.orders(spark, data_dir))
     clean_and_load(StagedFiles.from_rows(inputs.extracted(spark, data_dir)), warehouse, OPTIONS)
     return inputs.stored_orders(warehouse.orders, with_source=True)
 
 
 def land_daily_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each day's last upload under the name of that day, and return the landed lines."""
+    """Land each day's last upload under the name of that day, and return the landed lines.
+
+    Senders name their files carelessly, so only the time of an upload decides where it goes.
+    """
     return _landed_uploads(spark, data_dir).read()
 
 
@@ -79,7 +101,10 @@ def load_landed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_upload_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that a load at noon each day makes of the uploads, each with its upload."""
+    """The orders that a load at noon each day makes of the uploads, each with its upload.
+
+    It shows what a fixed schedule misses: once a day has been loaded, its later uploads are not.
+    """
     warehouse = inputs.scratch_warehouse(spark)
     loaded = load_upload_history(*inputs.uploads(spark, data_dir), warehouse, OPTIONS)
     traced = loaded.attach_to(warehouse.orders.read(), ["file_name"], ["order_id"])

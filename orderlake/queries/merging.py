@@ -20,21 +20,30 @@ AS_OF = datetime(2024, 12, 1, 6)
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the updates into the stored orders, and return the whole table."""
+    """Merge the updates into the stored orders, and return the whole table.
+
+    Arrival decides which row of an order counts, so a correction may carry an older order date.
+    """
     warehouse = inputs.scratch_warehouse(spark, inputs.orders(spark, data_dir))
     upsert_updates(inputs.updates(spark, data_dir), warehouse)
     return inputs.stored_orders(warehouse.orders)
 
 
 def upsert_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the orders by month, merge the updates, and count what each month gained and lost."""
+    """Store the orders by month, merge the updates, and count what each month gained and lost.
+
+    A corrected date takes its order to another folder. Months without changes are not rewritten.
+    """
     table = MonthlyOrders(spark, scratch_path(spark, "orders-by-month"))
     table.store(inputs.orders(spark, data_dir))
     return table.upsert(inputs.updates(spark, data_dir))
 
 
 def refresh_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store totals per customer, merge the updates, and bring the totals up to date."""
+    """Store totals per customer, merge the updates, and bring the totals up to date.
+
+    Only the updated orders are added up again, not the whole table.
+    """
     warehouse = inputs.scratch_warehouse(spark, inputs.orders(spark, data_dir))
     totals = totals_by_customer(warehouse.orders, f"{warehouse.path}/customer_totals")
     totals.refresh()
@@ -50,46 +59,70 @@ def refresh_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last write of each updated order."""
+    """The last write of each updated order.
+
+    This is all that a merge has to apply. ``writes`` shows how often each order was sent.
+    """
     return decimals_as_doubles(merge.latest_per_order(inputs.updates(spark, data_dir)))
 
 
 def upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write what each update inserts or changes, and return that audit trail."""
+    """Write what each update inserts or changes, and return that audit trail.
+
+    The table keeps only the last values, so this is the record of which file changed what.
+    """
     trail = history.audit_trail(inputs.orders(spark, data_dir), inputs.updates(spark, data_dir))
     return decimals_as_doubles(publish(trail, scratch_path(spark, "audit-trail")))
 
 
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every version of every order, and return that history."""
+    """Write every version of every order, and return that history.
+
+    It answers what an order looked like at any time, which the table itself has forgotten.
+    """
     stored, updates = inputs.orders(spark, data_dir), inputs.updates(spark, data_dir)
     versions = history.version_history(stored, updates)
     return decimals_as_doubles(publish(versions, scratch_path(spark, "order-history")))
 
 
 def orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order table as it stood at ``AS_OF``."""
+    """The order table as it stood at ``AS_OF``.
+
+    Use it to explain an old report, or to undo the loads since then.
+    """
     stored, updates = inputs.orders(spark, data_dir), inputs.updates(spark, data_dir)
     return decimals_as_doubles(history.orders_as_of(stored, updates, AS_OF))
 
 
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each day's loads changed each month's revenue."""
+    """How each day's loads changed each month's revenue.
+
+    It explains why a month that was already reported now shows another figure.
+    """
     stored, updates = inputs.orders(spark, data_dir), inputs.updates(spark, data_dir)
     return decimals_as_doubles(history.revenue_restatement(stored, updates))
 
 
 def cross_file_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders on which files disagree."""
+    """The orders on which files disagree.
+
+    For these, loading the same files in another order would store other values.
+    """
     return update_audits.cross_file_conflicts(inputs.updates(spark, data_dir))
 
 
 def late_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late the rows of each arrival day are."""
+    """How late the rows of each arrival day are.
+
+    It shows how long to wait before a month's figures can be called final.
+    """
     return update_audits.late_order_profile(inputs.updates(spark, data_dir))
 
 
 def linked_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of customer ids that corrections tie together."""
+    """The groups of customer ids that corrections tie together.
+
+    An account that was renumbered otherwise ranks as several small customers.
+    """
     stored, updates = inputs.orders(spark, data_dir), inputs.updates(spark, data_dir)
     return update_audits.linked_customer_ids(stored, updates)

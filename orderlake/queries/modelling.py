@@ -14,7 +14,10 @@ HELD_OUT_END = date(2025, 1, 1)
 
 
 def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price level of each month, with changes in product mix taken out."""
+    """The price level of each month, with changes in product mix taken out.
+
+    It tells whether revenue rose because prices did.
+    """
     return price_index.monthly_price_index(orders(spark, data_dir))
 
 

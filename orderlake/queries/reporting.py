@@ -30,17 +30,26 @@ def top_customers_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue for every month from the first order to the last."""
+    """Revenue for every month from the first order to the last.
+
+    Months without sales are 0, so that a chart does not close the gap.
+    """
     return decimals_as_doubles(revenue.monthly_revenue(inputs.orders(spark, data_dir)))
 
 
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All five reports as one table."""
+    """All five reports as one table.
+
+    They come from one scan, so a load in between cannot make them disagree.
+    """
     return decimals_as_doubles(bundle.report_bundle(inputs.orders(spark, data_dir)))
 
 
 def export_reports_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the five reports as JSON, and read their records back."""
+    """Publish the five reports as JSON, and read their records back.
+
+    Any program can serve or chart these documents without access to Spark.
+    """
     path = scratch_path(spark, "reports")
     export_reports(bundle.report_bundle(inputs.orders(spark, data_dir)), path)
     return read_exported_reports(spark, path)
@@ -57,13 +66,19 @@ def top_product_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_insights_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Written takeaways on the five reports."""
+    """Written takeaways on the five reports.
+
+    Each sentence comes with the figure that it rests on.
+    """
     reports = bundle.report_bundle(inputs.orders(spark, data_dir))
     return commentary.sales_commentary(reports, inputs.RUN_TIME.date())
 
 
 def monthly_top_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four rankings for each month."""
+    """The four rankings for each month.
+
+    All-time rankings favour the old. These show who leads when.
+    """
     return decimals_as_doubles(rankings.monthly_top_rankings(inputs.orders(spark, data_dir)))
 
 

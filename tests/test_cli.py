@@ -36,7 +36,8 @@ def test_upload_load_and_report(run, tmp_path):
 
 def test_a_failed_file_shows_in_the_exit_status(run, warehouse, tmp_path):
     write_files(tmp_path / "in", {"a.csv": [HEADER, "1,c,p,1,5,"], "b.csv": []})
-    assert run("load", "--staged", "--landing", tmp_path / "in")[0] == FILES_FAILED
+    outcome = run("load", "--staged", "--landing", tmp_path / "in")
+    assert outcome == (FILES_FAILED, "files loaded: 1, files failed: 1\n")
     write_files(tmp_path / "in", {"b.csv": [HEADER, "2,c,p,1,6,"]})
     run("watch", "--landing", tmp_path / "in")
     assert "snapshots" in run("compact")[1]

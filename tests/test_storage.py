@@ -16,6 +16,7 @@ from orderlake.sources.monthly_orders import MonthlyOrders
 from orderlake.sources.scratch import checkpoint_root, materialize, scratch_scope
 from orderlake.sources.uploads import DailyLanding
 from orderlake.sources.warehouse import order_table
+from orderlake.streaming.runner import StreamRun
 from tests.helpers import (
     configured,
     frame,
@@ -164,8 +165,14 @@ def test_a_folder_lists_its_own_csv_files_under_their_exact_names(spark, tmp_pat
     assert listed.keys() == {*wanted, "zero.csv"}
     modified = datetime.fromtimestamp((folder / "a.csv").stat().st_mtime, timezone.utc)
     assert abs(listed["a.csv"] - modified.replace(tzinfo=None)).total_seconds() < 1
+    assert all(listed[name] for name in wanted)
     assert rows_of(landing.lines_of(landing.files)) == [(name, 1, name) for name in wanted]
 
+    watched = []
+    run = StreamRun(str(tmp_path / "checkpoint"))
+    run.start(landing.watch(), lambda files, _: watched.extend(tuples(files))).awaitTermination()
+    assert dict(watched) == {name: listed[name] for name in wanted}
+
 
 def test_lines_keep_their_numbers_however_a_file_is_split(spark, tmp_path, at_any_size):
     files = {f"{n}.csv": [f"{i}\r" if i % 7 else "" for i in range(1, n)] for n in (9, 5000)}
