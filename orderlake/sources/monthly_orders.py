@@ -33,6 +33,8 @@ class MonthlyOrders:
 
     def store(self, orders: DataFrame) -> None:
         """Fill a new table from orders that have one row per id."""
+        if not self.read().isEmpty():
+            raise FileExistsError(f"{self.path} already holds orders; upsert into it instead.")
         self._replace(_with_month(orders))
 
     def upsert(self, updates: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from orderlake import schema
+from orderlake.operators.frames import decimals_as_doubles
+from orderlake.queries import inputs, merging_sql
 from orderlake.sources.batches import LOSSLESS_CSV, Batches, ConcurrentWriteError
 from orderlake.sources.landing import LandingFolder
 from orderlake.sources.monthly_orders import MonthlyOrders
@@ -18,6 +20,7 @@ from orderlake.sources.uploads import DailyLanding
 from orderlake.sources.warehouse import order_table
 from orderlake.streaming.runner import StreamRun
 from tests.helpers import (
+    assert_matches_sql,
     configured,
     frame,
     orders_frame,
@@ -134,6 +137,16 @@ def test_a_correction_moves_an_order_and_may_empty_its_month(spark, tmp_path):
     assert data_files(tmp_path / "month=2024-03") == march
 
 
+def test_a_monthly_table_ends_with_the_same_orders_as_a_plain_one(spark, tmp_path, odd_dir):
+    table = MonthlyOrders(spark, str(tmp_path))
+    table.store(inputs.orders(spark, odd_dir))
+    table.upsert(inputs.updates(spark, odd_dir))
+    with pytest.raises(FileExistsError):
+        table.store(inputs.orders(spark, odd_dir))
+    stored = decimals_as_doubles(table.read().drop("month"))
+    assert_matches_sql(stored, odd_dir, merging_sql.UPSERT_ORDERS)
+
+
 def test_a_later_upload_replaces_its_own_day_only(spark, tmp_path):
     landing = DailyLanding(spark, str(tmp_path))
     sent = [(1, 1, "one"), (1, 5, ""), (2, 1, "two"), (4, 1, "four")]
