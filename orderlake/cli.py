@@ -1,7 +1,7 @@
 """The command line: ``python -m orderlake <command>``, or the same under ``spark-submit``."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from itertools import groupby
@@ -26,18 +26,16 @@ from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.files import load_arriving_files
 from orderlake.streaming.runner import StreamRun
 
-Arguments = argparse.Namespace
-
 # The exit status of a load that went through but had to leave some files pending.
 FILES_FAILED = 3
 
 
-def init(warehouse: Warehouse, args: Arguments) -> None:
+def init(warehouse: Warehouse, args: Namespace) -> None:
     """Create the order table and the ledger if they are absent."""
     warehouse.create()
 
 
-def upload(warehouse: Warehouse, args: Arguments) -> None:
+def upload(warehouse: Warehouse, args: Namespace) -> None:
     """Land a file as today's upload, in place of any earlier one of today."""
     spark, now = warehouse.spark, utc_now()
     upload_id = F.lit(int(f"{now:%y%m%d%H%M%S%f}")).alias("upload_id")
@@ -48,14 +46,14 @@ def upload(warehouse: Warehouse, args: Arguments) -> None:
     _uploads(warehouse).land(request, lines)
 
 
-def pending(warehouse: Warehouse, args: Arguments) -> None:
+def pending(warehouse: Warehouse, args: Namespace) -> None:
     """List the files that are not loaded yet, with the stage at which each goes on."""
     files = pending_files(_landing(warehouse, args).files, warehouse.ledger.read())
     for row in files.orderBy("file_name").toLocalIterator():
         print(f"{row.next_stage:8}{row.file_name}")
 
 
-def load(warehouse: Warehouse, args: Arguments) -> int:
+def load(warehouse: Warehouse, args: Namespace) -> int:
     """Load all pending files into the order table."""
     landing = _landing(warehouse, args)
     if args.staged:
@@ -65,21 +63,21 @@ def load(warehouse: Warehouse, args: Arguments) -> int:
     return _conclude(report.files_loaded, report.files_failed, report.line_counts)
 
 
-def start(warehouse: Warehouse, args: Arguments) -> int:
+def start(warehouse: Warehouse, args: Namespace) -> int:
     """Create the table if need be, load all pending files, and print the five reports."""
     loaded, reports = start_up(_landing(warehouse, args), warehouse, _options(args))
     _print_reports(reports)
     return _conclude(loaded.files_loaded, loaded.files_failed, loaded.line_counts)
 
 
-def watch(warehouse: Warehouse, args: Arguments) -> None:
+def watch(warehouse: Warehouse, args: Namespace) -> None:
     """Load files as they land in a folder, with Structured Streaming."""
     folder = LandingFolder(warehouse.spark, args.landing)
     run = StreamRun(f"{warehouse.path}/watch", args.every)
     load_arriving_files(folder.watch(), folder, warehouse, run, _options(args)).awaitTermination()
 
 
-def report(warehouse: Warehouse, args: Arguments) -> None:
+def report(warehouse: Warehouse, args: Namespace) -> None:
     """Print the five reports, or publish them as JSON."""
     reports = report_bundle(_stored_orders(warehouse), args.top)
     if args.json:
@@ -88,7 +86,7 @@ def report(warehouse: Warehouse, args: Arguments) -> None:
         _print_reports(reports)
 
 
-def insights(warehouse: Warehouse, args: Arguments) -> None:
+def insights(warehouse: Warehouse, args: Namespace) -> None:
     """Print takeaways on the five reports, as Markdown."""
     reports = report_bundle(_stored_orders(warehouse))
     takeaways = sales_commentary(reports, args.as_of or utc_now().date()).collect()
@@ -96,7 +94,7 @@ def insights(warehouse: Warehouse, args: Arguments) -> None:
         print(f"**{heading}**", *(f"- {row.takeaway}" for row in rows), "", sep="\n")
 
 
-def compact(warehouse: Warehouse, args: Arguments) -> None:
+def compact(warehouse: Warehouse, args: Namespace) -> None:
     """Fold all changes into new snapshots, and list the folders that are no longer needed."""
     for table in (warehouse.orders, warehouse.ledger):
         table.compact()
@@ -110,36 +108,44 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.run(Warehouse(build_session(), args.warehouse), args) or 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("orderlake", description="Load and report on order files.")
+def _parser() -> ArgumentParser:
+    source = ArgumentParser(add_help=False)
+    source.add_argument("--landing", help="a folder of CSV files; by default the uploads")
+
+    rules = ArgumentParser(add_help=False)
+    rules.add_argument("--run-time", type=datetime.fromisoformat, help="replaces unreadable dates")
+    rules.add_argument("--keep-padding", action="store_true", help="leave separators at line ends")
+    rules.add_argument("--multiline", action="store_true", help="allow line breaks in quotes")
+    rules.add_argument("--free-form-dates", action="store_true", help="read dates in any style")
+
+    parser = ArgumentParser("orderlake", description="Load and report on order files.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable[[Warehouse, Arguments], int | None]) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
-        sub.add_argument("warehouse", help="the folder of the order table and the ledger")
-        sub.set_defaults(run=run)
-        return sub
-
-    runs = (init, upload, pending, load, start, watch, report, insights, compact)
-    add = {run: command(run).add_argument for run in runs}
-    for run in (pending, load, start):
-        add[run]("--landing", help="a folder of CSV files; by default the warehouse's uploads")
-    for run in (load, start, watch):
-        add[run]("--run-time", type=datetime.fromisoformat, help="stands in for unreadable dates")
-        add[run]("--keep-padding", action="store_true", help="leave separators at line ends")
-        add[run]("--multiline", action="store_true", help="let quoted fields hold line breaks")
-        add[run]("--free-form-dates", action="store_true", help="read dates in any style")
-    add[upload]("file", help="the file to land")
-    add[load]("--staged", action="store_true", help="keep each stage's rows and quarantine")
-    add[watch]("--landing", required=True, help="a folder of CSV files")
-    add[watch]("--every", help="keep running and look this often, such as '1 minute'")
-    add[report]("--top", type=int, default=TOP_K, help="the length of the rankings")
-    add[report]("--json", metavar="FOLDER", help="where to publish the reports")
-    add[insights]("--as-of", type=date.fromisoformat, help="the day to look back from")
+    def command(run: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        texts = {"help": run.__doc__, "description": run.__doc__}
+        own = commands.add_parser(run.__name__, parents=shared, **texts)
+        own.add_argument("warehouse", help="the folder of the order table and the ledger")
+        own.set_defaults(run=run)
+        return own
+
+    command(init)
+    command(upload).add_argument("file", help="the file to land")
+    command(pending, source)
+    loading = command(load, source, rules)
+    loading.add_argument("--staged", action="store_true", help="keep each stage's output")
+    command(start, source, rules)
+    watching = command(watch, rules)
+    watching.add_argument("--landing", required=True, help="a folder of CSV files")
+    watching.add_argument("--every", help="keep running and look this often, such as '1 minute'")
+    reporting = command(report)
+    reporting.add_argument("--top", type=int, default=TOP_K, help="the length of the rankings")
+    reporting.add_argument("--json", metavar="FOLDER", help="where to publish the reports")
+    command(insights).add_argument("--as-of", type=date.fromisoformat, help="by default today")
+    command(compact)
     return parser
 
 
-def _options(args: Arguments) -> LoadOptions:
+def _options(args: Namespace) -> LoadOptions:
     return LoadOptions(args.run_time, not args.keep_padding, args.multiline, args.free_form_dates)
 
 
@@ -147,7 +153,7 @@ def _uploads(warehouse: Warehouse) -> DailyLanding:
     return DailyLanding(warehouse.spark, f"{warehouse.path}/uploads")
 
 
-def _landing(warehouse: Warehouse, args: Arguments) -> Landing:
+def _landing(warehouse: Warehouse, args: Namespace) -> Landing:
     return LandingFolder(warehouse.spark, args.landing) if args.landing else _uploads(warehouse)
 
 

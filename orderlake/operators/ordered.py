@@ -33,12 +33,15 @@ class Total:
     sum_type: str = "bigint"
 
     def over(self, value: Column, window: WindowSpec) -> Column:
+        """The measure over a window, whose rows may be single rows or whole slices."""
         return F.sum(value).over(window).cast(self.sum_type)
 
     def of_slice(self, position: Column) -> Column:
+        """The aggregate that stands for a whole slice."""
         return F.sum(self.value)
 
     def combine(self, near: Column, far: Column) -> Column:
+        """The measure from its parts within a row's own slice and beyond it."""
         return F.coalesce(near + far, near, far, F.lit(0))
 
 

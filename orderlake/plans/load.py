@@ -35,6 +35,7 @@ class LoadReport:
 
     @property
     def succeeded(self) -> bool:
+        """Whether no file had to be left pending."""
         return self.files_failed == 0
 
 

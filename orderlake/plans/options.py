@@ -27,6 +27,7 @@ class LoadOptions:
     free_form_dates: bool = False
 
     def open(self, landing: Landing, files: DataFrame) -> CsvFiles:
+        """Work out the layouts of some files of a landing zone."""
         return CsvFiles(files, landing.lines_of(files), self.repair_padding, self.multiline)
 
     def clean_orders(self, rows: DataFrame) -> DataFrame:

@@ -71,6 +71,7 @@ class KeyedTable:
         return max([0, *self._snapshots.finished(), *self._changes.finished()])
 
     def exists(self) -> bool:
+        """Whether the table has opening rows or anything stored."""
         if self._opening is not None:
             return True
         return bool(self._snapshots.finished() or self._changes.finished())

@@ -28,6 +28,7 @@ class MonthlyOrders:
     path: str
 
     def read(self) -> DataFrame:
+        """The orders with their ``month``. A filter on it reads only those folders."""
         stored = read_partitions(self.spark, self.path, f"{schema.ORDERS}, month string")
         return stored.where(F.col("order_id").isNotNull())
 

@@ -28,10 +28,12 @@ class LiveReport:
     editions: Batches
 
     def refresh(self) -> None:
+        """Catch up with the table. A refresh that was cut short is completed."""
         version = self.totals.refresh()
         self.editions.add_once(self.present(self.totals.read()), version)
 
     def read(self) -> DataFrame:
+        """The report as of the last refresh."""
         return self.editions.read_latest()
 
 

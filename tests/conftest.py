@@ -42,6 +42,7 @@ def as_if_huge(spark):
 
 @pytest.fixture(params=["small", "huge"])
 def at_any_size(request):
+    """Run a test both ways: as small inputs are handled, and as huge ones are."""
     if request.param == "huge":
         request.getfixturevalue("as_if_huge")
 
