@@ -83,5 +83,6 @@ def parse_iso(iso: Column) -> Column:
     has_offset = (F.octet_length(iso) > len("yyyy-MM-dd")) & F.substring(tail, 1, 1).isin("+", "-")
     local = F.substring(iso, 1, F.length(iso) - 6).try_cast("timestamp_ntz")
     shifted = local - tail.try_cast("interval hour to minute")
-    moment = F.when(has_offset, shifted).otherwise(iso.try_cast("timestamp_ntz"))
+    # The cast takes a zone only after seconds, and Z changes nothing anyway.
+    moment = F.when(has_offset, shifted).otherwise(F.rtrim(iso, F.lit("Z")).try_cast("timestamp_ntz"))
     return F.when(has_plausible_year(iso), moment)

@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
+from itertools import product
 from random import Random
 
 from orderlake import schema
@@ -123,6 +124,13 @@ def test_dates_match_the_calendar(spark):
     assert dict(zip(values, read_dates(spark, values))) == expected
 
 
+def test_every_way_of_writing_a_time_is_read(spark):
+    ways = product(" T", ["", ":07", ":07.5", ":07.123456"], ["", "Z", "+02:00", "-11:30"])
+    values = [f"2024-01-01{separator}10:00{seconds}{zone}" for separator, seconds, zone in ways]
+    expected = [brute_force.read_date(value) for value in values]
+    assert all(expected) and read_dates(spark, values) == expected
+
+
 def test_a_run_time_with_a_zone_is_taken_in_utc(spark):
     run_time = datetime(2025, 1, 15, 2, tzinfo=timezone(timedelta(hours=2)))
     cleaned = clean.clean_dates(extracted(spark, ["?"]), run_time)
