@@ -104,17 +104,22 @@ class CsvFiles:
     def numbered_rows(self) -> DataFrame:
         """As ``rows``, but with ``row_no`` counting each file's rows from 1 without gaps."""
         rows = self.rows().withColumnRenamed("row_no", "line_no")
+        rows = self._by_file.computed_once(rows, "parsed-rows")
         counted = self._by_file.scan(rows, earlier=Total(F.lit(1)))
         return counted.select("file_name", (F.col("earlier") + 1).alias("row_no"), *ORDER_COLUMNS)
 
     @cached_property
     def _by_file(self) -> OrderedGroups:
-        return OrderedGroups(self._lines, "file_name", ["line_no"])
+        extents = self._layouts.rows.selectExpr(
+            "file_name", "filled_lines AS rows", "header_line_no AS first", "last_line_no AS last"
+        )
+        return OrderedGroups(self._lines, "file_name", ["line_no"], extents)
 
     @cached_property
     def _body(self) -> DataFrame:
         """The records after the header of each readable file, with that file's layout."""
-        layouts = self._layouts.rows.where(F.col("status") == OK).drop("status", "missing_columns")
+        unused = ["status", "missing_columns", "last_line_no", "filled_lines"]
+        layouts = self._layouts.rows.where(F.col("status") == OK).drop(*unused)
         lines = spread_small_input(self._lines)
         lines = self._layouts.attach_to(lines, ["file_name"], ["line_no"], using=layouts)
         body = lines.where(F.col("line_no") > F.col("header_line_no")).drop("header_line_no")

@@ -39,8 +39,9 @@ def version_history(stored: DataFrame, updates: DataFrame) -> DataFrame:
     A row that repeats the one before it starts no version. A stored row has no ``valid_from``.
     """
     writes, by_order = _with_previous(stored, updates)
+    changing = writes.where(~_values().eqNullSafe(F.col("previous"))).drop("previous")
     versions = by_order.scan(
-        writes.where(~_values().eqNullSafe(F.col("previous"))),
+        by_order.computed_once(changing, "versions"),
         earlier=Total(F.lit(1)),
         valid_to=Nearest(F.col("arrived_at"), later=True),
     )
@@ -121,6 +122,7 @@ def _with_previous(stored: DataFrame, updates: DataFrame) -> tuple[DataFrame, Or
     spread over many tasks by ``OrderedGroups``.
     """
     touched = stored.select(*ORDER_COLUMNS).join(_updated_ids(updates), "order_id", "left_semi")
-    writes = union_all([updates.withColumn("is_update", F.lit(True)), touched])
     by_order = OrderedGroups(updates, "order_id", ARRIVAL_COLUMNS)
+    touched = by_order.computed_once(touched, "touched-orders")
+    writes = union_all([updates.withColumn("is_update", F.lit(True)), touched])
     return by_order.scan(writes, previous=Nearest(_values())), by_order

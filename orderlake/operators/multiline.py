@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import csv_lines
+from orderlake.operators.lookup import Lookup
 from orderlake.operators.ordered import Nearest, OrderedGroups, Total
 from orderlake.sources.scratch import materialize
 
@@ -18,11 +19,13 @@ def join_quoted_lines(lines: DataFrame, by_file: OrderedGroups, repair_padding:
     """One row per record, numbered by its first line, with its lines joined by line feeds.
 
     ``lines`` has ``file_name``, ``line_no``, ``line``, ``delimiter`` and any other columns that are
-    constant within a file. A record that never closes properly is represented by its first line
-    alone, which is malformed as it stands. Its text is not gathered, so a stray quote cannot pull
-    the rest of a file into one row.
+    constant within a file, among them the ``width`` of a record in fields. A record that never
+    closes properly, or has too many fields, is represented by its first line alone, which is
+    malformed as it stands. Its text is not gathered, so stray quotes cannot pull the rest of a file
+    into one row.
     """
     marked = materialize(_mark_records(lines, by_file, repair_padding), "marked-lines")
+    marked = _without_wide_records(marked)
     layout = [c for c in lines.columns if c not in ("line_no", "line")]
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     joined = (
@@ -33,8 +36,30 @@ def join_quoted_lines(lines: DataFrame, by_file: OrderedGroups, repair_padding:
     return marked.where(F.col("last_line_no").isNull()).unionByName(joined).drop("last_line_no")
 
 
+def _without_wide_records(marked: DataFrame) -> DataFrame:
+    """Add up each record's fields line by line, and leave only the first line of a wide one."""
+    record = ["file_name", "last_line_no"]
+    wide = (
+        marked.where(F.col("last_line_no").isNotNull())
+        .groupBy(*record, "width")
+        .agg(F.sum("separators").alias("separators"), F.min("line_no").alias("wide_from"))
+        .where(F.col("separators") >= F.col("width"))
+    )
+    wide_from = F.col("wide_from")
+    return (
+        Lookup(wide.select(*record, wide_from), "wide-records")
+        .attach_to(marked.fillna(0, "last_line_no"), record, ["line_no"], "left")
+        .where(wide_from.isNull() | (F.col("line_no") == wide_from))
+        .withColumn("last_line_no", F.when(wide_from.isNull(), F.nullifzero("last_line_no")))
+        .drop("separators", "wide_from")
+    )
+
+
 def _mark_records(lines: DataFrame, by_file: OrderedGroups, repair_padding: bool) -> DataFrame:
-    """The lines to keep, with the ``last_line_no`` of their record if it has several."""
+    """The lines to keep, with the ``last_line_no`` of their record if it has several.
+
+    Such lines also get their number of ``separators``, the delimiters outside quotes.
+    """
     line, delimiter = F.col("line"), F.col("delimiter")
     fresh = csv_lines.repair_line(line, repair_padding)
     continued = csv_lines.repair_line(F.concat(F.lit('"'), line), repair_padding)
@@ -62,4 +87,10 @@ def _mark_records(lines: DataFrame, by_file: OrderedGroups, repair_padding: bool
     )
     last_line_no = F.when(record_end["is_proper"], record_end["line_no"])
     kept = settled.where(~starts_inside | last_line_no.isNotNull())
-    return kept.select(*lines.columns, last_line_no.alias("last_line_no"))
+    closing_quote = F.when(F.col("line_no") < last_line_no, '"').when(last_line_no.isNotNull(), "")
+    on_its_own = F.concat(F.when(starts_inside, continued).otherwise(fresh), closing_quote)
+    return (
+        kept.select(*lines.columns, last_line_no.alias("last_line_no"), on_its_own.alias("text"))
+        .withColumn("separators", F.array_size(csv_lines.split_fields(F.col("text"), delimiter)) - 1)
+        .drop("text")
+    )

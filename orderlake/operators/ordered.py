@@ -12,11 +12,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from orderlake import settings
+from orderlake.sources.scratch import materialize
 
 _SLICES_PER_PARTITION = 8
 _MAX_SLICES = 20_000
@@ -68,14 +69,23 @@ class OrderedGroups:
 
     Without a key, all rows form one group. Only the key and order columns of ``rows`` are read, so
     it may be a cheap stand-in for the frames that are scanned later.
+
+    If the order is one whole number, ``extents`` may give each group's number of ``rows`` and its
+    ``first`` and ``last`` value. The cuts then come from these, and ``rows`` is not read at all.
     """
 
-    def __init__(self, rows: DataFrame, key: str | None, order: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str | None,
+        order: Sequence[str],
+        extents: DataFrame | None = None,
+    ):
         self._keys = [key] if key else []
         self._order = list(order)
         self._position = F.struct(*self._keys, *order)
         positions = rows.select(*self._keys, *order)
-        large_groups = self._sample_cuts(positions)
+        large_groups = self._sample_cuts(positions) if extents is None else self._even_cuts(extents)
         self._is_cut = None
         self._slice_name = f"_slice_{uuid.uuid4().hex[:8]}"
         self._slice = F.lit(0)
@@ -85,6 +95,10 @@ class OrderedGroups:
             search = _count_up_to(self._position, cuts, ArrayType(positions.schema))
             self._slice = F.when(self._is_cut, search).otherwise(0)
 
+    def computed_once(self, rows: DataFrame, label: str) -> DataFrame:
+        """Costly rows, made ready for a scan, which reads them twice if any group is cut."""
+        return rows if self._is_cut is None else materialize(rows, label)
+
     def scan(self, rows: DataFrame, **measures: Total | Nearest) -> DataFrame:
         """Add one column per measure, and one with each row's slice.
 
@@ -123,10 +137,8 @@ class OrderedGroups:
 
     def _sample_cuts(self, positions: DataFrame) -> list[Row]:
         """The groups larger than a slice, each with evenly spaced positions as JSON."""
-        spark = positions.sparkSession
-        slices = min(_SLICES_PER_PARTITION * settings.SHUFFLE_PARTITIONS.get(spark), _MAX_SLICES)
         total = positions.count()
-        slice_rows = max(total // slices, settings.MIN_SLICE_ROWS.get(spark))
+        slice_rows = _slice_rows(positions.sparkSession, total)
         if total <= slice_rows:
             return []
         step = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -143,6 +155,23 @@ class OrderedGroups:
             .collect()
         )
 
+    def _even_cuts(self, extents: DataFrame) -> list[Row]:
+        """As ``_sample_cuts``, taking each group's rows to be spread evenly over its extent."""
+        slice_rows = _slice_rows(extents.sparkSession, extents.agg(F.sum("rows")).first()[0] or 0)
+        slices, first = F.ceil(F.col("rows") / slice_rows), F.col("first")
+
+        def cut(number: Column) -> Column:
+            place = first + F.floor((F.col("last") - first) / slices * number)
+            return F.to_json(F.struct(*self._keys, place.alias(self._order[0])))
+
+        cuts = F.transform(F.sequence(F.lit(1), slices - 1), cut).alias("cuts")
+        return extents.where(F.col("rows") > slice_rows).select(*self._keys, cuts).collect()
+
+
+def _slice_rows(spark: SparkSession, total: int) -> int:
+    slices = min(_SLICES_PER_PARTITION * settings.SHUFFLE_PARTITIONS.get(spark), _MAX_SLICES)
+    return max(total // slices, settings.MIN_SLICE_ROWS.get(spark))
+
 
 def _others(keys: Sequence[str], order: Sequence[str], later: bool) -> WindowSpec:
     """The rows before the current one, or after it, with the closest last."""

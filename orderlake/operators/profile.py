@@ -1,12 +1,13 @@
 """Finding out each file's layout from its first line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import csv_lines
 from orderlake.functions.text import trim_white_space
 from orderlake.operators.frames import union_all
 from orderlake.schema import ORDER_COLUMNS
+from orderlake.sources.scratch import materialize_and_measure
 
 OK = "ok"
 EMPTY = "empty"
@@ -17,8 +18,9 @@ def profile_files(files: DataFrame, lines: DataFrame, repair_padding: bool = Tru
     """One row for each of ``files``, also for those without lines.
 
     ``header`` is the first line that holds anything once repaired, at ``header_line_no``.
-    ``status`` is ``empty`` without a header, ``unreadable`` if that has no known delimiter or
-    broken quotes or if the file is not UTF-8, and otherwise ``ok``. Only then are these set:
+    ``status`` is ``unreadable`` if the file could not be read as UTF-8 or its header has no known
+    delimiter or broken quotes, ``empty`` without a header, and otherwise ``ok``. Only then are
+    these set:
 
     - ``delimiter``
     - ``width``: the most fields that a line may have. Unnamed trailing columns count, although
@@ -27,23 +29,11 @@ def profile_files(files: DataFrame, lines: DataFrame, repair_padding: bool = Tru
     - ``missing_columns``: the order columns not among them, alphabetically and joined by commas
 
     No record before ``first_open_line_no`` spans lines, and none at all does if that is null.
+    ``filled_lines`` hold anything, the last of them at ``last_line_no``.
     """
     line, header, delimiter = F.col("line"), F.col("header"), F.col("delimiter")
     repaired = csv_lines.repair_line(line, repair_padding)
-    may_open = csv_lines.may_end_inside_quotes(line)
-    listed = files.select("file_name", F.lit(1).alias("listed"))
-    first_lines = (
-        union_all([lines.where(repaired != ""), listed])
-        .groupBy("file_name")
-        .agg(
-            F.count("listed").alias("listings"),
-            F.min("line_no").alias("header_line_no"),
-            F.min_by(line, "line_no").alias("line"),
-            F.min(F.when(may_open, F.col("line_no"))).alias("first_open_line_no"),
-            F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"),
-        )
-        .where(F.col("listings") > 0)
-    )
+    first_lines = _with_first_lines(files, lines, repaired != "")
     names = F.transform(
         csv_lines.split_fields(header, delimiter),
         lambda field: F.lower(trim_white_space(csv_lines.unquote(field))),
@@ -56,14 +46,45 @@ def profile_files(files: DataFrame, lines: DataFrame, repair_padding: bool = Tru
     readable = F.col("names").isNotNull()
     as_sent, as_repaired = (csv_lines.count_delimiters(text, delimiter) for text in (line, header))
     missing = F.array_except(F.lit(sorted(ORDER_COLUMNS)), "names")
+    is_empty = header.isNull() & F.col("is_utf8")
     return headers.select(
         "file_name",
-        F.when(header.isNull(), EMPTY).when(readable, OK).otherwise(UNREADABLE).alias("status"),
+        F.when(is_empty, EMPTY).when(readable, OK).otherwise(UNREADABLE).alias("status"),
         "header",
         F.when(readable, delimiter).alias("delimiter"),
         (F.array_size("names") + as_sent - as_repaired).alias("width"),
         "header_line_no",
         "first_open_line_no",
+        "last_line_no",
+        "filled_lines",
         "names",
         F.array_join(missing, ",").alias("missing_columns"),
     )
+
+
+def _with_first_lines(files: DataFrame, lines: DataFrame, is_filled: Column) -> DataFrame:
+    """Each file's extent and first filled ``line``.
+
+    Aggregating text would make Spark sort all lines. So only numbers are aggregated, and the
+    headers are then fetched from among the first few lines of each file.
+    """
+    line, is_listing = F.col("line"), F.col("listed").isNotNull()
+    may_open = csv_lines.may_end_inside_quotes(line)
+    listed = files.select("file_name", F.lit(True).alias("listed"))
+    extents = (
+        union_all([lines.where(line.isNull() | is_filled), listed])
+        .groupBy("file_name")
+        .agg(
+            F.bool_or(is_listing).alias("is_listed"),
+            F.min("line_no").alias("header_line_no"),
+            F.max("line_no").alias("last_line_no"),
+            F.count("line_no").alias("filled_lines"),
+            F.min(F.when(may_open, F.col("line_no"))).alias("first_open_line_no"),
+            F.bool_and(F.coalesce(F.is_valid_utf8(line), is_listing)).alias("is_utf8"),
+        )
+        .where("is_listed")
+    )
+    extents, measured = materialize_and_measure(extents, "extents", deepest=F.max("header_line_no"))
+    heads = lines.where(F.col("line_no") <= F.lit(measured["deepest"]))
+    heads = heads.select("file_name", F.col("line_no").alias("header_line_no"), "line")
+    return extents.join(heads, ["file_name", "header_line_no"], "left")

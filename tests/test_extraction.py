@@ -89,6 +89,13 @@ def test_multiline_fields_keep_blank_lines_and_padding(spark):
     assert tuples(rows, "row_no", "order_id", "price") == [(1, "a;;\r\n\nb", "2")]
 
 
+def test_a_record_that_is_too_wide_is_set_aside_without_being_gathered(spark):
+    lines = ["order_id,price", '"stray', *["a,1"] * 50, 'closed",2,3', "b,4"]
+    csv = csv_files(spark, {"f.csv": lines}, multiline=True)
+    assert tuples(csv.rows(), "order_id") == [("b",)]
+    assert tuples(csv.bad_lines(), "line_no", "line") == [(2, '"stray')]
+
+
 def test_multiline_sample_files_match_a_sequential_reader(spark, data_dir):
     landing = inputs.landing(spark, data_dir)
     files = {name: [] for (name,) in tuples(landing.files, "file_name")}
