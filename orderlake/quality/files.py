@@ -10,11 +10,12 @@ from orderlake.operators.clean import clean_lines, clean_orders, line_counts
 from orderlake.operators.copies import find_copies
 from orderlake.operators.extract import CsvFiles
 from orderlake.operators.frames import union_all
-from orderlake.operators.lookup import Lookup
+from orderlake.operators.lookup import Lookup, salted_join
 from orderlake.operators.merge import last_per_key
 from orderlake.operators.ordered import OrderedGroups, Total
 from orderlake.schema import ORDER_COLUMNS, VALUE_COLUMNS
 from orderlake.sources.ledger import Stage, unfinished_files
+from orderlake.sources.scratch import materialize
 
 _HASH_SEEDS = (1, 2)
 
@@ -73,15 +74,16 @@ def reconcile_files(csv: CsvFiles, stored: DataFrame, run_time: datetime) -> Dat
     """Per file, how many of its orders the stored table lacks, holds otherwise, or holds as sent.
 
     An imputed date is not compared, since it depends on when the file was loaded. An order that
-    many files restate enters the join once per file, and adaptive execution splits it if need be.
+    many files restate enters the join once per file, and is spread over several tasks.
     """
     sent = last_per_key(clean_orders(csv.rows(), run_time), ["file_name", "order_id"], ["row_no"])
     held = F.col("held")
     same = {c: F.col(c).eqNullSafe(held[c]) for c in VALUE_COLUMNS}
     same_sale = same["customer_id"] & same["product_id"] & same["quantity"] & same["price"]
     matches = same_sale & (same["order_date"] | F.col("date_imputed"))
+    table = stored.select("order_id", F.struct(*same).alias("held"))
     counts = (
-        sent.join(stored.select("order_id", F.struct(*same).alias("held")), "order_id", "left")
+        salted_join(materialize(sent, "sent"), table, ["order_id"], F.xxhash64("file_name"), "left")
         .groupBy("file_name")
         .agg(
             F.count("*").alias("file_orders"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.frames import union_all
-from orderlake.operators.lookup import Lookup
+from orderlake.operators.lookup import Lookup, salted_join
 from orderlake.sources.scratch import materialize
 
 
@@ -101,7 +101,7 @@ def _add_set_aside_buyers(pairs: DataFrame, large: DataFrame, min_customers: int
     """Complete each pair's count with the buyers that were set aside for either product.
 
     One set aside for both products is shared for certain. One set aside for a single product is
-    looked up among the buyers of the other; adaptive execution splits that join if it is skewed.
+    looked up among the buyers of the other, in a salted join, as a best seller has very many pairs.
     """
     aside_a, aside_b = F.col("set_aside_a"), F.col("set_aside_b")
 
@@ -111,7 +111,7 @@ def _add_set_aside_buyers(pairs: DataFrame, large: DataFrame, min_customers: int
         )
 
     pair = ["product_a", "product_b", "buyers_a", "buyers_b"]
-    proposed = F.col("proposed")
+    purchase, proposed = ["customer_id", "product_id"], F.col("proposed")
     settled = pairs.where(aside_a == aside_b).select(
         *pair, (proposed + F.array_size(aside_a)).alias("shared_customers")
     )
@@ -121,10 +121,11 @@ def _add_set_aside_buyers(pairs: DataFrame, large: DataFrame, min_customers: int
     )
     certain = proposed + F.array_size(F.array_intersect(aside_a, aside_b))
     possible = proposed + F.array_size(F.array_union(aside_a, aside_b))
+    open_pairs = pairs.where((aside_a != aside_b) & (possible >= min_customers))
+    questions = open_pairs.select(*pair, certain.alias("certain"), F.inline(checks))
+    spread = F.xxhash64("product_a", "product_b")
     checked = (
-        pairs.where((aside_a != aside_b) & (possible >= min_customers))
-        .select(*pair, certain.alias("certain"), F.inline(checks))
-        .join(large, ["customer_id", "product_id"], "left")
+        salted_join(materialize(questions, "questions"), large, purchase, spread, "left")
         .groupBy(*pair)
         .agg((F.max("certain") + F.count("basket")).alias("shared_customers"))
     )
