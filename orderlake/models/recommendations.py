@@ -1,41 +1,48 @@
-"""New products to suggest to each customer, by item-to-item neighbours.
+"""New products to suggest to each customer, from the product families that they favour.
 
-Two products are neighbours when customers buy one right after the other. That makes one link per
-purchase, not one per pair of purchases, and each purchase then proposes a fixed number of its
-product's best neighbours. So the work grows with the purchases, and never with customers times
-products. Scores are integers, which add up to the same in any order.
+Two products are linked when customers buy one right after the other, which makes one link per
+purchase. Families are found from all links by label propagation that raises their modularity (Barber
+and Clark, 2009). A customer's next purchase is then taken to fall in a family as often as their past
+ones did, or else anywhere, and there on each product by its recent momentum.
 
-Inside the job a product goes by its ``rank`` in recent popularity, from 0.
+Within a family the order of products is the same for everybody, so each purchase has to name only a
+few candidates for the best ones to be among them. The work grows with the purchases, and never with
+customers times products. Inside the job a product goes by its ``rank`` in momentum, from 0.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.numbers import sum_or_zero
 from orderlake.functions.periods import day_number, day_number_of, midnight
+from orderlake.operators.frames import union_all
 from orderlake.operators.lookup import Lookup
 from orderlake.operators.ordered import Nearest, OrderedGroups, Total
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import materialize, materialize_and_measure
 
 # A purchase counts towards a product's momentum with a weight that falls to a third in this time.
 _MOMENTUM_DAYS = 90
 
-# Added to a product's buyers, so that the links of a rarely bought product weigh little.
-_PRIOR_BUYERS = 10
-
-# Weights and scores are whole multiples of one part in this many.
+# Weights are whole multiples of one part in this many, and so add up to the same in any order.
 _WEIGHT_PARTS = 1_000_000
-_SCORE_PARTS = 1_000
+
+# The whole catalogue is one more family, in which every customer is credited with some purchases.
+_CATALOGUE = -1
+_PRIOR_PURCHASES = 2
+
+# Added to a family's momentum, so that the leftovers of one that no longer sells weigh little.
+_PRIOR_MOMENTUM = 10 * _WEIGHT_PARTS
 
 
 def product_recommendations(
-    orders: DataFrame, as_of: date, per_customer: int = 5, neighbours: int = 10
+    orders: DataFrame, as_of: date, per_customer: int = 5, passes: int = 4
 ) -> DataFrame:
     """The best products that each customer had not bought before ``as_of``, by ``position``.
 
-    Where neighbours give too few, the most popular products make up the rest. A customer gets fewer
-    than ``per_customer`` only if no more are left in the catalogue.
+    Families grow over ``passes`` through all links. A customer gets fewer than ``per_customer``
+    products only if no more are left in the catalogue.
     """
     purchases = materialize(
         orders.dropna(subset=["customer_id", "product_id"])
@@ -44,24 +51,18 @@ def product_recommendations(
         .agg((day_number_of(as_of) - F.max(day_number())).alias("age")),
         "purchases",
     )
-    products = Lookup(_ranked_products(purchases), "products", count=F.count("*"))
+    products = Lookup(_ranked_products(purchases), "products")
     ranks = products.rows.select("product_id", "rank")
-    sequences = materialize(
-        OrderedGroups(purchases, "customer_id", ["age", "product_id"]).scan(
-            products.attach_to(purchases, ["product_id"], ["customer_id"], using=ranks),
-            newer=Total(F.lit(1)),
-            next_rank=Nearest(F.col("rank")),
-        ),
-        "purchase-sequences",
-    )
-    similar = Lookup(_best_neighbours(sequences, products, neighbours), "neighbours")
+    bought = products.attach_to(purchases, ["product_id"], ["customer_id"], using=ranks)
+    by_customer = OrderedGroups(purchases, "customer_id", ["age", "product_id"])
+    families = _families(by_customer.scan(bought, next_rank=Nearest(F.col("rank"))), passes)
+    shelves = Lookup(_shelves(products.rows, families), "shelves")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank")
     chosen = (
-        similar.attach_to(sequences, ["rank"], ["customer_id"], "left")
-        .select("customer_id", F.inline(_votes(per_customer)))
+        union_all([_candidates(bought, shelves, per_customer), bought.select("customer_id", "rank")])
         .groupBy("customer_id", "rank")
         .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
-        .where(~F.col("is_owned") & (F.col("rank") < products.measured["count"]))
+        .where(~F.col("is_owned"))
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= per_customer)
     )
@@ -70,57 +71,78 @@ def product_recommendations(
 
 
 def _ranked_products(purchases: DataFrame) -> DataFrame:
-    """Each product's ``buyers``, its ``momentum``, and its ``rank`` by that."""
+    """Each product's ``momentum``, and its ``rank`` by that."""
     weight = F.floor(_WEIGHT_PARTS * F.exp(-F.col("age") / _MOMENTUM_DAYS))
-    totals = materialize(
-        purchases.groupBy("product_id").agg(
-            F.count("*").alias("buyers"), F.sum(weight).alias("momentum")
-        ),
-        "product-momentum",
-    )
+    totals = purchases.groupBy("product_id").agg(F.sum(weight).alias("momentum"))
+    totals = materialize(totals, "product-momentum")
     ranking = OrderedGroups(totals, None, ["momentum", "product_id"])
     return ranking.scan(totals, rank=Total(F.lit(1), later=True)).select(*totals.columns, "rank")
 
 
-def _best_neighbours(sequences: DataFrame, products: Lookup, neighbours: int) -> DataFrame:
-    """Per product, its neighbours by share of its buyers, favouring those that still sell."""
-    both_ways = F.stack(F.lit(2), "rank", "next_rank", "next_rank", "rank")
-    links = (
-        sequences.where(F.col("next_rank").isNotNull())
-        .select(both_ways.alias("source", "rank"))
-        .groupBy("source", "rank")
-        .count()
-    )
-    sources = products.rows.select("rank", "buyers").toDF("source", "base")
-    links = products.attach_to(links, ["rank"], ["source"])
-    links = products.attach_to(links, ["source"], ["rank"], using=sources)
-    freshness = F.col("momentum") / F.col("buyers")
-    score = F.floor(_SCORE_PARTS * freshness * F.col("count") / (F.col("base") + _PRIOR_BUYERS))
-    best_first = Window.partitionBy("source").orderBy(F.desc("score"), "rank")
-    return (
-        links.withColumn("score", score)
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= neighbours)
-        .groupBy("source")
-        .agg(F.collect_list(F.struct("rank", "score")).alias("neighbours"))
-        .withColumnRenamed("source", "rank")
+def _families(sequences: DataFrame, passes: int) -> DataFrame:
+    """The ``family`` of each linked product.
+
+    In each pass a product joins the family that it has the most links to beyond chance. In the
+    first, that has to be a more popular product's, or two products would just swap families.
+    """
+    both_ways = F.stack(F.lit(2), "rank", "next_rank", "next_rank", "rank").alias("source", "rank")
+    links = sequences.dropna(subset="next_rank").select(both_ways).groupBy("source", "rank").count()
+    links, measured = materialize_and_measure(links, "links", ends=sum_or_zero("count"))
+    degrees = links.groupBy("rank").agg(F.sum("count").alias("degree"))
+    members = degrees.withColumn("family", F.col("rank"))
+    family, own = F.col("family"), F.col("own_family")
+    for number in range(passes):
+        volumes = Lookup(members.groupBy("family").agg(F.sum("degree").alias("volume")), "volumes")
+        known = Lookup(volumes.attach_to(members, ["family"], ["rank"]), "families")
+        sources = known.rows.selectExpr("rank AS source", "degree", "family AS own_family")
+        offers = known.attach_to(links, ["rank"], ["source"], using=known.rows.drop("degree"))
+        offers = offers.groupBy("source", "family", "volume").agg(F.sum("count").alias("links"))
+        others = F.col("volume") - F.when(family == own, F.col("degree")).otherwise(0)
+        gain = F.col("links") - others / measured["ends"] * F.col("degree")
+        allowed = (gain > 0) & (F.lit(number > 0) | (family < own))
+        best = F.min(F.when(allowed, F.struct(-gain, family)))["family"]
+        members = materialize(
+            known.attach_to(offers, ["source"], ["family"], using=sources)
+            .groupBy(F.col("source").alias("rank"), "degree")
+            .agg(F.coalesce(best, F.min(own)).alias("family")),
+            "members",
+        )
+    return members.select("rank", "family")
+
+
+def _shelves(products: DataFrame, families: DataFrame) -> DataFrame:
+    """Each product in its family and in the catalogue, with its ``place`` and ``share`` there."""
+    both = F.explode(F.array(F.coalesce("family", "rank"), F.lit(_CATALOGUE))).alias("family")
+    entries = products.join(families, "rank", "left").select("rank", "momentum", both)
+    entries, momentum = materialize(entries, "shelf-entries"), F.col("momentum")
+    placed = OrderedGroups(entries, "family", ["rank"]).scan(
+        entries, place=Total(F.lit(1)), above=Total(momentum), below=Total(momentum, later=True)
     )
+    share = momentum / (F.col("above") + momentum + F.col("below") + _PRIOR_MOMENTUM)
+    return placed.select("family", "place", "rank", share.alias("share"))
 
 
-def _votes(per_customer: int) -> Column:
-    """What one purchase says: scores for its neighbours, a veto on its own product, and reserves.
+def _candidates(bought: DataFrame, shelves: Lookup, per_customer: int) -> DataFrame:
+    """Products with the ``score`` that one of a customer's families gives them.
 
-    A customer with n products gets the top n + ``per_customer`` as reserves, which is enough even
-    if all n are among them. The newest purchase names the first few and every other one more.
+    A customer with n products of a family is offered its first n + ``per_customer``, which is enough
+    even if all n are among them. The first purchase names the first few and every other one more.
     """
-
-    def vote(rank: Column, score: int | None) -> Column:
-        return F.struct(rank.alias("rank"), F.lit(score).cast("bigint").alias("score"))
-
-    last = F.col("newer") + per_customer
-    reserves = F.sequence(F.when(F.col("newer") == 0, 0).otherwise(last), last)
-    return F.concat(
-        F.coalesce("neighbours", F.array()),
-        F.array(vote(F.col("rank"), None)),
-        F.transform(reserves, lambda rank: vote(rank, 0)),
+    families = shelves.rows.select("rank", "family")
+    owned = shelves.attach_to(bought, ["rank"], ["customer_id"], using=families)
+    taste = F.concat_ws(" ", F.col("family").cast("string"), "customer_id").alias("taste")
+    owned = materialize(owned.select("customer_id", "family", "rank", taste), "owned")
+    counted = OrderedGroups(owned, "taste", ["rank"]).scan(
+        owned, earlier=Total(F.lit(1)), later=Total(F.lit(1), later=True)
+    )
+    earlier = F.col("earlier")
+    last = earlier + per_customer
+    liking = F.when(F.col("family") == _CATALOGUE, _PRIOR_PURCHASES)
+    wanted = counted.select(
+        "customer_id",
+        "family",
+        liking.otherwise(earlier + 1 + F.col("later")).alias("liking"),
+        F.explode(F.sequence(F.when(earlier == 0, 0).otherwise(last), last)).alias("place"),
     )
+    offered = shelves.attach_to(wanted, ["family", "place"], ["customer_id"])
+    return offered.select("customer_id", "rank", (F.col("liking") * F.col("share")).alias("score"))

@@ -116,7 +116,7 @@ def _refine(points: DataFrame, centres: np.ndarray, segments: int) -> np.ndarray
             .collect()
         )
         if not groups:
-            break
+            return centres
         means = [group.mean for group in groups]
         outliers = [group.farthest for group in groups if group.is_mixed]
         if len(groups) < segments and outliers:
@@ -125,6 +125,6 @@ def _refine(points: DataFrame, centres: np.ndarray, segments: int) -> np.ndarray
         moved_to = _by_revenue(np.array(means))
         movers = assigned.where(_nearest(moved_to)["segment"] != nearest["segment"]).count()
         if movers <= _SETTLED_SHARE * sum(group.size for group in groups):
-            break
+            return centres
         centres = moved_to
-    return centres
+    raise RuntimeError(f"The segments have not settled after {_MAX_PASSES} passes.")

@@ -90,6 +90,12 @@ def test_as_many_segments_are_used_as_there_are_different_customers(spark, price
     assert len(kinds) == len({segment for _, segment in kinds}) == len(set(prices))
 
 
+def test_segments_that_do_not_settle_are_an_error(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("orderlake.models.segments._MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        modelling.customer_segments(spark, data_dir)
+
+
 def test_forecast_covers_every_known_product_and_month(spark, tables):
     _, expected = run_sql(
         tables,
