@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.periods import moment, utc_now
 from orderlake.plans.export import export_reports
+from orderlake.plans.journal import LOADED, load_with_journal
 from orderlake.plans.load import load_new_files
 from orderlake.plans.options import LoadOptions
 from orderlake.plans.stages import run_stages
@@ -59,6 +60,10 @@ def load(warehouse: Warehouse, args: Namespace) -> int:
     if args.staged:
         run = run_stages(landing, warehouse, _options(args))
         return _conclude(run.files_loaded, run.files_failed, {})
+    if args.journal:
+        entries = load_with_journal(landing, warehouse, _options(args))
+        is_loaded = F.col("outcome") == LOADED
+        return _conclude(*entries.agg(F.count_if(is_loaded), F.count_if(~is_loaded)).first(), {})
     report = load_new_files(landing, warehouse, _options(args))
     return _conclude(report.files_loaded, report.files_failed, report.line_counts)
 
@@ -70,11 +75,14 @@ def start(warehouse: Warehouse, args: Namespace) -> int:
     return _conclude(loaded.files_loaded, loaded.files_failed, loaded.line_counts)
 
 
-def watch(warehouse: Warehouse, args: Namespace) -> None:
+def watch(warehouse: Warehouse, args: Namespace) -> int:
     """Load files as they land in a folder, with Structured Streaming."""
     folder = LandingFolder(warehouse.spark, args.landing)
     run = StreamRun(f"{warehouse.path}/watch", args.every)
     load_arriving_files(folder.watch(), folder, warehouse, run, _options(args)).awaitTermination()
+    left = warehouse.pending(folder.files).count()
+    print(f"files left pending: {left}")
+    return FILES_FAILED if left else 0
 
 
 def report(warehouse: Warehouse, args: Namespace) -> None:
@@ -88,8 +96,8 @@ def report(warehouse: Warehouse, args: Namespace) -> None:
 
 def insights(warehouse: Warehouse, args: Namespace) -> None:
     """Print takeaways on the five reports, as Markdown."""
-    reports = report_bundle(_stored_orders(warehouse))
-    takeaways = sales_commentary(reports, args.as_of or utc_now().date()).collect()
+    as_of = args.as_of or utc_now().date()
+    takeaways = sales_commentary(_stored_orders(warehouse), as_of).collect()
     for heading, rows in groupby(takeaways, lambda row: row.heading):
         print(f"**{heading}**", *(f"- {row.takeaway}" for row in rows), "", sep="\n")
 
@@ -131,8 +139,9 @@ def _parser() -> ArgumentParser:
     command(init)
     command(upload).add_argument("file", help="the file to land")
     command(pending, source)
-    loading = command(load, source, rules)
+    loading = command(load, source, rules).add_mutually_exclusive_group()
     loading.add_argument("--staged", action="store_true", help="keep each stage's output")
+    loading.add_argument("--journal", action="store_true", help="keep counts and an audit trail")
     command(start, source, rules)
     watching = command(watch, rules)
     watching.add_argument("--landing", required=True, help="a folder of CSV files")

@@ -1,4 +1,7 @@
-"""Turning the six text columns into typed, valid orders. Nothing here shuffles or can fail."""
+"""Turning the six text columns into typed, valid orders. No value can make that fail.
+
+Rows are cleaned one by one, except that free-form dates are read file by file.
+"""
 
 from datetime import datetime
 
@@ -7,9 +10,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import dates, numbers, text
 from orderlake.functions.periods import moment
-from orderlake.operators.free_dates import read_any_style
+from orderlake.operators.free_dates import read_by_file
 from orderlake.operators.tuning import compile_separately, filter_computed
-from orderlake.schema import ID_COLUMNS, PRICE_TYPE, QUANTITY_TYPE
+from orderlake.schema import ID_COLUMNS, ORDER_COLUMNS, PRICE_TYPE, QUANTITY_TYPE
 
 _NUMBER_TYPES = {"quantity": QUANTITY_TYPE, "price": PRICE_TYPE}
 
@@ -43,7 +46,7 @@ def clean_numbers(rows: DataFrame) -> DataFrame:
 def clean_dates(rows: DataFrame, run_time: datetime, free_form_dates: bool = False) -> DataFrame:
     """Read the order date. What cannot be read becomes ``run_time`` and is flagged."""
     if free_form_dates:
-        read = read_any_style(rows, "order_date").withColumn("order_date", F.col("reading"))
+        read = read_by_file(rows, "order_date").withColumn("order_date", F.col("reading"))
         rows = read.select(*rows.columns)
     else:
         for step in (dates.year_first, dates.number_the_month, dates.parse_iso):
@@ -58,8 +61,20 @@ def clean_values(rows: DataFrame, run_time: datetime, free_form_dates: bool = Fa
 
 def clean_orders(rows: DataFrame, run_time: datetime, free_form_dates: bool = False) -> DataFrame:
     """The rows that have all three ids, cleaned, with the flags of ``FILL_FLAGS``."""
-    complete = filter_computed(clean_ids(rows), F.col("complete")).drop("missing_ids", "complete")
-    return clean_dates(clean_numbers(complete), run_time, free_form_dates)
+    if free_form_dates:
+        # A rejected row still shows how its file writes dates.
+        kept = clean_values(rows, run_time, free_form_dates).where("complete")
+    else:
+        complete = filter_computed(clean_ids(rows), F.col("complete"))
+        kept = clean_dates(clean_numbers(complete), run_time)
+    return kept.drop("missing_ids", "complete")
+
+
+def check_orders(rows: DataFrame, run_time: datetime, free_form_dates: bool = False) -> DataFrame:
+    """``clean_values``, with the texts as they were ``given`` for rows that are not complete."""
+    with_texts = rows.withColumn("given", F.struct(*ORDER_COLUMNS))
+    checked = clean_ids(with_texts).withColumn("given", F.when(~F.col("complete"), F.col("given")))
+    return clean_dates(clean_numbers(compile_separately(checked)), run_time, free_form_dates)
 
 
 def rejected_orders(rows: DataFrame) -> DataFrame:
@@ -70,8 +85,10 @@ def rejected_orders(rows: DataFrame) -> DataFrame:
 
 def clean_lines(lines: DataFrame, run_time: datetime, free_form_dates: bool = False) -> DataFrame:
     """``clean_values`` for ``CsvFiles.parsed_lines``; ``complete`` is null for malformed ones."""
-    cleaned = clean_values(compile_separately(lines), run_time, free_form_dates)
-    return cleaned.withColumn("complete", F.when(F.col("reason").isNull(), F.col("complete")))
+    well_formed = F.col("reason").isNull()
+    rows = lines.withColumn("order_date", F.when(well_formed, F.col("order_date")))
+    cleaned = clean_values(compile_separately(rows), run_time, free_form_dates)
+    return cleaned.withColumn("complete", F.when(well_formed, F.col("complete")))
 
 
 def line_counts() -> list[Column]:

@@ -144,14 +144,13 @@ def read_any_style(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def parse_free_form_dates(extracted: DataFrame, run_time: datetime) -> DataFrame:
-    """Each row's order date as ``written`` and as read, with its ``style``.
+def read_by_file(rows: DataFrame, column: str) -> DataFrame:
+    """Add the ``reading`` of a column of dates, its ``style``, and whether it ``is_ambiguous``.
 
-    An ambiguous date follows its file: it is read day first if more of that file's dates can only
-    be day first than can only be month first. An unreadable date becomes ``run_time``.
+    An ambiguous date follows its ``file_name``: it is read day first if more of that file's dates
+    can only be day first than can only be month first. So ``rows`` should hold whole files.
     """
-    written = extracted.select("file_name", "row_no", F.col("order_date").alias("written"))
-    read = materialize(read_any_style(spread_small_input(written), "written"), "date-readings")
+    read = materialize(read_any_style(rows, column), "date-readings")
     style, other_reading = F.col("style"), F.col("other_reading")
     is_ambiguous = F.coalesce(other_reading != F.col("reading"), F.lit(False))
     day_first_files = (
@@ -161,20 +160,30 @@ def parse_free_form_dates(extracted: DataFrame, run_time: datetime) -> DataFrame
         .where("swaps")
     )
     swapped = is_ambiguous & F.col("swaps")
-    order_date = F.coalesce(F.when(swapped, other_reading), "reading", moment(run_time))
     return (
         Lookup(day_first_files, "day-first-files")
-        .attach_to(read, ["file_name"], ["row_no"], "left")
+        .attach_to(read, ["file_name"], rows.columns, "left")
         .select(
-            *written.columns,
-            order_date.alias("order_date"),
+            *rows.columns,
+            F.when(swapped, other_reading).otherwise(F.col("reading")).alias("reading"),
             F.when(swapped, DAY_FIRST).otherwise(style).alias("style"),
             is_ambiguous.alias("is_ambiguous"),
-            F.col("reading").isNull().alias("date_imputed"),
         )
     )
 
 
+def parse_free_form_dates(extracted: DataFrame, run_time: datetime) -> DataFrame:
+    """Each row's order date as ``written`` and as ``read_by_file``, or else ``run_time``."""
+    written = extracted.select("file_name", "row_no", F.col("order_date").alias("written"))
+    return read_by_file(spread_small_input(written), "written").select(
+        *written.columns,
+        F.coalesce("reading", moment(run_time)).alias("order_date"),
+        "style",
+        "is_ambiguous",
+        F.col("reading").isNull().alias("date_imputed"),
+    )
+
+
 def _time_in_utc(clock: Column) -> Column:
     """The interval from the written day's midnight in UTC; null for an impossible time."""
     hour, minute, second, half, zone, sign, zone_hour, zone_minute = (

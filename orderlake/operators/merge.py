@@ -32,28 +32,15 @@ def latest_per_order(updates: DataFrame) -> DataFrame:
 def merge_rows(
     stored: DataFrame, changes: DataFrame, key: str, precedence: Sequence[str]
 ) -> DataFrame:
-    """Every key's row of greater ``precedence``, from two frames that each have one row per key."""
-    row = F.struct(*precedence, *(c for c in stored.columns if c not in (key, *precedence)))
-    return (
-        stored.select(key, row.alias("stored"))
-        .join(changes.select(key, row.alias("changed")), key, "full")
-        .select(key, F.greatest("stored", "changed").alias("winner"))
-        .select(*(c if c == key else f"winner.{c}" for c in stored.columns))
-    )
-
-
-def merge_few_rows(
-    stored: DataFrame, changes: DataFrame, key: str, precedence: Sequence[str]
-) -> DataFrame:
-    """As ``merge_rows``, for ``changes`` that are few and may repeat a key.
+    """Every key's row of greatest ``precedence``. Only ``changes`` may repeat a key.
 
     These joins let Spark broadcast the changed keys if it finds them small enough, which a full
     outer join never does. The stored rows that no change touches then pass without a shuffle.
     """
-    stored = stored.where(F.col(key).isNotNull())
-    changed_keys = changes.select(key)
-    contested = union_all([changes, stored.join(changed_keys, key, "left_semi")])
-    untouched = stored.join(changed_keys, key, "left_anti")
+    changed_keys = changes.select(F.col(key).alias("_changed"))
+    is_changed = F.col(key).eqNullSafe(F.col("_changed"))
+    contested = union_all([changes, stored.join(changed_keys, is_changed, "left_semi")])
+    untouched = stored.join(changed_keys, is_changed, "left_anti")
     return union_all([last_per_key(contested, [key], precedence), untouched])
 
 

@@ -5,7 +5,6 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.extract import CsvFiles
 from orderlake.operators.lookup import Lookup
 from orderlake.operators.merge import last_per_key
 from orderlake.plans.notices import report_file_problems
@@ -38,11 +37,9 @@ def load_upload_history(
 
     # Two uploads of a day share a file name, so each is read under a name of its own.
     upload = F.concat(F.lit("upload "), F.col("upload_id").cast("string"))
-    csv = CsvFiles(
+    csv = options.csv_files(
         seen.select(upload.alias("file_name")),
         lines.select(upload.alias("file_name"), "line_no", "line"),
-        options.repair_padding,
-        options.multiline,
     )
     report_file_problems(csv, warehouse)
     readable = seen.withColumn("upload", upload).join(
@@ -56,6 +53,6 @@ def load_upload_history(
         csv.rows().withColumnRenamed("file_name", "upload"), ["upload"], ["row_no"]
     )
     warehouse.orders.upsert(options.clean_orders(rows))
-    warehouse.record(loaded.rows, *Stage)
+    warehouse.record(loaded.rows, Stage.LOAD)
     warehouse.tidy()
     return loaded

@@ -13,7 +13,7 @@ from orderlake.plans.notices import report_file_problems
 from orderlake.plans.options import DEFAULTS, LoadOptions
 from orderlake.sources.landing import Landing
 from orderlake.sources.ledger import Stage
-from orderlake.sources.warehouse import Warehouse
+from orderlake.sources.warehouse import Warehouse, upsert_or_quarantine
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,7 @@ class LoadReport:
     ``files`` has each file that was pending, with its ``status`` and ``missing_columns``.
     ``line_counts`` says how many lines were malformed, dropped, kept and filled in. It is
     counted in passing, for monitoring, and counts lines twice if their task has to be run again.
+    ``load_with_journal`` stores exact counts for each file.
     """
 
     files: DataFrame
@@ -81,11 +82,15 @@ def store_files(
 def record_files(report: LoadReport, warehouse: Warehouse) -> None:
     """The second half of a load: mark the stored files as done, so that no run takes them again."""
     if report.files_loaded:
-        warehouse.record(report.loaded_files, *Stage)
+        warehouse.record(report.loaded_files, Stage.LOAD)
 
 
 def upsert_updates(updates: DataFrame, warehouse: Warehouse) -> None:
-    """Merge cleaned rows that carry their own ``arrived_at``, then record their files as loaded."""
-    warehouse.orders.upsert(updates)
+    """Merge cleaned rows that carry their own ``arrived_at``, then record their files as loaded.
+
+    A row without an order id goes to the table's quarantine.
+    """
+    warehouse.check()
+    upsert_or_quarantine(updates, warehouse.orders)
     warehouse.record(updates.select("file_name").distinct(), Stage.LOAD)
     warehouse.tidy()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from orderlake.functions.periods import utc_now
 from orderlake.operators import clean
 from orderlake.operators.extract import CsvFiles
+from orderlake.operators.line_ends import split_at_carriage_returns
 from orderlake.sources.landing import Landing
 
 
@@ -18,17 +19,28 @@ class LoadOptions:
     - ``run_time`` stands in for dates that cannot be read. By default it is the present.
     - ``repair_padding`` removes runs of separators from the ends of lines.
     - ``multiline`` lets quoted fields hold line breaks.
-    - ``free_form_dates`` reads dates in any style, which is slower than the fixed list of forms.
+    - ``free_form_dates`` reads dates in any style, with day and month in each file's own order.
+      That takes whole files, and is slower than the fixed list of forms.
+    - ``split_carriage_returns`` ends a line at every carriage return, for lines that come from a
+      table. Files in a folder are always read that way.
     """
 
     run_time: datetime | None = None
     repair_padding: bool = True
     multiline: bool = False
     free_form_dates: bool = False
+    split_carriage_returns: bool = False
 
     def open(self, landing: Landing, files: DataFrame) -> CsvFiles:
         """Work out the layouts of some files of a landing zone."""
-        return CsvFiles(files, landing.lines_of(files), self.repair_padding, self.multiline)
+        return self.csv_files(files, landing.lines_of(files))
+
+    def csv_files(self, files: DataFrame, lines: DataFrame) -> CsvFiles:
+        lines = split_at_carriage_returns(lines) if self.split_carriage_returns else lines
+        return CsvFiles(files, lines, self.repair_padding, self.multiline)
+
+    def check_orders(self, rows: DataFrame) -> DataFrame:
+        return clean.check_orders(rows, self.run_time or utc_now(), self.free_form_dates)
 
     def clean_orders(self, rows: DataFrame) -> DataFrame:
         return clean.clean_orders(rows, self.run_time or utc_now(), self.free_form_dates)

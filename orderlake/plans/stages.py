@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.periods import moment, utc_now
-from orderlake.operators.clean import counts_per_file, rejected_orders
+from orderlake.operators.clean import counts_per_file
 from orderlake.operators.extract import CsvFiles
-from orderlake.operators.frames import union_all
 from orderlake.operators.lookup import Lookup
 from orderlake.operators.tuning import spread_small_input
 from orderlake.plans.notices import report_cleaning, report_file_problems
@@ -53,11 +52,8 @@ def clean_stage(
     output = warehouse.cleaned
     new = _only(extracted, output.without_staged(warehouse.pending(extracted.files)))
     if new is not None:
-        batch = output.rows.add(options.clean_orders(new.rows))
-        output.quarantine.add(rejected_orders(new.rows), batch)
-        kept = output.rows.read([batch]).withColumn("complete", F.lit(True))
-        dropped = output.quarantine.read([batch]).selectExpr("file_name", "false AS complete")
-        counts = counts_per_file(union_all([kept, dropped]))
+        batch = output.rows.add(options.check_orders(new.rows))
+        counts = counts_per_file(output.rows.read([batch]))
         output.finish(new.files.join(counts, "file_name", "left").fillna(0), batch)
         report_cleaning(output.files.read([batch]), warehouse)
     _record(output, warehouse, Stage.CLEAN)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from orderlake.functions.numbers import revenue
 from orderlake.functions.periods import month_number
 from orderlake.reports.rankings import RANKED_DIMENSIONS, by_item
-from orderlake.sources.batches import Batches
 from orderlake.sources.keyed_table import KeyedTable
+from orderlake.sources.scratch import materialize, scratch_scope
 
 # The counts tell a total of zero from a group that has no value, or no order, left.
 _SUMS = {
@@ -22,11 +22,12 @@ _SUMS = {
 
 
 class RunningTotals:
-    """Stored totals per group, each set of them numbered by the table version that it describes.
+    """Stored totals per group, in a table whose version is that of the orders it describes.
 
-    A refresh takes back what the orders written since had contributed, and adds what they do now.
-    It goes by versions and not by loads, so it may be skipped, repeated or interrupted at will.
-    ``with_keys`` turns orders into rows that have the ``keys`` columns, given with their types.
+    A refresh takes back what the orders written since had contributed, adds what they do now, and
+    writes only the totals that this changes. It goes by versions and not by loads, so it may be
+    skipped, repeated or interrupted at will. ``with_keys`` turns orders into rows that have the
+    ``keys`` columns, given with their types.
     """
 
     def __init__(
@@ -39,28 +40,41 @@ class RunningTotals:
         self._orders = orders
         self._keys = list(keys)
         self._with_keys = with_keys
-        columns = ", ".join(f"{name} {kind}" for name, kind in {**keys, **_SUMS}.items())
-        self._versions = Batches(orders.spark, path, columns)
+        columns = {"group_key": "string", "version": "bigint", **keys, **_SUMS}
+        ddl = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+        self._totals = KeyedTable(orders.spark, path, ddl, "group_key", ["version"])
 
     def refresh(self) -> int:
         """Catch up with the table and return its version. Only the first call adds it all up."""
         self._orders.create()
-        done, version = self._versions.latest(), self._orders.version
-        if done == version:
-            return version
-        if done is None:
-            parts = self._contributions(self._orders.read(version).withColumn("sign", F.lit(1)))
-        else:
-            changes = self._contributions(self._orders.changes_between(done, version))
-            parts = self._versions.read([done]).unionByName(changes)
-        totals = parts.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in _SUMS))
-        self._versions.add(totals.where(F.col("order_count") > 0), version)
+        version = self._orders.version
+        if not self._totals.exists():
+            everything = self._orders.read().withColumn("sign", F.lit(1))
+            self._store(self._add_up(self._contributions(everything)), version)
+        elif (done := self._totals.version) != version:
+            with scratch_scope(self._orders.spark):
+                self._store(self._changed_totals(done, version), version)
         return version
 
     def read(self) -> DataFrame:
         """``order_count``, ``quantity`` and ``revenue`` per group; a sum of no values is null."""
         sums = (F.when(F.col(f"{c}_count") > 0, F.col(c)).alias(c) for c in ("quantity", "revenue"))
-        return self._versions.read_latest().select(*self._keys, "order_count", *sums)
+        return self._totals.read().where("order_count > 0").select(*self._keys, "order_count", *sums)
+
+    def _changed_totals(self, done: int, version: int) -> DataFrame:
+        signed = self._contributions(self._orders.changes_between(done, version))
+        differs = F.coalesce(*(F.when(F.col(name) != 0, True) for name in _SUMS))
+        steps = materialize(self._add_up(signed).where(differs), "total-steps")
+        before = self._totals.read(near=steps).join(steps.select("group_key"), "group_key", "semi")
+        return self._add_up(steps.unionByName(before.drop("version")))
+
+    def _add_up(self, parts: DataFrame) -> DataFrame:
+        """Group keys may be null, which the key of a table may not be."""
+        totals = parts.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in _SUMS))
+        return totals.withColumn("group_key", F.to_json(F.struct(*self._keys)))
+
+    def _store(self, totals: DataFrame, version: int) -> None:
+        self._totals.upsert(totals.withColumn("version", F.lit(version)), version)
 
     def _contributions(self, signed_orders: DataFrame) -> DataFrame:
         sign = F.col("sign")

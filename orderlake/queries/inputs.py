@@ -13,7 +13,7 @@ from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.landing import LandingTables
 from orderlake.sources.scratch import scratch_path
 from orderlake.sources.tables import read_table
-from orderlake.sources.warehouse import Warehouse
+from orderlake.sources.warehouse import Warehouse, order_table
 
 # The queries run as of a fixed moment, so that their results can be reproduced.
 RUN_TIME = datetime(2025, 1, 15)
@@ -48,6 +48,11 @@ def extracted(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "extracted_orders")
 
 
+def free_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text rows that are waiting to be cleaned, with dates in any style."""
+    return read_table(spark, data_dir, "free_form_orders")
+
+
 def updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows that are waiting to be merged, with their time of arrival."""
     return read_table(spark, data_dir, "order_updates")
@@ -63,8 +68,11 @@ def scratch_warehouse(
     opening_orders: DataFrame | None = None,
     opening_ledger: DataFrame | None = None,
 ) -> Warehouse:
-    """A warehouse in a new scratch folder."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"), opening_orders, opening_ledger)
+    """A warehouse in a new scratch folder. Without opening orders, the first load creates it."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    if opening_orders is not None:
+        warehouse.create(opening_orders, opening_ledger)
+    return warehouse
 
 
 def running_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -73,6 +81,7 @@ def running_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def stored_orders(table: KeyedTable, with_source: bool = False) -> DataFrame:
-    """The six order columns of a table and, if asked for, the ``source_file`` of each order."""
+    """The six order columns as a new reader finds them and, if asked for, the ``source_file``."""
     source = [F.col("file_name").alias("source_file")] if with_source else []
-    return decimals_as_doubles(table.read().select(*ORDER_COLUMNS, *source))
+    stored = order_table(table.spark, table.path).read()
+    return decimals_as_doubles(stored.select(*ORDER_COLUMNS, *source))

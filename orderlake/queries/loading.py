@@ -1,20 +1,28 @@
 """Getting files, uploads and staged rows into the order table."""
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlake.functions.periods import moment
 from orderlake.operators.frames import decimals_as_doubles
-from orderlake.plans import load
+from orderlake.plans import journal, load
 from orderlake.plans.backfill import load_upload_history
-from orderlake.plans.stages import clean_and_load, run_stages
+from orderlake.plans.stages import clean_and_load, clean_stage, load_stage, run_stages
 from orderlake.plans.startup import start_up
 from orderlake.quality.ledger import file_outcomes
 from orderlake.queries import inputs
 from orderlake.queries.inputs import OPTIONS
-from orderlake.schema import ORDER_COLUMNS
+from orderlake.schema import ORDER_COLUMNS, SOURCE_COLUMNS
 from orderlake.sources.scratch import scratch_path
 from orderlake.sources.uploads import DailyLanding
 from orderlake.sources.warehouse import StagedFiles, Warehouse
 
+# When the first of the two runs of ``load_with_journal`` takes place.
+FIRST_RUN = datetime(2024, 12, 1)
+
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the order table from every file in the landing folder, and return it.
@@ -46,6 +54,19 @@ def load_in_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.stored_orders(warehouse.orders)
 
 
+def load_with_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files that had landed by ``FIRST_RUN``, then all, and return the stored journal.
+
+    It answers for any file when it was loaded, and what became of each of its lines.
+    """
+    landing, path = inputs.landing(spark, data_dir), inputs.running_warehouse(spark, data_dir).path
+    early = landing.listing.where(F.col("modified_at") < moment(FIRST_RUN))
+    options = replace(OPTIONS, split_carriage_returns=True)
+    for landed in (replace(landing, listing=early), landing):
+        journal.load_with_journal(landed, Warehouse(spark, path), options)
+    return Warehouse(spark, path).journal.files.read().drop("batch")
+
+
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a load before it records its files, rerun it, and audit each file.
 
@@ -54,9 +75,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landing = inputs.landing(spark, data_dir)
     stopped = inputs.running_warehouse(spark, data_dir)
-    stopped.ledger.compact()
     load.store_files(landing, landing.files, stopped, OPTIONS)
-    stopped.orders.compact()
 
     restarted = Warehouse(spark, stopped.path)
     load.load_new_files(landing, restarted, OPTIONS)
@@ -85,6 +104,24 @@ def load_extracted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.stored_orders(warehouse.orders, with_source=True)
 
 
+def load_free_form_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows with dates in any style into the stored orders, and return the whole table.
+
+    An order that was written names its ``source_file`` and ``source_row``, and says whether its
+    date was imputed. All three are null for untouched orders.
+    """
+    warehouse = inputs.scratch_warehouse(spark, inputs.orders(spark, data_dir))
+    staged = StagedFiles.from_rows(inputs.free_form(spark, data_dir))
+    clean_stage(staged, warehouse, replace(OPTIONS, free_form_dates=True))
+    load_stage(warehouse.awaiting_load(warehouse.cleaned), warehouse)
+
+    reopened = Warehouse(spark, warehouse.path)
+    flags = reopened.cleaned.read_rows().select("order_id", *SOURCE_COLUMNS, "date_imputed")
+    traced = reopened.orders.read().join(flags, ["order_id", *SOURCE_COLUMNS], "left")
+    source = [F.col("file_name").alias("source_file"), F.col("row_no").alias("source_row")]
+    return decimals_as_doubles(traced.select(*ORDER_COLUMNS, *source, "date_imputed"))
+
+
 def land_daily_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each day's last upload under the name of that day, and return the landed lines.
 

@@ -1,7 +1,7 @@
 """The results of ``queries.loading`` in DuckDB SQL."""
 
-from orderlake.queries.cleaning_sql import ORDER_VALUES, last_kept
-from orderlake.queries.extraction_sql import IS_LOADED, NEW_FILES, extracted, profiled
+from orderlake.queries.cleaning_sql import ORDER_VALUES, cleaned, last_kept
+from orderlake.queries.extraction_sql import IS_LOADED, NEW_FILES, extracted, parsed, profiled
 from orderlake.queries.reporting_sql import bundle
 
 
@@ -39,6 +39,48 @@ SELECT file_name,
        coalesce(orders, 0) AS current_orders, coalesce(revenue, 0)::DOUBLE AS current_revenue
 FROM (SELECT *, {IS_LOADED} AS is_loaded FROM {profiled()}) LEFT JOIN current USING (file_name)"""
 
+_SPLIT_LINES = """(
+    SELECT file_name, line, row_number() OVER (PARTITION BY file_name ORDER BY n, piece) AS line_no
+    FROM (SELECT file_name, line_no AS n, unnest(string_split(line, chr(13))) AS line,
+                 generate_subscripts(string_split(line, chr(13)), 1) AS piece
+          FROM landing_lines))"""
+
+LOAD_JOURNAL = f"""
+WITH attempts AS (
+    SELECT file_name, status,
+           unnest(CASE WHEN modified_at >= '2024-12-01' THEN [2] WHEN status = 'ok' THEN [1]
+                       ELSE [1, 2] END) AS run
+    FROM {profiled(NEW_FILES, _SPLIT_LINES)} JOIN landing_files USING (file_name)
+), lines AS (
+    SELECT file_name, count(*) AS data_lines, count(*) FILTER (NOT is_good) AS malformed_lines
+    FROM {parsed(NEW_FILES, _SPLIT_LINES)} GROUP BY file_name
+), applied AS (
+    SELECT *, order_id NOT IN (SELECT order_id FROM order_facts)
+              AND row_number() OVER (PARTITION BY order_id, complete
+                                     ORDER BY run, file_name, row_no) = 1 AS is_new
+    FROM {cleaned(extracted(NEW_FILES, _SPLIT_LINES))} JOIN attempts USING (file_name)
+), counted AS (
+    SELECT file_name, count(*) FILTER (NOT complete) AS rows_dropped,
+           count(*) FILTER (complete AND date_imputed) AS dates_imputed,
+           count(*) FILTER (complete AND is_new) AS rows_inserted,
+           count(*) FILTER (complete AND NOT is_new) AS rows_updated
+    FROM applied GROUP BY file_name
+)
+SELECT run, file_name, if(status = 'ok', 'loaded', status) AS outcome,
+       coalesce(COLUMNS('_lines|rows_|_imputed'), 0) AS '\\0'
+FROM attempts LEFT JOIN lines USING (file_name) LEFT JOIN counted USING (file_name)"""
+
+STORED_AND_QUARANTINED_ROWS = f"""
+WITH typed AS MATERIALIZED {cleaned("extracted_orders")}, winners AS (
+    FROM typed WHERE order_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY file_name DESC, row_no DESC) = 1
+)
+SELECT 'stored' AS status, {ORDER_VALUES}, file_name, row_no FROM winners
+UNION ALL
+SELECT 'stored', {ORDER_VALUES}, NULL, NULL FROM order_facts ANTI JOIN winners USING (order_id)
+UNION ALL
+SELECT 'quarantined', {ORDER_VALUES}, file_name, row_no FROM typed WHERE order_id IS NULL"""
+
 LAND_DAILY_UPLOADS = f"""
 WITH last_uploads AS (
     FROM uploads QUALIFY row_number() OVER (

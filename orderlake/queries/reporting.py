@@ -70,8 +70,7 @@ def sales_insights_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each sentence comes with the figure that it rests on.
     """
-    reports = bundle.report_bundle(inputs.orders(spark, data_dir))
-    return commentary.sales_commentary(reports, inputs.RUN_TIME.date())
+    return commentary.sales_commentary(inputs.orders(spark, data_dir), inputs.RUN_TIME.date())
 
 
 def monthly_top_rankings(spark: SparkSession, data_dir: str) -> DataFrame:

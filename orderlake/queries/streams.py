@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.frames import decimals_as_doubles, union_all
 from orderlake.queries import inputs
-from orderlake.queries.inputs import OPTIONS
+from orderlake.queries.inputs import OPTIONS, RUN_TIME
 from orderlake.schema import ORDER_COLUMNS, SOURCE_COLUMNS
 from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.scratch import scratch_path
-from orderlake.sources.warehouse import order_table
+from orderlake.sources.warehouse import order_table, quarantine_of
 from orderlake.streaming.files import load_arriving_files
 from orderlake.streaming.orders import (
     LiveReport,
     live_monthly_revenue,
     live_rankings,
     upsert_stream,
+    upsert_unchecked_stream,
 )
 from orderlake.streaming.rows import CleaningStream, QualityCountStream
 from orderlake.streaming.runner import StreamRun, replay
@@ -35,7 +36,7 @@ def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the extracted rows as they arrive, and return both outputs with each row's status."""
     stream = CleaningStream(spark, scratch_path(spark, "cleaning"))
     rows = replay(inputs.extracted(spark, data_dir), _BATCHES)
-    stream.start(rows, _new_run(spark), OPTIONS).awaitTermination()
+    stream.start(rows, _new_run(spark), RUN_TIME).awaitTermination()
     kept = stream.cleaned.read().withColumn("status", F.lit("kept"))
     rejected = stream.quarantine.read().drop(*ORDER_COLUMNS).withColumn("status", F.lit("rejected"))
     both = decimals_as_doubles(union_all([kept, rejected]))
@@ -57,6 +58,20 @@ def stream_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.stored_orders(table)
 
 
+def upsert_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge unchecked rows as they arrive, and return the stored and the quarantined ones.
+
+    A row without an order id would otherwise fail its batch, and the stream at every restart.
+    """
+    table = _opening_table(spark, data_dir)
+    rows = replay(inputs.extracted(spark, data_dir), _BATCHES)
+    upsert_unchecked_stream(rows, table, _new_run(spark), RUN_TIME).awaitTermination()
+    reopened = order_table(spark, table.path)
+    outputs = {"stored": reopened, "quarantined": quarantine_of(reopened)}
+    both = union_all(t.read().withColumn("status", F.lit(status)) for status, t in outputs.items())
+    return decimals_as_doubles(both.select("status", *ORDER_COLUMNS, *SOURCE_COLUMNS))
+
+
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly revenue current while updates arrive, and return the last series."""
     table = _opening_table(spark, data_dir)

@@ -11,8 +11,9 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from orderlake.functions.numbers import revenue, sum_or_zero
 from orderlake.reports import rankings
-from orderlake.reports.bundle import MONTHLY_REVENUE, SECTIONS
+from orderlake.reports.bundle import MONTHLY_REVENUE, SECTIONS, report_bundle
 
 # One customer with more than this share of all revenue is worth a warning.
 _DEPENDENCE_SHARE = 0.05
@@ -45,14 +46,14 @@ class Takeaway(NamedTuple):
 
 
 class Figures:
-    """A report bundle as seen on a given day."""
+    """The report bundle as seen on a given day, and the revenue of all orders, dated or not."""
 
-    def __init__(self, bundle: DataFrame, as_of: date):
+    def __init__(self, orders: DataFrame, as_of: date):
         self.entries: dict[rankings.Report, list[Entry]] = {r: [] for r in SECTIONS.values()}
-        for row in sorted(bundle.collect(), key=lambda row: row.position):
+        for row in sorted(report_bundle(orders).collect(), key=lambda row: row.position):
             self.entries[SECTIONS[row.section]].append(Entry(row.item, float(row.value or 0)))
         months, this_month = self.entries[MONTHLY_REVENUE], f"{as_of:%Y-%m}"
-        self.total_revenue = _total(months)
+        self.total_revenue = float(orders.agg(sum_or_zero(revenue())).first()[0])
         self.past_months = [m for m in months if m.item < this_month]
         self.future_months = [m for m in months if m.item > this_month and m.value]
         self.last_year = self.past_months[-12:]
@@ -74,9 +75,9 @@ class Figures:
         return _total(self.last_year) / _total(year_before) - 1
 
 
-def sales_commentary(bundle: DataFrame, as_of: date) -> DataFrame:
+def sales_commentary(orders: DataFrame, as_of: date) -> DataFrame:
     """The takeaways under five headings, numbered by ``section`` and ``position``."""
-    figures = Figures(bundle, as_of)
+    figures = Figures(orders, as_of)
     headings = {
         "Attention": _attention,
         "Top Performers": _top_performers,
@@ -89,7 +90,7 @@ def sales_commentary(bundle: DataFrame, as_of: date) -> DataFrame:
         for section, (heading, rule) in enumerate(headings.items(), start=1)
         for position, takeaway in enumerate(rule(figures), start=1)
     ]
-    return bundle.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _COLUMNS))
+    return orders.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _COLUMNS))
 
 
 def _attention(figures: Figures) -> Iterator[Takeaway]:

@@ -22,13 +22,16 @@ ORDERS = (
     "order_id string, customer_id string, product_id string, "
     f"quantity {QUANTITY_TYPE}, price {PRICE_TYPE}, order_date timestamp_ntz"
 )
-EXTRACTED = "file_name string, row_no bigint, " + ", ".join(f"{c} string" for c in ORDER_COLUMNS)
+_TEXTS = ", ".join(f"{c} string" for c in ORDER_COLUMNS)
+EXTRACTED = f"file_name string, row_no bigint, {_TEXTS}"
 CLEANED = (
     f"file_name string, row_no bigint, {ORDERS}, "
     "quantity_filled boolean, price_filled boolean, date_imputed boolean"
 )
 REJECTED = f"{EXTRACTED}, missing_ids string"
+CHECKED = f"{CLEANED}, complete boolean, missing_ids string, given struct<{_TEXTS}>"
 UPDATES = f"{ORDERS}, arrived_at timestamp_ntz, file_name string, row_no bigint"
+AUDIT_TRAIL = f"{UPDATES}, action string, changed_columns string"
 
 FILES = "file_name string, modified_at timestamp_ntz"
 FILE_STATUS = "file_name string, status string, missing_columns string"
@@ -36,6 +39,10 @@ CLEANING_COUNTS = (
     "file_name string, rows_in bigint, rows_dropped bigint, rows_kept bigint, "
     "quantities_filled bigint, prices_filled bigint, dates_imputed bigint"
 )
+JOURNAL = (
+    "run int, file_name string, outcome string, data_lines bigint, malformed_lines bigint, "
+    "rows_dropped bigint, dates_imputed bigint, rows_inserted bigint, rows_updated bigint"
+)
 LINES = "file_name string, line_no bigint, line string"
 BAD_LINES = "file_name string, line_no bigint, reason string, field_count int, line string"
 LEDGER = "task_name string, completed_at timestamp_ntz"

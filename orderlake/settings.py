@@ -22,7 +22,7 @@ BROADCAST_BYTES = Setting("spark.orderlake.broadcastBytes", 64 * 1024 * 1024)
 # A group is split over several tasks only into pieces of at least this many rows.
 MIN_SLICE_ROWS = Setting("spark.orderlake.minSliceRows", 2000)
 
-# The least size of a bucket of a table's snapshot. Smaller tables are not bucketed.
-BUCKET_BYTES = Setting("spark.orderlake.bucketBytes", 128 * 1024 * 1024)
+# The least size of a part of a table's snapshot. Smaller tables are not partitioned.
+PART_BYTES = Setting("spark.orderlake.partBytes", 128 * 1024 * 1024)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

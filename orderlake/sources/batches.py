@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
@@ -10,10 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderlake.sources.bucketing import read_bucketed, save_bucketed
 from orderlake.sources.filesystem import Folder, escape_glob
 
-# Comma CSV with a header, in which every text comes back exactly as it was written.
+# Comma CSV with a header, in which every text comes back exactly as it was written. Such a file is
+# read by a single task, so its length is bounded.
 LOSSLESS_CSV = {
     "header": "true",
     "escape": '"',
@@ -22,10 +22,11 @@ LOSSLESS_CSV = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "maxRecordsPerFile": "1000000",
 }
 
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_MARKER_PATH = re.compile(r"(?P<path>.*/(?P<number>\d+)-\w+(?:-(?P<buckets>\d+)buckets)?)/_SUCCESS")
+_MARKER_PATH = re.compile(r"(?P<path>.*/(?P<number>\d+)(?:-from(?P<first>\d+))?-\w+)/_SUCCESS")
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -40,23 +41,24 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job finished the same batch first. What this one wrote does not count."""
+    """A batch number was written twice, which takes two writers where there must be only one."""
 
 
 class Batch(NamedTuple):
-    """Where a finished batch lies, and its number of buckets, which is 0 if it has none."""
+    """A finished batch. It stands for all numbers from ``first`` to its own, usually just one."""
 
+    number: int
+    first: int
     path: str
-    buckets: int
 
 
 @dataclass(frozen=True)
 class Batches:
-    """Numbered outputs under ``path``.
+    """Numbered outputs under ``path``, from one writer at a time.
 
     Every attempt writes to a new sub-folder, and only one with Spark's success marker counts. A
-    write that stops halfway is thus never seen, and nothing has to be overwritten or removed.
-    Should two jobs write the same number, the first to finish counts and the other fails.
+    write that stops halfway is thus never seen, and nothing has to be overwritten or removed. If a
+    number has two finished attempts, every read fails until someone has looked into it.
     """
 
     spark: SparkSession
@@ -64,40 +66,43 @@ class Batches:
     schema: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    bucket_key: str | None = None
 
-    def finished(self) -> dict[int, Batch]:
-        """The finished batches, by ascending number."""
-        attempts = {}
-        for marker in self._folder.find("*/_SUCCESS"):
+    def finished(self, only: int | None = None) -> dict[int, Batch]:
+        """The finished batches by ascending number, or only the one with a given number."""
+        batches = {}
+        folders = "*" if only is None else f"{only:010d}-*"
+        for marker in self._folder.find(f"{folders}/_SUCCESS"):
             if name := _MARKER_PATH.fullmatch(marker):
-                batch = Batch(name["path"], int(name["buckets"] or 0))
-                attempts.setdefault(int(name["number"]), []).append(batch)
-        return {number: self._first_finished(attempts[number]) for number in sorted(attempts)}
-
-    def latest(self) -> int | None:
-        """The greatest number of a finished batch."""
-        return max(self.finished(), default=None)
-
-    def add(self, rows: DataFrame, number: int | None = None, buckets: int = 0) -> int:
-        """Write a batch under the given number, or the next one, and return that number."""
+                number = int(name["number"])
+                if number in batches:
+                    raise ConcurrentWriteError(f"Two jobs wrote batch {number} of {self.path}.")
+                batches[number] = Batch(number, int(name["first"] or number), name["path"])
+        return dict(sorted(batches.items()))
+
+    def add(
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        first: int | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> int:
+        """Write a batch under the given number, or the next one, and return that number.
+
+        ``partition_by`` names whole-number columns beyond the schema, to make sub-folders by.
+        """
         if number is None:
-            number = (self.latest() or 0) + 1
-        folder = f"{self._folder.qualified_path()}/{number:010d}-{uuid.uuid4().hex[:8]}"
-        typed = conform(rows, self.schema)
-        writer = typed.write.format(self.format).options(**self.options, **_WRITE_MARKER)
-        if buckets:
-            folder += f"-{buckets}buckets"
-            save_bucketed(self.spark, writer, folder, self.bucket_key, buckets)
-        else:
-            writer.save(folder)
-        if self.finished()[number].path != folder:
+            number = max(self.finished(), default=0) + 1
+        elif self.finished(only=number):
             raise ConcurrentWriteError(f"Another job has written batch {number} of {self.path}.")
-        return number
+        span = f"{number:010d}" if first in (None, number) else f"{number:010d}-from{first}"
+        typed = conform(rows, ", ".join([self.schema, *(f"{c} int" for c in partition_by)]))
+        writer = typed.write.format(self.format).options(**self.options, **_WRITE_MARKER)
+        writer.partitionBy(*partition_by).save(f"{self.path}/{span}-{uuid.uuid4().hex[:8]}")
+        return self.finished(only=number)[number].number
 
     def add_once(self, rows: DataFrame, number: int) -> None:
         """Write a batch unless an earlier attempt has finished it."""
-        if number not in self.finished():
+        if not self.finished(only=number):
             self.add(rows, number)
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
@@ -106,22 +111,19 @@ class Batches:
         wanted = list(finished if numbers is None else numbers)
         if absent := [number for number in wanted if number not in finished]:
             raise FileNotFoundError(f"{self.path} has no finished batch {absent[0]}.")
-        if not wanted:
-            return empty_frame(self.spark, self.schema)
-        path, buckets = finished[wanted[0]]
-        if len(wanted) == 1 and buckets:
-            return read_bucketed(self.spark, path, self.schema, self.bucket_key, buckets)
-        reader = self.spark.read.format(self.format).options(**self.options).schema(self.schema)
-        return reader.load([escape_glob(finished[number].path) for number in wanted])
+        return self.load(finished[number] for number in wanted)
 
     def read_latest(self) -> DataFrame:
         """The rows of the newest batch, for outputs in which each batch replaces the last."""
-        return self.read(list(self.finished())[-1:])
+        return self.load(list(self.finished().values())[-1:])
 
-    def _first_finished(self, attempts: list[Batch]) -> Batch:
-        if len(attempts) == 1:
-            return attempts[0]
-        return min(attempts, key=lambda a: (self._folder.modified_at(f"{a.path}/_SUCCESS"), a))
+    def load(self, batches: Iterable[Batch]) -> DataFrame:
+        """The rows of batches that ``finished`` has already listed."""
+        paths = [escape_glob(batch.path) for batch in batches]
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.format(self.format).options(**self.options)
+        return reader.schema(self.schema).load(paths)
 
     @cached_property
     def _folder(self) -> Folder:

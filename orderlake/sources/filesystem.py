@@ -2,7 +2,10 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +15,7 @@ def escape_glob(path: str) -> str:
 
 
 class Folder:
-    """A folder that may or may not exist."""
+    """A folder that may or may not exist. Names given to its methods are paths inside it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -34,9 +37,36 @@ class Folder:
         found = self._filesystem.globStatus(self._locate(f"{escape_glob(self.path)}/{pattern}"))
         return [status.getPath().toString() for status in found or ()]
 
-    def modified_at(self, path: str) -> int:
-        """When a file that ``find`` gave was last written, in milliseconds since 1970."""
-        return self._filesystem.getFileStatus(self._locate(path)).getModificationTime()
+    def files(self) -> Iterator[tuple[str, int]]:
+        """Each file directly in the folder, with its last write in milliseconds since 1970."""
+        entries = self._filesystem.listStatusIterator(self._location)
+        while entries.hasNext():
+            if (entry := entries.next()).isFile():
+                yield entry.getPath().getName(), entry.getModificationTime()
+
+    def has(self, name: str) -> bool:
+        return self._filesystem.exists(self._inside(name))
+
+    def can_open(self, name: str) -> bool:
+        """Whether a file can be opened just now. Its name or its permissions may forbid that."""
+        try:
+            self._filesystem.open(self._inside(name)).close()
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
+
+    def make_folder(self, name: str) -> None:
+        self._filesystem.mkdirs(self._inside(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
+        target = self._inside(new_name)
+        self._filesystem.mkdirs(target.getParent())
+        if self.has(new_name) or not self._filesystem.rename(self._inside(name), target):
+            raise OSError(f"Cannot move {name} to {new_name} in {self.path}.")
+
+    def _inside(self, name: str):
+        return self._locate(f"{self.path}/{name}")
 
 
 class TemporaryFolder(Folder):

@@ -1,167 +1,199 @@
 """A Parquet table with one row per key that accepts upserts."""
 
 from collections.abc import Sequence
-from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.frames import union_all
-from orderlake.operators.merge import last_per_key, merge_few_rows, merge_rows, signed_changes
+from orderlake.operators.merge import last_per_key, merge_rows, signed_changes
 from orderlake.operators.tuning import estimated_bytes
-from orderlake.settings import BROADCAST_BYTES, BUCKET_BYTES
-from orderlake.sources.batches import Batches, conform, empty_frame
+from orderlake.settings import PART_BYTES
+from orderlake.sources.batches import Batch, Batches, conform, empty_frame
+from orderlake.sources.filesystem import Folder
 
-# Changes count as few below this share of the snapshot's size.
-_FEW_CHANGES_SHARE = 0.1
+# A new snapshot pays once the changes have reached this share of the old one's size.
+_SNAPSHOT_SHARE = 0.1
 
-_MAX_CHANGE_BATCHES = 32
-_MAX_BUCKETS = 65_536
+_FOLDERS_BEFORE_FOLDING = 16
+_MAX_PARTS = 65_536
+_PART_COLUMNS = ("parts", "part")
 
 
-class _Version(NamedTuple):
-    """What one version of a table is made of."""
+class _Folders(NamedTuple):
+    """One listing of a table, oldest first."""
 
-    stored: DataFrame
-    buckets: int
-    changes: DataFrame
-    change_batches: int
+    snapshots: list[Batch]
+    changes: list[Batch]
 
     @property
-    def has_few_changes(self) -> bool:
-        return estimated_bytes(self.changes) < _FEW_CHANGES_SHARE * estimated_bytes(self.stored)
+    def version(self) -> int:
+        return max((batch.number for batch in self.snapshots + self.changes), default=0)
+
+    def current(self) -> "_Folders":
+        """The last snapshot, and the changes since that no later folder has taken in."""
+        floor, changes = max((s.number for s in self.snapshots), default=0), []
+        for batch in reversed(self.changes):
+            if floor < batch.number and (not changes or batch.number < changes[0].first):
+                changes.insert(0, batch)
+        return _Folders(self.snapshots[-1:], changes)
 
 
 class KeyedTable:
-    """A snapshot and the batches of changes since, merged on reading.
+    """A snapshot and the folders of changes since, merged on reading. It has one writer at a time.
 
     Plain Parquet cannot be updated in place, and rewriting a huge table for every load would cost
-    far more than the load. So an upsert writes only its own rows, as one all-or-nothing batch whose
-    number is the table's new version, and a merged snapshot is written when enough have piled up.
-    A large snapshot is bucketed by key, so that merging shuffles only the changes.
+    far more than the load. So an upsert writes only its own rows, as one all-or-nothing folder whose
+    number is the table's new version. Everything is stored, so the path alone opens the table.
 
     Of two rows with one key, that with the greater ``precedence`` columns wins, whichever was
     written first. Repeating or reordering upserts therefore changes nothing.
-
-    ``opening`` holds the rows of an existing table to carry on from. It is only read, and is no
-    longer needed once the table has a snapshot.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: str,
-        precedence: Sequence[str],
-        opening: DataFrame | None = None,
+        self, spark: SparkSession, path: str, schema: str, key: str, precedence: Sequence[str]
     ):
         self.spark = spark
         self.path = path
         self._key = key
         self._precedence = precedence
-        self._opening = opening
-        self._snapshots = Batches(spark, f"{path}/snapshots", schema, bucket_key=key)
+        self._snapshots = Batches(spark, f"{path}/snapshots", schema)
         self._changes = Batches(spark, f"{path}/changes", schema)
 
     @property
     def version(self) -> int:
         """The number of the last upsert; 0 for a table as it was created."""
-        return max([0, *self._snapshots.finished(), *self._changes.finished()])
+        return self._list().version
 
     def exists(self) -> bool:
-        """Whether the table has opening rows or anything stored."""
-        if self._opening is not None:
-            return True
-        return bool(self._snapshots.finished() or self._changes.finished())
-
-    def create(self) -> None:
-        """Store an empty table, unless the table exists."""
-        if not self.exists():
-            self._snapshots.add_once(self._no_rows, 0)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table now, or at an earlier version. Later upserts do not change the frame."""
-        parts = self._parts(version)
-        stored, buckets, changes, change_batches = parts
-        if not change_batches:
-            return stored
-        if buckets:
-            changes = changes.repartition(buckets, self._key)
-        elif parts.has_few_changes and estimated_bytes(changes) <= BROADCAST_BYTES.get(self.spark):
-            return merge_few_rows(stored, changes, self._key, self._precedence)
-        if change_batches > 1:
-            changes = last_per_key(changes, [self._key], self._precedence)
-        return merge_rows(stored, changes, self._key, self._precedence)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows by key, all or none of them. Creates the table if it is absent."""
+        return bool(self._snapshots.finished())
+
+    def create(self, opening: DataFrame | None = None) -> None:
+        """Store the table, empty or with the rows of one to carry on from, unless it exists.
+
+        Columns that ``opening`` lacks are null. A null or repeated key in it is an error.
+        """
+        if self.exists():
+            return
+        rows = empty_frame(self.spark, self._snapshots.schema)
+        if opening is not None:
+            keys = opening.groupBy(self._key).count()
+            for key, count in keys.where(F.isnull(self._key) | (F.col("count") > 1)).take(1):
+                raise ValueError(f"The {self._key} of {count} opening rows is {key!r}.")
+            rows = union_all([rows, opening])
+        self._add_snapshot(rows, 0)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now; later upserts do not change the frame.
+
+        With ``near``, only the parts of the snapshot that hold those rows' keys are read, and the
+        rows of other keys may be missing.
+        """
+        snapshots, changes = self._list().current()
+        return self._merged(self._snapshot_rows(snapshots, near), changes)
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Insert or replace rows by key, all or none of them. Creates the table if it is absent.
+
+        ``version`` is by default the next one. So that readers never face many folders, a write now
+        and then takes in the small ones before it.
+        """
         key = F.coalesce(self._key, F.raise_error(f"A row has no {self._key}."))
         checked = conform(rows, self._changes.schema).withColumn(self._key, key)
-        winners = last_per_key(checked, [self._key], self._precedence)
-        if not self.exists():
-            self._add_snapshot(winners, 0)
+        folders = self._list().current()
+        if not folders.snapshots:
+            self._add_snapshot(last_per_key(checked, [self._key], self._precedence), version or 0)
             return
-        version = self._changes.add(winners, self.version + 1)
-        if version - (self._snapshots.latest() or 0) >= _MAX_CHANGE_BATCHES:
-            self.compact()
+        folded = _small_folders(folders.changes)
+        written = checked.unionByName(self._changes.load(folded)) if folded else checked
+        self._changes.add(
+            last_per_key(written, [self._key], self._precedence),
+            version or folders.version + 1,
+            first=folded[0].first if folded else None,
+        )
+        if folded:
+            self.compact_if_worthwhile()
 
     def compact(self) -> None:
         """Write the merged table as a new snapshot, with one row per key."""
-        version = self.version
-        if version not in self._snapshots.finished():
-            self._add_snapshot(self.read(version), version)
+        self.compact_if_worthwhile(share=0)
+
+    def compact_if_worthwhile(self, share: float = _SNAPSHOT_SHARE) -> None:
+        """Write a new snapshot if the changes have reached a share of the last one's bytes."""
+        snapshots, changes = self._list().current()
+        if not changes:
+            return
+        stored = self._snapshot_rows(snapshots)
+        if estimated_bytes(self._changes.load(changes)) >= share * estimated_bytes(stored):
+            self._add_snapshot(self._merged(stored, changes), changes[-1].number)
 
-    def compact_if_worthwhile(self) -> None:
-        """Write a snapshot if the table has none yet, or if the changes since are not few."""
-        if not self._snapshots.finished() or not self._parts().has_few_changes:
-            self.compact()
+    def written_since(self, version: int) -> DataFrame:
+        """At least all current rows that were written after a version, without merging anything."""
+        snapshots, changes = self._list().current()
+        stored = self._snapshot_rows([batch for batch in snapshots if batch.number > version])
+        return stored.unionByName(self._changes.load(c for c in changes if c.number > version))
 
     def changes_between(self, version: int, later_version: int) -> DataFrame:
-        """The ``signed_changes`` from one version to a later one."""
-        earlier = self._parts(version)
-        written = self._changes.read(range(version + 1, later_version + 1))
-        before = earlier.stored.unionByName(earlier.changes)
+        """The ``signed_changes`` from one version to a later one, read from the touched parts."""
+        folders = self._list()
+        earlier = _Folders(*([b for b in kind if b.number <= version] for kind in folders)).current()
+        later = [batch for batch in folders.changes if version < batch.number <= later_version]
+        if not earlier.snapshots or earlier.version + len(later) != later_version:
+            raise FileNotFoundError(f"Folders of {self.path} since version {version} have expired.")
+        written = self._changes.load(later)
+        stored = self._snapshot_rows(earlier.snapshots, near=written)
+        before = stored.unionByName(self._changes.load(earlier.changes))
         return signed_changes(before, written, self._key, self._precedence)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that only earlier versions need, for a retention policy to expire."""
-        snapshots, changes = self._snapshots.finished(), self._changes.finished()
-        newest = max(snapshots, default=0)
-        old_snapshots = [batch.path for n, batch in snapshots.items() if n < newest]
-        return old_snapshots + [batch.path for n, batch in changes.items() if n <= newest]
-
-    @cached_property
-    def _no_rows(self) -> DataFrame:
-        return empty_frame(self.spark, self._snapshots.schema)
+        """The folders that reading the table no longer needs, for a retention policy to expire."""
+        folders = self._list()
+        needed = {batch for kind in folders.current() for batch in kind}
+        return [batch.path for kind in folders for batch in kind if batch not in needed]
+
+    def _list(self) -> _Folders:
+        changes, snapshots = (list(b.finished().values()) for b in (self._changes, self._snapshots))
+        if changes and not snapshots:
+            raise FileNotFoundError(f"{self.path} has changes, but no snapshot to apply them to.")
+        return _Folders(snapshots, changes)
+
+    def _merged(self, stored: DataFrame, changes: list[Batch]) -> DataFrame:
+        if not changes:
+            return stored
+        return merge_rows(stored, self._changes.load(changes), self._key, self._precedence)
 
     def _add_snapshot(self, rows: DataFrame, version: int) -> None:
-        """Rows merged from the last snapshot are still in its buckets, and so need no shuffle."""
-        buckets = _bucket_count(estimated_bytes(rows), self.spark)
-        earlier = list(self._snapshots.finished().values())
-        if buckets and not (earlier and earlier[-1].buckets == buckets):
-            rows = rows.repartition(buckets, self._key)
-        self._snapshots.add(rows, version, buckets)
-
-    def _parts(self, version: int | None = None) -> _Version:
-        version = self.version if version is None else version
-        snapshots = self._snapshots.finished()
-        number = max((n for n in snapshots if n <= version), default=None)
-        if number is not None:
-            stored, buckets = self._snapshots.read([number]), snapshots[number].buckets
-        elif self._opening is not None:
-            stored, buckets = union_all([self._no_rows, self._opening]), 0
-        elif not self.exists():
-            stored, buckets = self._no_rows, 0
-        else:
-            raise FileNotFoundError(f"{self.path} has no snapshot to read; pass its opening rows.")
-        since = range((number or 0) + 1, version + 1)
-        return _Version(stored, buckets, self._changes.read(since), len(since))
-
-
-def _bucket_count(size: int, spark: SparkSession) -> int:
-    """A power of two, so that it seldom changes; 0 if buckets would leave cores without work."""
-    wanted = min(size // BUCKET_BYTES.get(spark), _MAX_BUCKETS)
-    buckets = (1 << wanted.bit_length()) // 2
-    return buckets if buckets >= spark.sparkContext.defaultParallelism else 0
+        """A large snapshot is partitioned by a hash of the key, as ``parts=64/part=17``."""
+        parts = min(estimated_bytes(rows) // PART_BYTES.get(self.spark), _MAX_PARTS)
+        if parts < 2:
+            self._snapshots.add(rows, version)
+            return
+        placed = rows.withColumns({"parts": F.lit(parts), "part": self._part(parts)})
+        self._snapshots.add(placed.hint("rebalance", "part"), version, partition_by=_PART_COLUMNS)
+
+    def _snapshot_rows(self, snapshots: list[Batch], near: DataFrame | None = None) -> DataFrame:
+        rows = self._snapshots.load(snapshots)
+        if near is not None and "part" in rows.columns:
+            (layout,) = Folder(self.spark, snapshots[0].path).find("parts=*")
+            touched = near.select(self._part(int(layout.rpartition("=")[2]))).distinct().collect()
+            rows = rows.where(F.col("part").isin([part for (part,) in touched]))
+        return rows.drop(*_PART_COLUMNS)
+
+    def _part(self, parts: int) -> Column:
+        return F.pmod(F.hash(self._key), F.lit(parts))
+
+
+def _small_folders(changes: list[Batch]) -> list[Batch]:
+    """Once folders are many, the newest ones, back to one that holds more upserts than they do.
+
+    A row is then only ever rewritten into a folder of at least twice as many upserts.
+    """
+    if len(changes) < _FOLDERS_BEFORE_FOLDING:
+        return []
+    small = []
+    for batch in reversed(changes):
+        if batch.number - batch.first > changes[-1].number - batch.number:
+            break
+        small.insert(0, batch)
+    return small

@@ -1,22 +1,29 @@
 """The landing zone, where order files arrive: a real folder, or its listing and text as tables."""
 
-import codecs
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from orderlake import schema
+from orderlake.operators.frames import union_all
 from orderlake.operators.lookup import Lookup
 from orderlake.sources.batches import empty_frame
 from orderlake.sources.filesystem import Folder, escape_glob
 from orderlake.sources.scratch import materialize
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = pa.schema({"file_name": pa.string(), "milliseconds": pa.int64()})
+
+# File names pass through Python this many at a time.
+_NAMES_AT_ONCE = 50_000
+
+# Spark's readers pass over files whose names start with these, even when asked for them by name.
+_HIDDEN_PREFIXES = ("_", ".")
 
 
 class Landing(Protocol):
@@ -27,7 +34,10 @@ class Landing(Protocol):
         """``file_name`` and ``modified_at`` of every order file, also those of zero bytes."""
 
     def lines_of(self, files: DataFrame) -> DataFrame:
-        """``file_name``, ``line_no`` and ``line`` for at least the given files."""
+        """``file_name``, ``line_no`` and ``line`` for at least the given files.
+
+        A file that cannot be read has a single row, whose line is null.
+        """
 
 
 def order_files(listing: DataFrame) -> DataFrame:
@@ -55,8 +65,9 @@ class LandingTables:
 class LandingFolder:
     """A folder of CSV files on any file system that Spark can read.
 
-    As everywhere in Spark, names that start with a dot or an underscore are hidden. Senders should
-    write under such a name and rename the file when it is complete.
+    Senders should write under a name that does not end in ``.csv``, and rename the file when it is
+    complete. A file that cannot be opened is unreadable, and so is one whose name starts with a dot
+    or an underscore, since Spark will not read it. Both are reported and stay pending.
     """
 
     spark: SparkSession
@@ -64,84 +75,80 @@ class LandingFolder:
 
     @property
     def files(self) -> DataFrame:
-        """Spark's scans skip files of zero bytes, so the names come from its file index."""
-        scan = self._scan(self.spark.read)
-        uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-        names = self.spark.createDataFrame(uris).select(self._name(F.col("uri")))
-        return order_files(names).join(self._entries(scan), "file_name", "left")
+        """The folder's own listing, as Spark's would descend into sub-folders and omit files."""
+        chunks = batched(Folder(self.spark, self.path).files(), _NAMES_AT_ONCE)
+        listing = union_all([empty_frame(self.spark, schema.FILES), *map(self._listed, chunks)])
+        return order_files(listing)
 
     def lines_of(self, files: DataFrame) -> DataFrame:
-        """Opens only the given files. Their names are part of a listing that Spark already held."""
-        names = files.select("file_name").toArrow()["file_name"].to_pylist()
-        return read_lines(self.spark, [f"{self.path}/{name}" for name in names])
+        """Opens only the given files."""
+        names = (row.file_name for row in files.select("file_name").toLocalIterator())
+        chunks = map(self._lines, batched(names, _NAMES_AT_ONCE))
+        return union_all([empty_frame(self.spark, schema.LINES), *chunks])
 
     def watch(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """A stream with one row like those of ``files`` for each file that lands."""
+        """A stream with one row like those of ``files`` for each file that Spark sees land."""
         # By default Spark ignores a file that was last modified a week before the newest one.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "maxFileAge": "36500d"}
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return order_files(self._entries(self._scan(reader)))
-
-    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """One row per file. No file is opened as long as its content is not selected."""
-        options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
-        reader = reader.format("binaryFile").schema(_FILE_SCHEMA).options(**options)
-        return reader.load(escape_glob(self.path))
-
-    def _entries(self, scan: DataFrame) -> DataFrame:
-        micros = F.unix_micros("modificationTime")
-        modified_at = F.timestamp_add("MICROSECOND", micros, F.lit("1970").cast("timestamp_ntz"))
-        return scan.select(
-            self._name(F.col("_metadata.file_path")), modified_at.alias("modified_at")
+        path = _unescape(F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")))
+        folder = Folder(self.spark, self.path).path_from_root().rstrip("/")
+        arrivals = reader.load(escape_glob(self.path)).select(
+            F.substr(path, F.lit(len(folder) + 2)).alias("file_name"),
+            _modified_at(F.unix_millis("modificationTime")),
         )
+        return order_files(arrivals)
 
-    def _name(self, uri: Column) -> Column:
-        """The path inside the folder of a file given by its URI."""
-        path = _unescape(F.parse_url(uri, F.lit("PATH")))
-        folder = Folder(self.spark, self.path).path_from_root().rstrip("/")
-        return F.substr(path, F.lit(len(folder) + 2)).alias("file_name")
+    def _listed(self, entries: Sequence[tuple[str, int]]) -> DataFrame:
+        rows = self.spark.createDataFrame(pa.table(list(zip(*entries)), schema=_LISTING))
+        return materialize(rows.select("file_name", _modified_at(F.col("milliseconds"))), "listing")
 
+    def _lines(self, names: Sequence[str]) -> DataFrame:
+        folder = Folder(self.spark, self.path)
+        readable = {n for n in names if not n.startswith(_HIDDEN_PREFIXES) and folder.can_open(n)}
+        lines = read_lines(self.spark, (f"{self.path}/{name}" for name in sorted(readable)))
+        if unreadable := sorted(set(names) - readable):
+            return union_all([lines, self.spark.createDataFrame(pa.table({"file_name": unreadable}))])
+        return lines
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+
+def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """The lines of text files, numbered from 1 within each file, however it is split over tasks.
 
-    The lines are stored once with their split and a counter, which also shields the later passes
-    from files that are rewritten meanwhile. A line's number is then its place in its split plus the
-    lines of the file's earlier splits. Carriage returns stay.
+    A line ends in a line feed, a carriage return or both. The lines are stored once with their
+    split and a counter, which also shields the later passes from files that are rewritten meanwhile.
+    A line's number is then its place in its split plus the lines of the file's earlier splits.
 
-    A file that cannot be read to its end gives no lines at all, and does not stop the others.
+    No read error is passed over: Spark tries the task again, and fails the job if the error stays.
     """
-    if not paths:
+    patterns = [escape_glob(path) for path in paths]
+    if not patterns:
         return empty_frame(spark, schema.LINES)
-    reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    text = reader.text([escape_glob(path) for path in paths], lineSep="\n")
     lines = materialize(
-        text.select(
+        spark.read.text(patterns).select(
             _unescape(F.col("_metadata.file_name")).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.col("_metadata.file_size").alias("file_bytes"),
             F.monotonically_increasing_id().alias("counter"),
             F.col("value").alias("line"),
         ),
         "lines",
     )
-    splits = lines.groupBy("file_name", "file_bytes", "split").agg(
-        F.max("counter").alias("last"),
-        F.count("*").alias("lines"),
-        F.sum(F.octet_length("line") + 1).alias("bytes"),
-    )
-    file = Window.partitionBy("file_name")
-    shifts = (
-        splits.withColumn("shift", F.sum("lines").over(file.orderBy("split")) - F.col("last"))
-        .withColumn("unread_bytes", F.col("file_bytes") - F.sum("bytes").over(file))
-        .where(F.col("unread_bytes") <= len(codecs.BOM_UTF8))
-        .select("file_name", "split", "shift")
+    splits = lines.groupBy("file_name", "split").agg(
+        F.max("counter").alias("last"), F.count("*").alias("lines")
     )
+    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = splits.select("file_name", "split", (so_far - F.col("last")).alias("shift"))
     placed = Lookup(shifts, "splits").attach_to(lines, ["file_name", "split"], ["counter"])
     return placed.select("file_name", (F.col("counter") + F.col("shift")).alias("line_no"), "line")
 
 
+def _modified_at(milliseconds: Column) -> Column:
+    epoch = F.lit("1970").cast("timestamp_ntz")
+    return F.timestamp_add("MILLISECOND", milliseconds, epoch).alias("modified_at")
+
+
 def _unescape(uri_part: Column) -> Column:
     """Part of a URI as plain text. Unlike in a web form, a plus sign stands for itself."""
     return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))

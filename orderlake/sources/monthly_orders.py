@@ -1,6 +1,8 @@
 """An order table with one folder per month, for readers that filter by month."""
 
+import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,67 +12,107 @@ from orderlake.functions.numbers import sum_or_zero
 from orderlake.functions.periods import month_label, month_number
 from orderlake.operators.frames import union_all
 from orderlake.operators.merge import last_per_key
-from orderlake.sources.partitions import read_partitions, replace_partitions
+from orderlake.sources.batches import conform, empty_frame
+from orderlake.sources.filesystem import Folder
+from orderlake.sources.partitions import read_partitions
 from orderlake.sources.scratch import materialize_and_measure
 
 UNKNOWN_MONTH = "unknown"
 
+_SCHEMA = f"{schema.UPDATES}, month string"
+
+# Spark's readers pass over this folder, because of its underscore.
+_WORK = "_merges"
+_READY = f"{_WORK}/ready"
+
 
 @dataclass(frozen=True)
 class MonthlyOrders:
-    """Orders stored under the ``month`` of their date, or under ``unknown``.
+    """Orders stored under the ``month`` of their date, or under ``unknown``, as plain Parquet.
 
-    A month that has lost all its orders keeps one row without an order id, which ``read`` hides.
-    Months are replaced one after the other, so a merge that stops must be run again.
+    A merge writes its months to a new place, marks them all ready by one rename, and then swaps
+    them in. If it stops, ``read`` shows either all of it or nothing, and the next merge completes
+    it. The months that were replaced stay under ``_merges/replaced-*`` for a retention policy to
+    expire. There must be only one writer at a time.
     """
 
     spark: SparkSession
     path: str
 
     def read(self) -> DataFrame:
-        """The orders with their ``month``. A filter on it reads only those folders."""
-        stored = read_partitions(self.spark, self.path, f"{schema.ORDERS}, month string")
-        return stored.where(F.col("order_id").isNotNull())
+        """The orders with their arrival and ``month``. A filter on that reads only those folders."""
+        stored = read_partitions(self.spark, self.path, _SCHEMA)
+        if months := self._ready_months():
+            ready = read_partitions(self.spark, f"{self.path}/{_READY}", _SCHEMA)
+            return stored.where(~F.col("month").isin(months)).unionByName(ready)
+        return stored
 
     def store(self, orders: DataFrame) -> None:
         """Fill a new table from orders that have one row per id."""
+        self._swap_in()
         if not self.read().isEmpty():
             raise FileExistsError(f"{self.path} already holds orders; upsert into it instead.")
-        self._replace(_with_month(orders))
+        self._replace(_with_month(union_all([empty_frame(self.spark, schema.UPDATES), orders])), [])
 
     def upsert(self, updates: DataFrame) -> DataFrame:
         """Merge each order's last update, rewriting only the months that gain or lose an order.
 
-        Returns, per month, the orders ``inserted``, ``moved_in`` and ``moved_out``, and how many it
-        held before and holds after. Read that before the next merge.
+        An update that arrived no later than the stored row changes nothing. Returns, per month, the
+        orders ``inserted``, ``moved_in`` and ``moved_out``, and how many it held before and holds
+        after. Read that before the next merge.
         """
-        stored = self.read()
-        winners = _with_month(last_per_key(updates, ["order_id"], schema.ARRIVAL_COLUMNS))
-        placed = stored.select("order_id", F.col("month").alias("old_month"))
+        self._swap_in()
+        stored, arrival = self.read(), F.struct(*schema.ARRIVAL_COLUMNS)
+        latest = _with_month(last_per_key(updates, ["order_id"], schema.ARRIVAL_COLUMNS))
+        held = stored.select("order_id", F.col("month").alias("old_month"), arrival.alias("held"))
+        winners = latest.join(held, "order_id", "left").where(
+            F.col("held").isNull() | (arrival > F.col("held"))
+        )
         moves, months = materialize_and_measure(
-            winners.join(placed, "order_id", "left"),
+            winners.drop("held"),
             "moves",
             gaining=F.collect_set("month"),
             losing=F.collect_set("old_month"),
         )
-        touched = sorted({*months["gaining"], *months["losing"]})
-        staying = stored.where(F.col("month").isin(touched)).join(moves, "order_id", "left_anti")
-        parts = [staying, moves.drop("old_month")]
-        if only_losing := sorted({*months["losing"]} - {*months["gaining"]}):
-            at_risk = self.spark.range(1).select(F.explode(F.lit(only_losing)).alias("month"))
-            occupied = staying.where(F.col("month").isin(only_losing)).select("month").distinct()
-            parts.append(at_risk.join(occupied, "month", "left_anti"))
-        self._replace(union_all(parts))
+        if touched := sorted({*months["gaining"], *months["losing"]}):
+            staying = stored.where(F.col("month").isin(touched)).join(moves, "order_id", "left_anti")
+            self._replace(staying.unionByName(moves.drop("old_month")), touched)
         return _movements(moves, self.read())
 
-    def _replace(self, orders: DataFrame) -> None:
-        """Rebalancing gives a small month one file, and spreads a huge one over many tasks."""
-        replace_partitions(orders.hint("rebalance", "month"), self.path, "month")
+    def _replace(self, orders: DataFrame, months: list[str]) -> None:
+        """Replace the months of ``orders``, and any further ``months`` by nothing.
+
+        Rebalancing gives a small month one file, and spreads a huge one over many tasks.
+        """
+        new = f"{_WORK}/new-{uuid.uuid4().hex}"
+        orders.hint("rebalance", "month").write.partitionBy("month").parquet(f"{self.path}/{new}")
+        for month in months:
+            self._folder.make_folder(f"{new}/month={month}")
+        self._folder.move(new, _READY)
+        self._swap_in()
+
+    def _swap_in(self) -> None:
+        """A month that is still ready has not been swapped, so this may stop and start anywhere."""
+        folder, replaced = self._folder, f"{_WORK}/replaced-{uuid.uuid4().hex}"
+        for name in (f"month={month}" for month in self._ready_months()):
+            if folder.has(name):
+                folder.move(name, f"{replaced}/{name}")
+            if folder.find(f"{_READY}/{name}/*"):
+                folder.move(f"{_READY}/{name}", name)
+        if folder.has(_READY):
+            folder.move(_READY, f"{replaced}/emptied")
+
+    def _ready_months(self) -> list[str]:
+        return [path.rpartition("=")[2] for path in self._folder.find(f"{_READY}/month=*")]
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
 
 def _with_month(orders: DataFrame) -> DataFrame:
     label = F.when(F.col("month").isNull(), UNKNOWN_MONTH).otherwise(month_label())
-    numbered = orders.select(*schema.ORDER_COLUMNS, month_number().alias("month"))
+    numbered = conform(orders, schema.UPDATES).withColumn("month", month_number())
     return numbered.withColumn("month", label)
 
 

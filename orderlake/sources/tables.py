@@ -11,6 +11,7 @@ TABLE_SCHEMAS = {
     "uploads": schema.UPLOADS,
     "upload_lines": schema.UPLOAD_LINES,
     "extracted_orders": schema.EXTRACTED,
+    "free_form_orders": schema.EXTRACTED,
     "order_updates": schema.UPDATES,
     "order_facts": schema.ORDERS,
 }

@@ -1,19 +1,43 @@
 """The folder that holds the order table, the ledger, and what each stage leaves for the next."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schema
-from orderlake.sources.batches import LOSSLESS_CSV, Batches
+from orderlake.sources.batches import LOSSLESS_CSV, Batches, conform
 from orderlake.sources.keyed_table import KeyedTable
-from orderlake.sources.ledger import Stage, new_markers, unfinished_files
+from orderlake.sources.ledger import Stage, marked_files, new_markers, unfinished_files
 
 
 def order_table(spark: SparkSession, path: str, opening: DataFrame | None = None) -> KeyedTable:
-    """The orders, each with the arrival of its last write; that is null for ``opening`` rows."""
-    return KeyedTable(spark, path, schema.UPDATES, "order_id", schema.ARRIVAL_COLUMNS, opening)
+    """The orders, each with the arrival of its last write.
+
+    ``opening`` rows, whose arrival is null, are stored at once if there is no table yet.
+    """
+    table = KeyedTable(spark, path, schema.UPDATES, "order_id", schema.ARRIVAL_COLUMNS)
+    if opening is not None:
+        table.create(opening)
+    return table
+
+
+def quarantine_of(orders: KeyedTable) -> KeyedTable:
+    """The rows that an order table could not store, each once however often it was offered."""
+    columns = f"row_key string, {schema.UPDATES}, reason string"
+    return KeyedTable(orders.spark, f"{orders.path}/quarantine", columns, "row_key", ["arrived_at"])
+
+
+def upsert_or_quarantine(updates: DataFrame, orders: KeyedTable) -> None:
+    """Upsert the rows that have an order id, and set the others aside instead of failing."""
+    lacks_key, observation = F.col("order_id").isNull(), Observation()
+    counted = updates.observe(observation, F.count_if(lacks_key).alias("refused"))
+    orders.upsert(counted.where(~lacks_key))
+    if observation.get["refused"]:
+        identity = F.to_json(F.struct(*schema.SOURCE_COLUMNS, *schema.VALUE_COLUMNS))
+        labels = {"row_key": F.sha2(identity, 256), "reason": F.lit("no order_id")}
+        quarantine_of(orders).upsert(updates.where(lacks_key).withColumns(labels))
 
 
 @dataclass(frozen=True)
@@ -40,7 +64,6 @@ class StageOutput:
     """
 
     rows: Batches
-    quarantine: Batches
     files: Batches
 
     def finish(self, files: DataFrame, batch: int) -> None:
@@ -51,66 +74,93 @@ class StageOutput:
         """The rows of ``files`` that no finished run has staged."""
         return files.join(self.files.read(), "file_name", "left_anti")
 
-    def read_rows(self) -> DataFrame:
-        """The rows of all finished runs."""
-        return self.rows.read(self.files.finished())
+    def read_rows(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some finished runs, or of all."""
+        return self.rows.read(self.files.finished() if batches is None else batches)
+
+
+@dataclass(frozen=True)
+class ExtractedOutput(StageOutput):
+    """Extracted rows as CSV, with the malformed lines in a table of their own."""
+
+    quarantine: Batches
 
     def read_quarantine(self) -> DataFrame:
-        """What the finished runs have quarantined."""
         return self.quarantine.read(self.files.finished().keys() & self.quarantine.finished())
 
 
-class Warehouse:
-    """Everything that the jobs store, under one path.
+class CleanedOutput(StageOutput):
+    """Kept and rejected rows, which one pass writes together."""
+
+    def read_rows(self, batches: Iterable[int] | None = None) -> DataFrame:
+        return conform(super().read_rows(batches).where("complete"), schema.CLEANED)
+
+    def read_quarantine(self) -> DataFrame:
+        rejected = super().read_rows().where(~F.col("complete"))
+        return rejected.select(*schema.SOURCE_COLUMNS, "given.*", "missing_ids")
 
-    To carry on from an existing order table and ledger, pass them as ``opening_orders`` and
-    ``opening_ledger`` until a batch load has gone through.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        opening_orders: DataFrame | None = None,
-        opening_ledger: DataFrame | None = None,
-    ):
+class Warehouse:
+    """Everything that the jobs store, under one path. Only one job may write to it at a time."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.orders = order_table(spark, f"{path}/orders", opening_orders)
+        self.orders = order_table(spark, f"{path}/orders")
         self.ledger = KeyedTable(
-            spark, f"{path}/ledger", schema.LEDGER, "task_name", ["completed_at"], opening_ledger
+            spark, f"{path}/ledger", schema.LEDGER, "task_name", ["completed_at"]
         )
         self.file_problems = Batches(spark, f"{path}/file_problems", schema.FILE_STATUS)
-        self.extracted = StageOutput(
+        self.extracted = ExtractedOutput(
             Batches(spark, f"{path}/extracted/rows", schema.EXTRACTED, "csv", LOSSLESS_CSV),
-            Batches(spark, f"{path}/extracted/quarantine", schema.BAD_LINES),
             Batches(spark, f"{path}/extracted/files", "file_name string, batch bigint"),
+            Batches(spark, f"{path}/extracted/quarantine", schema.BAD_LINES),
         )
-        self.cleaned = StageOutput(
-            Batches(spark, f"{path}/cleaned/rows", schema.CLEANED),
-            Batches(spark, f"{path}/cleaned/quarantine", schema.REJECTED),
+        self.cleaned = CleanedOutput(
+            Batches(spark, f"{path}/cleaned/rows", schema.CHECKED),
             Batches(spark, f"{path}/cleaned/files", f"{schema.CLEANING_COUNTS}, batch bigint"),
         )
+        self.journal = StageOutput(
+            Batches(spark, f"{path}/journal/rows", schema.AUDIT_TRAIL),
+            Batches(spark, f"{path}/journal/files", f"{schema.JOURNAL}, batch bigint"),
+        )
 
-    def create(self) -> None:
-        """Create the order table and the ledger if they are absent."""
-        self.orders.create()
-        self.ledger.create()
+    def create(
+        self, opening_orders: DataFrame | None = None, opening_ledger: DataFrame | None = None
+    ) -> None:
+        """Store the ledger and the order table if they are absent: empty, or with opening rows.
+
+        Call this before the first load to carry on from existing tables. The ledger comes first, so
+        that a warehouse with orders never mistakes loaded files for new ones.
+        """
+        if opening_orders is None:
+            self.check()
+        self.ledger.create(opening_ledger)
+        self.orders.create(opening_orders)
+
+    def check(self) -> None:
+        """Fail if files are recorded as loaded although there is no order table."""
+        if self.orders.exists() or not self.ledger.exists():
+            return
+        if not marked_files(self.ledger.read(), Stage.LOAD).isEmpty():
+            raise FileNotFoundError(f"{self.path} has a ledger but no orders; create it again.")
 
     def tidy(self) -> None:
         """End a batch load: make sure both tables exist, and merge their changes if it pays."""
         for table in (self.orders, self.ledger):
+            table.create()
             table.compact_if_worthwhile()
 
     def pending(self, files: DataFrame, stage: Stage = Stage.LOAD) -> DataFrame:
         """The rows of ``files`` that have not finished a stage."""
+        self.check()
         return unfinished_files(files, self.ledger.read(), stage)
 
     def awaiting_load(self, output: StageOutput) -> StagedFiles:
         """A stage's files that are not loaded yet, with the rows of just the runs that hold any."""
         files = self.pending(output.files.read())
         runs = [row.batch for row in files.select("batch").distinct().collect()]
-        return StagedFiles(files, output.rows.read(runs))
+        return StagedFiles(files, output.read_rows(runs))
 
     def record(self, files: DataFrame, *stages: Stage) -> None:
         """Mark stages as finished now, for all of ``files`` or none of them."""

@@ -1,9 +1,6 @@
 """Loading order files continuously as they land."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.plans.load import record_files, store_files
@@ -11,10 +8,9 @@ from orderlake.plans.options import DEFAULTS, LoadOptions
 from orderlake.sources.landing import Landing, order_files
 from orderlake.sources.scratch import scratch_scope
 from orderlake.sources.warehouse import Warehouse
+from orderlake.streaming.orders import stream_arrival
 from orderlake.streaming.runner import StreamRun
 
-_BEFORE_ANY_LOAD = datetime(1970, 1, 1)
-
 
 def load_arriving_files(
     arrivals: DataFrame,
@@ -29,11 +25,11 @@ def load_arriving_files(
     micro-batch is an ordinary load: the ledger keeps a name from being loaded twice. A file that
     fails is not named again, and stays pending for the next batch load.
 
-    All files count as part of the table's most recent load. Among them the greatest name wins, and
-    so the table does not depend on how files fall into batches, or on restarts.
+    All files count as one load, which comes after every load before it. Among them the greatest
+    name wins, and so the table does not depend on how files fall into batches, or on restarts.
     """
-    latest_load = warehouse.orders.read().agg(F.max("arrived_at").cast("string")).first()[0]
-    arrived_at = datetime.fromisoformat(latest_load) if latest_load else _BEFORE_ANY_LOAD
+    warehouse.create()
+    arrived_at = stream_arrival(warehouse.orders, run)
 
     def load(files: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):

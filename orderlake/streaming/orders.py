@@ -6,16 +6,20 @@ and reports follow it through totals that take back what each correction replace
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.functions.periods import moment, utc_now
+from orderlake.operators.clean import clean_values
 from orderlake.plans.totals import RunningTotals, totals_by_item, totals_by_month
 from orderlake.reports.rankings import RANKINGS, TOP_K, leaders, report_entries
 from orderlake.reports.revenue import monthly_series
 from orderlake.sources.batches import Batches
 from orderlake.sources.keyed_table import KeyedTable
+from orderlake.sources.warehouse import upsert_or_quarantine
 from orderlake.streaming.runner import StreamRun
 
 
@@ -63,13 +67,45 @@ def upsert_stream(
     """Upsert each micro-batch of ``updates``, then refresh ``reports``.
 
     Rows are ranked by their own arrival, so batches may come in any order or more than once.
+    A row without an order id goes to the table's quarantine, and does not hold up the others.
     """
 
     def merge(rows: DataFrame, batch_id: int) -> None:
-        orders.upsert(rows)
+        upsert_or_quarantine(rows, orders)
         for report in reports:
             report.refresh()
 
     for report in reports:
         report.refresh()
     return run.start(updates, merge)
+
+
+def upsert_unchecked_stream(
+    extracted: DataFrame, orders: KeyedTable, run: StreamRun, run_time: datetime | None = None
+) -> StreamingQuery:
+    """Type a stream of extracted rows and merge them all, also those without a customer or product.
+
+    They count as one load, in which the greatest file name and then the latest row wins. A date
+    that cannot be read becomes ``run_time``, or else the time at which the stream first started.
+    """
+    arrived_at = stream_arrival(orders, run)
+    typed = clean_values(extracted, run_time or arrived_at)
+    return upsert_stream(typed.withColumn("arrived_at", moment(arrived_at)), orders, run)
+
+
+def stream_arrival(orders: KeyedTable, run: StreamRun) -> datetime:
+    """The one time at which all rows of a stream count as arrived, kept beside its checkpoint.
+
+    A restart reuses it, unless another load has written later rows meanwhile. Then the stream takes
+    a new time, so that corrections which come after that load also win over it.
+    """
+    orders.create()
+    stamps = Batches(orders.spark, f"{run.checkpoint}/arrival", "stamp string, version bigint")
+    arrived_at = utc_now()
+    for stamp, version in stamps.read_latest().collect():
+        stamped_at = datetime.fromisoformat(stamp)
+        if orders.written_since(version).where(F.col("arrived_at") > moment(stamped_at)).isEmpty():
+            return stamped_at
+    record = {"stamp": F.lit(arrived_at.isoformat()), "version": F.lit(orders.version)}
+    stamps.add(orders.spark.range(1, numPartitions=1).withColumns(record))
+    return arrived_at

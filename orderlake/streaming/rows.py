@@ -1,11 +1,17 @@
-"""Cleaning extracted rows as they arrive."""
+"""Cleaning extracted rows as they arrive.
+
+A file's rows may be spread over batches, so dates are read by the fixed list of forms, which needs
+no look at the rest of the file.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schema
-from orderlake.operators.clean import counts_per_file, rejected_orders
-from orderlake.plans.options import DEFAULTS, LoadOptions
+from orderlake.functions.periods import utc_now
+from orderlake.operators.clean import clean_orders, clean_values, counts_per_file, rejected_orders
 from orderlake.sources.batches import Batches
 from orderlake.sources.keyed_table import KeyedTable
 from orderlake.streaming.runner import StreamRun
@@ -19,12 +25,12 @@ class CleaningStream:
         self.quarantine = Batches(spark, f"{path}/quarantine", schema.REJECTED)
 
     def start(
-        self, extracted: DataFrame, run: StreamRun, options: LoadOptions = DEFAULTS
+        self, extracted: DataFrame, run: StreamRun, run_time: datetime | None = None
     ) -> StreamingQuery:
         """Both outputs are numbered by micro-batch, so redoing one adds only what is absent."""
 
         def route(rows: DataFrame, batch_id: int) -> None:
-            self.cleaned.add_once(options.clean_orders(rows), batch_id)
+            self.cleaned.add_once(clean_orders(rows, run_time or utc_now()), batch_id)
             self.quarantine.add_once(rejected_orders(rows), batch_id)
 
         return run.start(extracted, route)
@@ -36,9 +42,7 @@ class QualityCountStream:
     def __init__(self, spark: SparkSession, path: str):
         self.counts = KeyedTable(spark, path, schema.CLEANING_COUNTS, "file_name", ["rows_in"])
 
-    def start(
-        self, extracted: DataFrame, run: StreamRun, options: LoadOptions = DEFAULTS
-    ) -> StreamingQuery:
+    def start(self, extracted: DataFrame, run: StreamRun) -> StreamingQuery:
         """Spark's state store holds one row per file, and only those that changed are written."""
-        running = counts_per_file(options.clean_values(extracted))
+        running = counts_per_file(clean_values(extracted, utc_now()))
         return run.start(running, lambda changed, _: self.counts.upsert(changed), mode="update")

@@ -4,15 +4,17 @@ import math
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderlake import schema, settings
 from orderlake.sources.landing import LandingTables
-from orderlake.sources.tables import TABLE_SCHEMAS
 
 RUN_TIME = datetime(2025, 1, 15)
 HEADER = ",".join(schema.ORDER_COLUMNS)
@@ -92,8 +94,8 @@ def rows_of(rows, *columns):
 
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
@@ -127,6 +129,16 @@ def update(order_id, price, arrived_at, day="2024-01-01", customer="c", row_no=1
     return (order_id, customer, "p", 1, price, day, arrived_at, "f.csv", row_no)
 
 
+def many_orders(spark):
+    """Orders of as many customers, enough for a few updates to be small beside them."""
+    number = F.col("id").cast("string")
+    return spark.range(50_000).select(number.alias("order_id"), F.md5(number).alias("customer_id"))
+
+
+def data_files(folder):
+    return sorted(Path(folder).rglob("part-*"))
+
+
 def prices(table):
     return dict(tuples(table.read(), "order_id", "price"))
 
@@ -137,3 +149,9 @@ class Stopped(Exception):
 
 def stop(*_):
     raise Stopped
+
+
+def stop_after(calls, function):
+    """A stand-in for a function that works so many times, and then crashes."""
+    made = count()
+    return lambda *args, **named: function(*args, **named) if next(made) < calls else stop()

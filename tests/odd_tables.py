@@ -29,6 +29,7 @@ RAW_DATES = [
     "Feb 3, 2024",
     "3 FEB 2024",
     "2024-03-10 02:30",
+    "2024-01-01T10:00Z",
     "2024-11-03T01:30:00.25",
     "2024-12-31T23:30:00-03:00",
     " 2024/1/9 ",
@@ -43,6 +44,7 @@ def write_odd_tables(folder, seed=7):
     files |= {"blank.csv": ["", " ;,\r"], "none.csv": [], "one.csv": ["order_id", "1"]}
     files |= {f"copy{n}.csv": files["f05.csv"] for n in range(3)}
     files["mixed.csv"] = files["f05.csv"][::-1]
+    files["returns.csv"] = ["\r".join([",".join(ORDER_COLUMNS), "r1,c,p", "r2,c,p"]), "r1,c,q\rr3"]
     marked = [(p, name) for name in [*files, "gone.csv"] for p in ("Extract", "Transform", "Load")]
     times = [None, "2024-03-10 01:59:59.5", "2024-03-10 03:00:01", "2024-11-03 01:30", "2025-01-02"]
     uploads = [
@@ -68,6 +70,7 @@ def write_odd_tables(folder, seed=7):
         "order_updates": _updates(random, names[:9]),
         "order_facts": _facts(random),
     }
+    tables["free_form_orders"] = list(tables["extracted_orders"])
     for name, rows in tables.items():
         random.shuffle(rows)
         pq.write_table(arrow_table(rows, TABLE_SCHEMAS[name]), f"{folder}/{name}.parquet")

@@ -6,25 +6,34 @@ import pytest
 
 from orderlake import schema, settings
 from orderlake.functions.periods import utc_now
+from orderlake.operators.free_dates import parse_free_form_dates
 from orderlake.plans.backfill import load_upload_history
+from orderlake.plans.journal import load_with_journal
 from orderlake.plans.load import load_new_files, upsert_updates
 from orderlake.plans.options import LoadOptions
 from orderlake.plans.stages import extract_stage, run_stages
 from orderlake.plans.startup import start_up
 from orderlake.quality.ledger import pending_files
+from orderlake.queries import inputs, loading
+from orderlake.queries.cleaning_sql import ORDER_VALUES, last_kept
+from orderlake.sources.batches import Batches
 from orderlake.sources.landing import LandingFolder
 from orderlake.sources.ledger import Stage, marked_files
-from orderlake.sources.warehouse import StageOutput, Warehouse
+from orderlake.sources.warehouse import StageOutput, Warehouse, quarantine_of
 from tests.helpers import (
     HEADER,
     RUN_TIME,
     Stopped,
+    assert_same_rows,
     configured,
     frame,
     landing_of,
+    orders_frame,
     prices,
     rows_of,
+    run_sql,
     stop,
+    stop_after,
     tuples,
     update,
     updates_frame,
@@ -78,11 +87,11 @@ def test_from_files_to_reports(land, warehouse):
     }
 
 
-def test_a_first_load_that_is_large_gives_a_bucketed_table(spark, land, warehouse):
-    with configured(spark, {settings.BUCKET_BYTES.name: 20}):
+def test_a_first_load_that_is_large_gives_a_partitioned_table(spark, land, warehouse):
+    with configured(spark, {settings.PART_BYTES.name: 20}):
         report = load_new_files(land(EXPORTS), warehouse, OPTIONS)
     assert report.line_counts["rows_kept"] == 6
-    assert all("buckets/" in name for name in warehouse.orders.read().inputFiles())
+    assert all("/part=" in name for name in warehouse.orders.read().inputFiles())
     assert prices(warehouse.orders) == {"1": 2.5, "2": 40, "3": 40, "4": 0, "5": 20}
 
 
@@ -141,10 +150,41 @@ def test_each_run_takes_only_new_names_and_retries_failed_files(land, warehouse,
 
 def test_files_that_cannot_be_opened_or_decoded_do_not_stop_the_others(land, warehouse, tmp_path):
     marked = ["\ufeff" + HEADER, "a,c,p,1,1,", ""]
-    landing = land({"marked.csv": marked, "no 10:30 in paths.csv": order_file(("b", 1))})
+    closed = dict.fromkeys(["no 10:30 in paths.csv", "_b.csv", ".c.csv"], order_file(("b", 1)))
+    landing = land({"marked.csv": marked, **closed})
     (tmp_path / "landing/latin.csv").write_bytes("\n".join(order_file(("é", 1))).encode("latin-1"))
-    assert load_new_files(landing, warehouse, OPTIONS).files_failed == 2
+    assert load_new_files(landing, warehouse, OPTIONS).files_failed == 4
     assert (prices(warehouse.orders), loaded(warehouse)) == ({"a": 1}, ["marked.csv"])
+    problems = dict(tuples(warehouse.file_problems.read(), "file_name", "status"))
+    assert problems == dict.fromkeys([*closed, "latin.csv"], "unreadable")
+
+
+def test_lines_may_end_in_bare_carriage_returns(land, warehouse):
+    load_new_files(land({"a.csv": ["\r".join(order_file(("a", 1), ("b", 2)))]}), warehouse, OPTIONS)
+    assert prices(warehouse.orders) == {"a": 1, "b": 2}
+
+
+def test_a_load_reads_day_and_month_in_each_files_own_order(land, warehouse):
+    files = {
+        "day first.csv": [HEADER, "a,c,p,1,1,03/04/2024", ",c,p,1,1,13/04/2024"],
+        "month first.csv": [HEADER, "b,c,p,1,1,03/04/2024", "x,c,p,1,1,13/04/2024,too wide"],
+    }
+    load_new_files(land(files), warehouse, LoadOptions(RUN_TIME, free_form_dates=True))
+    dates = dict(tuples(warehouse.orders.read(), "order_id", "order_date"))
+    assert dates == {"a": datetime(2024, 4, 3), "b": datetime(2024, 3, 4)}
+
+
+def test_the_free_form_load_stores_the_dates_that_are_read_from_its_rows(spark, data_dir):
+    rows = inputs.free_form(spark, data_dir)
+    read = parse_free_form_dates(rows, RUN_TIME)
+    dates = {r[:2]: r[2:] for r in tuples(read, "file_name", "row_no", "order_date", "date_imputed")}
+    _, stored = run_sql(data_dir, f"SELECT {ORDER_VALUES} FROM order_facts")
+    expected = {row[0]: (*row, None, None, None) for row in stored}
+    winners = f"SELECT {ORDER_VALUES}, file_name, row_no FROM {last_kept('free_form_orders')}"
+    for row in run_sql(data_dir, winners)[1]:
+        day, imputed = dates[row[6:]]
+        expected[row[0]] = (*row[:5], day, *row[6:], imputed)
+    assert_same_rows(tuples(loading.load_free_form_orders(spark, data_dir)), expected.values())
 
 
 @pytest.mark.parametrize("lines", [None, [HEADER], [HEADER, ",c,p,1,1,x"]])
@@ -170,6 +210,39 @@ def test_a_load_that_stops_before_recording_ends_as_an_unbroken_one(spark, wareh
     assert loaded(restarted) == ["a.csv", "b.csv", "c.csv"]
 
 
+@pytest.mark.parametrize(
+    "load, writes",
+    [(load_new_files, n) for n in range(5)] + [(load_with_journal, n) for n in range(1, 5)],
+)
+def test_a_load_on_opening_tables_survives_a_stop_at_any_write(
+    spark, warehouse, monkeypatch, load, writes
+):
+    files = {"old.csv": order_file(("x", 9)), "new.csv": order_file(("y", 2), ("z", 3)), "bad.csv": []}
+    opening = orders_frame(spark, [(order_id, "c", "p", 1, 1, None) for order_id in "xy"])
+    warehouse.create(opening, frame(spark, [("LoadData_old.csv", None)], schema.LEDGER))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Batches, "add", stop_after(writes, Batches.add))
+        load(landing_of(spark, files), warehouse, OPTIONS)
+    restarted = Warehouse(spark, warehouse.path)
+    load(landing_of(spark, files), restarted, OPTIONS)
+    assert prices(restarted.orders) == {"x": 1, "y": 2, "z": 3}
+    assert loaded(restarted) == ["new.csv", "old.csv"]
+    if load is load_with_journal:
+        trail = rows_of(restarted.journal.read_rows(), "order_id", "action")
+        assert trail == [("y", "update"), ("z", "insert")]
+        assert rows_of(restarted.journal.files.read().drop("batch")) == [
+            (1, "bad.csv", "empty", 0, 0, 0, 0, 0, 0),
+            (1, "new.csv", "loaded", 2, 0, 0, 0, 1, 1),
+        ]
+
+
+def test_a_ledger_without_its_orders_is_not_loaded_into(spark, warehouse):
+    warehouse.ledger.create(frame(spark, [("LoadData_old.csv", None)], schema.LEDGER))
+    with pytest.raises(FileNotFoundError, match="no orders"):
+        load_new_files(landing_of(spark, {"new.csv": order_file(("y", 2))}), warehouse, OPTIONS)
+    assert not warehouse.orders.exists()
+
+
 def test_stages_survive_stops_and_stage_each_file_once(spark, warehouse, monkeypatch):
     files = {"a.csv": [*order_file(("x", 1), ("", 5)), '"open'], "head.csv": [HEADER]}
     landing = landing_of(spark, files)
@@ -198,8 +271,10 @@ def test_stages_survive_stops_and_stage_each_file_once(spark, warehouse, monkeyp
 def test_updates_in_steps_or_twice_equal_updates_at_once(spark, warehouse):
     early = update("x", 1, "2024-05-01", day="2024-04-30")
     late = update("x", 2, "2024-05-02", day="2020-01-01")
-    for rows in ([early], [late], [early, late], [early]):
+    keyless = update(None, 3, "2024-05-03")
+    for rows in ([early], [late, keyless], [early, late], [keyless]):
         upsert_updates(updates_frame(spark, rows), warehouse)
+    assert tuples(quarantine_of(warehouse.orders).read(), "price", "reason") == [(3, "no order_id")]
     assert (prices(warehouse.orders), loaded(warehouse)) == ({"x": 2}, ["f.csv"])
 
 

@@ -5,13 +5,14 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter
 
 from orderlake import settings
 from orderlake.operators.clean import clean_lines, clean_orders, clean_values, counts_per_file
+from orderlake.operators.history import version_history
 from orderlake.queries import analysis, cleaning, extraction, inputs, reporting
 from orderlake.sources.warehouse import order_table
-from tests.helpers import RUN_TIME, configured, tuples, update, updates_frame
+from tests.helpers import RUN_TIME, configured, many_orders, tuples, update, updates_frame
 
 # The JVM does not compile longer methods.
 JIT_LIMIT_BYTES = 8000
@@ -33,10 +34,6 @@ def shuffles(rows):
     return len(re.findall(r"\bExchange ", plan(rows)))
 
 
-def many_orders(spark):
-    return spark.range(50_000).select(F.col("id").cast("string").alias("order_id"))
-
-
 def test_a_ranking_reads_its_own_columns_and_sorts_nothing_whole(spark, data_dir):
     ranking = reporting.top_products_by_quantity(spark, data_dir)
     assert "TakeOrderedAndProject" in plan(ranking) and shuffles(ranking) == 1
@@ -80,24 +77,49 @@ def test_per_row_code_stays_small_enough_to_be_compiled(spark, data_dir):
     assert max(longest.values()) < JIT_LIMIT_BYTES, str(longest)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of each scratch table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(plan(writer._df, "formatted"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
+def test_a_sliced_file_is_parsed_once_and_its_header_found_without_sorting(
+    spark, data_dir, written_plans
+):
+    with configured(spark, {settings.MIN_SLICE_ROWS.name: 100}):
+        final = plan(inputs.csv_files(spark, data_dir).numbered_rows(), "formatted")
+    extents, _, parsing = [text for text in written_plans if "landing_lines" in text]
+    assert "Sort" not in extents and parsing.count("regexp_extract_all") == 1
+    assert "landing_lines" not in final and "BroadcastHashJoin" in final
+
+
+def test_the_history_of_a_sliced_order_reads_the_stored_orders_twice(spark, odd_dir, written_plans):
+    with configured(spark, {settings.MIN_SLICE_ROWS.name: 3}):
+        versions = version_history(inputs.orders(spark, odd_dir), inputs.updates(spark, odd_dir))
+    plans = "".join([*written_plans, plan(versions, "formatted")])
+    assert written_plans and plans.count("order_facts") == 2
+
+
 def test_few_changes_are_merged_without_shuffling_the_table(spark, tmp_path):
     table = order_table(spark, str(tmp_path), many_orders(spark))
-    table.compact()
     table.upsert(updates_frame(spark, [update("1", 5, "2024-01-02")]))
     assert plan(table.read()).count("BroadcastHashJoin") == 2 and shuffles(table.read()) == 1
 
 
-def test_a_large_table_is_bucketed_and_only_its_changes_are_shuffled(spark, tmp_path):
-    table = order_table(spark, str(tmp_path / "it's [here]"), many_orders(spark))
-    bucket_bytes = 100_000 // spark.sparkContext.defaultParallelism
-    with configured(spark, {settings.BUCKET_BYTES.name: bucket_bytes}):
-        for price, day in ((5, "2024-01-02"), (6, "2024-01-03"), (7, "2024-01-04")):
+def test_only_the_touched_parts_of_a_large_table_are_read_for_a_change(spark, tmp_path):
+    with configured(spark, {settings.PART_BYTES.name: 50_000}):
+        table = order_table(spark, str(tmp_path / "it's [here]"), many_orders(spark))
+        for price, day in ((5, "2024-01-02"), (6, "2024-01-03")):
             table.compact()
             table.upsert(updates_frame(spark, [update("1", price, day), update(day, price, day)]))
-    stored_side = plan(table.read()).split("FileScan")[0]
-    assert "Join" in stored_side and "Exchange" not in stored_side
-    assert sorted(tuples(table.read().dropna(), "price")) == [(5,), (6,), (7,), (7,)]
-    assert table.read().count() == 50_003
-    for snapshot in tmp_path.glob("*/snapshots/*"):
-        assert snapshot.name.endswith(f"-{len(list(snapshot.glob('part-*')))}buckets")
-    assert spark.catalog.listTables() == []
+    changes = table.changes_between(1, 2)
+    assert re.search(r"PartitionFilters: \[part#\d+ IN \(\d+,\d+\)", plan(changes, "formatted"))
+    assert sorted(tuples(changes, "sign", "price")) == [(-1, 5), (1, 6), (1, 6)]
+    assert table.read().count() == 50_002

@@ -25,6 +25,7 @@ SQL_OF = {
     loading.initial_load: loading_sql.INITIAL_LOAD,
     loading.load_new_files: loading_sql.LOAD_NEW_FILES,
     loading.load_in_stages: loading_sql.LOAD_NEW_FILES,
+    loading.load_with_journal: loading_sql.LOAD_JOURNAL,
     loading.resume_stopped_load: loading_sql.RESUME_STOPPED_LOAD,
     loading.startup_to_reports: loading_sql.STARTUP_TO_REPORTS,
     loading.load_extracted_orders: loading_sql.LOAD_EXTRACTED_ORDERS,
@@ -86,6 +87,7 @@ SQL_OF = {
     streams.stream_clean_orders: cleaning_sql.KEPT_AND_REJECTED_ROWS,
     streams.stream_quality_counts: cleaning_sql.QUALITY_COUNTS,
     streams.stream_upsert_orders: merging_sql.UPSERT_ORDERS,
+    streams.upsert_with_quarantine: loading_sql.STORED_AND_QUARANTINED_ROWS,
     streams.stream_monthly_revenue: merging_sql.MONTHLY_REVENUE_AFTER_UPSERT,
     streams.stream_top_rankings: merging_sql.RANKINGS_AFTER_UPSERT,
 }

@@ -143,7 +143,7 @@ def test_commentary_states_the_figures_of_the_reports(spark):
         ("bob", "pot", 1, 30, "2024-03-05"),
         (None, "pot", 1, 80, "2024-09-05"),
     ]
-    commentary = sales_commentary(report_bundle(sales(spark, rows)), date(2024, 4, 1))
+    commentary = sales_commentary(sales(spark, rows), date(2024, 4, 1))
     said = {row[0]: row[1:] for row in tuples(commentary, "topic", "subject", "value", "takeaway")}
     assert said["customer_dependence"][:2] == ("ann", 0.45)
     assert said["months_without_revenue"][:2] == ("2024-02", 1)
@@ -155,6 +155,12 @@ def test_commentary_states_the_figures_of_the_reports(spark):
     assert said["top_customer_by_revenue"] == ("ann", 90, leader)
 
 
+def test_a_customers_share_counts_undated_orders_on_both_sides(spark):
+    rows = [("ann", "tea", 1, 90, None), ("bob", "tea", 1, 10, "2024-01-05")]
+    commentary = sales_commentary(sales(spark, rows), date(2024, 4, 1))
+    assert dict(tuples(commentary, "topic", "value"))["customer_dependence"] == 0.9
+
+
 def test_commentary_fills_five_headings_and_says_nothing_without_orders(spark, data_dir, empty_dir):
     assert len(set(tuples(reporting.sales_insights_commentary(spark, data_dir), "heading"))) == 5
     assert reporting.sales_insights_commentary(spark, empty_dir).isEmpty()

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from orderlake import schema
 from orderlake.operators.frames import decimals_as_doubles
+from orderlake.operators.merge import merge_rows
 from orderlake.queries import inputs, merging_sql
 from orderlake.sources.batches import LOSSLESS_CSV, Batches, ConcurrentWriteError
+from orderlake.sources.filesystem import Folder
 from orderlake.sources.landing import LandingFolder
 from orderlake.sources.monthly_orders import MonthlyOrders
 from orderlake.sources.scratch import checkpoint_root, materialize, scratch_scope
@@ -20,12 +22,16 @@ from orderlake.sources.uploads import DailyLanding
 from orderlake.sources.warehouse import order_table
 from orderlake.streaming.runner import StreamRun
 from tests.helpers import (
+    Stopped,
     assert_matches_sql,
     configured,
+    data_files,
     frame,
+    many_orders,
     orders_frame,
     prices,
     rows_of,
+    stop_after,
     tuples,
     update,
     updates_frame,
@@ -33,10 +39,6 @@ from tests.helpers import (
 )
 
 
-def data_files(folder):
-    return sorted(Path(folder).rglob("part-*"))
-
-
 def test_staged_csv_gives_back_any_text_unchanged(spark, tmp_path):
     random = Random(5)
     pieces = [*'a,;"\\#\' \t\r\n\x00\ufeffé', "\r\n", '""', "null", "\\N", "x" * 5000]
@@ -59,13 +61,15 @@ def test_a_batch_number_is_written_once(spark, tmp_path):
     assert tuples(batches.read_latest()) == [(9,)]
 
 
-def test_of_two_writers_the_first_to_finish_wins_and_the_other_fails(spark, tmp_path):
+def test_a_second_writer_is_never_passed_over_in_silence(spark, tmp_path):
     batches = Batches(spark, str(tmp_path), "id bigint")
     batches.add(spark.range(1), 1)
-    for _ in range(3):
-        with pytest.raises(ConcurrentWriteError):
-            batches.add(spark.range(5), 1)
+    with pytest.raises(ConcurrentWriteError):
+        batches.add(spark.range(5), 1)
     assert tuples(batches.read()) == [(0,)]
+    spark.range(5).write.parquet(str(tmp_path / "0000000001-overlapping"))
+    with pytest.raises(ConcurrentWriteError):
+        batches.read()
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
@@ -89,27 +93,37 @@ def test_rows_that_lack_a_column_or_their_key_are_refused(spark, tmp_path):
     assert not table.exists()
 
 
+@pytest.mark.parametrize("ids", [["a", None], ["a", "b", "a"]])
+def test_opening_rows_with_a_null_or_repeated_key_are_refused(spark, tmp_path, ids):
+    with pytest.raises(ValueError, match="opening rows"):
+        order_table(spark, str(tmp_path), frame(spark, [(i,) for i in ids], "order_id string"))
+    assert not order_table(spark, str(tmp_path)).exists()
+
+
+@pytest.mark.parametrize("size", [3, 50_000])
+def test_a_merge_keeps_every_stored_row_at_any_size(spark, size):
+    stored = spark.range(size).select(F.nullifzero("id").alias("key"), F.lit(0).alias("at"))
+    merged = merge_rows(stored, frame(spark, [(1, 1), (1, 2)], "key long, at int"), "key", ["at"])
+    assert tuple(merged.agg(F.count("*"), F.sum("at")).first()) == (size, 2)
+
+
 def test_a_small_upsert_does_not_rewrite_a_large_table(spark, tmp_path):
-    opening = spark.range(20_000).select(F.col("id").cast("string").alias("order_id"))
-    order_table(spark, str(tmp_path), opening).compact()
-    table, snapshot = order_table(spark, str(tmp_path)), data_files(tmp_path / "snapshots")
+    table = order_table(spark, str(tmp_path), many_orders(spark))
+    snapshot = data_files(tmp_path / "snapshots")
     for day, sent in (("2024-01-02", {"1": 5, "new": 6}), ("2024-01-01", {"1": 4, "2": 7})):
         table.upsert(updates_frame(spark, [update(o, price, day) for o, price in sent.items()]))
+    table.compact_if_worthwhile()
     assert data_files(tmp_path / "snapshots") == snapshot
-
-    def priced(version=None):
-        return dict(tuples(table.read(version).dropna(), "order_id", "price"))
-
-    assert [priced(0), priced(1), priced()] == [{}, {"1": 5, "new": 6}, {"1": 5, "new": 6, "2": 7}]
+    reopened = order_table(spark, str(tmp_path)).read()
+    assert dict(tuples(reopened.dropna(), "order_id", "price")) == {"1": 5, "new": 6, "2": 7}
     assert rows_of(table.changes_between(1, 2), "order_id", "sign", "price") == [
         ("1", -1, 5),
         ("1", 1, 5),
         ("2", -1, None),
         ("2", 1, 7),
     ]
-    merged = rows_of(table.read())
     table.compact()
-    assert rows_of(table.read()) == merged
+    assert rows_of(table.read()) == rows_of(reopened)
     assert len(table.superseded_folders()) == 3
 
 
@@ -127,7 +141,8 @@ def test_a_correction_moves_an_order_and_may_empty_its_month(spark, tmp_path):
         ("unknown", 1, 0, 0, 0, 1),
     ]
     table.upsert(moving)
-    assert rows_of(table.read(), "month", "order_id", "price") == [
+    table.upsert(updates_frame(spark, [update("jan", 4, "2024-12-31", day="2024-03-10")]))
+    assert rows_of(spark.read.parquet(str(tmp_path)), "month", "order_id", "price") == [
         ("2024-02", "feb", 1),
         ("2024-02", "jan", 9),
         ("2024-02", "new", 9),
@@ -137,13 +152,28 @@ def test_a_correction_moves_an_order_and_may_empty_its_month(spark, tmp_path):
     assert data_files(tmp_path / "month=2024-03") == march
 
 
+@pytest.mark.parametrize("moves", range(5))
+def test_a_monthly_merge_that_stops_loses_no_order(spark, tmp_path, monkeypatch, moves):
+    table = MonthlyOrders(spark, str(tmp_path))
+    dates = {"a": "2024-01-31", "b": "2024-02-01"}
+    table.store(orders_frame(spark, [(o, "c", "p", 1, 1, day) for o, day in dates.items()]))
+    moving = updates_frame(spark, [update("a", 9, "2025-01-01", day="2024-02-10")])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "move", stop_after(moves, Folder.move))
+        table.upsert(moving)
+    assert rows_of(table.read(), "order_id", "price") == [("a", 9 if moves else 1), ("b", 1)]
+    table.upsert(moving)
+    stored = rows_of(spark.read.parquet(str(tmp_path)), "month", "order_id", "price")
+    assert stored == [("2024-02", "a", 9), ("2024-02", "b", 1)]
+
+
 def test_a_monthly_table_ends_with_the_same_orders_as_a_plain_one(spark, tmp_path, odd_dir):
     table = MonthlyOrders(spark, str(tmp_path))
     table.store(inputs.orders(spark, odd_dir))
     table.upsert(inputs.updates(spark, odd_dir))
     with pytest.raises(FileExistsError):
         table.store(inputs.orders(spark, odd_dir))
-    stored = decimals_as_doubles(table.read().drop("month"))
+    stored = decimals_as_doubles(table.read().select(*schema.ORDER_COLUMNS))
     assert_matches_sql(stored, odd_dir, merging_sql.UPSERT_ORDERS)
 
 
@@ -188,8 +218,9 @@ def test_a_folder_lists_its_own_csv_files_under_their_exact_names(spark, tmp_pat
 
 
 def test_lines_keep_their_numbers_however_a_file_is_split(spark, tmp_path, at_any_size):
-    files = {f"{n}.csv": [f"{i}\r" if i % 7 else "" for i in range(1, n)] for n in (9, 5000)}
-    write_files(tmp_path, files)
+    ends = {"lf.csv": "\n", "crlf.csv": "\r\n", "cr.csv": "\r"}
+    files = {name: [str(i) if i % 7 else "" for i in range(1, 2000)] for name in ends}
+    write_files(tmp_path, {name: [end.join(files[name])] for name, end in ends.items()})
     landing = LandingFolder(spark, str(tmp_path))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         lines = landing.lines_of(landing.files)

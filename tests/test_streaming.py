@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlake import schema
+from orderlake.plans.load import load_new_files
 from orderlake.plans.totals import totals_by_customer
 from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.landing import LandingFolder
-from orderlake.sources.warehouse import Warehouse, order_table
+from orderlake.sources.warehouse import Warehouse, order_table, quarantine_of, upsert_or_quarantine
 from orderlake.streaming import rows as row_streams
 from orderlake.streaming.files import load_arriving_files
 from orderlake.streaming.orders import (
@@ -15,11 +16,14 @@ from orderlake.streaming.orders import (
     live_monthly_revenue,
     live_rankings,
     upsert_stream,
+    upsert_unchecked_stream,
 )
 from orderlake.streaming.runner import StreamRun, replay
 from tests.helpers import (
     HEADER,
+    data_files,
     frame,
+    many_orders,
     orders_frame,
     prices,
     rows_of,
@@ -77,6 +81,30 @@ def test_watched_files_load_once_whenever_they_come(spark, tmp_path, warehouse,
     assert tuples(warehouse.pending(folder.files), "file_name") == [("junk.csv",)]
 
 
+def test_a_watched_correction_wins_over_every_load_before_it(spark, tmp_path, warehouse, run):
+    folder = LandingFolder(spark, str(tmp_path / "landing"))
+    for price, name in enumerate(["z.csv", "y.csv", "x.csv", "w.csv"]):
+        write_files(tmp_path / "landing", {name: [HEADER, f"a,c,p,1,{price},"]})
+        if price % 2:
+            load_arriving_files(folder.watch(), folder, warehouse, run).awaitTermination()
+        else:
+            load_new_files(folder, warehouse)
+        assert prices(warehouse.orders) == {"a": price}
+
+
+def test_a_row_without_a_key_is_quarantined_once(spark, tmp_path, run, send, monkeypatch):
+    table = order_table(spark, str(tmp_path / "orders"))
+    sent = [extracted_row("g", 1, "a", "2"), extracted_row("g", 2, " "), extracted_row("g", 3, " ")]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        step = "orderlake.streaming.orders.upsert_or_quarantine"
+        patch.setattr(step, lambda *args: stop(upsert_or_quarantine(*args)))
+        upsert_unchecked_stream(send(sent, schema.EXTRACTED), table, run).awaitTermination()
+    rows = send([extracted_row("f", 9, "a", "1")], schema.EXTRACTED)
+    upsert_unchecked_stream(rows, table, run).awaitTermination()
+    assert prices(table) == {"a": 2}
+    assert rows_of(quarantine_of(table).read(), "row_no") == [(2,), (3,)]
+
+
 def test_a_cleaning_batch_that_is_redone_adds_no_row_twice(spark, tmp_path, run, send, monkeypatch):
     stream = row_streams.CleaningStream(spark, str(tmp_path / "out"))
     rows = send([extracted_row("f", 1, "a"), extracted_row("f", 2, " ")], schema.EXTRACTED)
@@ -101,19 +129,35 @@ def test_quality_counts_go_on_after_a_stop(spark, tmp_path, run, send, monkeypat
     assert rows_of(stream.counts.read()) == [("f", 2, 0, 2, 0, 1, 0), ("g", 1, 1, 0, 0, 0, 0)]
 
 
-def test_a_running_stream_keeps_the_table_current_and_compact(spark, tmp_path, send, monkeypatch):
-    monkeypatch.setattr("orderlake.sources.keyed_table._MAX_CHANGE_BATCHES", 2)
-    table = order_table(spark, str(tmp_path / "orders"))
+def test_a_new_reader_sees_the_whole_table_after_every_batch(spark, tmp_path, send):
+    path = str(tmp_path / "orders")
+    table = order_table(spark, path, orders_frame(spark, [("old", "c", "p", 1, 7, None)]))
     run = StreamRun(str(tmp_path / "checkpoint"), every="100 milliseconds")
     query = upsert_stream(send([update("a", 0, "2024-12-31")], schema.UPDATES), table, run)
     try:
         for day in (1, 2, 3):
             send([update("a", day, f"2025-01-0{day}")], schema.UPDATES)
             query.processAllAvailable()
-            assert prices(table) == {"a": day}
+            assert prices(order_table(spark, path)) == {"old": 7, "a": day}
     finally:
         query.stop()
-    assert len(table.superseded_folders()) == 3
+
+
+def test_many_small_batches_rewrite_no_snapshot_and_no_untouched_total(spark, tmp_path):
+    table = order_table(spark, str(tmp_path / "orders"), many_orders(spark))
+    totals = totals_by_customer(table, str(tmp_path / "totals"))
+    totals.refresh()
+    snapshots = data_files(tmp_path)
+    for n in range(1, 41):
+        table.upsert(updates_frame(spark, [update(str(n % 30), n, "2025-01-01", row_no=n)]))
+        if n in (1, 16, 18, 40):
+            totals.refresh()
+    assert [file for file in data_files(tmp_path) if "snapshots" in file.parts] == snapshots
+    assert len(table.read().inputFiles()) < 20
+    assert sorted(tuples(table.read().dropna(), "price")) == [(n,) for n in range(11, 41)]
+    assert spark.read.parquet(f"{tmp_path}/totals/changes/*").count() == 30 + 4
+    assert tuples(totals.read().dropna()) == [("c", 30, 30, sum(range(11, 41)))]
+    assert totals.read().count() == 50_000 - 30 + 1
 
 
 def test_live_reports_follow_corrections_in_any_order(spark, tmp_path, run, send, monkeypatch):
