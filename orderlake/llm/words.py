@@ -75,9 +75,13 @@ class Vocabulary:
     offsets: np.ndarray
 
     def ngrams(self, words: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hashed character n-grams of some words, spaces included, and how many each has."""
-        counts = np.maximum(np.diff(self.offsets)[words] - order + 1, 0)
-        starts = ranges(self.offsets[words], counts)
+        """The hashed character n-grams of some words, and how many each has.
+
+        The spaces mark where a word starts and ends, but are no n-grams on their own.
+        """
+        margin = int(order == 1)
+        counts = np.maximum(np.diff(self.offsets)[words] - 2 * margin - order + 1, 0)
+        starts = ranges(self.offsets[words] + margin, counts)
         return self._hash(starts, starts + order, order), counts
 
     def prefixes(self, length: int) -> np.ndarray:
