@@ -84,5 +84,6 @@ def parse_iso(iso: Column) -> Column:
     local = F.substring(iso, 1, F.length(iso) - 6).try_cast("timestamp_ntz")
     shifted = local - tail.try_cast("interval hour to minute")
     # The cast takes a zone only after seconds, and Z changes nothing anyway.
-    moment = F.when(has_offset, shifted).otherwise(F.rtrim(iso, F.lit("Z")).try_cast("timestamp_ntz"))
+    in_utc = F.rtrim(iso, F.lit("Z")).try_cast("timestamp_ntz")
+    moment = F.when(has_offset, shifted).otherwise(in_utc)
     return F.when(has_plausible_year(iso), moment)

@@ -1,9 +1,9 @@
 """New products to suggest to each customer, from the product families that they favour.
 
 Two products are linked when customers buy one right after the other, which makes one link per
-purchase. Families are found from all links by label propagation that raises their modularity (Barber
-and Clark, 2009). A customer's next purchase is then taken to fall in a family as often as their past
-ones did, or else anywhere, and there on each product by its recent momentum.
+purchase. Families are found from all links by label propagation that raises their modularity
+(Barber and Clark, 2009). A customer's next purchase is then taken to fall in a family as often as
+their past ones did, or else anywhere, and there on each product by its recent momentum.
 
 Within a family the order of products is the same for everybody, so each purchase has to name only a
 few candidates for the best ones to be among them. The work grows with the purchases, and never with
@@ -58,8 +58,9 @@ def product_recommendations(
     families = _families(by_customer.scan(bought, next_rank=Nearest(F.col("rank"))), passes)
     shelves = Lookup(_shelves(products.rows, families), "shelves")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank")
+    vetoes = bought.select("customer_id", "rank")
     chosen = (
-        union_all([_candidates(bought, shelves, per_customer), bought.select("customer_id", "rank")])
+        union_all([_candidates(bought, shelves, per_customer), vetoes])
         .groupBy("customer_id", "rank")
         .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where(~F.col("is_owned"))
@@ -125,8 +126,9 @@ def _shelves(products: DataFrame, families: DataFrame) -> DataFrame:
 def _candidates(bought: DataFrame, shelves: Lookup, per_customer: int) -> DataFrame:
     """Products with the ``score`` that one of a customer's families gives them.
 
-    A customer with n products of a family is offered its first n + ``per_customer``, which is enough
-    even if all n are among them. The first purchase names the first few and every other one more.
+    A customer with n products of a family is offered its first n + ``per_customer``, which is
+    enough even if all n are among them. The first purchase names the first few and every other one
+    more.
     """
     families = shelves.rows.select("rank", "family")
     owned = shelves.attach_to(bought, ["rank"], ["customer_id"], using=families)

@@ -89,8 +89,9 @@ def _mark_records(lines: DataFrame, by_file: OrderedGroups, repair_padding: bool
     kept = settled.where(~starts_inside | last_line_no.isNotNull())
     closing_quote = F.when(F.col("line_no") < last_line_no, '"').when(last_line_no.isNotNull(), "")
     on_its_own = F.concat(F.when(starts_inside, continued).otherwise(fresh), closing_quote)
+    fields = csv_lines.split_fields(F.col("text"), delimiter)
     return (
         kept.select(*lines.columns, last_line_no.alias("last_line_no"), on_its_own.alias("text"))
-        .withColumn("separators", F.array_size(csv_lines.split_fields(F.col("text"), delimiter)) - 1)
+        .withColumn("separators", F.array_size(fields) - 1)
         .drop("text")
     )

@@ -59,7 +59,8 @@ class RunningTotals:
     def read(self) -> DataFrame:
         """``order_count``, ``quantity`` and ``revenue`` per group; a sum of no values is null."""
         sums = (F.when(F.col(f"{c}_count") > 0, F.col(c)).alias(c) for c in ("quantity", "revenue"))
-        return self._totals.read().where("order_count > 0").select(*self._keys, "order_count", *sums)
+        with_orders = self._totals.read().where("order_count > 0")
+        return with_orders.select(*self._keys, "order_count", *sums)
 
     def _changed_totals(self, done: int, version: int) -> DataFrame:
         signed = self._contributions(self._orders.changes_between(done, version))

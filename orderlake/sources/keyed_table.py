@@ -44,8 +44,9 @@ class KeyedTable:
     """A snapshot and the folders of changes since, merged on reading. It has one writer at a time.
 
     Plain Parquet cannot be updated in place, and rewriting a huge table for every load would cost
-    far more than the load. So an upsert writes only its own rows, as one all-or-nothing folder whose
-    number is the table's new version. Everything is stored, so the path alone opens the table.
+    far more than the load. So an upsert writes only its own rows, as one all-or-nothing folder
+    whose number is the table's new version. Everything is stored, so the path alone opens the
+    table.
 
     Of two rows with one key, that with the greater ``precedence`` columns wins, whichever was
     written first. Repeating or reordering upserts therefore changes nothing.
@@ -137,7 +138,8 @@ class KeyedTable:
     def changes_between(self, version: int, later_version: int) -> DataFrame:
         """The ``signed_changes`` from one version to a later one, read from the touched parts."""
         folders = self._list()
-        earlier = _Folders(*([b for b in kind if b.number <= version] for kind in folders)).current()
+        until_then = ([batch for batch in kind if batch.number <= version] for kind in folders)
+        earlier = _Folders(*until_then).current()
         later = [batch for batch in folders.changes if version < batch.number <= later_version]
         if not earlier.snapshots or earlier.version + len(later) != later_version:
             raise FileNotFoundError(f"Folders of {self.path} since version {version} have expired.")

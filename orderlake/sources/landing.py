@@ -110,7 +110,8 @@ class LandingFolder:
         readable = {n for n in names if not n.startswith(_HIDDEN_PREFIXES) and folder.can_open(n)}
         lines = read_lines(self.spark, (f"{self.path}/{name}" for name in sorted(readable)))
         if unreadable := sorted(set(names) - readable):
-            return union_all([lines, self.spark.createDataFrame(pa.table({"file_name": unreadable}))])
+            without_lines = self.spark.createDataFrame(pa.table({"file_name": unreadable}))
+            return union_all([lines, without_lines])
         return lines
 
 
@@ -118,8 +119,9 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """The lines of text files, numbered from 1 within each file, however it is split over tasks.
 
     A line ends in a line feed, a carriage return or both. The lines are stored once with their
-    split and a counter, which also shields the later passes from files that are rewritten meanwhile.
-    A line's number is then its place in its split plus the lines of the file's earlier splits.
+    split and a counter, which also shields the later passes from files that are rewritten
+    meanwhile. A line's number is then its place in its split plus the lines of the file's earlier
+    splits.
 
     No read error is passed over: Spark tries the task again, and fails the job if the error stays.
     """

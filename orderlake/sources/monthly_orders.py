@@ -40,7 +40,7 @@ class MonthlyOrders:
     path: str
 
     def read(self) -> DataFrame:
-        """The orders with their arrival and ``month``. A filter on that reads only those folders."""
+        """The orders with their arrival and ``month``. A filter on it reads only those folders."""
         stored = read_partitions(self.spark, self.path, _SCHEMA)
         if months := self._ready_months():
             ready = read_partitions(self.spark, f"{self.path}/{_READY}", _SCHEMA)
@@ -75,7 +75,7 @@ class MonthlyOrders:
             losing=F.collect_set("old_month"),
         )
         if touched := sorted({*months["gaining"], *months["losing"]}):
-            staying = stored.where(F.col("month").isin(touched)).join(moves, "order_id", "left_anti")
+            staying = stored.where(F.col("month").isin(touched)).join(moves, "order_id", "anti")
             self._replace(staying.unionByName(moves.drop("old_month")), touched)
         return _movements(moves, self.read())
 

@@ -1,7 +1,8 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from itertools import count
@@ -92,6 +93,12 @@ def rows_of(rows, *columns):
     return in_order(tuples(rows, *columns))
 
 
+def plan(rows, mode="simple"):
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):

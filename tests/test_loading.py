@@ -176,8 +176,8 @@ def test_a_load_reads_day_and_month_in_each_files_own_order(land, warehouse):
 
 def test_the_free_form_load_stores_the_dates_that_are_read_from_its_rows(spark, data_dir):
     rows = inputs.free_form(spark, data_dir)
-    read = parse_free_form_dates(rows, RUN_TIME)
-    dates = {r[:2]: r[2:] for r in tuples(read, "file_name", "row_no", "order_date", "date_imputed")}
+    read = parse_free_form_dates(rows, RUN_TIME).drop("written", "style", "is_ambiguous")
+    dates = {row[:2]: row[2:] for row in tuples(read)}
     _, stored = run_sql(data_dir, f"SELECT {ORDER_VALUES} FROM order_facts")
     expected = {row[0]: (*row, None, None, None) for row in stored}
     winners = f"SELECT {ORDER_VALUES}, file_name, row_no FROM {last_kept('free_form_orders')}"
@@ -217,7 +217,8 @@ def test_a_load_that_stops_before_recording_ends_as_an_unbroken_one(spark, wareh
 def test_a_load_on_opening_tables_survives_a_stop_at_any_write(
     spark, warehouse, monkeypatch, load, writes
 ):
-    files = {"old.csv": order_file(("x", 9)), "new.csv": order_file(("y", 2), ("z", 3)), "bad.csv": []}
+    files = {"old.csv": order_file(("x", 9)), "new.csv": order_file(("y", 2), ("z", 3))}
+    files["bad.csv"] = []
     opening = orders_frame(spark, [(order_id, "c", "p", 1, 1, None) for order_id in "xy"])
     warehouse.create(opening, frame(spark, [("LoadData_old.csv", None)], schema.LEDGER))
     with monkeypatch.context() as patch, pytest.raises(Stopped):

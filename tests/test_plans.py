@@ -1,8 +1,6 @@
 """The shape of the physical plans, which decides whether they hold up on large inputs."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,7 +10,7 @@ from orderlake.operators.clean import clean_lines, clean_orders, clean_values, c
 from orderlake.operators.history import version_history
 from orderlake.queries import analysis, cleaning, extraction, inputs, reporting
 from orderlake.sources.warehouse import order_table
-from tests.helpers import RUN_TIME, configured, many_orders, tuples, update, updates_frame
+from tests.helpers import RUN_TIME, configured, many_orders, plan, tuples, update, updates_frame
 
 # The JVM does not compile longer methods.
 JIT_LIMIT_BYTES = 8000
@@ -24,12 +22,6 @@ def static_plans(spark):
         yield
 
 
-def plan(rows, mode="simple"):
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
 def shuffles(rows):
     return len(re.findall(r"\bExchange ", plan(rows)))
 
