@@ -11,7 +11,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def words_of(text: Column) -> Column:
-    """The matches of ``WORD``, none for null. Splitting at one character needs no pattern search."""
+    """The matches of ``WORD``, none for null. Splitting at one character is quicker."""
     spaced = F.coalesce(text, F.lit(""))
     for space in WHITE_SPACE.replace(" ", ""):
         spaced = F.replace(spaced, F.lit(space), F.lit(" "))

@@ -37,7 +37,7 @@ class CoverTree:
 
     @classmethod
     def build(cls, points: np.ndarray, extents: np.ndarray | None = None) -> Self:
-        """A tree over at least one point. With ``extents``, each stands for a ball of that radius."""
+        """A tree over at least one point. With ``extents``, each is a ball of that radius."""
         extents = np.zeros(len(points)) if extents is None else extents
         centres, radii, n_children = [], [], []
         waiting = deque([np.arange(len(points))])

@@ -101,7 +101,8 @@ def _offers(name: str, values: np.ndarray, is_bad: np.ndarray) -> list[tuple[flo
         return []
     bad_below = np.cumsum(np.bincount(places, is_bad))[:-1]
     all_below = np.cumsum(np.bincount(places))[:-1]
-    sides = {True: (is_bad.sum() - bad_below, len(values) - all_below), False: (bad_below, all_below)}
+    bad_above, all_above = is_bad.sum() - bad_below, len(values) - all_below
+    sides = {True: (bad_above, all_above), False: (bad_below, all_below)}
     offers = []
     for above, (bad, covered) in sides.items():
         gains = bad * np.log2(np.maximum(bad, 1) / covered / is_bad.mean())

@@ -4,8 +4,8 @@
    the core cell if it is within half the linking distance, else the outer one. The seeds only share
    out the work; the radius of each cell is measured over all its vectors.
 2. A cover tree over the cells is traversed against itself. A pair of cells is out of reach, or so
-   close that all their vectors link without being looked at, or in need of a search. The second case
-   keeps a huge group of copies linear.
+   close that all their vectors link without being looked at, or in need of a search. The second
+   case keeps a huge group of copies linear.
 3. Cells are cut into pages of bounded size, each with its own cover tree, and tasks traverse the
    trees of the page pairs that need a search.
 
@@ -157,13 +157,14 @@ def _search(pages: DataFrame, cell_pairs: DataFrame, threshold: float) -> DataFr
         return pages.toDF(*(f"{name}_{side}" for name in pages.columns)).hint("merge")
 
     same_cell = F.col("cell_a") == F.col("cell_b")
+    same_page = same_cell & (F.col("page_a") == F.col("page_b"))
     return (
         cell_pairs.withColumn("page_a", each_page("a"))
         .join(trees("a"), ["cell_a", "page_a"])
         .withColumn("page_b", each_page("b"))
         .where(~same_cell | (F.col("page_a") <= F.col("page_b")))
         .join(trees("b"), ["cell_b", "page_b"])
-        .select("tree_a", "tree_b", (same_cell & (F.col("page_a") == F.col("page_b"))).alias("same"))
+        .select("tree_a", "tree_b", same_page.alias("same"))
         .mapInArrow(partial(_traverse, threshold=threshold), LINK_SUMMARIES)
     )
 

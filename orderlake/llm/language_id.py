@@ -75,7 +75,7 @@ class LanguageIdentifier:
         return scores
 
     def _mean_gains(self, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For words of ``counts`` features each: the mean gains of the known ones, and if any is."""
+        """For words of ``counts`` features: the mean gains of the known ones, and if any is."""
         found = self.features.get_indexer(keys)
         word, found = owners(counts)[found >= 0], found[found >= 0]
         sizes = self.offsets[found + 1] - self.offsets[found]
@@ -99,7 +99,8 @@ def train_language_identifier(
     language or without a letter teach nothing; repeated rows count each time.
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset="lang")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+    commonest_first = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sizes = commonest_first.take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} different languages.")
     names = [row.lang for row in sizes]

@@ -1,9 +1,9 @@
 """Removing boilerplate: lines that are spread over many different sites.
 
 How often a line occurs says little, as one site may repeat its own text any number of times. Each
-line hash therefore gathers a HyperLogLog sketch of its sites. Sketches merge within each task before
-the shuffle, so even a line in every document sends one bounded row per task. Only lines whose
-estimate is too close to the threshold to trust have their sites counted exactly.
+line hash therefore gathers a HyperLogLog sketch of its sites. Sketches merge within each task
+before the shuffle, so even a line in every document sends one bounded row per task. Only lines
+whose estimate is too close to the threshold to trust have their sites counted exactly.
 
 Only hashes and line numbers are shuffled to find the boilerplate.
 """

@@ -45,7 +45,7 @@ class LinkSummary:
 
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
-    """Each linked ``id`` with all its ``n_links``, and the least id in reach as ``component_id``."""
+    """Each linked ``id`` with its ``n_links``, and the least id in reach as ``component_id``."""
     merged = summaries.groupBy("id", "anchor").agg(F.sum("n_links").alias("n_links"))
     with releasing_shuffles(summaries.sparkSession):
         merged = materialize(merged, "links")

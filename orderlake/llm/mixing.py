@@ -36,9 +36,10 @@ def plan_curriculum(
     share ``volume`` times the words of the corpus by the integrals of their weights. None supplies
     more than ``max_epochs`` times its words; what it cannot supply is shared among the others.
 
-    Returns ``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target``, the words
-    ``taken`` from it with repeats, and the ``positions`` in words at which it is drawn. Documents
-    are drawn whole, and the same ``seed`` gives the same plan however the input is partitioned.
+    Returns ``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target``, the
+    words ``taken`` from it with repeats, and the ``positions`` in words at which it is drawn.
+    Documents are drawn whole, and the same ``seed`` gives the same plan however the input is
+    partitioned.
 
     Null is a source like any other. A source without a schedule has weight 0, as does a null or
     negative weight, and a document without words is never drawn. Rows without an id are left out,

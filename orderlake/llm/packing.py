@@ -5,18 +5,19 @@ a multiple of ``n * n`` for attention. Giving pieces, longest first, to the chea
 still has room evens out that cost, so that no device waits long for another.
 
 Each task packs its own rows in windows of a few thousand documents. Nothing is shuffled, memory is
-bounded by the window, and the order of the input, such as a curriculum, carries over to the ids of
-the sequences.
+bounded by the window, and the order of the input, such as a curriculum, carries over to the
+sequences.
 """
 
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import offsets_of
@@ -24,7 +25,7 @@ from orderlake.llm.batches import binary_array, plain_text, text_pieces
 from orderlake.llm.encoder import RunEncoder, read_tokenizer, split_runs
 
 _PIECES = """doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long,
-    offset long, sequence_cost double"""
+    offset long, sequence_cost double, stretch array<long>"""
 
 
 @dataclass(frozen=True)
@@ -51,23 +52,34 @@ class PackingOptions:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str | None = None, options: PackingOptions = PackingOptions()
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    options: PackingOptions = PackingOptions(),
+    stretch: Column | None = None,
 ) -> DataFrame:
     """Encode documents (``doc_id``, ``text``) and place every token in exactly one piece.
 
     A piece has the ``length`` tokens from ``start`` of its document's ``doc_tokens``, and lies at
     ``offset`` in sequence ``sequence_id``, which is filled from 0 without gaps. ``ids`` holds its
-    tokens as little-endian unsigned 32-bit numbers. Sequence ids rise with the input but skip.
+    tokens as little-endian unsigned 32-bit numbers. Sequence ids rise within a partition, and skip.
+
+    ``stretch``, an array of numbers such as ``stored_order``, names runs of rows that must not
+    share a sequence. Pieces keep it, so that sequences can be read by stretch and then by id.
 
     A null text is empty, and so just the end token. A long text fills whole sequences first. Every
     row is packed, whatever its id: a document given twice is trained on twice. Of equally long
     documents the earlier goes first, and of equally cheap sequences the earlier is taken.
     """
     pack = partial(_pack_windows, definition=read_tokenizer(tokenizer_file), options=options)
-    texts = docs.select(F.col("doc_id").cast("long"), plain_text().alias("text"))
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        plain_text().alias("text"),
+        (F.lit(None) if stretch is None else stretch).cast("array<long>").alias("stretch"),
+    )
     first_of_task = F.shiftleft(F.spark_partition_id().cast("long"), 32)
     pieces = texts.mapInArrow(pack, _PIECES)
-    return pieces.withColumn("sequence_id", first_of_task + F.col("sequence_id"))
+    pieces = pieces.withColumn("sequence_id", first_of_task + F.col("sequence_id"))
+    return pieces.drop("stretch") if stretch is None else pieces
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -121,7 +133,7 @@ def _pack_windows(
     batches: Iterator[pa.RecordBatch], definition: str, options: PackingOptions
 ) -> Iterator[pa.RecordBatch]:
     encoder, sequences_before = None, 0
-    for window in text_pieces(batches, options.window_bytes):
+    for window in text_pieces(_stretches(batches), options.window_bytes):
         encoder = encoder or RunEncoder(definition)
         runs, run_offsets = split_runs(window["text"])
         encoded = encoder.encode(runs)
@@ -140,6 +152,17 @@ def _pack_windows(
                 "sequence_id": sequences_before + sequence,
                 "offset": offset,
                 "sequence_cost": costs[sequence],
+                "stretch": window["stretch"].take(doc),
             }
         )
         sequences_before += len(costs)
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that end wherever ``stretch`` changes."""
+    for batch in batches:
+        start = 0
+        for _, run in groupby(batch["stretch"].to_pylist()):
+            length = len(list(run))
+            yield batch.slice(start, length)
+            start += length

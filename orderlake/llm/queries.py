@@ -29,7 +29,7 @@ def is_held_out(one_in: int) -> Column:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, at a Jaccard similarity of 0.8 on five-word shingles."""
+    """Each document's group of near copies, at a similarity of 0.8 on five-word shingles."""
     return jaccard_groups(read_corpus_table(spark, data_dir, "documents"))
 
 
@@ -40,7 +40,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     guessed = docs.select(
         "doc_id", is_held_out(5).alias("held_out"), identifier.predict().alias("guess")
     )
-    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+    return guessed.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score")
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +50,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return with_checksums(pack_documents(read_corpus_table(spark, data_dir, "documents")))
-
-
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their token ids in place of the ids."""
+    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
@@ -89,7 +85,7 @@ def standard_curriculum(docs: DataFrame) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's statistics and verdict, under rules learned from four fifths of the labels."""
+    """Each document's statistics and verdict, by rules learned from four fifths of the labels."""
     docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out(5))
     judged = judge_quality(docs, learn_quality_rules(docs, labels))

@@ -54,17 +54,18 @@ def fixed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(key), key).limit(size)
 
 
-def in_written_order(rows: DataFrame, *columns: str) -> DataFrame:
-    """These columns of a Parquet table, in the order in which it was written.
+def stored_order(rows: DataFrame) -> Column:
+    """A value that is the same throughout a split of a Parquet table, and rises as it was written.
 
-    Spark numbers the files of a sorted table in order but reads the largest first. Rows that do not
-    come straight from Parquet files are left in the order they have.
+    Spark numbers the files of a sorted table in order, but reads the largest first. For rows that
+    do not come straight from such files the value is null.
     """
     try:
         origin = rows.metadataColumn("_metadata")
-        return rows.orderBy(origin["file_name"], origin["row_index"]).select(*columns)
     except AnalysisException:
-        return rows.select(*columns)
+        return F.lit(None)
+    file_number = F.regexp_substr(origin["file_name"], F.lit(r"(?<=part-)\d+")).try_cast("long")
+    return F.array(file_number, origin["file_block_start"])
 
 
 def unpack_row(packed: DataFrame, **results: Column) -> DataFrame:

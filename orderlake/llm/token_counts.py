@@ -46,8 +46,8 @@ def count_tokens(
     whole text is encoded to build it. ``edits`` is an array of ``EDITS``, applied in order: each
     replaces ``length`` characters from ``start`` (counted from 0) of the text as it then stands.
 
-    Returns ``doc_id``, the edited ``text``, its ``tree`` and ``n_tokens``, then ``n_tokens_before``,
-    ``n_edits``, and the ``reencoded_chars`` that the edits cost.
+    Returns ``doc_id``, the edited ``text``, its ``tree`` and ``n_tokens``, then
+    ``n_tokens_before``, ``n_edits``, and the ``reencoded_chars`` that the edits cost.
 
     There is one row for each given row, whatever its id. A null text is empty and has no tokens.
     An edit without a start is skipped, a null length or replacement is empty, and a range beyond

@@ -115,7 +115,7 @@ def train_from_document_labels(
 
 
 def mark_cue_words(examples: DataFrame) -> DataFrame:
-    """Give documents (``text``, ``toxic``) the ``spans`` of words that are typical of toxic ones."""
+    """Give documents (``text``, ``toxic``) the ``spans`` of words typical of toxic ones."""
     rows = examples.select(plain_text().alias("text"), F.col("toxic").cast("boolean")).dropna()
     measures = ["toxic_docs", "toxic_uses", "clean_uses"]
     candidates = (

@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "one",
     "1234 !?",
     "\x00 nul\x00",
-    "É İ ß Ǆ   　 ́ \U0001f600",
+    "É İ ß Ǆ \u00a0 \u3000 \u0301 \U0001f600",
     "x" * 50_000,
 ]
 

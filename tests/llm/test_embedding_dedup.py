@@ -20,7 +20,8 @@ def clustered(width, count):
     random = np.random.default_rng(width)
     group = np.maximum(random.integers(-20, 40, count), 0)
     spread = np.where(group == 0, random.choice([0, 0.02], count), group / 50)
-    points = random.normal(size=(40, width))[group] + spread[:, None] * random.normal(size=(count, width))
+    centres, noise = random.normal(size=(40, width)), random.normal(size=(count, width))
+    points = centres[group] + spread[:, None] * noise
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
@@ -67,7 +68,8 @@ def test_sample_embeddings_match_brute_force(spark, data_dir):
 def test_vectors_without_a_direction_or_of_another_length_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     extremes = [[1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0], [1.0, 1.0, 0.0], [1.0, 0.3]]
-    rows = [*enumerate([*extremes, *unusable]), (None, [1.0, 1.0]), (2, [1.0, 1.0]), (2, [0.0, 1.0])]
+    rows = [*enumerate([*extremes, *unusable]), (None, [1.0, 1.0])]
+    rows += [(2, [1.0, 1.0]), (2, [0.0, 1.0])]
     groups = rows_of(embedding_groups(with_clashes(frame(spark, rows, VECTORS).coalesce(2))))
     assert groups[:3] == [(0, 2, 0, True), (1, 2, 0, False), (2, 2, 0, False)]
     assert groups[3:] == [(n, 0, n, True) for n in range(3, 17)]

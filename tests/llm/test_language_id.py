@@ -15,8 +15,8 @@ def predictions(spark, identifier, texts):
 
 @pytest.fixture(scope="module")
 def identifier(spark):
-    """Two made-up languages. The word "kakakika" looks like one of them and belongs to the other."""
-    rows = [(1, "kaka kiki kakaki akakika", "k"), (None, "kika kaki", "k"), (None, "kika kaki", "k")]
+    """Two made-up languages. The word "kakakika" looks like one and belongs to the other."""
+    rows = [(1, "kaka kiki kakaki akakika", "k"), *[(None, "kika kaki", "k")] * 2]
     rows += [(2, "momo mumu ωμο kakakika", "m"), (3, "zzz", None), (4, None, "x"), (5, "12", "y")]
     return train_language_identifier(with_clashes(documents(spark, rows)))
 
@@ -37,7 +37,7 @@ def test_a_known_word_outranks_its_ngrams_and_an_unknown_one_backs_off(spark, id
 
 def test_texts_without_letters_are_undetermined_and_ties_go_to_the_commonest(spark, identifier):
     assert identifier.languages == ["k", "m"]
-    guesses = predictions(spark, identifier, ["zzz", "́", *ODD_TEXTS])
+    guesses = predictions(spark, identifier, ["zzz", "\u0301", *ODD_TEXTS])
     assert guesses[0] == ("k", 0.5)
     assert [n for n, guess in enumerate(guesses) if guess == ("und", 0)] == [1, 2, 3, 4, 6]
 

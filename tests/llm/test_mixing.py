@@ -9,10 +9,9 @@ import pytest
 
 from orderlake.llm import queries
 from orderlake.llm.mixing import plan_curriculum, training_order
-from tests.helpers import AS_IF_HUGE, configured, frame, rows_of, tuples
+from tests.helpers import AS_IF_HUGE, configured, frame, plan, rows_of, tuples
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, long_text, prose, with_clashes
-from tests.test_plans import plan
 
 SCHEDULES = "source string, weights array<double>"
 
@@ -45,7 +44,8 @@ def test_sample_sources_come_near_their_targets_without_python(spark, data_dir):
 def test_odd_rows_and_a_hot_source_give_the_same_plan_however_they_are_split(spark):
     random = Random(0)
     sources = ["hot"] * 4 + [None, "", "Z", "～", "\U0001f600"]
-    rows = [(n, prose(random, random.randint(1, 9)), None, random.choice(sources)) for n in range(300)]
+    texts = [prose(random, random.randint(1, 9)) for _ in range(300)]
+    rows = [(n, text, None, random.choice(sources)) for n, text in enumerate(texts)]
     rows += [(300 + n, text, None, "odd") for n, text in enumerate(ODD_TEXTS)]
     rows.append((400, None, None, "wordless"))
     docs = with_clashes(documents(spark, [*rows, rows[0], (None, "no id", None, "hot")]))

@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -66,11 +65,12 @@ def test_the_mix_repeats_whole_documents_up_to_its_volume(tables):
 
 
 def test_every_draw_is_packed_in_the_order_of_the_mix(tables):
-    draws, pieces = tables[4:]
+    draws, pieces = tables[4], sorted(tables[5], key=lambda piece: piece["stretch"])
     firsts = [piece for piece in pieces if piece["start"] == 0]
     assert [piece["doc_id"] for piece in firsts] == [row["doc_id"] for row in draws]
-    assert sum(piece["length"] for piece in pieces) == sum(piece["doc_tokens"] for piece in firsts)
-    assert (np.diff([piece["sequence_id"] >> 32 for piece in pieces]) >= 0).all()
+    assert sum(len(piece["ids"]) for piece in pieces) == 4 * sum(p["doc_tokens"] for p in firsts)
+    sequences = {(piece["sequence_id"], *piece["stretch"]) for piece in pieces}
+    assert len(sequences) == len({piece["sequence_id"] for piece in pieces})
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):

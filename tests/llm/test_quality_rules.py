@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from orderlake.llm import queries
 from orderlake.llm.decision_list import first_match, learn_rules
 from orderlake.llm.quality_rules import judge_quality, learn_quality_rules
-from tests.helpers import frame, tuples
+from tests.helpers import frame, plan, tuples
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, long_text, prose, with_clashes
-from tests.test_plans import plan
 
 LABELS = "doc_id long, quality int"
 BASE_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -21,9 +20,10 @@ BASE_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_w
 
 def test_statistics_of_odd_rows_match_plain_python(spark):
     random = Random(0)
-    pieces = [*"aab \n\n\t\r#|< É\U0001f600", " a", " b"]
+    pieces = [*"aab \n\n\t\r#|<\u00a0É\U0001f600", " a", " b"]
     texts = ["".join(random.choices(pieces, k=random.randint(0, 60))) for _ in range(500)]
-    texts += [*ODD_TEXTS, "a a a", "a a a a", long_text(), prose(random, 200_000, 50), "a\n" * 30_000]
+    texts += [*ODD_TEXTS, "a a a", "a a a a"]
+    texts += [long_text(), prose(random, 200_000, 50), "a\n" * 30_000]
     rows = [*enumerate(texts), (None, "no id"), (0, texts[0])]
     judged = judge_quality(with_clashes(documents(spark, rows)), [])
     expected = Counter((doc_id, *brute_force.base_statistics(text)) for doc_id, text in rows)
@@ -50,8 +50,8 @@ def test_noisy_labels_give_back_the_rules_behind_them(spark):
     tested = [{condition.statistic for condition in rule.conditions} for rule in rules]
     assert sorted(tested[:2], key=len) == [{"a"}, {"b", "c"}] and len(rules) <= 4
     examples = spark.createDataFrame(pd.DataFrame(test))
-    as_sql = F.expr(" OR ".join(map(str, rules)))
-    matched, by_text = np.array(tuples(examples, first_match(rules, examples).isNotNull(), as_sql)).T
+    verdicts = first_match(rules, examples).isNotNull(), F.expr(" OR ".join(map(str, rules)))
+    matched, by_text = np.array(tuples(examples, *verdicts)).T
     assert (matched == by_text).all() and (matched == truth(test)).mean() > 0.99
 
 

@@ -20,8 +20,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, long_text, with_clashes
 
 # Made-up fragments around which the tokenizer's splitting is easy to get wrong.
 FRAGMENTS = [
-    *"  \n\t\r\x0b\x1c\x85  ᠎    　​",
-    *["'s", "'", "ll", "word", " the", "É", "à", "語", "12", ".", "\U0001f600", "<|endoftext|>", "<|"],
+    *"  \n\t\r\x0b\x1c\x85\u00a0\u1680\u180e\u2003\u2028\u202f\u205f\u3000\u200b",
+    *["'s", "'", "ll", "word", " the", "É", "à", "語", "12", ".", "\U0001f600"],
+    *["<|endoftext|>", "<|"],
 ]
 
 
@@ -61,10 +62,11 @@ def test_counts_stay_exact_through_edits_and_a_stored_tree(spark, tmp_path, enco
 
     def some_edits():
         sizes = random.choices([0, 1, 3, 40, 400], k=random.randint(0, 8))
-        return [(random.randint(0, 400), size, jumble(random, random.choice(sizes))) for size in sizes]
+        return [(random.randint(0, 400), n, jumble(random, random.choice(sizes))) for n in sizes]
 
     rows = [(n, jumble(random, 200), some_edits(), some_edits()) for n in range(300)]
-    docs = frame(spark, rows, f"doc_id long, text string, first {EDITS}, second {EDITS}").coalesce(2)
+    columns = f"doc_id long, text string, first {EDITS}, second {EDITS}"
+    docs = frame(spark, rows, columns).coalesce(2)
     count_tokens(docs, F.col("first")).write.parquet(str(tmp_path / "trees"))
     stored = spark.read.parquet(str(tmp_path / "trees")).join(docs.drop("text"), "doc_id")
     counted = count_tokens(stored, F.col("second"), F.col("tree"))

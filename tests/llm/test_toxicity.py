@@ -71,7 +71,8 @@ def test_spans_are_learned_from_labelled_tokens(spark):
         span = [(len(before), len(before) + len(INSULT))]
         rows.append((f"{before}{INSULT} tail", True, span) if n % 3 == 0 else (before, False, []))
     tagger = train_tagger(frame(spark, rows, f"text string, toxic boolean, spans {SPANS}"))
-    (high, spans), (low, none) = tags(spark, tagger, ["İ \U0001f600 palo BLÖRG, snarf! kinu", "palo"])
+    texts = ["İ \U0001f600 palo BLÖRG, snarf! kinu", "palo"]
+    (high, spans), (low, none) = tags(spark, tagger, texts)
     assert (spans, none) == (["BLÖRG, snarf"], []) and low < 0.1 and high > 0.9
 
 
@@ -86,7 +87,8 @@ def test_document_labels_suffice_despite_copies_nulls_and_contradictions(spark):
     kept = drop_toxic(docs, tagger)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text") == [row for row in rows if INSULT not in (row[1] or "")]
-    harmless, late = tags(spark, tagger, ["harmless harmless", f"{ordinary(random, 60_000)} {INSULT}"])
+    long = f"{ordinary(random, 60_000)} {INSULT}"
+    harmless, late = tags(spark, tagger, ["harmless harmless", long])
     assert harmless[0] < 0.1 and late[1] == [INSULT]
 
 

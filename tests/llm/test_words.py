@@ -11,7 +11,7 @@ from orderlake.llm.batches import pieces
 from orderlake.llm.words import Words
 from tests.llm import brute_force
 
-TEXTS = st.lists(st.text("abAB \t\n\x00\x1c.1éÉß ́語\U0001f600", max_size=40), max_size=6)
+TEXTS = st.lists(st.text("abAB \t\n\x00\x1c.1éÉß\u00a0\u0301語\U0001f600", max_size=40), max_size=6)
 examples = settings(deadline=None, database=None, derandomize=True)
 
 
