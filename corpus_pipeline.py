@@ -14,13 +14,8 @@ from orderlake.llm.jaccard_join import drop_near_duplicates
 from orderlake.llm.line_dedup import remove_boilerplate
 from orderlake.llm.mixing import training_order
 from orderlake.llm.packing import pack_documents
-from orderlake.llm.queries import (
-    read_corpus_table,
-    standard_curriculum,
-    toxicity_tagger,
-    with_checksums,
-)
-from orderlake.llm.tables import in_written_order, releasing_shuffles
+from orderlake.llm.queries import read_corpus_table, standard_curriculum, toxicity_tagger
+from orderlake.llm.tables import releasing_shuffles, stored_order
 from orderlake.llm.toxicity import drop_toxic
 from orderlake.sources.scratch import materialize
 
@@ -60,11 +55,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row, in sequences whose ids follow the order that the rows were stored in.
+    """The pieces of every row, with their token ``ids`` and a checksum of those.
 
-    A null text is packed as an empty one.
+    Read by ``stretch`` and then ``sequence_id``, sequences follow the order of the mix. A null text
+    is packed as an empty one.
     """
-    return with_checksums(pack_documents(in_written_order(docs, "doc_id", "text")))
+    pieces = pack_documents(docs, stretch=stored_order(docs))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
