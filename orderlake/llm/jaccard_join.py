@@ -11,11 +11,11 @@ One tree over the whole corpus would have to meet every document, so the index i
 4. On each page, an R-tree bounds the overlap of residents with residents and visitors. The pairs
    that survive are verified on the shingles themselves, and leave the task as a summary.
 
-Counting the links within a group of different near copies takes time quadratic in its size, spread
-over its pages. Equal sets take linear time.
+Counting the links within a group of different near copies takes time quadratic in its size, in
+pieces of two pages each that spread over the cluster. Equal sets take linear time.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -25,7 +25,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import settings
@@ -40,9 +40,8 @@ from orderlake.operators.lookup import Lookup, salted_join
 from orderlake.sources.scratch import materialize
 
 # The sets on a page. A set counts once more for every _SHINGLES_PER_SET of its shingles.
-PAGE_SETS = settings.Setting("spark.orderlake.llm.pageSets", 1024)
+PAGE_SETS = settings.Setting("spark.orderlake.llm.pageSets", 256)
 _SHINGLES_PER_SET = 512
-_QUERY_SETS = 256
 
 # A count vector has about one coordinate per four shingles, within these limits.
 _FEWEST_GROUPS, _MOST_GROUPS = 16, 256
@@ -172,38 +171,67 @@ def _assign_pages(candidates: DataFrame, classes: DataFrame) -> DataFrame:
     """One row per different set, without its shingles, with the ``page`` that it resides on."""
     described = candidates.selectExpr("doc_id AS id", "n_shingles", "n_indexed", "home", "rarest")
     sets = materialize(classes.join(described, "id"), "different-sets")
+    page = F.xxhash64("home", F.pmod(F.xxhash64("id"), "shares"))
+    return _crowded(sets, "home").attach_to(sets, ["home"], ["id"], "left").withColumn("page", page)
+
+
+def _crowded(sets: DataFrame, key: str) -> Lookup:
+    """The keys with more than a page of sets, and into how many ``shares`` to split each."""
     load = F.sum(1 + F.col("n_shingles") / _SHINGLES_PER_SET)
-    homes = sets.groupBy("home").agg(F.ceil(load / PAGE_SETS.get(sets.sparkSession)).alias("pages"))
-    crowded = Lookup(homes.where("pages > 1"), "crowded-homes")
-    page = F.xxhash64("home", F.pmod(F.xxhash64("id"), "pages"))
-    return crowded.attach_to(sets, ["home"], ["id"], "left").withColumn("page", page)
+    shares = F.ceil(load / PAGE_SETS.get(sets.sparkSession)).alias("shares")
+    return Lookup(sets.groupBy(key).agg(shares).where("shares > 1"), f"crowded-{key}s")
 
 
-def _search(sets: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    """Link summaries. A pair is found once, where its smaller set resides."""
+def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set with each other ``page`` where a set of fitting size has a rare shingle of it.
+
+    Both sides are grouped by page first, so that near copies ask for a shingle once, not each.
+    """
     size = F.col("n_shingles")
     indexed = F.explode(F.slice("rarest", 1, F.col("n_indexed"))).alias("shingle")
     directory = (
-        sets.select("page", "n_shingles", indexed)
+        sets.select("page", size, indexed)
         .groupBy("shingle", "page")
         .agg(F.min(size).alias("least"), F.max(size).alias("most"))
     )
-    probes = sets.select(
-        "id", "copies", size, F.col("page").alias("own_page"), F.explode("rarest").alias("shingle")
+    probes = (
+        sets.withColumn("shingle", F.explode("rarest"))
+        .groupBy("shingle", F.col("page").alias("own_page"))
+        .agg(F.collect_list(F.struct("id", "copies", size)).alias("askers"))
     )
-    visitors = (
-        salted_join(probes, directory, ["shingle"], F.xxhash64("id"))
-        .where((F.col("page") != F.col("own_page")) & (F.col("least") <= size))
-        .where(F.col("most") * threshold.denominator >= size * threshold.numerator)
-        .select("id", "copies", "page", F.lit(True).alias("visiting"))
-        .distinct()
+
+    def fits(asker: Column) -> Column:
+        largest = F.col("most") * threshold.denominator / threshold.numerator
+        return asker["n_shingles"].between(F.col("least"), largest)
+
+    askers = F.array_distinct(F.flatten(F.collect_list(F.filter("askers", fits))))
+    return (
+        salted_join(materialize(probes, "probes"), directory, ["shingle"], F.xxhash64("own_page"))
+        .where(F.col("page") != F.col("own_page"))
+        .groupBy("own_page", "page")
+        .agg(askers.alias("askers"))
+        .select("page", F.inline("askers"))
     )
+
+
+def _search(sets: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    """Link summaries. A pair is found once, where its smaller set resides.
+
+    A page with many visitors is copied, and each copy takes one ``turn`` with a page of them.
+    """
+    visits = materialize(_visits(sets, threshold), "visits")
+    visitors = visits.select("id", "copies", "page", F.lit(True).alias("visiting"))
     residents = sets.select("id", "copies", "page", F.lit(False).alias("visiting"))
+    shares = F.coalesce("shares", F.lit(1))
+    one_turn = F.array(F.pmod(F.xxhash64("id", "page"), shares))
+    turns = F.when(F.col("visiting"), one_turn).otherwise(F.sequence(F.lit(0), shares - 1))
     return (
-        residents.unionByName(visitors)
+        _crowded(visits, "page")
+        .attach_to(residents.unionByName(visitors), ["page"], ["id"], "left")
         .join(candidates.selectExpr("doc_id AS id", "n_shingles", "shared"), "id")
-        .repartition("page")
-        .sortWithinPartitions("page", "visiting", "id")
+        .withColumn("turn", F.explode(turns))
+        .repartition("page", "turn")
+        .sortWithinPartitions("page", "turn", "visiting", "id")
         .mapInArrow(partial(_search_pages, threshold=threshold), LINK_SUMMARIES)
     )
 
@@ -271,26 +299,15 @@ def _common_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _search_pages(
     batches: Iterator[pa.RecordBatch], threshold: Fraction
 ) -> Iterator[pa.RecordBatch]:
-    """Hold the residents of one page at a time, and stream its visitors past them."""
+    """Search one page at a time for its visitors and, in its first turn, for its own residents."""
 
     def summaries() -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for (_, visiting), sets in groupby(rows, itemgetter("page", "visiting")):
+        for (_, turn, visiting), sets in groupby(rows, itemgetter("page", "turn", "visiting")):
+            sets = _Sets.of(list(sets))
             if not visiting:
-                sets = list(sets)
-                page = _Page(_Sets.of(sets))
-            yield from (page.links(queries, threshold) for queries in _query_chunks(sets))
+                page = _Page(sets)
+            if visiting or turn == 0:
+                yield page.links(sets, threshold)
 
     return map(pa.concat_batches, batched(summaries(), 256))
-
-
-def _query_chunks(rows: Iterable[dict]) -> Iterator[_Sets]:
-    chunk, load = [], 0
-    for row in rows:
-        chunk.append(row)
-        load += 1 + row["n_shingles"] // _SHINGLES_PER_SET
-        if load >= _QUERY_SETS:
-            yield _Sets.of(chunk)
-            chunk, load = [], 0
-    if chunk:
-        yield _Sets.of(chunk)
