@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-_SETTLED = 1e-12
+_SETTLED = 1e-11
 _LARGEST_SCORE = 40
 _REMEMBERED_STEPS = 8
 
@@ -30,17 +30,20 @@ def fit_chain(
 ) -> tuple[np.ndarray, float]:
     """Feature weights and the coupling, by maximum likelihood with a squared ``penalty``.
 
-    Each token names a row of ``features``, which holds the numbers of that word's features.
+    Each token names a row of ``features``, which holds the numbers of that word's features, and
+    -1 for each that has no weight.
     """
     n_features = features.max(initial=-1) + 1
+    word, place = np.nonzero(features >= 0)
     tagged_pairs = np.count_nonzero(tags & np.roll(tags, 1) & ~is_first)
 
     def per_feature(values: np.ndarray) -> np.ndarray:
         per_word = np.bincount(tokens, values, len(features))
-        return np.bincount(features.ravel(), np.repeat(per_word, features.shape[1]), n_features)
+        return np.bincount(features[word, place], per_word[word], n_features)
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        scores, coupling = weights[features].sum(axis=1)[tokens], weights[-1]
+        scores = np.bincount(word, weights[features[word, place]], len(features))[tokens]
+        coupling = weights[-1]
         on, pairs, log_partition = _forward_backward(scores, coupling, is_first)
         value = log_partition - _bounded(scores[tags]).sum() - _bounded(coupling) * tagged_pairs
         gradient = np.append(per_feature(on - tags), pairs - tagged_pairs)
@@ -97,7 +100,7 @@ def _forward_backward(
     so_far = odds * forward
     on = so_far * backward / (1 + so_far * backward)
     before = np.roll(so_far, 1) * boost * ~is_first
-    return on, on @ (before / (1 + before)), np.log1p(so_far).sum()
+    return on, np.sum(on * before / (1 + before)), np.log1p(so_far).sum()
 
 
 def _messages(odds: np.ndarray, boost: float, is_first: np.ndarray) -> np.ndarray:

@@ -96,8 +96,9 @@ def train_from_document_labels(
     """Learn from documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) covers.
 
     At most ``docs_per_label`` toxic and as many clean documents are read, chosen by a hash of their
-    id. Null and contradictory labels are ignored. Copies and most near copies count once, lest the
-    ordinary words of one much-copied toxic text pass for cues.
+    id; scores are then shifted to the share of toxic documents among all labels. Null and
+    contradictory labels are ignored. Copies and most near copies count once, lest the ordinary
+    words of one much-copied toxic text pass for cues.
     """
     known = known_labels(labels, "toxic").withColumnRenamed("label", "toxic")
     toxic, clean = (known.where(F.col("toxic") == value) for value in (True, False))
@@ -111,7 +112,10 @@ def train_from_document_labels(
         .groupBy("likeness", "toxic")
         .agg(F.max("text").alias("text"))
     )
-    return train_tagger(mark_cue_words(materialize(sample, "toxicity-sample")))
+    tagger = train_tagger(mark_cue_words(materialize(sample, "toxicity-sample")))
+    sizes = dict(known.groupBy("toxic").count().collect())
+    toxic_odds = np.divide(*(max(sizes.get(value, 0), docs_per_label) for value in (True, False)))
+    return replace(tagger, score_weights=tagger.score_weights + [np.log(toxic_odds), 0, 0])
 
 
 def mark_cue_words(examples: DataFrame) -> DataFrame:
@@ -175,9 +179,9 @@ def _tokenise(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 def _least_shingle(texts: pa.Array) -> pa.Array:
     """A hash that two texts share about as often as they share a run of five words."""
     words = Words.between_spaces(texts)
-    least = np.zeros(len(texts), np.int64)
+    least = np.full(len(texts), np.iinfo(np.int64).max)
     shingles = ngram_hashes(words.hashes(), words.counts, 5).view(np.int64)
-    np.minimum.at(least, owners(words.counts), shingles | np.iinfo(np.int64).min)
+    np.minimum.at(least, owners(words.counts), shingles)
     return pa.array(least)
 
 
@@ -233,15 +237,17 @@ def _snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_field(snippets: pa.Table, tags: np.ndarray) -> ToxicityTagger:
+    """Only the features of toxic tokens get weights; the one that all words have does the rest."""
     by_token = pc.list_flatten(snippets["features"]).to_numpy().view(np.uint64)
     by_token = by_token.reshape(-1, _N_FEATURES)
     words, tokens = distinct(by_token[:, 0])
     by_word = np.empty((len(words), _N_FEATURES), np.uint64)
     by_word[tokens] = by_token
-    keys, features = distinct(by_word.ravel())
+    keys = pd.Index(distinct(by_token[tags].ravel())[0])
+    features = keys.get_indexer(by_word.ravel())
     is_first = run_heads(owners(pc.list_value_length(snippets["tags"]).to_numpy()))
     field = fit_chain(features.reshape(by_word.shape), tokens, tags, is_first, _FIELD_PENALTY)
-    return ToxicityTagger(pd.Index(keys), *field, score_weights=np.zeros(3))
+    return ToxicityTagger(keys, *field, score_weights=np.zeros(3))
 
 
 def _evidence(words: Words, toxic: np.ndarray) -> np.ndarray:
