@@ -16,14 +16,18 @@ from orderlake.plans.startup import start_up
 from orderlake.quality.ledger import pending_files
 from orderlake.queries import inputs, loading
 from orderlake.queries.cleaning_sql import ORDER_VALUES, last_kept
+from orderlake.queries.loading_sql import LOAD_NEW_FILES
 from orderlake.sources.batches import Batches
 from orderlake.sources.landing import LandingFolder
 from orderlake.sources.ledger import Stage, marked_files
 from orderlake.sources.warehouse import StageOutput, Warehouse, quarantine_of
+from orderlake.streaming.files import load_arriving_files
+from orderlake.streaming.runner import StreamRun
 from tests.helpers import (
     HEADER,
     RUN_TIME,
     Stopped,
+    assert_matches_sql,
     assert_same_rows,
     configured,
     frame,
@@ -159,6 +163,20 @@ def test_files_that_cannot_be_opened_or_decoded_do_not_stop_the_others(land, war
     assert problems == dict.fromkeys([*closed, "latin.csv"], "unreadable")
 
 
+@pytest.mark.parametrize("watched", [False, True])
+def test_the_sample_files_load_from_a_real_folder(spark, data_dir, land, tmp_path, watched):
+    tables, warehouse = inputs.landing(spark, data_dir), inputs.running_warehouse(spark, data_dir)
+    files = {name: [] for (name,) in tuples(tables.listing, "file_name")}
+    for name, _, line in rows_of(tables.lines):
+        files[name].append(line)
+    folder, run = land(files), StreamRun(str(tmp_path / "checkpoint"))
+    if watched:
+        load_arriving_files(folder.watch(70), folder, warehouse, run, OPTIONS).awaitTermination()
+    else:
+        load_new_files(folder, warehouse, OPTIONS)
+    assert_matches_sql(inputs.stored_orders(warehouse.orders), data_dir, LOAD_NEW_FILES)
+
+
 def test_lines_may_end_in_bare_carriage_returns(land, warehouse):
     load_new_files(land({"a.csv": ["\r".join(order_file(("a", 1), ("b", 2)))]}), warehouse, OPTIONS)
     assert prices(warehouse.orders) == {"a": 1, "b": 2}
@@ -272,10 +290,11 @@ def test_stages_survive_stops_and_stage_each_file_once(spark, warehouse, monkeyp
 def test_updates_in_steps_or_twice_equal_updates_at_once(spark, warehouse):
     early = update("x", 1, "2024-05-01", day="2024-04-30")
     late = update("x", 2, "2024-05-02", day="2020-01-01")
-    keyless = update(None, 3, "2024-05-03")
-    for rows in ([early], [late, keyless], [early, late], [keyless]):
+    keyless = [update(None, price, "2024-05-03") for price in (3, 4)]
+    for rows in ([early], [late, keyless[0]], [early, late], [early], keyless):
         upsert_updates(updates_frame(spark, rows), warehouse)
-    assert tuples(quarantine_of(warehouse.orders).read(), "price", "reason") == [(3, "no order_id")]
+    set_aside = rows_of(quarantine_of(warehouse.orders).read(), "price", "reason")
+    assert set_aside == [(3, "no order_id"), (4, "no order_id")]
     assert (prices(warehouse.orders), loaded(warehouse)) == ({"x": 2}, ["f.csv"])
 
 
