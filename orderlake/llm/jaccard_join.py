@@ -3,7 +3,8 @@
 One tree over the whole corpus would have to meet every document, so the index is cut into pages:
 
 1. Shingles are counted over the corpus. Those that only one document has cannot add to an overlap
-   and are left out of the points. Documents with equal sets are represented by one of them.
+   and are left out of the points. Documents that are then alike and equally large, such as copies
+   or one template filled in many times, have the same links and are represented by one of them.
 2. Each set *resides* on one page, picked by a hash that similar sets tend to share. A crowded page
    is split, so a page has bounded size however large a group of near copies is.
 3. Similar sets share one of their rarest shingles (Xiao, Wang, Lin and Yu, 2008), so a set *visits*
@@ -11,8 +12,8 @@ One tree over the whole corpus would have to meet every document, so the index i
 4. On each page, an R-tree bounds the overlap of residents with residents and visitors. The pairs
    that survive are verified on the shingles themselves, and leave the task as a summary.
 
-Counting the links within a group of different near copies takes time quadratic in its size, in
-pieces of two pages each that spread over the cluster. Equal sets take linear time.
+Counting the links among near copies that are not alike in that way takes time quadratic in their
+number, in pieces of two pages each that spread over the cluster.
 """
 
 from collections.abc import Iterator
@@ -48,7 +49,7 @@ _FEWEST_GROUPS, _MOST_GROUPS = 16, 256
 
 _SET_KEY = ["set_hash", "set_check"]
 _PROFILES = """doc_id long, n_shingles long, n_probes int, n_indexed int, set_hash long,
-    set_check long, home long, rarest array<long>, shared binary"""
+    set_check long, links_its_like boolean, home long, rarest array<long>, shared binary"""
 
 
 def jaccard_groups(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -67,15 +68,16 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     profiles = _profiles(docs, similarity, shingle_words)
     candidates = profiles.where("n_probes > 0")
-    classes = candidates.groupBy(*_SET_KEY).agg(
+    classes = candidates.groupBy(*_SET_KEY, "links_its_like").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("copies")
     )
     sets = _assign_pages(candidates, classes)
     linked = merge_summaries(_search(sets, candidates, similarity))
+    within = F.when(F.col("links_its_like"), F.col("copies") - 1).otherwise(0)
     outcome = sets.join(linked, "id", "left").select(
         *_SET_KEY,
         F.coalesce("component_id", "id").alias("component_id"),
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        (F.coalesce("n_links", F.lit(0)) + within).alias("n_links"),
     )
     members = profiles.select("doc_id", "n_shingles", *_SET_KEY)
     by_set = Lookup(outcome.where("n_links > 0"), "linked-sets")
@@ -97,13 +99,6 @@ def drop_near_duplicates(
     return copies.attach_to(docs, ["doc_id"], ["doc_id"], "anti")
 
 
-def shingles_of(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed shingles of documents of ``counts`` words, repeats included, and their numbers."""
-    windows = np.maximum(counts - width + 1, np.minimum(counts, 1))
-    last_words = ranges(np.cumsum(counts) - windows, windows)
-    return ngram_hashes(words, counts, width)[last_words], windows
-
-
 def _profiles(docs: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     """One row per document. Short keys will do: a count too high only keeps a needless shingle."""
     blocks = WordBlocks(one_row_per_id(docs.select("doc_id", "text"), "doc_id"))
@@ -115,8 +110,9 @@ def _profiles(docs: DataFrame, threshold: Fraction, width: int) -> DataFrame:
 
 def _sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The block's different shingles, and each (document, place among them) once, in order."""
-    shingles, windows = shingles_of(block.words, block.counts, width)
-    keys, places = distinct(shingles)
+    windows = np.maximum(block.counts - width + 1, np.minimum(block.counts, 1))
+    last_words = ranges(np.cumsum(block.counts) - windows, windows)
+    keys, places = distinct(ngram_hashes(block.words, block.counts, width)[last_words])
     pairs = np.sort(owners(windows) << 32 | places)
     pairs = pairs[run_heads(pairs)]
     return keys, pairs >> 32, pairs & 0xFFFFFFFF
@@ -136,7 +132,8 @@ def _profile(block: Block, totals: list[np.ndarray], threshold: Fraction, width:
     keys, doc, places = _sets(block, width)
     shingles, holders = keys[places], totals[0][places, 0]
     sizes = np.bincount(doc, minlength=len(block.counts))
-    set_hashes = [run_sums(hashes, offsets_of(sizes)) for hashes in (shingles, scramble(shingles))]
+    anonymous = np.where(holders > 1, shingles, np.uint64(1))
+    set_hashes = [run_sums(keys, offsets_of(sizes)) for keys in (anonymous, scramble(anonymous))]
     n_shared = run_sums(holders > 1, offsets_of(sizes))
 
     def prefix_lengths(share: Fraction) -> np.ndarray:
@@ -160,6 +157,7 @@ def _profile(block: Block, totals: list[np.ndarray], threshold: Fraction, width:
             "n_indexed": n_indexed,
             "set_hash": set_hashes[0].view(np.int64),
             "set_check": set_hashes[1].view(np.int64),
+            "links_its_like": reaches(n_shared, 2 * sizes, threshold),
             "home": home.view(np.int64),
             "rarest": list_array(rarest, offsets_of(n_probes)),
             "shared": binary_array(shared, offsets),

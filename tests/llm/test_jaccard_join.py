@@ -4,6 +4,7 @@ from fractions import Fraction
 from random import Random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from orderlake.llm import queries
 from orderlake.llm.count_rtree import CountRTree, reaches
@@ -61,6 +62,16 @@ def test_odd_rows_and_a_similarity_right_at_the_threshold(spark):
     assert groups[:4] == [(-3, 4, -3, 1), (-2, 5, -3, 1), (-1, 3, -1, 0), (0, 4, 0, 0)]
 
 
+def test_one_template_filled_in_very_often_is_a_single_point(spark):
+    """All pairs of these documents would be five billion."""
+    template, number = F.lit(prose(Random(2), 20)), F.col("id").cast("string")
+    own_words = F.array_repeat(number, F.when(F.col("id") < 99_000, 1).otherwise(3))
+    docs = spark.range(100_000).select("id", F.concat_ws(" ", template, own_words))
+    groups = jaccard_groups(docs.toDF("doc_id", "text"))
+    summary = groups.groupBy("n_links").agg(F.count("*"), F.count_distinct("component_id"))
+    assert rows_of(summary) == [(99_000, 1000, 1), (99_999, 99_000, 1)]
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(2, "same text"), (1, "SAME text"), (1, "SAME text"), (3, None), (4, None), (None, "x")]
     docs = with_clashes(documents(spark, rows))
