@@ -146,10 +146,9 @@ class Warehouse:
             raise FileNotFoundError(f"{self.path} has a ledger but no orders; create it again.")
 
     def tidy(self) -> None:
-        """End a batch load: make sure both tables exist, and merge their changes if it pays."""
-        for table in (self.orders, self.ledger):
-            table.create()
-            table.compact_if_worthwhile()
+        """End a batch load: make sure both tables exist, and merge the orders if it pays."""
+        self.create()
+        self.orders.compact_if_worthwhile()
 
     def pending(self, files: DataFrame, stage: Stage = Stage.LOAD) -> DataFrame:
         """The rows of ``files`` that have not finished a stage."""
