@@ -102,7 +102,7 @@ def drop_near_duplicates(
 def _profiles(docs: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     """One row per document. Short keys will do: a count too high only keeps a needless shingle."""
     blocks = WordBlocks(one_row_per_id(docs.select("doc_id", "text"), "doc_id"))
-    holders = blocks.count(partial(_tally, width=width), key_type=np.uint32)
+    holders = blocks.count(partial(_tally, width=width), key_bytes=4)
     profile = partial(_profile, threshold=threshold, width=width)
     with releasing_shuffles(docs.sparkSession):
         return materialize(blocks.apply(profile, [holders], _PROFILES), "shingle-sets")
@@ -120,7 +120,7 @@ def _sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def _tally(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     keys, _, places = _sets(block, width)
-    return keys, np.bincount(places)[:, None]
+    return keys, np.bincount(places)
 
 
 def _profile(block: Block, totals: list[np.ndarray], threshold: Fraction, width: int) -> pa.Table:

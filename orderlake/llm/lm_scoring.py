@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import distinct, offsets_of, run_sums
+from orderlake.llm.tables import releasing_shuffles
 from orderlake.llm.word_blocks import Block, WordBlocks
 from orderlake.llm.words import BOUNDARY, ngram_hashes
 
@@ -36,7 +37,8 @@ _LEVELS = 32
 _PRIOR_TOKENS = 0.5
 _SETTLED_GAIN = 1e-8
 
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+_SCORES = """doc_id long, held_out boolean, n_tokens long, n_known long, base_score double,
+    score double"""
 
 
 @dataclass(frozen=True)
@@ -53,8 +55,9 @@ class InterpolatedModel:
     """A model of the documents (``doc_id``, ``text``) for which ``is_training`` is true.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and then one end
-    token. They are told apart by 64-bit hashes. One in ``deleted_one_in`` training documents, by
-    a hash of its id, serves to learn ``weights``, which has one row per frequency bucket.
+    token. Words go by 64-bit hashes, and longer n-grams by hashes that confuse about one in 250
+    million. One in ``deleted_one_in`` training documents, by a hash of its id, serves to learn
+    ``weights``, which has one row per frequency bucket.
 
     A null text is empty, and so just an end token. Every row counts and is scored, whatever its
     id and however often it is repeated; where ``is_training`` is null, it is only scored. A bucket
@@ -70,7 +73,8 @@ class InterpolatedModel:
         part = F.when(is_training, F.when(deleted, _DELETED).otherwise(_RETAINED))
         self._blocks = WordBlocks(docs, part.otherwise(_SCORED_ONLY), len(_COUNTS_TOWARDS))
         self._counts = [
-            self._blocks.count(partial(_tally, order=n), kinds=2) for n in range(1, order + 1)
+            self._blocks.count(partial(_tally, order=n), _COUNTS_TOWARDS, 8 if n == 1 else 6)
+            for n in range(1, order + 1)
         ]
         self.weights = self._learn_weights(order)
 
@@ -109,8 +113,9 @@ class InterpolatedModel:
             .applyInArrow(maximise, "bucket long, weights array<double>")
         )
         weights = _even_weights(order)
-        for row in learned.collect():
-            weights[row.bucket] = row.weights
+        with releasing_shuffles(learned.sparkSession):
+            for row in learned.collect():
+                weights[row.bucket] = row.weights
         return weights
 
 
@@ -122,7 +127,7 @@ def _ngrams(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _tally(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
     keys, places = _ngrams(block, order)
-    return keys, np.column_stack(np.outer(_COUNTS_TOWARDS[block.part], np.bincount(places)))
+    return keys, np.bincount(places)
 
 
 def _estimates(

@@ -14,9 +14,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write in the block as soon as it has finished.
+    """Have Spark free the shuffle files of each action in the block as soon as it has finished.
 
-    Later steps read the written table, so a job needs disk for its largest shuffle, not for all.
+    Later steps read what it has stored, so a job needs disk for its largest shuffle, not for all.
     """
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")

@@ -11,7 +11,7 @@ of about a million words, and counting takes one round trip:
 There are as many buckets as blocks at least, so tasks stay the same size as the corpus grows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -45,8 +45,8 @@ BLOCK_WORDS = settings.Setting("spark.orderlake.llm.blockWords", 1 << 20)
 _BLOCKS = """part int, n_words long, doc_ids array<long>, counts array<long>, vocabulary binary,
     codes binary"""
 _COUNTS = "struct<small: binary, large: array<long>>"
-_REQUESTS = f"block long, bucket long, keys binary, counts {_COUNTS}"
-_ANSWERS = f"block long, bucket long, totals {_COUNTS}, n_keys array<long>"
+_REQUESTS = f"block int, part int, bucket int, keys binary, counts {_COUNTS}"
+_ANSWERS = f"block int, part int, bucket int, totals {_COUNTS}, n_keys array<long>"
 _LARGE = 255
 
 
@@ -60,7 +60,7 @@ class Block:
     words: np.ndarray
 
 
-# Gives a block's different keys in ascending order, and a row of counts for each.
+# Gives a block's different keys in ascending order, and the count of each.
 Tally = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
 
@@ -91,29 +91,43 @@ class WordBlocks:
         def by_part(value: Column) -> Column:
             return F.array(*(sum_or_zero(F.when(F.col("part") == p, value)) for p in range(parts)))
 
-        self._rows, measured = materialize_and_measure(
-            blocks.withColumn("block", F.monotonically_increasing_id()),
+        # Such an id is the number of its task, and in the low 33 bits its place within that task.
+        task, place = F.shiftright("id", 33), F.col("id") % (1 << 33)
+        stored, measured = materialize_and_measure(
+            blocks.withColumn("id", F.monotonically_increasing_id()),
             "word-blocks",
             docs=by_part(F.size("doc_ids")),
             words=by_part(F.col("n_words")),
+            blocks=by_part(F.lit(1)),
+            per_task=F.max(place) + 1,
         )
+        number = task * (measured["per_task"] or 1) + place
+        self._rows = stored.withColumn("block", number.cast("int")).drop("id")
         self.n_docs, self.n_words = measured["docs"], measured["words"]
+        self._n_blocks = measured["blocks"]
         full_blocks = (sum(self.n_docs) + sum(self.n_words)) // block_words
         self._buckets = max(full_blocks, spark.sparkContext.defaultParallelism)
 
-    def count(self, tally: Tally, kinds: int = 1, key_type: type = np.uint64) -> CorpusCounts:
-        """Add up the ``kinds`` counts that ``tally`` gives each key, over all blocks.
+    def count(
+        self, tally: Tally, towards: Sequence[Sequence[int]] = ((1,),), key_bytes: int = 8
+    ) -> CorpusCounts:
+        """Add up the count that ``tally`` gives each key, over all blocks.
 
-        A narrower ``key_type`` sends only the low bits of a key to the bucket that its high bits
-        pick. Two keys then share their totals now and then, so that these are upper bounds.
+        There may be several kinds of total: ``towards[part][kind]`` is 1 if a part counts for one.
+
+        Only the low ``key_bytes`` of a key go to the bucket that its high bits pick. With fewer
+        than eight, a key shares another's totals about once in ``256 ** key_bytes / BLOCK_WORDS``
+        times.
         """
-        ask = partial(_requests, tally=tally, buckets=self._buckets, key_type=key_type)
+        ask = partial(_requests, tally=tally, buckets=self._buckets, key_bytes=key_bytes)
+        weights = np.array(towards)
 
         def add_up(requests: pa.Table) -> pa.Table:
-            return _answers(requests, kinds, key_type)
+            return _answers(requests, weights, key_bytes)
 
-        buckets = self._rows.mapInArrow(ask, _REQUESTS).groupBy("bucket")
-        n_keys = F.array(*(sum_or_zero(F.get("n_keys", kind)) for kind in range(kinds)))
+        requests = self._rows.mapInArrow(ask, _REQUESTS)
+        buckets = requests.repartitionById(self._buckets, "bucket").groupBy("bucket")
+        n_keys = F.array(*(sum_or_zero(F.get("n_keys", kind)) for kind in range(weights.shape[1])))
         with releasing_shuffles(self._rows.sparkSession):
             answers, measured = materialize_and_measure(
                 buckets.applyInArrow(add_up, _ANSWERS), "corpus-counts", n_keys=n_keys
@@ -129,14 +143,15 @@ class WordBlocks:
     ) -> DataFrame:
         """Call ``compute`` on each block, or each of one part, with its totals from each count.
 
-        The rows of the totals follow the keys that the count's tally gave for the block.
+        The rows of the totals follow the keys that the count's tally gave for the block. Block
+        numbers are nearly consecutive, so dealing them in turn gives each task about one.
         """
         kinds = [len(count.n_keys) for count in counts]
-        blocks = self._rows
+        blocks, n_blocks = self._rows, sum(self._n_blocks)
         answers = union_all(c.answers.withColumn("count", F.lit(n)) for n, c in enumerate(counts))
         if part is not None:
-            blocks = blocks.where(F.col("part") == part)
-            answers = answers.join(blocks.select("block"), "block", "semi")
+            blocks, answers = (rows.where(F.col("part") == part) for rows in (blocks, answers))
+            n_blocks = self._n_blocks[part]
 
         def visit(rows: pa.Table, answered: pa.Table) -> pa.Table:
             answered = answered.sort_by("bucket")
@@ -146,6 +161,7 @@ class WordBlocks:
             ]
             return compute(_read_block(rows, 0), totals)
 
+        blocks, answers = (r.repartitionById(n_blocks | 1, "block") for r in (blocks, answers))
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(visit, schema)
 
 
@@ -190,34 +206,41 @@ def _read_block(rows: pa.Table | pa.RecordBatch, row: int) -> Block:
 
 
 def _requests(
-    batches: Iterator[pa.RecordBatch], tally: Tally, buckets: int, key_type: type
+    batches: Iterator[pa.RecordBatch], tally: Tally, buckets: int, key_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, block in enumerate(batch["block"].to_pylist()):
+        for row in range(len(batch)):
             keys, counts = tally(_read_block(batch, row))
-            bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
-            offsets = np.append(np.flatnonzero(run_heads(bucket)), len(keys))
+            bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+            firsts = np.flatnonzero(run_heads(bucket))
+            offsets, this_row = np.append(firsts, len(keys)), np.full(len(firsts), row)
+            low_bytes = keys.astype("<u8", copy=False).view("S8").astype(f"S{key_bytes}")
             yield pa.record_batch(
                 {
-                    "block": np.full(len(offsets) - 1, block),
-                    "bucket": bucket[offsets[:-1]],
-                    "keys": binary_array(keys.astype(key_type, copy=False), offsets),
-                    "counts": _pack_counts(counts, offsets),
+                    "block": batch["block"].take(this_row),
+                    "part": batch["part"].take(this_row),
+                    "bucket": bucket[firsts].astype(np.int32),
+                    "keys": binary_array(low_bytes, offsets),
+                    "counts": _pack_counts(counts[:, None], offsets),
                 }
             )
 
 
-def _answers(requests: pa.Table, kinds: int, key_type: type) -> pa.Table:
+def _answers(requests: pa.Table, towards: np.ndarray, key_bytes: int) -> pa.Table:
     data, offsets = flat_bytes(requests["keys"].combine_chunks())
-    _, places = distinct(data.view(key_type))
-    counts = _unpack_counts(requests["counts"], kinds)
-    totals = np.column_stack([np.bincount(places, kind).astype(np.int64) for kind in counts.T])
-    in_first_row = np.minimum(np.arange(len(offsets)), 1) * kinds
+    offsets = offsets // key_bytes
+    keys = data.view(f"S{key_bytes}").astype("S8").view("<u8")
+    _, places = distinct(keys << np.uint64(64 - 8 * key_bytes))
+    counts = _unpack_counts(requests["counts"], 1).ravel()
+    kinds = (np.repeat(kind[requests["part"].to_numpy()], np.diff(offsets)) for kind in towards.T)
+    totals = np.column_stack([np.bincount(places, counts * k).astype(np.int64) for k in kinds])
+    in_first_row = np.minimum(np.arange(len(offsets)), 1) * towards.shape[1]
     return pa.table(
         {
             "block": requests["block"],
+            "part": requests["part"],
             "bucket": requests["bucket"],
-            "totals": _pack_counts(totals.take(places, 0), offsets // np.dtype(key_type).itemsize),
+            "totals": _pack_counts(totals.take(places, 0), offsets),
             "n_keys": list_array(np.count_nonzero(totals, axis=0), in_first_row),
         }
     )
