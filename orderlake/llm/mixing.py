@@ -74,7 +74,8 @@ def plan_curriculum(
 def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """One row of ``docs`` for each draw of the plan, range-sorted by its ``position``, then by id.
 
-    All columns are kept; one that is already called ``position`` is replaced.
+    All columns are kept; one that is already called ``position`` is replaced. Of rows that share an
+    id, the greatest is the one that is drawn.
     """
     rows = one_row_per_id(docs, "doc_id").select("doc_id", F.struct("*").alias("row"))
     drawn = Lookup(plan.where("taken > 0").select("doc_id", "positions"), "draws")

@@ -1,14 +1,7 @@
-"""Exact corpus-wide counts of hashed n-grams, delivered back to the documents that hold them.
+"""Documents stored as blocks of hashed words, which can ask for corpus-wide counts of n-grams.
 
-A shuffled row per n-gram would cost many times the corpus. Instead, documents are stored in blocks
-of about a million words, and counting takes one round trip:
-
-1. Each block counts its own n-grams, so even the most frequent one leaves a block only once. It
-   sends every range of hashes, a *bucket*, as one packed row.
-2. Each bucket adds up what it received and answers each row with the totals alone, in order.
-3. A block and its answers meet in one task, which works out its n-grams again.
-
-There are as many buckets as blocks at least, so tasks stay the same size as the corpus grows.
+A block works out its n-grams once to ask for their totals, and again when the answers meet it. So
+neither the text nor the positions of n-grams are ever shuffled.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -24,17 +17,9 @@ from pyspark.sql import functions as F
 
 from orderlake import settings
 from orderlake.functions.numbers import sum_or_zero
-from orderlake.llm.arrays import distinct, run_heads
-from orderlake.llm.batches import (
-    PIECE_BYTES,
-    binary_array,
-    flat_bytes,
-    list_array,
-    plain_text,
-    struct_array,
-    text_pieces,
-)
-from orderlake.llm.tables import releasing_shuffles
+from orderlake.llm.arrays import distinct
+from orderlake.llm.batches import PIECE_BYTES, list_array, plain_text, text_pieces
+from orderlake.llm.key_totals import REQUESTS, KeyTotals, add_up, in_turn, read_totals, request_rows
 from orderlake.llm.words import Words
 from orderlake.operators.frames import union_all
 from orderlake.sources.scratch import materialize_and_measure
@@ -44,10 +29,6 @@ BLOCK_WORDS = settings.Setting("spark.orderlake.llm.blockWords", 1 << 20)
 
 _BLOCKS = """part int, n_words long, doc_ids array<long>, counts array<long>, vocabulary binary,
     codes binary"""
-_COUNTS = "struct<small: binary, large: array<long>>"
-_REQUESTS = f"block int, part int, bucket int, keys binary, counts {_COUNTS}"
-_ANSWERS = f"block int, part int, bucket int, totals {_COUNTS}, n_keys array<long>"
-_LARGE = 255
 
 
 @dataclass(frozen=True)
@@ -64,14 +45,6 @@ class Block:
 Tally = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
 
-@dataclass(frozen=True)
-class CorpusCounts:
-    """The answers of all buckets, and for each kind of count, how many keys have one above 0."""
-
-    answers: DataFrame
-    n_keys: list[int]
-
-
 class WordBlocks:
     """The ``text`` of every document as lower-case hashed words, stored in blocks.
 
@@ -110,41 +83,25 @@ class WordBlocks:
 
     def count(
         self, tally: Tally, towards: Sequence[Sequence[int]] = ((1,),), key_bytes: int = 8
-    ) -> CorpusCounts:
-        """Add up the count that ``tally`` gives each key, over all blocks.
-
-        There may be several kinds of total: ``towards[part][kind]`` is 1 if a part counts for one.
-
-        Only the low ``key_bytes`` of a key go to the bucket that its high bits pick. With fewer
-        than eight, a key shares another's totals about once in ``256 ** key_bytes / BLOCK_WORDS``
-        times.
-        """
-        ask = partial(_requests, tally=tally, buckets=self._buckets, key_bytes=key_bytes)
-        weights = np.array(towards)
+    ) -> KeyTotals:
+        """``add_up`` the count that ``tally`` gives each key, over all blocks."""
 
-        def add_up(requests: pa.Table) -> pa.Table:
-            return _answers(requests, weights, key_bytes)
+        def requests(buckets: int, key_bytes: int) -> DataFrame:
+            ask = partial(_requests, tally=tally, buckets=buckets, key_bytes=key_bytes)
+            return self._rows.mapInArrow(ask, REQUESTS)
 
-        requests = self._rows.mapInArrow(ask, _REQUESTS)
-        buckets = requests.repartitionById(self._buckets, "bucket").groupBy("bucket")
-        n_keys = F.array(*(sum_or_zero(F.get("n_keys", kind)) for kind in range(weights.shape[1])))
-        with releasing_shuffles(self._rows.sparkSession):
-            answers, measured = materialize_and_measure(
-                buckets.applyInArrow(add_up, _ANSWERS), "corpus-counts", n_keys=n_keys
-            )
-        return CorpusCounts(answers.drop("n_keys"), measured["n_keys"])
+        return add_up(requests, self._buckets, np.array(towards), key_bytes)
 
     def apply(
         self,
         compute: Callable[[Block, list[np.ndarray]], pa.Table],
-        counts: list[CorpusCounts],
+        counts: list[KeyTotals],
         schema: str,
         part: int | None = None,
     ) -> DataFrame:
         """Call ``compute`` on each block, or each of one part, with its totals from each count.
 
-        The rows of the totals follow the keys that the count's tally gave for the block. Block
-        numbers are nearly consecutive, so dealing them in turn gives each task about one.
+        The rows of the totals follow the keys that the count's tally gave for the block.
         """
         kinds = [len(count.n_keys) for count in counts]
         blocks, n_blocks = self._rows, sum(self._n_blocks)
@@ -154,15 +111,11 @@ class WordBlocks:
             n_blocks = self._n_blocks[part]
 
         def visit(rows: pa.Table, answered: pa.Table) -> pa.Table:
-            answered = answered.sort_by("bucket")
-            totals = [
-                _unpack_counts(answered["totals"].filter(pc.equal(answered["count"], n)), width)
-                for n, width in enumerate(kinds)
-            ]
-            return compute(_read_block(rows, 0), totals)
+            by_count = (answered.filter(pc.equal(answered["count"], n)) for n in range(len(kinds)))
+            return compute(_read_block(rows, 0), list(map(read_totals, by_count, kinds)))
 
-        blocks, answers = (r.repartitionById(n_blocks | 1, "block") for r in (blocks, answers))
-        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(visit, schema)
+        met = in_turn(blocks, "block", n_blocks).cogroup(in_turn(answers, "block", n_blocks))
+        return met.applyInArrow(visit, schema)
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
@@ -209,55 +162,6 @@ def _requests(
     batches: Iterator[pa.RecordBatch], tally: Tally, buckets: int, key_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in range(len(batch)):
-            keys, counts = tally(_read_block(batch, row))
-            bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            firsts = np.flatnonzero(run_heads(bucket))
-            offsets, this_row = np.append(firsts, len(keys)), np.full(len(firsts), row)
-            low_bytes = keys.astype("<u8", copy=False).view("S8").astype(f"S{key_bytes}")
-            yield pa.record_batch(
-                {
-                    "block": batch["block"].take(this_row),
-                    "part": batch["part"].take(this_row),
-                    "bucket": bucket[firsts].astype(np.int32),
-                    "keys": binary_array(low_bytes, offsets),
-                    "counts": _pack_counts(counts[:, None], offsets),
-                }
-            )
-
-
-def _answers(requests: pa.Table, towards: np.ndarray, key_bytes: int) -> pa.Table:
-    data, offsets = flat_bytes(requests["keys"].combine_chunks())
-    offsets = offsets // key_bytes
-    keys = data.view(f"S{key_bytes}").astype("S8").view("<u8")
-    _, places = distinct(keys << np.uint64(64 - 8 * key_bytes))
-    counts = _unpack_counts(requests["counts"], 1).ravel()
-    kinds = (np.repeat(kind[requests["part"].to_numpy()], np.diff(offsets)) for kind in towards.T)
-    totals = np.column_stack([np.bincount(places, counts * k).astype(np.int64) for k in kinds])
-    in_first_row = np.minimum(np.arange(len(offsets)), 1) * towards.shape[1]
-    return pa.table(
-        {
-            "block": requests["block"],
-            "part": requests["part"],
-            "bucket": requests["bucket"],
-            "totals": _pack_counts(totals.take(places, 0), offsets),
-            "n_keys": list_array(np.count_nonzero(totals, axis=0), in_first_row),
-        }
-    )
-
-
-def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Runs of rows of counts at a byte for each count, with the few large ones set aside."""
-    flat, offsets = counts.ravel(), offsets * counts.shape[1]
-    large = np.flatnonzero(flat >= _LARGE)
-    return struct_array(
-        small=binary_array(np.minimum(flat, _LARGE).astype(np.uint8), offsets),
-        large=list_array(flat[large].astype(np.int64), np.searchsorted(large, offsets)),
-    )
-
-
-def _unpack_counts(packed: pa.ChunkedArray, kinds: int) -> np.ndarray:
-    small, large = packed.combine_chunks().flatten()
-    counts = flat_bytes(small)[0].astype(np.int64)
-    counts[counts == _LARGE] = large.flatten().to_numpy()
-    return counts.reshape(-1, kinds)
+        for row, number in enumerate(batch["block"].to_pylist()):
+            block = _read_block(batch, row)
+            yield request_rows(number, block.part, *tally(block), buckets, key_bytes)

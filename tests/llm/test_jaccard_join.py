@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.llm import queries
 from orderlake.llm.count_rtree import CountRTree, reaches
 from orderlake.llm.jaccard_join import PAGE_SETS, drop_near_duplicates, jaccard_groups
+from orderlake.llm.key_totals import FAN_OUT
 from orderlake.llm.word_blocks import BLOCK_WORDS
 from tests.helpers import AS_IF_HUGE, configured, rows_of, tuples
 from tests.llm import brute_force
@@ -48,7 +49,8 @@ def test_no_link_is_lost_between_blocks_pages_or_turns(spark):
     texts += [f"{passage} {prose(random, random.randint(0, 20))}" for _ in range(60)]
     texts += [prose(random, random.randint(1, 9), vocabulary=2) for _ in range(80)]
     texts = dict(enumerate(random.sample(texts, len(texts))))
-    with configured(spark, {**AS_IF_HUGE, BLOCK_WORDS.name: 1500, PAGE_SETS.name: 12}):
+    tiny = {BLOCK_WORDS.name: 1500, FAN_OUT.name: 2, PAGE_SETS.name: 12}
+    with configured(spark, AS_IF_HUGE | tiny):
         groups = rows_of(jaccard_groups(documents(spark, texts.items()), 0.7, shingle_words=3))
     assert groups == sorted(brute_force.jaccard_groups(texts, Fraction(7, 10), 3))
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import queries
+from orderlake.llm.key_totals import FAN_OUT
 from orderlake.llm.lm_scoring import InterpolatedModel
 from orderlake.llm.word_blocks import BLOCK_WORDS
 from tests.helpers import configured, in_order, rows_of, tuples
@@ -33,11 +34,12 @@ def assert_scores_match(model, rows, is_training, order):
         assert got[:5] == wanted[:5] and got[5:] == pytest.approx(wanted[5:], rel=1e-9)
 
 
-def test_scores_and_weights_over_many_blocks_match_plain_python(spark):
+@pytest.mark.parametrize("fan_out", [FAN_OUT.default, 2], ids=["direct", "relayed"])
+def test_scores_and_weights_over_many_blocks_match_plain_python(spark, fan_out):
     random = Random(0)
     rows = [(n, chained_prose(random)) for n in range(600)]
     docs = documents(spark, rows)
-    with configured(spark, {BLOCK_WORDS.name: 2000}):
+    with configured(spark, {BLOCK_WORDS.name: 2000, FAN_OUT.name: fan_out}):
         model = InterpolatedModel(docs, F.col("doc_id") >= 50, deleted_one_in=3)
     assert_scores_match(model, rows, lambda doc_id: doc_id >= 50, order=3)
     assert model.weights.sum(axis=1) == pytest.approx(1)
