@@ -115,18 +115,15 @@ def _pair_cells(cells: pa.Table, seeds: np.ndarray, reach: float) -> tuple[pa.Ta
     cell, size, pages, radius, least_id = (column.to_numpy() for column in cells.columns)
     tree = CoverTree.build(seeds[cell // 2], radius)
     a, b, cosines = map(np.concatenate, zip(*close_pairs(tree, tree, reach)))
-    once = (size[a] < size[b]) | (size[a] == size[b]) & (a <= b)
+    smaller_first = (size[a] < size[b]) | (size[a] == size[b]) & (a <= b)
+    a, b, cosines = a[smaller_first], b[smaller_first], cosines[smaller_first]
     apart = np.where(a == b, 0, distances(cosines))
     all_link = apart + radius[a] + radius[b] + ROUNDING <= reach
-    summary = LinkSummary(least_id, size)
-    summary.add(a[all_link & (a < b)], b[all_link & (a < b)])
-    between = pa.Table.from_batches([summary.rows()])
-    within = np.where(2 * radius + ROUNDING <= reach, size - 1, 0)
-    joined = pa.table({"cell": cell, "id": least_id, "within": within}).join(between, "id")
-    n_links = joined["within"].to_numpy() + joined["n_links"].fill_null(0).to_numpy()
-    anchor = joined["anchor"].fill_null(joined["id"])
-    certain = pa.table({"cell": joined["cell"], "anchor": anchor, "n_links": n_links})
-    a, b = a[once & ~all_link], b[once & ~all_link]
+    between = LinkSummary(least_id, size)
+    between.add(a[all_link & (a != b)], b[all_link & (a != b)])
+    n_links = between.n_links + np.isin(np.arange(len(cell)), a[all_link & (a == b)]) * (size - 1)
+    certain = pa.table({"cell": cell, "anchor": between.anchors(), "n_links": n_links})
+    a, b = a[~all_link], b[~all_link]
     pairs = {"cell_a": cell[a], "pages_a": pages[a], "cell_b": cell[b], "pages_b": pages[b]}
     return certain.filter(n_links > 0), pa.table(pairs)
 

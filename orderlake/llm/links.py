@@ -22,25 +22,29 @@ class LinkSummary:
     def __init__(self, ids: np.ndarray, weights: np.ndarray | None = None):
         self._ids = ids
         self._weights = np.ones(len(ids), np.int64) if weights is None else weights
-        self._links = np.zeros(len(ids), np.int64)
+        self.n_links = np.zeros(len(ids), np.int64)
         self._root = np.arange(len(ids))
 
     def add(self, left: np.ndarray, right: np.ndarray) -> None:
         """Record links between the items at these places. No link may be given twice."""
-        np.add.at(self._links, left, self._weights[right])
-        np.add.at(self._links, right, self._weights[left])
+        np.add.at(self.n_links, left, self._weights[right])
+        np.add.at(self.n_links, right, self._weights[left])
         while (apart := self._root[left] != self._root[right]).any():
             left, right = self._root[left[apart]], self._root[right[apart]]
             np.minimum.at(self._root, np.maximum(left, right), np.minimum(left, right))
             while ((higher := self._root[self._root]) != self._root).any():
                 self._root = higher
 
-    def rows(self) -> pa.RecordBatch:
-        """Each linked item with its links, and the least id that they lead to as ``anchor``."""
+    def anchors(self) -> np.ndarray:
+        """For each item, the least id that its links lead to."""
         least = self._ids.copy()
         np.minimum.at(least, self._root, self._ids)
-        linked = self._links > 0
-        columns = {"id": self._ids, "anchor": least[self._root], "n_links": self._links}
+        return least[self._root]
+
+    def rows(self) -> pa.RecordBatch:
+        """``LINK_SUMMARIES`` for the items that have a link."""
+        linked = self.n_links > 0
+        columns = {"id": self._ids, "anchor": self.anchors(), "n_links": self.n_links}
         return pa.record_batch({name: values[linked] for name, values in columns.items()})
 
 
