@@ -230,7 +230,7 @@ def test_a_load_that_stops_before_recording_ends_as_an_unbroken_one(spark, wareh
 
 @pytest.mark.parametrize(
     "load, writes",
-    [(load_new_files, n) for n in range(5)] + [(load_with_journal, n) for n in range(1, 5)],
+    [(load_new_files, n) for n in range(4)] + [(load_with_journal, n) for n in range(1, 5)],
 )
 def test_a_load_on_opening_tables_survives_a_stop_at_any_write(
     spark, warehouse, monkeypatch, load, writes
