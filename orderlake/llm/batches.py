@@ -5,12 +5,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Work on a piece of text takes some tens of times its size in memory.
 PIECE_BYTES = 2 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def plain_text(text: Column | str = "text") -> Column:
     """A text as tasks expect it: null is empty, and invalid bytes are replacement characters."""
@@ -27,13 +30,24 @@ def map_text(
     def from_text(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in pieces(texts)])
 
+    _limit_batches(SparkSession.active())
     return from_text(plain_text(text))
 
 
+def map_batches(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow`` for rows that may each be large, such as whole texts."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
+
+
 def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
-    """Consecutive rows in pieces of about equal size. A text is never divided."""
+    """Consecutive rows in equal pieces of about this size. A text is never divided."""
     offsets = flat_bytes(texts)[1]
-    goals = np.linspace(0, offsets[-1], offsets[-1] // piece_bytes + 2)[:-1]
+    goals = np.linspace(0, offsets[-1], max(round(offsets[-1] / piece_bytes), 1), endpoint=False)
     cuts = np.unique([*np.searchsorted(offsets, goals), len(texts)])
     return (slice(start, end) for start, end in pairwise(cuts.tolist()))
 
@@ -41,8 +55,11 @@ def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
 def text_pieces(
     batches: Iterator[pa.RecordBatch], piece_bytes: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose ``text`` column holds about ``piece_bytes`` at most."""
-    return (batch[rows] for batch in batches for rows in pieces(batch["text"], piece_bytes))
+    """The same rows, in batches whose ``text`` column holds about ``piece_bytes``, or less."""
+    for batch in batches:
+        yield from (batch[rows] for rows in pieces(batch["text"], piece_bytes))
+        # Workers outlive their tasks, and Arrow would keep the most memory that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,3 +88,12 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Make the session's Arrow batches small, unless their size has been chosen.
+
+    Spark's default is 64 MiB, and a task holds several copies of a batch outside the Java heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(_BATCH_BYTES))

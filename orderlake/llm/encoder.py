@@ -19,7 +19,7 @@ from orderlake.llm.batches import binary_array, flat_bytes, list_array
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_CACHED_RUNS = 1 << 20
+_CACHED_RUNS = 400_000
 _RUNS_PER_CALL = 64
 
 # The last two bytes in UTF-8 of white space beyond ASCII, all of which lies below U+3001.

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import distinct, offsets_of, owners, ranges, run_sums
-from orderlake.llm.batches import map_text, plain_text, struct_array, text_pieces
+from orderlake.llm.batches import map_batches, map_text, plain_text, struct_array, text_pieces
 from orderlake.llm.words import Vocabulary, Words
 from orderlake.sources.scratch import materialize
 
@@ -107,15 +107,12 @@ def train_language_identifier(
     shares = F.lit([docs_per_language / row["count"] for row in sizes]).cast("array<double>")
     language = F.array_position(F.lit(names).cast("array<string>"), F.col("lang")).cast("int") - 1
     sample = labelled.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 < F.get(shares, language))
-    counts = (
-        sample.select(language.alias("language"), plain_text().alias("text"))
-        .mapInArrow(
-            partial(_count_features, longest_ngram=longest_ngram),
-            "language long, kind long, feature long, uses long",
-        )
-        .groupBy("language", "kind", "feature")
-        .agg(F.sum("uses").alias("uses"))
+    features = map_batches(
+        sample.select(language.alias("language"), plain_text().alias("text")),
+        partial(_count_features, longest_ngram=longest_ngram),
+        "language long, kind long, feature long, uses long",
     )
+    counts = features.groupBy("language", "kind", "feature").agg(F.sum("uses").alias("uses"))
     counts = materialize(counts, "language-features")
     # One row for each language and kind of feature.
     totals = counts.groupBy("language", "kind").agg(F.sum("uses").alias("total"))

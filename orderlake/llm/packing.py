@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import offsets_of
-from orderlake.llm.batches import binary_array, plain_text, text_pieces
+from orderlake.llm.batches import binary_array, map_batches, plain_text, text_pieces
 from orderlake.llm.encoder import RunEncoder, read_tokenizer, split_runs
 
 _PIECES = """doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long,
@@ -34,7 +34,7 @@ class PackingOptions:
 
     ``end_id`` closes every document. ``attention_weight`` is the cost of a pair of tokens relative
     to that of a token: one over six times the model's width. A document is not cut to fill a gap
-    of fewer than ``least_gap`` tokens. ``window_bytes`` of text are packed together.
+    of fewer than ``least_gap`` tokens. Up to ``window_bytes`` of text are packed together.
     """
 
     capacity: int = 2048
@@ -77,7 +77,7 @@ def pack_documents(
         (F.lit(None) if stretch is None else stretch).cast("array<long>").alias("stretch"),
     )
     first_of_task = F.shiftleft(F.spark_partition_id().cast("long"), 32)
-    pieces = texts.mapInArrow(pack, _PIECES)
+    pieces = map_batches(texts, pack, _PIECES)
     pieces = pieces.withColumn("sequence_id", first_of_task + F.col("sequence_id"))
     return pieces.drop("stretch") if stretch is None else pieces
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import offsets_of, ranges, run_sums
-from orderlake.llm.batches import plain_text, text_pieces
+from orderlake.llm.batches import map_batches, plain_text, text_pieces
 from orderlake.llm.encoder import RunEncoder, read_tokenizer, split_runs
 
 EDITS = "array<struct<start: long, length: long, replacement: string>>"
@@ -59,7 +59,7 @@ def count_tokens(
         (F.lit(None) if tree is None else tree).cast("binary").alias("tree"),
         (F.lit(None) if edits is None else edits).cast(EDITS).alias("edits"),
     )
-    return rows.mapInArrow(partial(_count, definition=read_tokenizer(tokenizer_file)), _TREES)
+    return map_batches(rows, partial(_count, definition=read_tokenizer(tokenizer_file)), _TREES)
 
 
 class TokenTree:

@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import distinct, offsets_of, owners, ranges, run_heads, run_sums, scramble
-from orderlake.llm.batches import list_array, map_text, plain_text, struct_array, text_pieces
+from orderlake.llm.batches import (
+    list_array,
+    map_batches,
+    map_text,
+    plain_text,
+    struct_array,
+    text_pieces,
+)
 from orderlake.llm.chain_crf import fit_chain, marginals, minimise
 from orderlake.llm.tables import fixed_sample, known_labels
 from orderlake.llm.words import Words, character_starts, ngram_hashes
@@ -123,7 +130,7 @@ def mark_cue_words(examples: DataFrame) -> DataFrame:
     rows = examples.select(plain_text().alias("text"), F.col("toxic").cast("boolean")).dropna()
     measures = ["toxic_docs", "toxic_uses", "clean_uses"]
     candidates = (
-        rows.mapInArrow(_count_features, ", ".join(f"{c} long" for c in ["feature", *measures]))
+        map_batches(rows, _count_features, ", ".join(f"{c} long" for c in ["feature", *measures]))
         .groupBy("feature")
         .agg(*(F.sum(name).alias(name) for name in measures))
         .where(F.col("toxic_docs") >= _CUE_DOCUMENTS)
@@ -157,7 +164,7 @@ def train_tagger(
         plain_text().alias("text"), F.col("toxic").cast("boolean"), F.col("spans").cast(SPANS)
     )
     rows = materialize(rows.dropna(subset="toxic"), "toxicity-examples")
-    snippets = rows.mapInArrow(_snippets, "draw long, features array<long>, tags array<boolean>")
+    snippets = map_batches(rows, _snippets, "draw long, features array<long>, tags array<boolean>")
     snippets = snippets.orderBy("draw", "tags").limit(max_snippets).toArrow()
     tags = pc.list_flatten(snippets["tags"]).to_numpy()
     if not tags.any():

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orderlake import settings
 from orderlake.functions.numbers import sum_or_zero
 from orderlake.llm.arrays import distinct
-from orderlake.llm.batches import PIECE_BYTES, list_array, plain_text, text_pieces
+from orderlake.llm.batches import PIECE_BYTES, list_array, map_batches, plain_text, text_pieces
 from orderlake.llm.key_totals import REQUESTS, KeyTotals, add_up, in_turn, read_totals, request_rows
 from orderlake.llm.words import Words
 from orderlake.operators.frames import union_all
@@ -59,7 +59,7 @@ class WordBlocks:
             plain_text().alias("text"),
             (F.lit(0) if part is None else part).alias("part"),
         )
-        blocks = texts.mapInArrow(partial(_cut_blocks, block_words=block_words), _BLOCKS)
+        blocks = map_batches(texts, partial(_cut_blocks, block_words=block_words), _BLOCKS)
 
         def by_part(value: Column) -> Column:
             return F.array(*(sum_or_zero(F.when(F.col("part") == p, value)) for p in range(parts)))
@@ -88,7 +88,7 @@ class WordBlocks:
 
         def requests(buckets: int, key_bytes: int) -> DataFrame:
             ask = partial(_requests, tally=tally, buckets=buckets, key_bytes=key_bytes)
-            return self._rows.mapInArrow(ask, REQUESTS)
+            return map_batches(self._rows, ask, REQUESTS)
 
         return add_up(requests, self._buckets, np.array(towards), key_bytes)
 
