@@ -228,7 +228,7 @@ def _search(sets: DataFrame, candidates: DataFrame, threshold: Fraction) -> Data
         .attach_to(residents.unionByName(visitors), ["page"], ["id"], "left")
         .join(candidates.selectExpr("doc_id AS id", "n_shingles", "shared"), "id")
         .withColumn("turn", F.explode(turns))
-        .repartition("page", "turn")
+        .repartitionByRange("page", "turn")
         .sortWithinPartitions("page", "turn", "visiting", "id")
         .mapInArrow(partial(_search_pages, threshold=threshold), LINK_SUMMARIES)
     )
