@@ -16,6 +16,7 @@ number, as it does for any exact metric tree.
 
 from collections.abc import Iterator
 from functools import partial
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,8 @@ _PAGE_WIDTH = 256
 # With two cells to a seed, this bounds the cells and cell pairs that the calling process holds.
 MAX_SEEDS = 512
 
-_TREE_ARRAYS = {"points": "<f8", "centres": "<i8", "radii": "<f8", "child_offsets": "<i8"}
-_PAGE = f"struct<ids: binary, {', '.join(f'{name}: binary' for name in _TREE_ARRAYS)}>"
+_NODE_ARRAYS = {"centres": "<i4", "radii": "<f8", "child_offsets": "<i4"}
+_PAGE = f"struct<{', '.join(f'{name}: binary' for name in ['ids', 'vectors', *_NODE_ARRAYS])}>"
 
 
 def embedding_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -85,11 +86,11 @@ def _link_summaries(rows: DataFrame, width: int, count: int, threshold: float) -
     reach = float(distances(threshold))
     page_size = max(PAGE_VECTORS.get(spark) * _PAGE_WIDTH // max(width, _PAGE_WIDTH), 1)
     sample = fixed_sample(rows, "id", min(-(-count // page_size), MAX_SEEDS))
-    seeds = _unit_vectors(sample.toArrow()["v"].combine_chunks())
+    seeds = _unit_vectors(_matrix(sample.toArrow()["v"].combine_chunks()))
 
     @F.arrow_udf("cell long, distance double")
     def place(vectors: pa.Array) -> pa.Array:
-        cosines = _unit_vectors(vectors) @ seeds.T
+        cosines = _unit_vectors(_matrix(vectors)) @ seeds.T
         distance = distances(cosines.max(axis=1))
         is_outer = distance > reach / 2 - ROUNDING
         return struct_array(cell=2 * cosines.argmax(axis=1) + is_outer, distance=distance)
@@ -129,14 +130,18 @@ def _pair_cells(cells: pa.Table, seeds: np.ndarray, reach: float) -> tuple[pa.Ta
 
 
 def _pages(vectors: DataFrame) -> DataFrame:
-    """One row per page, with its cover tree. Trees are built once, however often they are met."""
+    """One row per page, with its cover tree. Trees are built once, however often they are met.
+
+    Vectors are kept as they were given, which is commonly half the size of their unit vectors.
+    """
 
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")
-        tree = CoverTree.build(_unit_vectors(rows["v"].combine_chunks()))
-        stored = {name: getattr(tree, name).astype(kind) for name, kind in _TREE_ARRAYS.items()}
-        arrays = {"ids": rows["id"].to_numpy(), **stored}
-        content = struct_array(**{name: pa.array([a.tobytes()]) for name, a in arrays.items()})
+        vectors = _matrix(rows["v"].combine_chunks())
+        tree = CoverTree.build(_unit_vectors(vectors))
+        nodes = {name: getattr(tree, name).astype(kind) for name, kind in _NODE_ARRAYS.items()}
+        arrays = {"ids": rows["id"].to_numpy(), "vectors": vectors, **nodes}
+        content = struct_array(**{name: pa.array([_saved(a)]) for name, a in arrays.items()})
         return pa.table({"cell": rows["cell"][:1], "page": rows["page"][:1], "tree": content})
 
     paged = vectors.select("id", "v", "cell", F.pmod(F.hash("id"), "pages").alias("page"))
@@ -178,14 +183,23 @@ def _traverse(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[p
             yield summary.rows()
 
 
+def _saved(array: np.ndarray) -> bytes:
+    with BytesIO() as buffer:
+        np.save(buffer, array)
+        return buffer.getvalue()
+
+
 def _read_page(page: pa.StructScalar) -> tuple[np.ndarray, CoverTree]:
-    ids = np.frombuffer(page["ids"].as_py(), np.int64)
-    points, *nodes = (np.frombuffer(page[n].as_py(), kind) for n, kind in _TREE_ARRAYS.items())
-    return ids, CoverTree(points.reshape(len(ids), -1), *nodes)
+    ids, vectors, *nodes = (np.load(BytesIO(saved)) for saved in page.as_py().values())
+    return ids, CoverTree(_unit_vectors(vectors), *nodes)
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _unit_vectors(vectors: pa.Array) -> np.ndarray:
+def _unit_vectors(vectors: np.ndarray) -> np.ndarray:
     """Scaling by the largest component first keeps the squares from overflowing or vanishing."""
-    points = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    points = vectors.astype(np.float64)
     points /= np.abs(points).max(axis=1, keepdims=True)
     return points / np.linalg.norm(points, axis=1, keepdims=True)
