@@ -11,6 +11,7 @@ from orderlake.llm.lm_scoring import InterpolatedModel
 from orderlake.llm.mixing import cycling_schedules, plan_curriculum
 from orderlake.llm.packing import pack_documents
 from orderlake.llm.quality_rules import judge_quality, learn_quality_rules
+from orderlake.llm.tables import spread_few_files
 from orderlake.llm.toxicity import ToxicityTagger, train_from_document_labels
 
 # Weights at the start, middle and end of training: one source fades, the next grows and the third
@@ -23,6 +24,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, laid out for one costly pass over their texts."""
+    return spread_few_files(read_corpus_table(spark, data_dir, "documents"))
+
+
 def is_held_out(one_in: int) -> Column:
     """Whether a document is kept out of training, so that models can be measured on it."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % one_in == 0, F.lit(False))
@@ -37,7 +43,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
     docs = read_corpus_table(spark, data_dir, "documents")
     identifier = train_language_identifier(docs.where(~is_held_out(5)))
-    guessed = docs.select(
+    guessed = read_texts(spark, data_dir).select(
         "doc_id", is_held_out(5).alias("held_out"), identifier.predict().alias("guess")
     )
     return guessed.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score")
@@ -50,13 +56,13 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"))
+    pieces = pack_documents(read_texts(spark, data_dir))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, the verdict, and the offending spans."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     tags = toxicity_tagger(spark, data_dir).tag().alias("tags")
     return docs.select("doc_id", is_held_out(5).alias("held_out"), tags).select(
         "doc_id",
@@ -88,7 +94,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics and verdict, by rules learned from four fifths of the labels."""
     docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out(5))
-    judged = judge_quality(docs, learn_quality_rules(docs, labels))
+    judged = judge_quality(read_texts(spark, data_dir), learn_quality_rules(docs, labels))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 

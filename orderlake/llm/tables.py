@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.lookup import Lookup
+from orderlake.operators.tuning import estimated_bytes
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_ROW_GROUP_BYTES = 128 << 20
+_SMALLEST_TASK_BYTES = 1 << 20
+
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
@@ -26,6 +30,19 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def spread_few_files(docs: DataFrame) -> DataFrame:
+    """The same documents, dealt out by id if they are stored in too few files to occupy the cores.
+
+    One task reads a whole Parquet row group, and a corpus that fits in one is minutes of work.
+    Larger corpora stay put. The rows are sorted so that a task that is run again sees them alike.
+    """
+    size = estimated_bytes(docs)
+    tasks = min(size // _SMALLEST_TASK_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
+    if size > _ROW_GROUP_BYTES or not 0 < len(docs.inputFiles()) < tasks:
+        return docs
+    return docs.repartition(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
+
+
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     """Leave out rows without an id, and keep the greatest of the rows that share one.
 

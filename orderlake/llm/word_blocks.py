@@ -20,6 +20,7 @@ from orderlake.functions.numbers import sum_or_zero
 from orderlake.llm.arrays import distinct
 from orderlake.llm.batches import PIECE_BYTES, list_array, map_batches, plain_text, text_pieces
 from orderlake.llm.key_totals import REQUESTS, KeyTotals, add_up, in_turn, read_totals, request_rows
+from orderlake.llm.tables import spread_few_files
 from orderlake.llm.words import Words
 from orderlake.operators.frames import union_all
 from orderlake.sources.scratch import materialize_and_measure
@@ -54,7 +55,7 @@ class WordBlocks:
     def __init__(self, docs: DataFrame, part: Column | None = None, parts: int = 1):
         spark = docs.sparkSession
         block_words = BLOCK_WORDS.get(spark)
-        texts = docs.select(
+        texts = spread_few_files(docs).select(
             F.col("doc_id").cast("long"),
             plain_text().alias("text"),
             (F.lit(0) if part is None else part).alias("part"),
