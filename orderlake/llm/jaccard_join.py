@@ -63,6 +63,22 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     blank text has none and links with nothing. A similarity equal to the threshold links. Rows
     without an id are left out, and of rows that share an id the greatest text counts.
     """
+    texts = one_row_per_id(docs.select("doc_id", "text"), "doc_id")
+    return _groups(texts, threshold, shingle_words)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
+) -> DataFrame:
+    """Of each group of ``jaccard_groups``, one row of the least id, with all its columns."""
+    docs = one_row_per_id(docs, "doc_id")
+    groups = _groups(docs, threshold, shingle_words)
+    copies = Lookup(groups.where("doc_id != component_id").select("doc_id"), "near-copies")
+    return copies.attach_to(docs, ["doc_id"], ["doc_id"], "anti")
+
+
+def _groups(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """``jaccard_groups`` of documents that each have an id of their own."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be in (0, 1], and a shingle needs a word.")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
@@ -89,19 +105,9 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
-) -> DataFrame:
-    """Of each group of ``jaccard_groups``, one row of the least id, with all its columns."""
-    docs = one_row_per_id(docs, "doc_id")
-    groups = jaccard_groups(docs, threshold, shingle_words)
-    copies = Lookup(groups.where("doc_id != component_id").select("doc_id"), "near-copies")
-    return copies.attach_to(docs, ["doc_id"], ["doc_id"], "anti")
-
-
 def _profiles(docs: DataFrame, threshold: Fraction, width: int) -> DataFrame:
     """One row per document. Short keys will do: a count too high only keeps a needless shingle."""
-    blocks = WordBlocks(one_row_per_id(docs.select("doc_id", "text"), "doc_id"))
+    blocks = WordBlocks(docs)
     holders = blocks.count(partial(_tally, width=width), key_bytes=4)
     profile = partial(_profile, threshold=threshold, width=width)
     with releasing_shuffles(docs.sparkSession):
