@@ -15,7 +15,7 @@ from orderlake.llm.line_dedup import remove_boilerplate
 from orderlake.llm.mixing import training_order
 from orderlake.llm.packing import pack_documents
 from orderlake.llm.queries import read_corpus_table, standard_curriculum, toxicity_tagger
-from orderlake.llm.tables import releasing_shuffles, stored_order
+from orderlake.llm.tables import releasing_shuffles, spread_few_files, stored_order
 from orderlake.llm.toxicity import drop_toxic
 from orderlake.sources.scratch import materialize
 
@@ -24,7 +24,8 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a tagger of the labelled documents rejects. Null and empty texts stay."""
-    return drop_toxic(docs.select(DOCUMENT_COLUMNS), toxicity_tagger(spark, sf_dir))
+    docs = spread_few_files(docs.select(DOCUMENT_COLUMNS))
+    return drop_toxic(docs, toxicity_tagger(spark, sf_dir))
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
