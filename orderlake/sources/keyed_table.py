@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.frames import union_all
 from orderlake.operators.merge import last_per_key, merge_rows, signed_changes
-from orderlake.operators.tuning import estimated_bytes
+from orderlake.operators.tuning import estimated_bytes, spread_small_input
 from orderlake.settings import PART_BYTES
 from orderlake.sources.batches import Batch, Batches, conform, empty_frame
 from orderlake.sources.filesystem import Folder
@@ -82,7 +82,7 @@ class KeyedTable:
             keys = opening.groupBy(self._key).count()
             for key, count in keys.where(F.isnull(self._key) | (F.col("count") > 1)).take(1):
                 raise ValueError(f"The {self._key} of {count} opening rows is {key!r}.")
-            rows = union_all([rows, opening])
+            rows = union_all([rows, spread_small_input(opening)])
         self._add_snapshot(rows, 0)
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
