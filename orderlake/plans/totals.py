@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import revenue
 from orderlake.functions.periods import month_number
+from orderlake.operators.merge import last_per_key
 from orderlake.reports.rankings import RANKED_DIMENSIONS, by_item
 from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.scratch import materialize, scratch_scope
@@ -58,9 +59,16 @@ class RunningTotals:
 
     def read(self) -> DataFrame:
         """``order_count``, ``quantity`` and ``revenue`` per group; a sum of no values is null."""
+        return self._presented(self._totals.read().where("order_count > 0"))
+
+    def changed_since(self, version: int) -> DataFrame:
+        """As ``read``, for just the groups that changed after a version, emptied ones included."""
+        written = self._totals.written_since(version).where(F.col("version") > version)
+        return self._presented(last_per_key(written, ["group_key"], ["version"]))
+
+    def _presented(self, totals: DataFrame) -> DataFrame:
         sums = (F.when(F.col(f"{c}_count") > 0, F.col(c)).alias(c) for c in ("quantity", "revenue"))
-        with_orders = self._totals.read().where("order_count > 0")
-        return with_orders.select(*self._keys, "order_count", *sums)
+        return totals.select(*self._keys, "order_count", *sums)
 
     def _changed_totals(self, done: int, version: int) -> DataFrame:
         signed = self._contributions(self._orders.changes_between(done, version))

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.periods import moment, utc_now
 from orderlake.operators.clean import clean_values
+from orderlake.plans.leaderboard import RANKED, Leaderboard
 from orderlake.plans.totals import RunningTotals, totals_by_item, totals_by_month
-from orderlake.reports.rankings import RANKINGS, TOP_K, leaders, report_entries
+from orderlake.reports.rankings import TOP_K
 from orderlake.reports.revenue import monthly_series
 from orderlake.sources.batches import Batches
 from orderlake.sources.keyed_table import KeyedTable
@@ -25,16 +26,19 @@ from orderlake.streaming.runner import StreamRun
 
 @dataclass(frozen=True)
 class LiveReport:
-    """A small report that is stored anew, from running totals, for each version of the table."""
+    """A small report that is stored anew, from running totals, for each version of the table.
+
+    ``present`` gives its rows, once the totals have reached the version that it is called with.
+    """
 
     totals: RunningTotals
-    present: Callable[[DataFrame], DataFrame]
+    present: Callable[[int], DataFrame]
     editions: Batches
 
     def refresh(self) -> None:
         """Catch up with the table. A refresh that was cut short is completed."""
         version = self.totals.refresh()
-        self.editions.add_once(self.present(self.totals.read()), version)
+        self.editions.add_once(self.present(version), version)
 
     def read(self) -> DataFrame:
         """The report as of the last refresh."""
@@ -43,22 +47,20 @@ class LiveReport:
 
 def live_monthly_revenue(orders: KeyedTable, path: str) -> LiveReport:
     """The gap-filled monthly revenue of a table, kept under ``path``."""
+    totals = totals_by_month(orders, f"{path}/totals")
 
-    def present(totals: DataFrame) -> DataFrame:
-        return monthly_series(totals.select("month", F.col("revenue").alias("total_revenue")))
+    def present(version: int) -> DataFrame:
+        return monthly_series(totals.read().selectExpr("month", "revenue AS total_revenue"))
 
     editions = Batches(orders.spark, f"{path}/series", "month string, total_revenue decimal(38,8)")
-    return LiveReport(totals_by_month(orders, f"{path}/totals"), present, editions)
+    return LiveReport(totals, present, editions)
 
 
 def live_rankings(orders: KeyedTable, path: str, k: int = TOP_K) -> LiveReport:
     """The four rankings of a table. All ids' totals are kept, so that any id can come back."""
-    columns = "report string, position int, item string, value decimal(38,8)"
-    return LiveReport(
-        totals_by_item(orders, f"{path}/totals"),
-        lambda totals: leaders(report_entries(totals, RANKINGS), k),
-        Batches(orders.spark, f"{path}/rankings", columns),
-    )
+    totals = totals_by_item(orders, f"{path}/totals")
+    board = Leaderboard(orders.spark, totals, f"{path}/heads", k)
+    return LiveReport(totals, board.catch_up, Batches(orders.spark, f"{path}/rankings", RANKED))
 
 
 def upsert_stream(
