@@ -5,8 +5,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.llm import queries, tables
 from orderlake.llm.tables import spread_few_files
-from tests.helpers import rows_of, tuples
+from tests.helpers import plan, rows_of, tuples
 from tests.llm.corpus import ODD_TEXTS, documents
 
 
@@ -35,3 +36,21 @@ def test_one_file_is_shared_among_tasks_without_losing_a_row(spark, stored):
 def test_enough_files_and_local_rows_are_not_shuffled(spark, stored):
     for docs in (stored(4), documents(spark, [(1, "one")]), documents(spark, [])):
         assert spread_few_files(docs) is docs
+
+
+@pytest.mark.parametrize("query", [queries.near_duplicate_documents, queries.language_model_scores])
+def test_corpus_wide_counts_do_not_depend_on_the_layout(spark, data_dir, monkeypatch, query):
+    as_stored = rows_of(query(spark, data_dir))
+    monkeypatch.setattr(tables, "_SMALLEST_TASK_BYTES", 1)
+    assert "Exchange" in plan(queries.read_texts(spark, data_dir))
+    assert rows_of(query(spark, data_dir)) == [pytest.approx(row, rel=1e-9) for row in as_stored]
+
+
+def test_tasks_that_share_a_file_pack_every_token_once(spark, data_dir, monkeypatch):
+    sizes = set(tuples(queries.packed_sequences(spark, data_dir), "doc_id", "doc_tokens"))
+    monkeypatch.setattr(tables, "_SMALLEST_TASK_BYTES", 1)
+    pieces = queries.packed_sequences(spark, data_dir).toPandas()
+    assert set(pieces.groupby("doc_id")["length"].sum().items()) == sizes
+    pieces = pieces.sort_values("offset")
+    ends = pieces.groupby("sequence_id")["length"].cumsum()
+    assert (ends == pieces["offset"] + pieces["length"]).all() and ends.max() == 2048
