@@ -1,11 +1,16 @@
 """Ways to steer how Spark runs a frame. None of them changes which rows come out."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _UNKNOWN_SIZE = 2**63 - 1
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _SMALLEST_TASK_BYTES = 256 * 1024
+_FILE_OPENING_BYTES = 128 * 1024
+_LISTING_TASKS_PER_CORE = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -42,3 +47,32 @@ def compile_separately(rows: DataFrame) -> DataFrame:
     """
     once = F.explode(F.transform(F.array(F.lit(1)), lambda one: one))
     return rows.withColumn("_once", once).drop("_once")
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, int]) -> Iterator[None]:
+    """Apply settings to the session's jobs within the block, and put the old ones back after it."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, let each task list and read many small files.
+
+    By default Spark starts a task to look up each named file, and another to read every 32.
+    """
+    listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    values = {
+        "spark.sql.files.openCostInBytes": _FILE_OPENING_BYTES,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+    }
+    return session_settings(spark, values)

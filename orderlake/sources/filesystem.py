@@ -19,6 +19,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._jvm = spark._jvm
         self._locate = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._filesystem = self._locate(path).getFileSystem(hadoop_settings)
@@ -39,10 +40,15 @@ class Folder:
 
     def files(self) -> Iterator[tuple[str, int]]:
         """Each file directly in the folder, with its last write in milliseconds since 1970."""
-        entries = self._filesystem.listStatusIterator(self._location)
-        while entries.hasNext():
-            if (entry := entries.next()).isFile():
-                yield entry.getPath().getName(), entry.getModificationTime()
+        lists = self._jvm.org.apache.commons.collections4.IteratorUtils
+        entries = lists.toList(lists.getIterator(self._filesystem.listStatus(self._location)))
+        if entries.isEmpty():
+            return
+        questions = (["isFile"], ["getPath", "getName"], ["getModificationTime"])
+        answers = (self._ask_each(entries, methods) for methods in questions)
+        for is_file, name, milliseconds in zip(*answers, strict=True):
+            if is_file == "true":
+                yield name, int(milliseconds)
 
     def has(self, name: str) -> bool:
         return self._filesystem.exists(self._inside(name))
@@ -65,6 +71,17 @@ class Folder:
         if self.has(new_name) or not self._filesystem.rename(self._inside(name), target):
             raise OSError(f"Cannot move {name} to {new_name} in {self.path}.")
 
+    def _ask_each(self, entries, methods: list[str]) -> list[str]:
+        """What a chain of methods gives for each entry of a Java list, as texts without a slash.
+
+        The JVM does the loop, as a call from Python takes far longer than listing a file does.
+        """
+        commons = self._jvm.org.apache.commons
+        for method in methods:
+            call = commons.collections4.functors.InvokerTransformer.invokerTransformer(method)
+            entries = commons.collections4.CollectionUtils.collect(entries, call)
+        return commons.lang3.StringUtils.join(entries, "/").split("/")
+
     def _inside(self, name: str):
         return self._locate(f"{self.path}/{name}")
 

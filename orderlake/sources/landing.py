@@ -6,12 +6,15 @@ from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake import schema
 from orderlake.operators.frames import union_all
 from orderlake.operators.lookup import Lookup
+from orderlake.operators.tuning import many_small_files
 from orderlake.sources.batches import empty_frame
 from orderlake.sources.filesystem import Folder, escape_glob
 from orderlake.sources.scratch import materialize
@@ -106,14 +109,28 @@ class LandingFolder:
         return materialize(rows.select("file_name", _modified_at(F.col("milliseconds"))), "listing")
 
     def _lines(self, names: Sequence[str]) -> DataFrame:
+        """Files are tried one by one only if they gave no line, or if reading them all fails."""
         folder = Folder(self.spark, self.path)
-        readable = {n for n in names if not n.startswith(_HIDDEN_PREFIXES) and folder.can_open(n)}
-        lines = read_lines(self.spark, (f"{self.path}/{name}" for name in sorted(readable)))
+        visible = {name for name in names if not name.startswith(_HIDDEN_PREFIXES)}
+        try:
+            lines = self._read(visible)
+        except (Py4JJavaError, PySparkException):
+            readable = set(filter(folder.can_open, visible))
+            if readable == visible:
+                raise
+            lines = self._read(readable)
+        else:
+            with_lines = {name for (name,) in lines.select("file_name").distinct().collect()}
+            readable = with_lines.union(filter(folder.can_open, visible - with_lines))
         if unreadable := sorted(set(names) - readable):
             without_lines = self.spark.createDataFrame(pa.table({"file_name": unreadable}))
             return union_all([lines, without_lines])
         return lines
 
+    def _read(self, names: Iterable[str]) -> DataFrame:
+        with many_small_files(self.spark):
+            return read_lines(self.spark, (f"{self.path}/{name}" for name in sorted(names)))
+
 
 def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """The lines of text files, numbered from 1 within each file, however it is split over tasks.
