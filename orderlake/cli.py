@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.periods import moment, utc_now
+from orderlake.operators.tuning import many_small_files
 from orderlake.plans.export import export_reports
 from orderlake.plans.journal import LOADED, load_with_journal
 from orderlake.plans.load import load_new_files
@@ -79,7 +80,9 @@ def watch(warehouse: Warehouse, args: Namespace) -> int:
     """Load files as they land in a folder, with Structured Streaming."""
     folder = LandingFolder(warehouse.spark, args.landing)
     run = StreamRun(f"{warehouse.path}/watch", args.every)
-    load_arriving_files(folder.watch(), folder, warehouse, run, _options(args)).awaitTermination()
+    with many_small_files(warehouse.spark):
+        stream = load_arriving_files(folder.watch(), folder, warehouse, run, _options(args))
+        stream.awaitTermination()
     left = warehouse.pending(folder.files).count()
     print(f"files left pending: {left}")
     return FILES_FAILED if left else 0

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.plans.load import record_files, store_files
 from orderlake.plans.options import DEFAULTS, LoadOptions
 from orderlake.sources.landing import Landing, order_files
-from orderlake.sources.scratch import scratch_scope
+from orderlake.sources.scratch import materialize, scratch_scope
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.orders import stream_arrival
 from orderlake.streaming.runner import StreamRun
@@ -33,7 +33,10 @@ def load_arriving_files(
 
     def load(files: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
-            report = store_files(landing, order_files(files), warehouse, options, arrived_at)
+            # A file source makes a task of every few names, each time that they are read.
+            gathered = order_files(files).coalesce(warehouse.spark.sparkContext.defaultParallelism)
+            names = materialize(gathered, "arrivals")
+            report = store_files(landing, names, warehouse, options, arrived_at)
             record_files(report, warehouse)
 
     return run.start(arrivals, load)

@@ -4,7 +4,10 @@ from py4j.java_gateway import JavaMember
 
 from orderlake.sources.filesystem import Folder
 from orderlake.sources.landing import LandingFolder
-from tests.helpers import frame, rows_of, stop, write_files
+from orderlake.sources.warehouse import Warehouse
+from orderlake.streaming.files import load_arriving_files
+from orderlake.streaming.runner import StreamRun
+from tests.helpers import HEADER, configured, frame, prices, rows_of, stop, write_files
 
 FILES = {f"{number}.csv": [str(number)] for number in range(600)}
 
@@ -33,3 +36,21 @@ def test_a_file_that_cannot_be_opened_does_not_hold_up_the_others(spark, tmp_pat
     files = frame(spark, [("a.csv",), ("empty.csv",), ("gone.csv",)], "file_name string")
     lines = LandingFolder(spark, str(tmp_path)).lines_of(files)
     assert rows_of(lines) == [("a.csv", 1, "a"), ("gone.csv", None, None)]
+
+
+def test_a_stream_reads_the_names_of_a_batch_in_few_tasks(spark, tmp_path, warehouse, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    sent = {str(number): number for number in range(5 * cores)}
+    write_files(tmp_path / "in", {f"{n}.csv": [HEADER, f"{n},c,p,1,{n},2024-01-01"] for n in sent})
+    landing, tasks, pending = LandingFolder(spark, str(tmp_path / "in")), [], Warehouse.pending
+
+    def counted(self, files):
+        tasks.append(files.rdd.getNumPartitions())
+        return pending(self, files)
+
+    monkeypatch.setattr(Warehouse, "pending", counted)
+    run = StreamRun(str(tmp_path / "checkpoint"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        load_arriving_files(landing.watch(), landing, warehouse, run).awaitTermination()
+    assert prices(warehouse.orders) == sent
+    assert max(tasks) <= cores
