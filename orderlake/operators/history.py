@@ -13,6 +13,7 @@ from orderlake.functions.numbers import revenue, sum_or_zero
 from orderlake.functions.periods import moment, month_label, month_number
 from orderlake.functions.text import names_where
 from orderlake.operators.frames import union_all
+from orderlake.operators.key_filter import rows_with_keys
 from orderlake.operators.ordered import Nearest, OrderedGroups, Total
 from orderlake.schema import ARRIVAL_COLUMNS, ORDER_COLUMNS, SOURCE_COLUMNS, VALUE_COLUMNS
 
@@ -121,7 +122,7 @@ def _with_previous(stored: DataFrame, updates: DataFrame) -> tuple[DataFrame, Or
     A stored row has no arrival and so comes first. An order restated in a third of all rows is
     spread over many tasks by ``OrderedGroups``.
     """
-    touched = stored.select(*ORDER_COLUMNS).join(_updated_ids(updates), "order_id", "left_semi")
+    touched = rows_with_keys(stored.select(*ORDER_COLUMNS), _updated_ids(updates), "order_id")
     by_order = OrderedGroups(updates, "order_id", ARRIVAL_COLUMNS)
     touched = by_order.computed_once(touched, "touched-orders")
     writes = union_all([updates.withColumn("is_update", F.lit(True)), touched])

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.frames import union_all
+from orderlake.operators.key_filter import split_by_keys
 from orderlake.schema import ARRIVAL_COLUMNS, ORDER_COLUMNS, SOURCE_COLUMNS
 
 
@@ -34,13 +35,11 @@ def merge_rows(
 ) -> DataFrame:
     """Every key's row of greatest ``precedence``. Only ``changes`` may repeat a key.
 
-    These joins let Spark broadcast the changed keys if it finds them small enough, which a full
-    outer join never does. The stored rows that no change touches then pass without a shuffle.
+    The stored rows that no change touches pass without a shuffle, which a full outer join would
+    never allow. Those that are only taken to be touched meet no rival, and so stay as they are.
     """
-    changed_keys = changes.select(F.col(key).alias("_changed"))
-    is_changed = F.col(key).eqNullSafe(F.col("_changed"))
-    contested = union_all([changes, stored.join(changed_keys, is_changed, "left_semi")])
-    untouched = stored.join(changed_keys, is_changed, "left_anti")
+    touched, untouched = split_by_keys(stored, changes, key)
+    contested = union_all([changes, touched])
     return union_all([last_per_key(contested, [key], precedence), untouched])
 
 

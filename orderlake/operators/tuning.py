@@ -49,6 +49,13 @@ def compile_separately(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_once", once).drop("_once")
 
 
+def byte_setting(spark: SparkSession, name: str, default: int) -> int:
+    """One of Spark's settings that takes a size such as ``16m``, in bytes."""
+    size = spark.conf.get(name, str(default))
+    parser = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return parser.byteStringAsBytes(size.removeprefix("-")) * (-1 if size.startswith("-") else 1)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, int]) -> Iterator[None]:
     """Apply settings to the session's jobs within the block, and put the old ones back after it."""

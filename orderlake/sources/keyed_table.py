@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.frames import union_all
 from orderlake.operators.merge import last_per_key, merge_rows, signed_changes
-from orderlake.operators.tuning import estimated_bytes, spread_small_input
+from orderlake.operators.tuning import estimated_bytes, session_settings, spread_small_input
 from orderlake.settings import PART_BYTES
 from orderlake.sources.batches import Batch, Batches, conform, empty_frame
 from orderlake.sources.filesystem import Folder
@@ -20,6 +20,10 @@ _FOLDERS_BEFORE_FOLDING = 16
 _MAX_PARTS = 65_536
 _PART_COLUMNS = ("parts", "part")
 
+# Up to this many parts, every task writes a file to each. Beyond that the files would be too small,
+# and so the rows are first shuffled to their parts.
+_PARTS_WITHOUT_SHUFFLE = 32
+
 
 class _Folders(NamedTuple):
     """One listing of a table, oldest first."""
@@ -172,7 +176,12 @@ class KeyedTable:
             self._snapshots.add(rows, version)
             return
         placed = rows.withColumns({"parts": F.lit(parts), "part": self._part(parts)})
-        self._snapshots.add(placed.hint("rebalance", "part"), version, partition_by=_PART_COLUMNS)
+        if parts > _PARTS_WITHOUT_SHUFFLE:
+            placed = placed.hint("rebalance", "part")
+        # A task that may keep all its files open does not have to sort its rows by part.
+        open_files = {"spark.sql.maxConcurrentOutputFileWriters": _PARTS_WITHOUT_SHUFFLE + 1}
+        with session_settings(rows.sparkSession, open_files):
+            self._snapshots.add(placed, version, partition_by=_PART_COLUMNS)
 
     def _snapshot_rows(self, snapshots: list[Batch], near: DataFrame | None = None) -> DataFrame:
         rows = self._snapshots.load(snapshots)
