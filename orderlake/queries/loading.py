@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.periods import moment
-from orderlake.operators.frames import decimals_as_doubles
+from orderlake.operators.frames import decimals_as_doubles, union_all
 from orderlake.plans import journal, load
 from orderlake.plans.backfill import load_upload_history
 from orderlake.plans.stages import clean_and_load, clean_stage, load_stage, run_stages
@@ -117,7 +117,9 @@ def load_free_form_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     reopened = Warehouse(spark, warehouse.path)
     flags = reopened.cleaned.read_rows().select("order_id", *SOURCE_COLUMNS, "date_imputed")
-    traced = reopened.orders.read().join(flags, ["order_id", *SOURCE_COLUMNS], "left")
+    stored, is_written = reopened.orders.read(), F.col("file_name").isNotNull()
+    flagged = stored.where(is_written).join(flags, ["order_id", *SOURCE_COLUMNS], "left")
+    traced = union_all([flagged, stored.where(~is_written)])
     source = [F.col("file_name").alias("source_file"), F.col("row_no").alias("source_row")]
     return decimals_as_doubles(traced.select(*ORDER_COLUMNS, *source, "date_imputed"))
 

@@ -84,3 +84,7 @@ def test_a_merge_is_exact_however_full_its_key_filter_is(spark, filter_bytes):
 
 def test_a_load_with_a_journal(total_with_small_shuffles):
     assert total_with_small_shuffles(loading.load_with_journal, "rows_updated") == 100
+
+
+def test_a_load_of_free_form_dates(total_with_small_shuffles):
+    assert total_with_small_shuffles(loading.load_free_form_orders, "price") == STORED + 100
