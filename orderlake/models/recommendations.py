@@ -20,6 +20,7 @@ from orderlake.functions.periods import day_number, day_number_of, midnight
 from orderlake.operators.frames import union_all
 from orderlake.operators.lookup import Lookup
 from orderlake.operators.ordered import Nearest, OrderedGroups, Total
+from orderlake.operators.tuning import small_tasks
 from orderlake.sources.scratch import materialize, materialize_and_measure
 
 # A purchase counts towards a product's momentum with a weight that falls to a third in this time.
@@ -44,6 +45,11 @@ def product_recommendations(
     Families grow over ``passes`` through all links. A customer gets fewer than ``per_customer``
     products only if no more are left in the catalogue.
     """
+    with small_tasks(orders):
+        return _recommend(orders, as_of, per_customer, passes)
+
+
+def _recommend(orders: DataFrame, as_of: date, per_customer: int, passes: int) -> DataFrame:
     purchases = materialize(
         orders.dropna(subset=["customer_id", "product_id"])
         .where(F.col("order_date") < midnight(as_of))

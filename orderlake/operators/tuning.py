@@ -6,12 +6,25 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.settings import SHUFFLE_PARTITIONS, TASK_BYTES
+
 _UNKNOWN_SIZE = 2**63 - 1
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _SMALLEST_TASK_BYTES = 256 * 1024
 _FILE_OPENING_BYTES = 128 * 1024
 _LISTING_TASKS_PER_CORE = 4
 
+# About how many times larger than its input files the shuffle of a job that multiplies rows is.
+_SHUFFLE_GROWTH = 8
+_MAX_TASKS = 100_000
+
+# The settings by which Spark sizes its tasks, with their defaults.
+_TASK_SIZES = (
+    ("spark.sql.files.maxPartitionBytes", 128 * 1024 * 1024),
+    ("spark.sql.adaptive.advisoryPartitionSizeInBytes", 64 * 1024 * 1024),
+    ("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1024 * 1024),
+)
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size of the files and local rows behind a frame, or 0 if the planner cannot tell."""
@@ -83,3 +96,23 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
     }
     return session_settings(spark, values)
+
+
+def small_task_count(source: DataFrame) -> int:
+    """How many tasks it takes for each to get at most ``TASK_BYTES`` of a job on ``source``."""
+    shuffled = _SHUFFLE_GROWTH * estimated_bytes(source)
+    return min(shuffled // TASK_BYTES.get(source.sparkSession) + 1, _MAX_TASKS)
+
+
+def small_tasks(source: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, a larger ``source`` makes for more tasks instead of larger ones.
+
+    Spark sizes a task by the compressed bytes that it reads. Narrow rows that are multiplied and
+    then grouped or sorted take dozens of times that in memory. Unlike a ``repartition`` by key,
+    this lets aggregations combine hot keys before the shuffle. Finer settings are left in force.
+    """
+    spark = source.sparkSession
+    limit = TASK_BYTES.get(spark)
+    values = {name: min(byte_setting(spark, name, usual), limit) for name, usual in _TASK_SIZES}
+    values[SHUFFLE_PARTITIONS.name] = max(SHUFFLE_PARTITIONS.get(spark), small_task_count(source))
+    return session_settings(spark, values)

@@ -25,4 +25,7 @@ MIN_SLICE_ROWS = Setting("spark.orderlake.minSliceRows", 2000)
 # The least size of a part of a table's snapshot. Smaller tables are not partitioned.
 PART_BYTES = Setting("spark.orderlake.partBytes", 128 * 1024 * 1024)
 
+# The most that a task reads in jobs whose rows take many times their stored size in memory.
+TASK_BYTES = Setting("spark.orderlake.taskBytes", 8 * 1024 * 1024)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
