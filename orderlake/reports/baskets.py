@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.frames import union_all
 from orderlake.operators.lookup import Lookup, salted_join
+from orderlake.operators.tuning import small_tasks
 from orderlake.sources.scratch import materialize
 
 
@@ -21,6 +22,11 @@ def products_bought_together(
 
     Customers with more than ``tile_size`` products count as large. It has no effect on the result.
     """
+    with small_tasks(orders):
+        return _frequent_pairs(orders, min_customers, tile_size)
+
+
+def _frequent_pairs(orders: DataFrame, min_customers: int, tile_size: int) -> DataFrame:
     bought = materialize(orders.select("customer_id", "product_id").dropna().distinct(), "bought")
     everyone = Observation()
     baskets = bought.groupBy("customer_id").agg(F.count("*").alias("basket"))
@@ -129,4 +135,4 @@ def _add_set_aside_buyers(pairs: DataFrame, large: DataFrame, min_customers: int
         .groupBy(*pair)
         .agg((F.max("certain") + F.count("basket")).alias("shared_customers"))
     )
-    return settled.unionByName(checked)
+    return settled.unionByName(materialize(checked, "checked-pairs"))

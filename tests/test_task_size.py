@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from orderlake import settings
 from orderlake.models.recommendations import product_recommendations
+from orderlake.reports.baskets import products_bought_together
 from tests.helpers import configured, rows_of
 
 
@@ -43,3 +44,7 @@ def largest_share(spark, monkeypatch):
 def test_recommendations_are_chosen_in_small_tasks(orders, largest_share):
     as_of = date(2024, 1, 1)
     assert largest_share(lambda: product_recommendations(orders, as_of, passes=1), "chosen") < 0.2
+
+
+def test_pairs_are_counted_in_small_tasks(orders, largest_share):
+    assert largest_share(lambda: products_bought_together(orders), "pairs") < 0.2
