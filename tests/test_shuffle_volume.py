@@ -88,3 +88,7 @@ def test_a_load_with_a_journal(total_with_small_shuffles):
 
 def test_a_load_of_free_form_dates(total_with_small_shuffles):
     assert total_with_small_shuffles(loading.load_free_form_orders, "price") == STORED + 100
+
+
+def test_a_load_in_stages(total_with_small_shuffles):
+    assert total_with_small_shuffles(loading.load_in_stages, "price") == STORED + 100
