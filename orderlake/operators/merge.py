@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.frames import union_all
-from orderlake.operators.key_filter import split_by_keys
+from orderlake.operators.key_filter import rows_with_keys, split_by_keys
 from orderlake.schema import ARRIVAL_COLUMNS, ORDER_COLUMNS, SOURCE_COLUMNS
 
 
@@ -50,7 +50,7 @@ def signed_changes(
 
     Either frame may repeat a key. Adding up a measure times the sign gives the change in its total.
     """
-    before = stored.join(changes.select(key), key, "left_semi").withColumn("is_old", F.lit(True))
+    before = rows_with_keys(stored, changes, key).withColumn("is_old", F.lit(True))
     row = F.struct(*precedence, *(c for c in changes.columns if c not in precedence))
     return (
         union_all([changes, before])

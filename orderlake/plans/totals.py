@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import revenue
 from orderlake.functions.periods import month_number
+from orderlake.operators.key_filter import rows_with_keys
 from orderlake.operators.merge import last_per_key
 from orderlake.reports.rankings import RANKED_DIMENSIONS, by_item
 from orderlake.sources.keyed_table import KeyedTable
@@ -74,7 +75,7 @@ class RunningTotals:
         signed = self._contributions(self._orders.changes_between(done, version))
         differs = F.coalesce(*(F.when(F.col(name) != 0, True) for name in _SUMS))
         steps = materialize(self._add_up(signed).where(differs), "total-steps")
-        before = self._totals.read(near=steps).join(steps.select("group_key"), "group_key", "semi")
+        before = rows_with_keys(self._totals.read(near=steps), steps, "group_key")
         return self._add_up(steps.unionByName(before.drop("version")))
 
     def _add_up(self, parts: DataFrame) -> DataFrame:

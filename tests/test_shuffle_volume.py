@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake import settings
 from orderlake.operators.merge import merge_rows
-from orderlake.queries import loading
+from orderlake.queries import loading, streams
 from orderlake.sources.tables import TABLE_SCHEMAS
 from tests.helpers import HEADER, arrow_table, configured, update
 
@@ -92,3 +92,7 @@ def test_a_load_of_free_form_dates(total_with_small_shuffles):
 
 def test_a_load_in_stages(total_with_small_shuffles):
     assert total_with_small_shuffles(loading.load_in_stages, "price") == STORED + 100
+
+
+def test_live_rankings(total_with_small_shuffles):
+    assert total_with_small_shuffles(streams.stream_top_rankings, "value") == 4 * STORED + 200
