@@ -96,3 +96,7 @@ def test_a_load_in_stages(total_with_small_shuffles):
 
 def test_live_rankings(total_with_small_shuffles):
     assert total_with_small_shuffles(streams.stream_top_rankings, "value") == 4 * STORED + 200
+
+
+def test_starting_up(total_with_small_shuffles):
+    assert total_with_small_shuffles(loading.startup_to_reports, "value") == 5 * STORED + 300
