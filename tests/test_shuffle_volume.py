@@ -100,3 +100,7 @@ def test_live_rankings(total_with_small_shuffles):
 
 def test_starting_up(total_with_small_shuffles):
     assert total_with_small_shuffles(loading.startup_to_reports, "value") == 5 * STORED + 300
+
+
+def test_a_load_of_extracted_rows(total_with_small_shuffles):
+    assert total_with_small_shuffles(loading.load_extracted_orders, "price") == STORED + 100
