@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake import settings
 from orderlake.operators.merge import merge_rows
-from orderlake.queries import loading, streams
+from orderlake.queries import loading, merging, streams
 from orderlake.sources.tables import TABLE_SCHEMAS
 from tests.helpers import HEADER, arrow_table, configured, update
 
@@ -104,3 +104,7 @@ def test_starting_up(total_with_small_shuffles):
 
 def test_a_load_of_extracted_rows(total_with_small_shuffles):
     assert total_with_small_shuffles(loading.load_extracted_orders, "price") == STORED + 100
+
+
+def test_an_upsert(total_with_small_shuffles):
+    assert total_with_small_shuffles(merging.upsert_orders, "price") == STORED + 100
