@@ -108,3 +108,7 @@ def test_a_load_of_extracted_rows(total_with_small_shuffles):
 
 def test_an_upsert(total_with_small_shuffles):
     assert total_with_small_shuffles(merging.upsert_orders, "price") == STORED + 100
+
+
+def test_a_load_of_new_files(total_with_small_shuffles):
+    assert total_with_small_shuffles(loading.load_new_files, "price") == STORED + 100
