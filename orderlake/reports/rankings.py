@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.numbers import ratio, revenue
 from orderlake.functions.periods import month_label, month_number
+from orderlake.operators.tuning import small_task_count, small_tasks
+from orderlake.sources.scratch import materialize
 
 TOP_K = 5
 
@@ -94,9 +96,16 @@ def top_product_share(orders: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def monthly_top_rankings(orders: DataFrame, k: int = TOP_K) -> DataFrame:
-    """All four rankings for every month with orders, from one scan."""
+    """All four rankings for every month with orders, from one scan.
+
+    There are nearly as many monthly totals as orders. So both adding them up and sorting them take
+    more tasks as the orders grow, instead of larger ones.
+    """
     dated = orders.where(F.col("order_date").isNotNull()).withColumn("month", month_number())
-    entries = report_entries(item_totals(dated, RANKED_DIMENSIONS, within=["month"]), RANKINGS)
+    with small_tasks(orders):
+        totals = materialize(item_totals(dated, RANKED_DIMENSIONS, within=["month"]), "totals")
+    tasks = max(small_task_count(orders), orders.sparkSession.sparkContext.defaultParallelism)
+    entries = report_entries(totals.repartition(tasks, "month", "item"), RANKINGS)
     return leaders(entries, k, within=["month"]).select(
         month_label(), "report", "position", "item", "value"
     )

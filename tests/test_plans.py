@@ -115,3 +115,8 @@ def test_only_the_touched_parts_of_a_large_table_are_read_for_a_change(spark, tm
     assert re.search(r"PartitionFilters: \[part#\d+ IN \(\d+,\d+\)", plan(changes, "formatted"))
     assert sorted(tuples(changes, "sign", "price")) == [(-1, 5), (1, 6), (1, 6)]
     assert table.read().count() == 50_002
+
+
+def test_monthly_rankings_read_the_orders_once(spark, data_dir, written_plans):
+    final = plan(reporting.monthly_top_rankings(spark, data_dir), "formatted")
+    assert "".join([*written_plans, final]).count("order_facts") == 1

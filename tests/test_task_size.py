@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from orderlake import settings
 from orderlake.models.recommendations import product_recommendations
 from orderlake.reports.baskets import products_bought_together
+from orderlake.reports.rankings import monthly_top_rankings
 from tests.helpers import configured, rows_of
 
 
@@ -48,3 +49,7 @@ def test_recommendations_are_chosen_in_small_tasks(orders, largest_share):
 
 def test_pairs_are_counted_in_small_tasks(orders, largest_share):
     assert largest_share(lambda: products_bought_together(orders), "pairs") < 0.2
+
+
+def test_monthly_totals_are_added_up_in_small_tasks(orders, largest_share):
+    assert largest_share(lambda: monthly_top_rankings(orders), "totals") < 0.2
