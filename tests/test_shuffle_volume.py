@@ -112,3 +112,7 @@ def test_an_upsert(total_with_small_shuffles):
 
 def test_a_load_of_new_files(total_with_small_shuffles):
     assert total_with_small_shuffles(loading.load_new_files, "price") == STORED + 100
+
+
+def test_a_resumed_load(total_with_small_shuffles):
+    assert total_with_small_shuffles(loading.resume_stopped_load, "current_revenue") == 200
