@@ -24,6 +24,9 @@ _PART_COLUMNS = ("parts", "part")
 # and so the rows are first shuffled to their parts.
 _PARTS_WITHOUT_SHUFFLE = 32
 
+# Each snapshot that keeps the parts of the last one adds files to them, up to about this many.
+_FILES_PER_PART = 64
+
 
 class _Folders(NamedTuple):
     """One listing of a table, oldest first."""
@@ -125,13 +128,22 @@ class KeyedTable:
         self.compact_if_worthwhile(share=0)
 
     def compact_if_worthwhile(self, share: float = _SNAPSHOT_SHARE) -> None:
-        """Write a new snapshot if the changes have reached a share of the last one's bytes."""
+        """Write a new snapshot if the changes have reached a share of the last one's bytes.
+
+        Untouched rows stay in their parts, which takes no shuffle however many those are. The table
+        is divided anew only once it has doubled, or its parts have gathered too many files.
+        """
         snapshots, changes = self._list().current()
         if not changes:
             return
         stored = self._snapshot_rows(snapshots)
-        if estimated_bytes(self._changes.load(changes)) >= share * estimated_bytes(stored):
-            self._add_snapshot(self._merged(stored, changes), changes[-1].number)
+        stored_bytes, changed_bytes = map(estimated_bytes, (stored, self._changes.load(changes)))
+        if changed_bytes < share * stored_bytes:
+            return
+        held, wanted = self._parts_of(snapshots[0]), self._parts_for(stored_bytes + changed_bytes)
+        in_place = wanted < 2 * held and len(stored.inputFiles()) <= _FILES_PER_PART * held
+        parts = held if in_place else wanted
+        self._write_parts(self._merged(stored, changes), changes[-1].number, parts, in_place)
 
     def written_since(self, version: int) -> DataFrame:
         """At least all current rows that were written after a version, without merging anything."""
@@ -170,13 +182,18 @@ class KeyedTable:
         return merge_rows(stored, self._changes.load(changes), self._key, self._precedence)
 
     def _add_snapshot(self, rows: DataFrame, version: int) -> None:
-        """A large snapshot is partitioned by a hash of the key, as ``parts=64/part=17``."""
-        parts = min(estimated_bytes(rows) // PART_BYTES.get(self.spark), _MAX_PARTS)
+        self._write_parts(rows, version, self._parts_for(estimated_bytes(rows)), in_place=False)
+
+    def _write_parts(self, rows: DataFrame, version: int, parts: int, in_place: bool) -> None:
+        """A large snapshot is partitioned by a hash of the key, as ``parts=64/part=17``.
+
+        ``in_place`` says that each task already holds the rows of only a few parts.
+        """
         if parts < 2:
             self._snapshots.add(rows, version)
             return
         placed = rows.withColumns({"parts": F.lit(parts), "part": self._part(parts)})
-        if parts > _PARTS_WITHOUT_SHUFFLE:
+        if parts > _PARTS_WITHOUT_SHUFFLE and not in_place:
             placed = placed.hint("rebalance", "part")
         # A task that may keep all its files open does not have to sort its rows by part.
         open_files = {"spark.sql.maxConcurrentOutputFileWriters": _PARTS_WITHOUT_SHUFFLE + 1}
@@ -186,11 +203,17 @@ class KeyedTable:
     def _snapshot_rows(self, snapshots: list[Batch], near: DataFrame | None = None) -> DataFrame:
         rows = self._snapshots.load(snapshots)
         if near is not None and "part" in rows.columns:
-            (layout,) = Folder(self.spark, snapshots[0].path).find("parts=*")
-            touched = near.select(self._part(int(layout.rpartition("=")[2]))).distinct().collect()
+            touched = near.select(self._part(self._parts_of(snapshots[0]))).distinct().collect()
             rows = rows.where(F.col("part").isin([part for (part,) in touched]))
         return rows.drop(*_PART_COLUMNS)
 
+    def _parts_of(self, snapshot: Batch) -> int:
+        layouts = Folder(self.spark, snapshot.path).find("parts=*")
+        return int(layouts[0].rpartition("=")[2]) if layouts else 1
+
+    def _parts_for(self, size: int) -> int:
+        return max(min(size // PART_BYTES.get(self.spark), _MAX_PARTS), 1)
+
     def _part(self, parts: int) -> Column:
         return F.pmod(F.hash(self._key), F.lit(parts))
 
