@@ -31,15 +31,24 @@ def latest_per_order(updates: DataFrame) -> DataFrame:
 
 
 def merge_rows(
-    stored: DataFrame, changes: DataFrame, key: str, precedence: Sequence[str]
+    stored: DataFrame,
+    changes: DataFrame,
+    key: str,
+    precedence: Sequence[str],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Every key's row of greatest ``precedence``. Only ``changes`` may repeat a key.
 
     The stored rows that no change touches pass without a shuffle, which a full outer join would
     never allow. Those that are only taken to be touched meet no rival, and so stay as they are.
+
+    With ``tasks``, rivals go straight to that many tasks and are sorted only there, instead of
+    being combined before the shuffle as well. That is for changes in which no key is frequent.
     """
     touched, untouched = split_by_keys(stored, changes, key)
     contested = union_all([changes, touched])
+    if tasks:
+        contested = contested.repartition(tasks, key)
     return union_all([last_per_key(contested, [key], precedence), untouched])
 
 

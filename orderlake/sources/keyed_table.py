@@ -1,5 +1,6 @@
 """A Parquet table with one row per key that accepts upserts."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.frames import union_all
 from orderlake.operators.merge import last_per_key, merge_rows, signed_changes
 from orderlake.operators.tuning import estimated_bytes, session_settings, spread_small_input
-from orderlake.settings import PART_BYTES
+from orderlake.settings import PART_BYTES, TASK_BYTES
 from orderlake.sources.batches import Batch, Batches, conform, empty_frame
 from orderlake.sources.filesystem import Folder
 
@@ -143,7 +144,7 @@ class KeyedTable:
         held, wanted = self._parts_of(snapshots[0]), self._parts_for(stored_bytes + changed_bytes)
         in_place = wanted < 2 * held and len(stored.inputFiles()) <= _FILES_PER_PART * held
         parts = held if in_place else wanted
-        self._write_parts(self._merged(stored, changes), changes[-1].number, parts, in_place)
+        self._write_parts(self._merged(stored, changes, parts), changes[-1].number, parts, in_place)
 
     def written_since(self, version: int) -> DataFrame:
         """At least all current rows that were written after a version, without merging anything."""
@@ -176,10 +177,23 @@ class KeyedTable:
             raise FileNotFoundError(f"{self.path} has changes, but no snapshot to apply them to.")
         return _Folders(snapshots, changes)
 
-    def _merged(self, stored: DataFrame, changes: list[Batch]) -> DataFrame:
+    def _merged(self, stored: DataFrame, changes: list[Batch], parts: int = 1) -> DataFrame:
+        """A folder holds each key once, so changes spread evenly without being combined first."""
         if not changes:
             return stored
-        return merge_rows(stored, self._changes.load(changes), self._key, self._precedence)
+        changed = self._changes.load(changes)
+        tasks = self._merge_tasks(changed, parts)
+        return merge_rows(stored, changed, self._key, self._precedence, tasks)
+
+    def _merge_tasks(self, changed: DataFrame, parts: int) -> int | None:
+        """Enough tasks for each to sort its changes in memory. A small merge is left to Spark.
+
+        They are a multiple of ``parts``, so that the keys of one task all belong to one part.
+        """
+        tasks = math.ceil(estimated_bytes(changed) / TASK_BYTES.get(self.spark))
+        if max(tasks, parts) < 2:
+            return None
+        return parts * math.ceil(max(tasks, self.spark.sparkContext.defaultParallelism) / parts)
 
     def _add_snapshot(self, rows: DataFrame, version: int) -> None:
         self._write_parts(rows, version, self._parts_for(estimated_bytes(rows)), in_place=False)

@@ -1,5 +1,7 @@
 """What a keyed table shuffles, sorts and writes must not grow faster than the table does."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from orderlake import settings
 from orderlake.operators.tuning import estimated_bytes
 from orderlake.sources.scratch import materialize
 from orderlake.sources.warehouse import order_table
-from tests.helpers import configured, many_orders, update, updates_frame
+from tests.helpers import configured, many_orders, plan, update, updates_frame
 from tests.test_shuffle_volume import LARGE_TABLE, shuffle_sizes
 
 
@@ -61,3 +63,17 @@ def test_a_table_that_outgrows_its_parts_is_divided_by_its_stored_size(
         table.compact()
     assert part_counts(tmp_path) == [4]
     assert count_and_price(table) == (50_000, 200)
+
+
+def test_large_changes_are_sorted_once_in_tasks_of_bounded_size(
+    spark, tmp_path, orders, corrections
+):
+    table = order_table(spark, str(tmp_path), orders)
+    table.upsert(corrections.withColumns({"row_no": F.lit(2), "price": F.lit(3)}).limit(100))
+    table.upsert(corrections)
+    task_bytes = estimated_bytes(table.written_since(0)) // 20
+    with configured(spark, LARGE_TABLE | {settings.TASK_BYTES.name: task_bytes}):
+        merge = plan(table.read())
+        assert count_and_price(table) == (50_000, 100_100)
+    assert merge.count(" Sort [") == 1
+    assert int(re.search(r"hashpartitioning\(order_id#\d+, (\d+)\)", merge)[1]) >= 20
