@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.frames import union_all
 from orderlake.operators.merge import last_per_key, merge_rows, signed_changes
-from orderlake.operators.tuning import estimated_bytes, session_settings, spread_small_input
+from orderlake.operators.tuning import (
+    estimated_bytes,
+    session_settings,
+    small_tasks,
+    spread_small_input,
+)
 from orderlake.settings import PART_BYTES, TASK_BYTES
 from orderlake.sources.batches import Batch, Batches, conform, empty_frame
 from orderlake.sources.filesystem import Folder
@@ -116,11 +121,12 @@ class KeyedTable:
             return
         folded = _small_folders(folders.changes)
         written = checked.unionByName(self._changes.load(folded)) if folded else checked
-        self._changes.add(
-            last_per_key(written, [self._key], self._precedence),
-            version or folders.version + 1,
-            first=folded[0].first if folded else None,
-        )
+        with small_tasks(written):
+            self._changes.add(
+                last_per_key(written, [self._key], self._precedence),
+                version or folders.version + 1,
+                first=folded[0].first if folded else None,
+            )
         if folded:
             self.compact_if_worthwhile()
 

@@ -1,6 +1,8 @@
 """What a keyed table shuffles, sorts and writes must not grow faster than the table does."""
 
 import re
+import uuid
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -77,3 +79,29 @@ def test_large_changes_are_sorted_once_in_tasks_of_bounded_size(
         assert count_and_price(table) == (50_000, 100_100)
     assert merge.count(" Sort [") == 1
     assert int(re.search(r"hashpartitioning\(order_id#\d+, (\d+)\)", merge)[1]) >= 20
+
+
+@contextmanager
+def stage_tasks(source):
+    """Set the task size to a twentieth of a file, and list the tasks of each stage in the block."""
+    spark, group, counts = source.sparkSession, uuid.uuid4().hex, []
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with configured(spark, {settings.TASK_BYTES.name: estimated_bytes(source) // 20}):
+            yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = sorted(stage for job in jobs for stage in job.stageIds)
+    counts.extend(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+def test_a_large_upsert_is_sorted_in_tasks_of_bounded_size(spark, tmp_path, orders, corrections):
+    table = order_table(spark, str(tmp_path), orders)
+    with stage_tasks(corrections) as tasks:
+        table.upsert(corrections)
+    assert tasks[0] >= 20
+    assert count_and_price(table) == (50_000, 100_000)
