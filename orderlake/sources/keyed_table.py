@@ -93,7 +93,9 @@ class KeyedTable:
         rows = empty_frame(self.spark, self._snapshots.schema)
         if opening is not None:
             keys = opening.groupBy(self._key).count()
-            for key, count in keys.where(F.isnull(self._key) | (F.col("count") > 1)).take(1):
+            with small_tasks(opening):
+                refused = keys.where(F.isnull(self._key) | (F.col("count") > 1)).take(1)
+            for key, count in refused:
                 raise ValueError(f"The {self._key} of {count} opening rows is {key!r}.")
             rows = union_all([rows, spread_small_input(opening)])
         self._add_snapshot(rows, 0)

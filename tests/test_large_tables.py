@@ -105,3 +105,10 @@ def test_a_large_upsert_is_sorted_in_tasks_of_bounded_size(spark, tmp_path, orde
         table.upsert(corrections)
     assert tasks[0] >= 20
     assert count_and_price(table) == (50_000, 100_000)
+
+
+def test_opening_keys_are_counted_in_tasks_of_bounded_size(spark, tmp_path, orders):
+    repeated = orders.replace("49999", "0", "order_id")
+    with stage_tasks(orders) as tasks, pytest.raises(ValueError, match="2 opening rows is '0'"):
+        order_table(spark, str(tmp_path), repeated)
+    assert tasks[0] >= 20
