@@ -22,6 +22,9 @@ from orderlake.sources.filesystem import Folder
 # A new snapshot pays once the changes have reached this share of the old one's size.
 _SNAPSHOT_SHARE = 0.1
 
+# Every version stays until it is expired, so small files matter more than the quickest codec.
+_COMPRESSION = {"compression": "zstd"}
+
 _FOLDERS_BEFORE_FOLDING = 16
 _MAX_PARTS = 65_536
 _PART_COLUMNS = ("parts", "part")
@@ -72,8 +75,8 @@ class KeyedTable:
         self.path = path
         self._key = key
         self._precedence = precedence
-        self._snapshots = Batches(spark, f"{path}/snapshots", schema)
-        self._changes = Batches(spark, f"{path}/changes", schema)
+        self._snapshots = Batches(spark, f"{path}/snapshots", schema, options=_COMPRESSION)
+        self._changes = Batches(spark, f"{path}/changes", schema, options=_COMPRESSION)
 
     @property
     def version(self) -> int:

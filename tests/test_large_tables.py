@@ -112,3 +112,12 @@ def test_opening_keys_are_counted_in_tasks_of_bounded_size(spark, tmp_path, orde
     with stage_tasks(orders) as tasks, pytest.raises(ValueError, match="2 opening rows is '0'"):
         order_table(spark, str(tmp_path), repeated)
     assert tasks[0] >= 20
+
+
+def test_snapshots_and_changes_take_less_room_than_plain_parquet(
+    spark, tmp_path, orders, corrections
+):
+    table = order_table(spark, str(tmp_path), orders)
+    assert estimated_bytes(table.read()) < 0.75 * estimated_bytes(orders)
+    table.upsert(corrections)
+    assert estimated_bytes(table.written_since(0)) < 0.75 * estimated_bytes(corrections)
