@@ -13,11 +13,12 @@ from orderlake.settings import BROADCAST_BYTES
 
 _AUTO_BROADCAST = ("spark.sql.autoBroadcastJoinThreshold", 10 * 1024 * 1024)
 
-# A word serves the keys in at most this much of a compressed file, which are eight or so.
-_FILE_BYTES_PER_WORD = 128
+# A row of a broadcast hash table costs four words beyond its values, so each holds a block of them.
+_BLOCK_WORDS = 8
+_BLOCK_BYTES = 8 * (_BLOCK_WORDS + 4)
 
-# What a word costs in a broadcast hash table.
-_WORD_BYTES = 32
+# A block serves the keys in this much of a compressed file, which are five or so for each word.
+_FILE_BYTES_PER_BLOCK = 96 * _BLOCK_WORDS
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -42,18 +43,24 @@ def _are_few(keys: DataFrame) -> bool:
 
 
 def _bloom_filter(keys: DataFrame, key: str) -> tuple[DataFrame, Column]:
-    """The filter's words, and the join condition under which a row passes it."""
-    wanted = 2 * estimated_bytes(keys) // _FILE_BYTES_PER_WORD
-    most = max(min(wanted, BROADCAST_BYTES.get(keys.sparkSession) // _WORD_BYTES), 1)
-    words = 1 << (most.bit_length() - 1)
+    """The filter's blocks, and the join condition under which a row passes it."""
+    wanted = estimated_bytes(keys) // _FILE_BYTES_PER_BLOCK
+    blocks = max(min(wanted, BROADCAST_BYTES.get(keys.sparkSession) // _BLOCK_BYTES), 1)
     hashed = F.xxhash64(F.col(key).cast("string"))
-    word = hashed.bitwiseAND(words - 1)
+    # With no column that may be null, both sides of a split share one broadcast.
+    block = F.coalesce(F.pmod(hashed, F.lit(blocks)), F.lit(0))
+    place = F.shiftright(hashed, 40).bitwiseAND(_BLOCK_WORDS - 1).cast("int")
     # A shift goes by the lowest six bits of its distance.
     first, second, third = (
         F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, n).cast("int"))
         for n in (46, 52, 58)
     )
     bits = first.bitwiseOR(second).bitwiseOR(third)
-    all_bits = F.coalesce(F.bit_or(bits), F.lit(0))
-    table = keys.groupBy(word.alias("_word")).agg(all_bits.alias("_bits"))
-    return F.broadcast(table), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    marks = keys.select(block.alias("_block"), place.alias("place"), bits.alias("bits"))
+    words = {
+        f"_word{n}": F.coalesce(F.bit_or(F.when(F.col("place") == n, F.col("bits"))), F.lit(0))
+        for n in range(_BLOCK_WORDS)
+    }
+    table = marks.groupBy("_block").agg(*(word.alias(name) for name, word in words.items()))
+    has_bits = F.get(F.array(*words), place).bitwiseAND(bits) == bits
+    return F.broadcast(table), (block == F.col("_block")) & has_bits

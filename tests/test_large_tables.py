@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderlake import settings
+from orderlake.operators.key_filter import split_by_keys
 from orderlake.operators.tuning import estimated_bytes
 from orderlake.sources.scratch import materialize
 from orderlake.sources.warehouse import order_table
@@ -121,3 +122,12 @@ def test_snapshots_and_changes_take_less_room_than_plain_parquet(
     assert estimated_bytes(table.read()) < 0.75 * estimated_bytes(orders)
     table.upsert(corrections)
     assert estimated_bytes(table.written_since(0)) < 0.75 * estimated_bytes(corrections)
+
+
+def test_a_key_filter_of_two_bytes_per_key_lets_few_other_rows_through(spark, orders):
+    rows = spark.range(150_000).withColumn("order_id", F.col("id").cast("string"))
+    with configured(spark, LARGE_TABLE | {settings.BROADCAST_BYTES.name: 100_000}):
+        touched, untouched = split_by_keys(rows, orders, "order_id")
+        assert touched.where("id < 50000").count() == 50_000
+        assert 95_000 < untouched.count() == 150_000 - touched.count()
+        assert "ReusedExchange" in plan(touched.union(untouched))
