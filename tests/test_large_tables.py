@@ -131,3 +131,20 @@ def test_a_key_filter_of_two_bytes_per_key_lets_few_other_rows_through(spark, or
         assert touched.where("id < 50000").count() == 50_000
         assert 95_000 < untouched.count() == 150_000 - touched.count()
         assert "ReusedExchange" in plan(touched.union(untouched))
+
+
+def test_adaptive_execution_deals_out_a_table_of_many_parts_only_once(
+    spark, tmp_path, monkeypatch, orders, corrections
+):
+    plans, save = [], DataFrameWriter.save
+
+    def recorded(writer, path):
+        plans.append(plan(writer._df))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recorded)
+    with configured(spark, {settings.PART_BYTES.name: estimated_bytes(orders) // 40}):
+        table = order_table(spark, str(tmp_path), orders)
+        table.upsert(corrections.limit(100))
+        table.compact()
+    assert ["REBALANCE" in text for text in plans] == [True, False, False]
